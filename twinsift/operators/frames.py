@@ -1,0 +1,59 @@
+"""General reshaping and selection steps that several operators share."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from twinsift.functions.sets import distance, overlap, union_size
+from twinsift.runtime import counted
+
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+    """Reject input that lacks some of the named columns, saying which."""
+    missing = [name for name in names if name not in rows.columns]
+    if missing:
+        raise ValueError(f"the input lacks the columns {missing}; it has {rows.columns}")
+
+
+def suffixed(rows: DataFrame, side: str) -> DataFrame:
+    """The same rows with ``_<side>`` after every column name, ready to be one side of a pair."""
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
+
+
+def with_distance(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Add ``n_common``, ``n_union`` and ``jaccard_dist`` of the sets in two columns."""
+    n_common = F.col("n_common")
+    # Coming from a generator, the intersection is computed once, whatever filters follow.
+    return (
+        rows.withColumn("n_common", F.explode(F.array(overlap(a, b))))
+        .withColumn("n_union", union_size(a, b, n_common))
+        .withColumn("jaccard_dist", distance(n_common, F.col("n_union")))
+    )
+
+
+def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
+    """A generator that turns each input row into one row per record of named expressions or constants."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
+    return F.inline(F.array(*structs))
+
+
+def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest in ``order``. Every task thins out its rows before the shuffle."""
+    others = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("latest"))
+    return latest.select(*(name if name in keys else f"latest.{name}" for name in rows.columns))
+
+
+def lookup_keys(keys: DataFrame, n_keys: int | None = None) -> DataFrame:
+    """Narrow key columns, prepared for a semi or anti join with a far larger table.
+
+    Up to ``MAX_BROADCAST_KEYS`` they are broadcast, so the large table is scanned but not shuffled; beyond
+    that the join shuffles. The keys are counted here unless ``n_keys`` already bounds their number.
+    """
+    if n_keys is None:
+        keys, n_keys = counted(keys.distinct())
+    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.distinct().hint("merge")

@@ -1,0 +1,54 @@
+"""Parity sketches, which rule out most pairs of sets without looking at the sets.
+
+Every element flips one bit of its set's sketch, so two sketches differ in at most as many bits as the sets differ
+in elements (the bitmap filter of Sandes, Teodoro and Melo, 2017). The test never rejects a pair that is close.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from twinsift.functions.ragged import pack, scramble, starts, unpack
+
+ELEMENTS_PER_WORD = 16
+MAX_WORDS = 256
+
+
+def _sketches(sets: pa.Array) -> pa.Array:
+    values, lengths = unpack(sets)
+    widths = 2 ** np.ceil(np.log2(np.clip(lengths / ELEMENTS_PER_WORD, 1, MAX_WORDS))).astype(np.int64)
+    bits = scramble(values) & np.repeat(widths * 64 - 1, lengths)
+    words = np.zeros(widths.sum(), np.int64)
+    np.bitwise_xor.at(words, np.repeat(starts(widths), lengths) + (bits >> 6), 1 << (bits & 63))
+    return pack(words, widths)
+
+
+def sketch(elements: Column | str) -> Column:
+    """The sketch of a set: a power of two of 64-bit words, more of them for a larger set."""
+    return F.arrow_udf(_sketches, "array<bigint>")(elements)
+
+
+def by_width(sketches: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Go through sketches that are sorted by width, the widest first.
+
+    Yields the first and the end row of each width, and a matrix of all rows from that first one on, with the
+    wider sketches folded onto that width.
+    """
+    words, widths = unpack(sketches)
+    firsts, end, matrix = starts(widths), len(widths), np.empty((0, MAX_WORDS), np.uint64)
+    while end:
+        width = widths[end - 1]
+        first = np.searchsorted(widths, width)
+        own = words[firsts[first] : firsts[end - 1] + width].view(np.uint64).reshape(-1, width)
+        folded = np.bitwise_xor.reduce(matrix.reshape(-1, matrix.shape[1] // width, width), axis=1)
+        matrix = np.vstack([own, folded])
+        yield first, end, matrix
+        end = first
+
+
+def least_difference(matrix: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray) -> np.ndarray:
+    """For pairs of rows of a sketch matrix, a lower bound on the elements that only one of the sets has."""
+    return np.bitwise_count(matrix.take(rows_a, axis=0) ^ matrix.take(rows_b, axis=0)).sum(axis=1, dtype=np.uint16)
