@@ -4,6 +4,7 @@ import bz2
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -17,7 +18,14 @@ VECTOR = pa.struct({"kind": TEXT, "dim": INT, "indices": pa.list_(INT), "weights
 SCHEMAS = {
     "dump_pages": {"record_id": LONG, "dump_file": TEXT, "page_xml": TEXT},
     "dump_files": {"file_id": LONG, "file_name": TEXT, "file_bytes": pa.binary()},
-    "raw_pages": {"id": LONG, "title": TEXT, "ns": INT, "redirect_title": TEXT, "revision": pa.list_(REVISION), "shard": TEXT},
+    "raw_pages": {
+        "id": LONG,
+        "title": TEXT,
+        "ns": INT,
+        "redirect_title": TEXT,
+        "revision": pa.list_(REVISION),
+        "shard": TEXT,
+    },
     "page_edits": {
         "rev_id": LONG,
         "page_id": LONG,
@@ -43,10 +51,23 @@ SCHEMAS = {
         "baseline_run_id": LONG,
         "metrics_json": TEXT,
     },
-    "run_pairs": {"run_id": LONG, "page_id_a": LONG, "title_a": TEXT, "page_id_b": LONG, "title_b": TEXT, "jaccard_dist": REAL},
+    "run_pairs": {
+        "run_id": LONG,
+        "page_id_a": LONG,
+        "title_a": TEXT,
+        "page_id_b": LONG,
+        "title_b": TEXT,
+        "jaccard_dist": REAL,
+    },
     "text_pairs": {"request_id": LONG, "text_a": TEXT, "text_b": TEXT},
     "pasted_docs": {"doc_id": LONG, "batch_id": LONG, "max_distance": REAL, "text": TEXT},
-    "pair_reviews": {"review_id": LONG, "page_id_a": LONG, "page_id_b": LONG, "reviewed_at": TIME, "is_duplicate": pa.bool_()},
+    "pair_reviews": {
+        "review_id": LONG,
+        "page_id_a": LONG,
+        "page_id_b": LONG,
+        "reviewed_at": TIME,
+        "is_duplicate": pa.bool_(),
+    },
     "documents": {"doc_id": LONG, "text": TEXT},
 }
 
@@ -54,11 +75,22 @@ START = datetime(2024, 1, 1, tzinfo=UTC)
 EXTREME_IDS = [-(2**63), -7, 0, 2**63 - 1]
 TITLES = [
     *(None, "", " ", "  padded  ", "plain", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#hash", "null"),
-    *("line\nbreak", "carriage\rreturn", "both\r\nkinds", "\n", "tab\t", "Zürich", "￮", "😀", "﻿mark", "1984 Games"),
+    *(
+        "line\nbreak",
+        "carriage\rreturn",
+        "both\r\nkinds",
+        "\n",
+        "tab\t",
+        "Zürich",
+        "\uffee",
+        "😀",
+        "\ufeffmark",
+        "1984 Games",
+    ),
 ]
 SHORT_TEXTS = [
-    *(None, "", "  ", " 　\x1c\x85", "a", "A a", "a b", "b\ta\nc", "a b​c", "a,b a, b"),
-    *("ΟΔΟΣ οδος", "İstanbul istanbul", "😀 ￮ z", "apple banana cherry", "cherry fig apple"),
+    *(None, "", "  ", "\u00a0\u3000\x1c\x85", "a", "A a", "a b", "b\ta\nc", "a\u2003b\u200bc", "a,b a, b"),
+    *("ΟΔΟΣ οδος", "İstanbul istanbul", "😀 \uffee z", "apple banana cherry", "cherry fig apple"),
 ]
 
 
@@ -74,7 +106,8 @@ def page_xml(page_id, text: str | None, rev_id: int = 1, title: str | None = "Ti
         return "" if value is None else f"<{name}{attributes}>{escape(str(value), {chr(13): '&#13;'})}</{name}>\n"
 
     body = element("text", text, ' xml:space="preserve"' * (rev_id % 2)) or '<text bytes="0"/>'
-    revision = f"<revision><id>{rev_id}</id><contributor><username>U</username><id>9</id></contributor>{body}</revision>"
+    author = "<contributor><username>U</username><id>9</id></contributor>"
+    revision = f"<revision><id>{rev_id}</id>{author}{body}</revision>"
     return f"<page>\n{element('title', title)}{element('ns', ns)}{element('id', page_id)}{revision}{more}</page>"
 
 
@@ -87,24 +120,38 @@ def dump_xml(*pages: str) -> bytes:
 def _texts(draw: random.Random) -> list[str | None]:
     on_the_limits = [numbered("limit", 0, end) for end in (10, 14, 15, 20, 28, 40)]
     chain = [numbered("chain", 2 * step, 2 * step + 20) for step in range(12)]
-    family = [f"{{{{Form}}}} {numbered('form', 0, 30)} {numbered(f'own{n}_', 0, draw.randrange(1, 12))}" for n in range(20)]
-    copies = [" ".join(draw.sample(numbered("Copy", 0, 12).split() * 2, 24)) for _ in range(25)] + [numbered("copy", 0, 13)]
+    family = [
+        f"{{{{Form}}}} {numbered('form', 0, 30)} {numbered(f'own{n}_', 0, draw.randrange(1, 12))}" for n in range(20)
+    ]
+    copies = [" ".join(draw.sample(numbered("Copy", 0, 12).split() * 2, 24)) for _ in range(25)]
+    copies.append(numbered("copy", 0, 13))
     without_tokens = ["?!" * 30, "é " * 40, "a " * 40]
     filtered = [None, "", "x" * 49 + "  ", " " + "y" * 50, "😀" * 49, "\t" + "z" * 49]
-    redirects = [prefix + numbered("target", 0, 9) for prefix in ("#REDIRECT ", "  #ReDirect ", "\n#REDIRECT ", "x #REDIRECT ")]
-    marked_up = [f"<ref>&amp; ]]> Café Kelvin İİ_x\r\n{numbered('mark', 0, end)}" for end in (9, 10)]
+    redirects = [
+        prefix + numbered("target", 0, 9) for prefix in ("#REDIRECT ", "  #ReDirect ", "\n#REDIRECT ", "x #REDIRECT ")
+    ]
+    marked_up = [f"<ref>&amp; ]]> Café \u212aelvin İİ_x\r\n{numbered('mark', 0, end)}" for end in (9, 10)]
     long = [numbered("long", 0, 6000), numbered("long", 500, 6200)]
     return on_the_limits + chain + family + copies + without_tokens + filtered + redirects + marked_up + long
 
 
 def _raw_pages(draw: random.Random, texts: dict) -> list[tuple]:
-    authors = [None, (None, None, None), ("Bot", 1, None), ("bot", 2, None), (None, None, "192.0.2.1"), ("", 3, "192.0.2.1")]
+    authors = [
+        None,
+        (None, None, None),
+        ("Bot", 1, None),
+        ("bot", 2, None),
+        (None, None, "192.0.2.1"),
+        ("", 3, "192.0.2.1"),
+    ]
     pages = []
     for page_id, text in texts.items():
         revisions = [(5, START, draw.choice(authors), None, text), (9, START, None, None, numbered("later", 0, 20))]
         pages.append((page_id, draw.choice(TITLES), 0, None, revisions[: draw.choice((1, 2))], draw.choice("aaaBé")))
         if draw.random() < 0.4:
-            pages.append((5000 + len(pages), draw.choice(TITLES), draw.choice((None, -1, 10)), "Elsewhere", revisions, "other"))
+            pages.append(
+                (5000 + len(pages), draw.choice(TITLES), draw.choice((None, -1, 10)), "Elsewhere", revisions, "other")
+            )
     return pages + [(9000 + n, "Hollow", 0, None, revisions, "a") for n, revisions in enumerate((None, [], [None]))]
 
 
@@ -112,13 +159,26 @@ def _dump_pages(draw: random.Random, texts: dict) -> list[tuple]:
     good = numbered("copy", 0, 12)
     pages = [page_xml(page_id, text, 10 + n, draw.choice(TITLES)) for n, (page_id, text) in enumerate(texts.items())]
     pages += draw.sample(pages, 5)
-    pages += [page_xml(page_id, draw.choice(list(texts.values())), 1000 + n) for n, page_id in enumerate(draw.sample(list(texts), 25))]
+    pages += [
+        page_xml(page_id, draw.choice(list(texts.values())), 1000 + n)
+        for n, page_id in enumerate(draw.sample(list(texts), 25))
+    ]
     pages += [page_xml(bad, good) for bad in (None, "p1", "1.0", "", 2**63)]
     pages += [page_xml(7000 + n, good, ns=bad) for n, bad in enumerate((None, "main", 2**31, 4))]
     pages += [page_xml(7010, good, more="<revision><id>2</id><text>short</text></revision>")]
-    pages += [page_xml(7011, good).replace("<username>U</username><id>9</id>", ""), "<page><ns>0</ns><id>7012</id></page>"]
+    pages += [
+        page_xml(7011, good).replace("<username>U</username><id>9</id>", ""),
+        "<page><ns>0</ns><id>7012</id></page>",
+    ]
     whole = page_xml(7020, good)
-    pages += [whole[:-7], whole[:90], whole.replace("copy003", "a & b"), whole.replace("</revision>", "</revison>"), "", "<other/>"]
+    pages += [
+        whole[:-7],
+        whole[:90],
+        whole.replace("copy003", "a & b"),
+        whole.replace("</revision>", "</revison>"),
+        "",
+        "<other/>",
+    ]
     draw.shuffle(pages)
     names = ("one.xml", "one.xml", "one.xml.bz2", "_two words, [x].xml.bz2")
     return [(n - 3, draw.choice(names), xml) for n, xml in enumerate(pages)]
@@ -161,8 +221,10 @@ def _page_edits(draw: random.Random, texts: dict) -> list[tuple]:
 
 
 def _page_features(draw: random.Random) -> list[tuple]:
-    index_lists = [list(range(end)) for end in (3, 4, 7, 10, 14, 20)] + [list(range(100 + n, 130 + n)) for n in range(15)]
-    index_lists += [draw.sample(range(200, 210), 10) for _ in range(15)] + [[], None, [None], [2, None, 1, 1, 0], [2**31 - 1]]
+    index_lists = [list(range(end)) for end in (3, 4, 7, 10, 14, 20)]
+    index_lists += [list(range(100 + n, 130 + n)) for n in range(15)]
+    index_lists += [draw.sample(range(200, 210), 10) for _ in range(15)]
+    index_lists += [[], None, [None], [2, None, 1, 1, 0], [2**31 - 1]]
     vectors = [("sparse", 8, indices, [0.0]) for indices in index_lists]
     vectors += [("dense", 8, [9], weights) for weights in ([1.0, -2.0, 0.5, 0.0, None], [0.0, -0.0], [], None)]
     vectors += [None, (None, 8, [1], [1.0]), ("Sparse", 8, [1], [1.0])]
@@ -172,10 +234,28 @@ def _page_features(draw: random.Random) -> list[tuple]:
 def _metrics_files(draw: random.Random) -> list[str | None]:
     def point(fraction: float) -> dict:
         times = {f"time_{stage}_sec": draw.uniform(1, 9) for stage in ("ingest_sample", "lsh_join", "total")}
-        return {"sample_fraction": fraction, "n_docs": draw.choice((0, 10, 10, 500, 9000)), "n_candidate_pairs": draw.randrange(9)} | times
-
-    studies = [{"input": "dump", "scaling_runs": [point(draw.choice((0.1, 0.5, 1))) for _ in range(n % 6)]} for n in range(14)]
-    studies.append({"input": 5, "scaling_runs": [None, 7, {}, {"n_docs": 2.5, "sample_fraction": "1"}, {"n_docs": 4, "time_featurize_sec": 2}]})
+        return {
+            "sample_fraction": fraction,
+            "n_docs": draw.choice((0, 10, 10, 500, 9000)),
+            "n_candidate_pairs": draw.randrange(9),
+            **times,
+        }
+
+    studies = [
+        {"input": "dump", "scaling_runs": [point(draw.choice((0.1, 0.5, 1))) for _ in range(n % 6)]} for n in range(14)
+    ]
+    studies.append(
+        {
+            "input": 5,
+            "scaling_runs": [
+                None,
+                7,
+                {},
+                {"n_docs": 2.5, "sample_fraction": "1"},
+                {"n_docs": 4, "time_featurize_sec": 2},
+            ],
+        }
+    )
     others = [
         {"skipped": False, "n_docs": 9, "precision": 1, "recall": 2 / 3, "f1": 8e-1, "tp": 2, "fp": 0, "fn": 1},
         {"skipped": False, "precision": None, "tp": 0, "fp": 0, "fn": 4},
@@ -185,7 +265,17 @@ def _metrics_files(draw: random.Random) -> list[str | None]:
         {"precision": 0.5, "scaling_runs": []},
         *({}, [], [{"precision": 1}], None, 5),
     ]
-    broken = [None, "", " ", '{"skipped": true, "n_docs": 5', '{"skipped": true} x', '{"tp": 1}, {"tp": 2}', "{}{}", "{'tp': 1}", '{"tp": 1,}']
+    broken = [
+        None,
+        "",
+        " ",
+        '{"skipped": true, "n_docs": 5',
+        '{"skipped": true} x',
+        '{"tp": 1}, {"tp": 2}',
+        "{}{}",
+        "{'tp': 1}",
+        '{"tp": 1,}',
+    ]
     return [json.dumps(content, indent=2) for content in studies + others] + broken
 
 
@@ -207,10 +297,14 @@ def _job_runs(draw: random.Random) -> list[tuple]:
 
 def _run_pairs(draw: random.Random) -> list[tuple]:
     shuffled = draw.sample(range(300, 360), 60)
-    ends = [(150, leaf) for leaf in range(100, 200)] + list(zip(shuffled, shuffled[1:])) + [(n, n + 1) for n in range(400, 430)]
-    ends += [(draw.randrange(12), draw.randrange(12)) for _ in range(60)] + [(500, 500), *zip(EXTREME_IDS, EXTREME_IDS[1:])]
+    ends = [(150, leaf) for leaf in range(100, 200)] + [(n, n + 1) for n in range(400, 430)]
+    ends += [(draw.randrange(12), draw.randrange(12)) for _ in range(60)]
+    ends += [(500, 500), *pairwise(shuffled), *pairwise(EXTREME_IDS)]
     gaps = (0.0, 1e-9, 0.05, 0.1, 0.15, 0.2, 0.3, 1 - 0.7, 1.0)
-    rows = [(draw.choice((0, 0, 0, 1, 2, 3, 99)), a, draw.choice(TITLES), b, draw.choice(TITLES), draw.choice(gaps)) for a, b in ends * 2]
+    rows = [
+        (draw.choice((0, 0, 0, 1, 2, 3, 99)), a, draw.choice(TITLES), b, draw.choice(TITLES), draw.choice(gaps))
+        for a, b in ends * 2
+    ]
     return rows + draw.sample(rows, 20)
 
 
@@ -244,7 +338,9 @@ def write_awkward_tables(folder: Path) -> None:
     texts = dict(zip(_ids(draw, len(pool)), pool))
     records = _dump_pages(draw, texts)
     limits = {0: (None, 1.5, -1.0, float("nan")), 1: (0.0,), 2: (1.0, 0.2), 3: (0.25, None), -4: (0.95,)}
-    pasted = [(batch, draw.choice(limits[batch]), text) for batch in limits for text in SHORT_TEXTS + draw.sample(pool, 15)]
+    pasted = [
+        (batch, draw.choice(limits[batch]), text) for batch in limits for text in SHORT_TEXTS + draw.sample(pool, 15)
+    ]
     pasted += [(5, 1.0, None), (5, 1.0, " "), (6, None, "alone")]
     tables = {
         "dump_pages": records,

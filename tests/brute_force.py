@@ -69,7 +69,11 @@ def first_text(page: dict) -> str | None:
 
 
 def site_texts(data_dir: str) -> dict[int, str]:
-    return {page["id"]: first_text(page) for page in table(data_dir, "raw_pages") if is_article(page["ns"], first_text(page))}
+    return {
+        page["id"]: first_text(page)
+        for page in table(data_dir, "raw_pages")
+        if is_article(page["ns"], first_text(page))
+    }
 
 
 def _integer(text: str | None, bits: int) -> int | None:
@@ -88,7 +92,9 @@ def parse_page(xml: str | bytes) -> dict | None:
         "id": _integer(page.findtext("id"), 64),
         "title": page.findtext("title") or None,
         "ns": _integer(page.findtext("ns"), 32),
-        "revision": [{"id": _integer(r.findtext("id"), 64), "text": r.findtext("text") or None} for r in page.findall("revision")],
+        "revision": [
+            {"id": _integer(r.findtext("id"), 64), "text": r.findtext("text") or None} for r in page.findall("revision")
+        ],
     }
 
 
@@ -100,7 +106,9 @@ def dump_articles(data_dir: str) -> dict[int, dict]:
 
 
 def dump_features(data_dir: str, fraction: float = 1.0) -> dict[int, frozenset]:
-    return {key: features(first_text(page)) for key, page in dump_articles(data_dir).items() if in_sample(key, fraction)}
+    return {
+        key: features(first_text(page)) for key, page in dump_articles(data_dir).items() if in_sample(key, fraction)
+    }
 
 
 @cache

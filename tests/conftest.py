@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from twinsift.runtime import SESSION_SETTINGS
 
 BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
 
@@ -40,7 +41,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -68,7 +68,9 @@ def test_accuracy_under_the_size_guard(spark, data_dir):
     for row in rows:
         assert row.n_docs == len(dump_features(data_dir, row.sample_fraction))
         if row.n_docs > row.max_docs:
-            assert row[3:] == (True, f"sample size {row.n_docs} > max_docs_for_bruteforce {row.max_docs}", None, None, None)
+            assert row[3:] == (
+                True, f"sample size {row.n_docs} > max_docs_for_bruteforce {row.max_docs}", None, None, None
+            )
         else:
             n_true = n_true_pairs(data_dir, row.sample_fraction)
             assert row[3:6] == (False, None, n_true)
@@ -90,12 +92,17 @@ def test_tuning_recommends_the_fastest_setting_that_is_good_enough(spark, data_d
     final = [trial for trial in trials if trial.sample_fraction == 1.0]
     (best,) = [trial for trial in trials if trial.recommended]
     assert best == min(final, key=lambda trial: (0 if trial.reaches_target else 2 - trial.recall, trial.seconds))
-    assert best.n_true_pairs == len(close_pairs({key: tokens(first_text(page)) for key, page in dump_articles(data_dir).items()}))
+    assert best.n_true_pairs == len(
+        close_pairs({key: tokens(first_text(page)) for key, page in dump_articles(data_dir).items()})
+    )
     assert best.reaches_target and (best.recall is None or 0.98 <= best.recall <= 1)
 
 
 def test_article_table(spark, data_dir):
-    expected = [(key, page["title"], page["revision"][0]["id"], first_text(page)) for key, page in dump_articles(data_dir).items()]
+    expected = [
+        (key, page["title"], page["revision"][0]["id"], first_text(page))
+        for key, page in dump_articles(data_dir).items()
+    ]
     assert_same_rows(dump_jobs.dump_to_article_table(spark, data_dir), expected)
 
 
@@ -141,7 +148,15 @@ def test_audit_of_fetched_files(spark, data_dir):
     expected, first_with = [], {}
     for file in sorted(table(data_dir, "dump_files"), key=lambda file: file["file_id"]):
         status, pages = opened(file)
-        expected.append((file["file_id"], status, len(pages) - pages.count(None), pages.count(None), first_with.get(file["file_bytes"])))
+        expected.append(
+            (
+                file["file_id"],
+                status,
+                len(pages) - pages.count(None),
+                pages.count(None),
+                first_with.get(file["file_bytes"]),
+            )
+        )
         if file["file_bytes"]:
             first_with.setdefault(file["file_bytes"], file["file_id"])
     assert_same_rows(dump_jobs.dump_files_audit(spark, data_dir), expected)

@@ -15,14 +15,16 @@ from twinsift.queries import articles, duplicates
 
 @cache
 def all_distances(data_dir):
-    """The number of articles with a token, and how often each (differing, all) count of tokens occurs in their pairs."""
+    """The number of articles with a token, and their pairs counted by (differing tokens, all tokens)."""
     sets = list(filter(None, map(tokens, site_texts(data_dir).values())))
     sizes = ((len(a) + len(b), len(a & b)) for a, b in combinations(sets, 2))
     return len(sets), Counter((both - 2 * common, both - common) for both, common in sizes)
 
 
 def test_vocabulary_sizes(spark, data_dir):
-    shard_of, by_shard = {page["id"]: page["shard"] for page in table(data_dir, "raw_pages")}, defaultdict(list, {None: []})
+    shard_of, by_shard = {
+        page["id"]: page["shard"] for page in table(data_dir, "raw_pages")
+    }, defaultdict(list, {None: []})
     for page_id, text in site_texts(data_dir).items():
         for shard in (shard_of[page_id], None):
             by_shard[shard].append(tokens(text))
@@ -71,7 +73,9 @@ def area_under_curve(duplicate_scores, other_scores):
 
 def test_classifier(spark, data_dir):
     sets, labels = {key: tokens(text) for key, text in site_texts(data_dir).items()}, {}
-    for review in sorted(table(data_dir, "pair_reviews"), key=lambda review: (review["reviewed_at"], review["review_id"])):
+    for review in sorted(
+        table(data_dir, "pair_reviews"), key=lambda review: (review["reviewed_at"], review["review_id"])
+    ):
         a, b = sorted((review["page_id_a"], review["page_id_b"]))
         if a != b and a in sets and b in sets and review["is_duplicate"] is not None:
             labels[a, b] = (review["is_duplicate"], review["review_id"] % 5 == 0)

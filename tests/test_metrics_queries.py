@@ -101,7 +101,12 @@ def test_runtime_laws(spark, data_dir):
     expected = []
     for stage in STAGES:
         used = positive(
-            (point[f"time_{stage}_sec"], math.e, point["n_docs"], 5 if run["num_hash_tables"] is None else run["num_hash_tables"])
+            (
+                point[f"time_{stage}_sec"],
+                math.e,
+                point["n_docs"],
+                5 if run["num_hash_tables"] is None else run["num_hash_tables"],
+            )
             for run in table(data_dir, "job_runs")
             for point in points(run)
         )

@@ -5,7 +5,18 @@ from datetime import timedelta
 
 import pytest
 
-from tests.brute_force import Graph, close_pairs, distance, features, first_text, is_article, murmur3, site_texts, table, tokens
+from tests.brute_force import (
+    Graph,
+    close_pairs,
+    distance,
+    features,
+    first_text,
+    is_article,
+    murmur3,
+    site_texts,
+    table,
+    tokens,
+)
 from tests.compare import assert_nearly_all, assert_same_rows, rows_of
 from twinsift.functions.minhash import PRIME, MinHashModel
 from twinsift.queries import articles, changes, clusters, duplicates, texts, vectors
@@ -64,7 +75,9 @@ def test_search_per_namespace(spark, data_dir):
     expected = [
         (ns, a, pages[a]["title"], b, pages[b]["title"], gap)
         for ns in {page["ns"] for page in pages.values()} - {None}
-        for (a, b), gap in close_pairs({key: tokens(first_text(p)) for key, p in pages.items() if p["ns"] == ns}).items()
+        for (a, b), gap in close_pairs(
+            {key: tokens(first_text(p)) for key, p in pages.items() if p["ns"] == ns}
+        ).items()
     ]
     assert_nearly_all(duplicates.namespace_near_duplicates(spark, data_dir), expected)
 
@@ -78,7 +91,10 @@ def test_feature_stream(spark, data_dir):
 
 def test_edit_match_stream(spark, data_dir):
     site = {key: tokens(text) for key, text in site_texts(data_dir).items()}
-    edits = {(edit["rev_id"], edit["page_id"]): tokens(edit["text"]) for edit in filter(qualifies, table(data_dir, "page_edits"))}
+    edits = {
+        (edit["rev_id"], edit["page_id"]): tokens(edit["text"])
+        for edit in filter(qualifies, table(data_dir, "page_edits"))
+    }
     expected = [
         (rev_id, page_id, other, gap)
         for (rev_id, page_id), edited in edits.items()
@@ -89,11 +105,17 @@ def test_edit_match_stream(spark, data_dir):
 
 
 def test_new_page_stream(spark, data_dir):
-    new = {edit["rev_id"]: edit for edit in table(data_dir, "page_edits") if edit["change_kind"] == "create" and qualifies(edit)}
+    new = {
+        edit["rev_id"]: edit
+        for edit in table(data_dir, "page_edits")
+        if edit["change_kind"] == "create" and qualifies(edit)
+    }
     expected = [
         (a, b, new[a]["page_id"], new[b]["page_id"], gap)
         for (a, b), gap in close_pairs({key: tokens(edit["text"]) for key, edit in new.items()}).items()
-        if new[a]["page_id"] != new[b]["page_id"] and abs(new[a]["edited_at"] - new[b]["edited_at"]) <= timedelta(hours=24)
+        if new[a]["page_id"] != new[b]["page_id"] and abs(
+            new[a]["edited_at"] - new[b]["edited_at"]
+        ) <= timedelta(hours=24)
     ]
     assert_nearly_all(changes.stream_new_page_pairs(spark, data_dir), expected)
 

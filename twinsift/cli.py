@@ -1,16 +1,16 @@
 """The command line: search a dump for near duplicates, or measure the search's accuracy or scaling on it."""
 
-import argparse
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import fields
-from typing import Any
 
 from pyspark.sql import SparkSession
 
 from twinsift.plans.evaluation import evaluate_accuracy, study_scaling
 from twinsift.plans.search import report_pairs, search_dump
+from twinsift.runtime import SESSION_SETTINGS
 from twinsift.settings import MAX_EVALUATED_DOCS, REPORTED_PAIRS, SCALING_FRACTIONS, ArticleRule, SearchSettings
 from twinsift.sources.files import emit_json
+from twinsift.sources.pair_files import read_pairs, write_pairs_csv
 
 # Option, the setting that it fills, its type, and what it means.
 _SEARCH_OPTIONS = (
@@ -29,67 +29,70 @@ def _fractions(text: str) -> list[float]:
     return [float(part) for part in text.replace(",", " ").split()]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="twinsift", description=__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="twinsift", description=__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
     parser.add_argument("--input", required=True, help="dump file, folder or glob pattern; a path or a URI")
 
-    search = parser.add_argument_group("pair search")
-    search.add_argument("--output", help="Parquet folder to overwrite with the pairs")
-    search.add_argument("--report", action="store_true", help="print the totals and the closest pairs")
-    search.add_argument("--csv", help="folder to overwrite with the pairs as CSV, closest first")
+    add = parser.add_argument_group("pair search").add_argument
+    add("--output", help="Parquet folder to overwrite with the pairs")
+    add("--report", action="store_true", help="print the totals and the closest pairs")
+    add("--csv", help="folder to overwrite with the pairs as CSV, closest first")
     for option, name, kind, meaning in _SEARCH_OPTIONS:
-        search.add_argument(option, dest=name, type=kind, default=getattr(SearchSettings, name), help=meaning)
-
-    rule = parser.add_argument_group("which pages are articles")
-    rule.add_argument("--namespace", type=int, default=ArticleRule.namespace, help="the namespace of articles")
-    rule.add_argument("--min-text-length", type=int, default=ArticleRule.min_text_length, help="shorter texts are stubs")
-    rule.add_argument("--drop-redirects", action=argparse.BooleanOptionalAction, default=True, help="leave redirects out")
-
-    measuring = parser.add_argument_group("measuring instead of searching")
-    measuring.add_argument("--eval-scaling", action="store_true", help="time growing samples; wins over --eval-accuracy")
-    measuring.add_argument("--scaling-fractions", type=_fractions, default=SCALING_FRACTIONS, help="their sizes, comma-separated")
-    measuring.add_argument("--eval-accuracy", action="store_true", help="score the search against the exact pairs")
-    measuring.add_argument(
-        "--max-docs-bruteforce", dest="max_docs", type=int, default=MAX_EVALUATED_DOCS, help="larger samples are skipped; -1 for no limit"
-    )
-    measuring.add_argument("--metrics-json", help="file for the figures, which are otherwise printed")
+        add(option, dest=name, type=kind, default=getattr(SearchSettings, name), help=meaning)
+
+    add = parser.add_argument_group("which pages are articles").add_argument
+    add("--namespace", type=int, default=ArticleRule.namespace, help="the namespace of articles")
+    add("--min-text-length", type=int, default=ArticleRule.min_text_length, help="shorter texts are stubs")
+    add("--keep-redirects", action="store_true", help="count redirects as articles")
+
+    add = parser.add_argument_group("measuring instead of searching").add_argument
+    add("--eval-scaling", action="store_true", help="time growing samples; wins over --eval-accuracy")
+    add("--scaling-fractions", type=_fractions, default=SCALING_FRACTIONS, help="their sizes, comma-separated")
+    add("--eval-accuracy", action="store_true", help="score the search against the exact pairs")
+    add("--max-docs-bruteforce", type=int, default=MAX_EVALUATED_DOCS, help="skip larger samples; -1 for no limit")
+    add("--metrics-json", help="file for the figures, which are otherwise printed")
     return parser
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The options, with those of the search gathered in ``settings``. Exits with a message if they cannot work."""
     parser = _parser()
     options = parser.parse_args(argv)
     if not (options.output or options.eval_scaling or options.eval_accuracy):
         parser.error("the pair search needs --output")
+    rule = ArticleRule(options.namespace, options.min_text_length, drop_redirects=not options.keep_redirects)
+    values = {name: getattr(options, name) for _, name, *_ in _SEARCH_OPTIONS}
     try:
-        rule = ArticleRule(**{field.name: getattr(options, field.name) for field in fields(ArticleRule)})
-        options.settings = SearchSettings(article_rule=rule, **{name: getattr(options, name) for _, name, *_ in _SEARCH_OPTIONS})
+        options.settings = SearchSettings(article_rule=rule, **values)
     except ValueError as error:
         parser.error(str(error))
     return options
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any] | None:
-    """Run the job that the options choose on a given session. The measuring jobs also return their record."""
+def _search(spark: SparkSession, options: Namespace) -> None:
+    search_dump(spark, options.input, options.output, options.settings)
+    if options.csv:
+        write_pairs_csv(read_pairs(spark, options.output), options.csv)
+    if options.report:
+        report_pairs(spark, options.output).show(REPORTED_PAIRS, truncate=False)
+
+
+def run(spark: SparkSession, options: Namespace) -> None:
+    """Run the job that the options choose, on a given session."""
     if options.eval_scaling:
         record = study_scaling(spark, options.input, options.scaling_fractions, options.settings)
+        emit_json(spark, record, options.metrics_json)
     elif options.eval_accuracy:
-        record = evaluate_accuracy(spark, options.input, options.settings, options.max_docs if options.max_docs >= 0 else None)
+        max_docs = options.max_docs_bruteforce if options.max_docs_bruteforce >= 0 else None
+        emit_json(spark, evaluate_accuracy(spark, options.input, options.settings, max_docs), options.metrics_json)
     else:
-        search_dump(spark, options.input, options.output, options.settings)
-        if options.report or options.csv:
-            report_pairs(spark, options.output, options.csv).show(REPORTED_PAIRS, truncate=False)
-        return None
-    emit_json(spark, record, options.metrics_json)
-    return record
+        _search(spark, options)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, start a session and run the job."""
     options = parse_arguments(argv)
-    builder = SparkSession.builder.appName("twinsift").config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    with builder.getOrCreate() as spark:
+    with SparkSession.builder.appName("twinsift").config(map=SESSION_SETTINGS).getOrCreate() as spark:
         try:
             run(spark, options)
         except FileNotFoundError as error:

@@ -22,14 +22,16 @@ class HashFunction(NamedTuple):
     coef_b: int
 
 
-def min_hashes(values: np.ndarray, lengths: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """The least hash of each non-empty set (columns) under each function (rows)."""
-    shifted, firsts = (values.astype(np.int64) % PRIME + 1).astype(np.uint64), starts(lengths)
-    least = np.empty((len(coefficients), len(lengths)), np.int64)
-    for row, (coef_a, coef_b) in enumerate(coefficients):
-        hashed = shifted * coef_a + coef_b
-        least[row] = np.minimum.reduceat(hashed - hashed // PRIME * PRIME, firsts)
-    return least
+def _signatures(sets: pa.Array, coefficients: np.ndarray) -> pa.Array:
+    values, lengths = unpack(sets)
+    shifted, firsts = values.astype(np.int64) % PRIME + 1, starts(lengths)[lengths > 0]
+    least, hashed = np.empty((len(firsts), len(coefficients)), np.int64), np.empty_like(shifted)
+    for place, (coef_a, coef_b) in enumerate(coefficients):
+        np.multiply(shifted, coef_a, out=hashed)
+        hashed += coef_b
+        hashed %= PRIME
+        least[:, place] = np.minimum.reduceat(hashed, firsts)
+    return pack(least.ravel(), (lengths > 0) * len(coefficients))
 
 
 @dataclass(frozen=True)
@@ -70,20 +72,13 @@ class MinHashModel:
         """One field of all functions, as a constant array."""
         return F.lit([getattr(function, field) for function in self.functions]).cast("array<bigint>")
 
-    @property
-    def coefficients(self) -> np.ndarray:
-        """``(coef_a, coef_b)`` per function."""
-        return np.array([(function.coef_a, function.coef_b) for function in self.functions], np.uint64)
-
     def signature(self, elements: Column | str) -> Column:
         """The least hash of a set under each function. An empty set has an empty signature."""
-        coefficients = self.coefficients
+        coefficients = np.array([(function.coef_a, function.coef_b) for function in self.functions])
 
         @F.arrow_udf("array<bigint>")
         def signature(sets: pa.Array) -> pa.Array:
-            values, lengths = unpack(sets)
-            filled = lengths > 0
-            return pack(min_hashes(values, lengths[filled], coefficients).T.ravel(), filled * len(coefficients))
+            return _signatures(sets, coefficients)
 
         return signature(elements)
 

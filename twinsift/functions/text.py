@@ -1,37 +1,34 @@
-"""From text to tokens and words."""
+"""From text to tokens and words. A null text has none of either."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from twinsift.settings import MIN_TOKEN_LENGTH
 
-# What a token consists of, once the text is lower case.
-TOKEN_CHARACTERS = "a-z0-9_"
-# What separates words: Unicode white space and the four information separators.
-WORD_SEPARATORS = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# A token consists of ASCII letters, digits and underscores.
+TOKEN_CHARACTER = r"\w"
+# A word consists of anything but Unicode white space and the four information separators.
+WORD_CHARACTER = r"(?U)[^\s\x1c-\x1f]"
 
 
-def _lower_case_matches(text: Column | str, pattern: str) -> Column:
+def _runs(text: Column | str, character: str, min_length: int = 1) -> Column:
+    pattern = f"{character}{{{max(min_length, 1)},}}"
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
 def tokens(text: Column | str, min_length: int = MIN_TOKEN_LENGTH) -> Column:
-    """The runs of ASCII letters, digits and underscores in a text: lower case, in order, repeats kept."""
-    return _lower_case_matches(text, f"[{TOKEN_CHARACTERS}]{{{max(min_length, 1)},}}")
+    """The tokens of a text: lower case, in order, repeats kept."""
+    return _runs(text, TOKEN_CHARACTER, min_length)
 
 
-def distinct_tokens(text: Column | str, min_length: int = MIN_TOKEN_LENGTH) -> Column:
+def distinct_tokens(text: Column | str) -> Column:
     """Each token of a text once."""
-    return F.array_distinct(tokens(text, min_length))
-
-
-def _pieces(text: Column | str) -> Column:
-    return _lower_case_matches(text, f"[^{WORD_SEPARATORS}]+")
+    return F.array_distinct(tokens(text))
 
 
 def words(text: Column | str) -> Column:
     """The distinct lower-case pieces between the white space of a text, punctuation included."""
-    return F.array_distinct(_pieces(text))
+    return F.array_distinct(_runs(text, WORD_CHARACTER))
 
 
 def codes(strings: Column | str) -> Column:
@@ -43,11 +40,11 @@ def codes(strings: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.transform(strings, lambda string: F.xxhash64(string))))
 
 
-def token_codes(text: Column | str) -> Column:
+def token_codes(text: Column | str, min_length: int = MIN_TOKEN_LENGTH) -> Column:
     """The token set of a text, as :func:`codes`."""
-    return codes(tokens(text))
+    return codes(tokens(text, min_length))
 
 
 def word_codes(text: Column | str) -> Column:
     """The word set of a text, as :func:`codes`."""
-    return codes(_pieces(text))
+    return codes(_runs(text, WORD_CHARACTER))

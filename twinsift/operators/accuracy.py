@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.scores import scores
 from twinsift.functions.text import codes, distinct_tokens
-from twinsift.operators.features import with_hashed
-from twinsift.operators.frames import as_rows, suffixed, with_distance
+from twinsift.operators.features import with_hashed_at
+from twinsift.operators.frames import as_rows, with_both_sides, with_distance
 from twinsift.operators.similarity.corpus import Corpus, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs
@@ -47,11 +47,11 @@ def recall_on_tokens(token_pairs: DataFrame, corpus: Corpus, found: DataFrame) -
 
     ``token_pairs`` are counted pairs of token sets. Equal token sets hash alike, so their first pages speak for all.
     """
-    for side in "ab":
-        token_pairs = token_pairs.join(suffixed(corpus.items.selectExpr("page_id AS first_id", "set_id"), side), f"first_id_{side}")
+    hashed = corpus.items.selectExpr("page_id AS first_id", "set_id")
     either_order = "sort_array(array(set_id_a, set_id_b)) AS sets"
     return (
-        token_pairs.selectExpr(either_order, "n_pairs")
+        with_both_sides(token_pairs, hashed, "first_id")
+        .selectExpr(either_order, "n_pairs")
         .join(found.selectExpr(either_order, "true AS found"), "sets", "left")
         .selectExpr("coalesce(sum(n_pairs), 0) AS n_true", "sum(if(found, n_pairs, 0)) / sum(n_pairs) AS recall")
     )
@@ -62,18 +62,15 @@ def hashing_drift(articles: DataFrame, sizes: Sequence[int], max_distance: float
 
     The token sets and each hashed form are scopes of one exact search.
     """
-    rows = articles.select("page_id", distinct_tokens("text").alias("tokens"))
+    rows = with_hashed_at(articles.withColumn("tokens", distinct_tokens("text")), F.col("tokens"), sizes)
     forms = [{"scope": _PLAIN_TOKENS, "elements": codes("tokens")}]
-    for size in sizes:
-        rows = with_hashed(rows, F.col("tokens"), size, f"at_{size}")
-        forms.append({"scope": size, "elements": F.col(f"at_{size}").cast("array<bigint>")})
+    forms += [{"scope": size, "elements": F.col(f"at_{size}").cast("array<bigint>")} for size in sizes]
     corpus = Corpus.of(rows.select("page_id", as_rows(forms)), "page_id")
     pairs = with_pair_count(exact_pairs(corpus, max_distance, inclusive=False))
-    pairs = materialize(pairs.selectExpr("scope_a AS scope", "first_id_a AS page_id_a", "first_id_b AS page_id_b", "n_pairs"))
+    pairs = materialize(pairs.selectExpr("scope_a AS scope", "first_id_a", "first_id_b", "n_pairs"))
 
-    hashed = corpus.items.filter(F.col("scope") != _PLAIN_TOKENS).select("page_id", "scope", "elements")
-    token_pairs = pairs.filter(F.col("scope") == _PLAIN_TOKENS)
-    rehashed = token_pairs.join(suffixed(hashed, "a"), "page_id_a").join(suffixed(hashed, "b"), "page_id_b").filter("scope_a = scope_b")
+    hashed = corpus.items.filter(f"scope != {_PLAIN_TOKENS}").selectExpr("page_id AS first_id", "scope", "elements")
+    rehashed = with_both_sides(pairs.filter(f"scope = {_PLAIN_TOKENS}"), hashed, "first_id").filter("scope_a = scope_b")
     kept = with_distance(rehashed, "elements_a", "elements_b").filter(F.col("jaccard_dist") < max_distance)
     counts = pairs.selectExpr("scope", "n_pairs", "0 AS n_kept").union(kept.selectExpr("scope_a", "0", "n_pairs"))
     totals = counts.select(
@@ -87,4 +84,6 @@ def hashing_drift(articles: DataFrame, sizes: Sequence[int], max_distance: float
             for size in sizes
         )
     )
-    return totals.fillna(0).selectExpr("* EXCEPT (n_kept)", "n_feature_pairs - n_kept AS n_gained", "n_token_pairs - n_kept AS n_lost")
+    return totals.fillna(0).selectExpr(
+        "* EXCEPT (n_kept)", "n_feature_pairs - n_kept AS n_gained", "n_token_pairs - n_kept AS n_lost"
+    )

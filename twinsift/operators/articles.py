@@ -50,7 +50,7 @@ def with_first_revision(pages: DataFrame) -> DataFrame:
     is_list = isinstance(declared, ArrayType)
     fields = declared.elementType if is_list else declared
     if not isinstance(fields, StructType) or "text" not in fields.names:
-        raise ValueError(f"revision must be a struct with a text field or a list of such, not {declared.simpleString()}")
+        raise ValueError(f"revision must be a struct with a text, or a list of such, not {declared.simpleString()}")
     revision = F.get("revision", 0) if is_list else F.col("revision")
     text = revision["text"]["_VALUE"] if isinstance(fields["text"].dataType, StructType) else revision["text"]
     return pages.withColumns(
@@ -64,7 +64,9 @@ def with_first_revision(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_articles(pages: DataFrame, rule: ArticleRule = ArticleRule(), extra: Sequence[Column | str] = ()) -> DataFrame:
+def extract_articles(
+    pages: DataFrame, rule: ArticleRule = ArticleRule(), extra: Sequence[Column | str] = ()
+) -> DataFrame:
     """``page_id``, ``title``, the untrimmed ``text`` and any ``extra`` columns of the pages that are articles."""
     return with_first_revision(pages).filter(is_article(rule)).select("page_id", "title", "text", *extra)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.operators.frames import with_group_facts
 from twinsift.runtime import materialize
 from twinsift.sources.fetched_files import unpack_files
 
@@ -53,7 +54,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .groupBy("file_id", "status")
         .agg(F.count_if("well_formed").alias("n_pages"), F.expr("count_if(tagged AND NOT well_formed) AS n_broken"))
     )
-    digests = materialize(files.filter("length(file_bytes) > 0").selectExpr("file_id", "sha2(file_bytes, 256) AS digest"))
+    filled = files.filter("length(file_bytes) > 0")
+    digests = materialize(filled.selectExpr("file_id", "sha2(file_bytes, 256) AS digest"))
     originals = digests.groupBy("digest").agg(F.min("file_id").alias("copy_of"), F.count("*").alias("n_files"))
-    copies = digests.join(materialize(originals.filter("n_files > 1")), "digest").filter("copy_of < file_id")
+    copies = with_group_facts(digests, originals.filter("n_files > 1"), "digest").filter("copy_of < file_id")
     return counts.join(copies.select("file_id", "copy_of"), "file_id", "left")

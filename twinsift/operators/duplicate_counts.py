@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.sets import first_pct_above
-from twinsift.operators.frames import suffixed
+from twinsift.operators.frames import as_rows, with_both_sides, with_group_facts
 from twinsift.operators.near_duplicates import token_corpus
 from twinsift.operators.similarity.corpus import in_id_order, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
@@ -20,24 +20,33 @@ from twinsift.settings import MAX_DISTANCE
 def sweep_thresholds(articles: DataFrame, threshold_pcts: Sequence[int]) -> DataFrame:
     """Per threshold in per cent, the pairs strictly below it and the articles in any of them."""
     pairs = with_pair_count(exact_pairs(token_corpus(articles, "page_id"), max(threshold_pcts) / 100))
-    ends = "struct(set_id_a AS set_id, copies_a AS copies, n_pairs), struct(set_id_b AS set_id, copies_b AS copies, 0L AS n_pairs)"
+    # Each pair counts for the articles at both of its ends, and as a pair at one of them.
+    ends = """array(
+        struct(set_id_a AS set_id, copies_a AS copies, n_pairs),
+        struct(set_id_b AS set_id, copies_b AS copies, 0L AS n_pairs)
+    )"""
+    pairs_below = (F.expr(f"sum(if(from_pct <= {pct}, n_pairs, 0)) AS below_{pct}") for pct in threshold_pcts)
     per_set = (
-        pairs.select(first_pct_above(F.col("n_common"), F.col("n_union")).alias("from_pct"), F.expr(f"inline(array({ends}))"))
+        pairs.select(first_pct_above(F.col("n_common"), F.col("n_union")).alias("from_pct"), F.inline(F.expr(ends)))
         .groupBy("set_id", "copies")
-        .agg(F.min("from_pct").alias("from_pct"), *(F.expr(f"sum(if(from_pct <= {pct}, n_pairs, 0)) AS pairs_{pct}") for pct in threshold_pcts))
+        .agg(F.min("from_pct").alias("from_pct"), *pairs_below)
     )
-    records = (
-        f"struct({pct} AS threshold_pct, sum(pairs_{pct}) AS n_pairs, sum(if(from_pct <= {pct}, copies, 0)) AS n_articles)"
+    totals = as_rows(
+        {
+            "threshold_pct": pct,
+            "n_pairs": F.sum(f"below_{pct}"),
+            "n_articles": F.expr(f"sum(if(from_pct <= {pct}, copies, 0))"),
+        }
         for pct in threshold_pcts
     )
-    return per_set.selectExpr(f"inline(array({', '.join(records)}))").fillna(0)
+    return per_set.select(totals).fillna(0)
 
 
 def shard_matrix(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Per unordered pair of ``shard`` values, the near-duplicate pairs between them, their mean distance and share."""
     corpus = token_corpus(articles, "page_id", "shard")
     placed = corpus.items.groupBy("set_id", "shard").count()
-    pairs = exact_pairs(corpus, max_distance, inclusive=False).join(suffixed(placed, "a"), "set_id_a").join(suffixed(placed, "b"), "set_id_b")
+    pairs = with_both_sides(exact_pairs(corpus, max_distance, inclusive=False), placed, "set_id")
     matrix = materialize(
         pairs.filter("set_id_a != set_id_b OR shard_a <= shard_b")
         .selectExpr(
@@ -54,7 +63,7 @@ def shard_matrix(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> Dat
 
 
 def contributor_shares(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """Per ``contributor``, null included: their articles, those with a near duplicate, and those with one of their own."""
+    """Per ``contributor``, null included: their articles, and how many have a near duplicate by anyone or by them."""
     # Wrapped in a struct, the missing contributor joins like any other.
     corpus = token_corpus(articles, "page_id", F.struct("contributor").alias("author"))
     written = materialize(corpus.items.groupBy("set_id", "author").agg(F.count("*").alias("n")))
@@ -67,9 +76,11 @@ def contributor_shares(articles: DataFrame, max_distance: float = MAX_DISTANCE)
         .join(written.selectExpr("set_id AS set_id_b", "author"), ["set_id_b", "author"], "left_semi")
     )
     either_set = "explode(array(set_id_a, set_id_b)) AS set_id"
+    paired = pairs.selectExpr(either_set, "true AS paired").distinct()
+    self_paired = own_pairs.selectExpr(either_set, "author", "true AS self_paired").distinct()
     return (
-        written.join(pairs.selectExpr(either_set, "true AS paired").distinct(), "set_id", "left")
-        .join(own_pairs.selectExpr(either_set, "author", "true AS self_paired").distinct(), ["set_id", "author"], "left")
+        with_group_facts(written, paired, "set_id", "left")
+        .join(self_paired, ["set_id", "author"], "left")
         .groupBy("author.contributor")
         .agg(
             F.expr("sum(n) AS n_articles"),

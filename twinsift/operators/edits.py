@@ -35,6 +35,11 @@ def find_reverts(history: DataFrame) -> DataFrame:
     numbered = number_rows(history, ["page_id", *EDIT_ORDER], "version_no")
     return (
         with_previous(numbered, ["page_id", "set_id"], ["version_no"], ["rev_id", "version_no"])
-        .selectExpr("rev_id", "page_id", "previous_rev_id AS restored_rev_id", "version_no - previous_version_no - 1 AS n_undone")
+        .selectExpr(
+            "rev_id",
+            "page_id",
+            "previous_rev_id AS restored_rev_id",
+            "version_no - previous_version_no - 1 AS n_undone",
+        )
         .filter("n_undone > 0")
     )

@@ -27,7 +27,10 @@ def vocabulary_sizes(articles: DataFrame, by: str) -> DataFrame:
     per_value = materialize(
         articles.select(by, F.posexplode_outer(distinct_tokens("text")).alias("place", "token"))
         .groupBy(by)
-        .agg(F.expr("count_if(coalesce(place, 0) = 0) AS n_articles"), F.hll_sketch_agg("token", HLL_REGISTER_BITS).alias("sketch"))
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS n_articles"),
+            F.hll_sketch_agg("token", HLL_REGISTER_BITS).alias("sketch"),
+        )
     )
     overall = per_value.selectExpr("coalesce(sum(n_articles), 0) AS n_articles", "hll_union_agg(sketch) AS sketch")
     sketches = per_value.unionByName(overall, allowMissingColumns=True)
@@ -39,9 +42,9 @@ def size_quantiles(articles: DataFrame, pcts: Sequence[int]) -> DataFrame:
     summary = articles.select(F.size(distinct_tokens("text")).alias("size")).agg(
         F.count("*").alias("n_articles"),
         F.max("size").alias("largest"),
-        F.percentile_approx("size", [pct / 100 for pct in pcts], QUANTILE_ACCURACY).alias("quantile"),
+        F.percentile_approx("size", [pct / 100 for pct in pcts], QUANTILE_ACCURACY).alias("quantiles"),
     )
-    per_pct = summary.withColumn("pct", F.lit(list(pcts))).selectExpr("n_articles", "largest", "inline(arrays_zip(pct, quantile))")
+    per_pct = summary.select("*", F.inline(F.arrays_zip(F.lit(list(pcts)), "quantiles")).alias("pct", "quantile"))
     return per_pct.selectExpr("pct", "n_articles", "if(pct = 100, largest, quantile) AS n_tokens")
 
 
@@ -72,7 +75,7 @@ def sampled_distances(articles: DataFrame, seed: int = SEED) -> tuple[DataFrame,
     """
     sets = materialize(articles.select("page_id", token_codes("text").alias("elements"))).filter("size(elements) > 0")
     n_articles = sets.count()
-    n_panels = max(math.floor(n_articles / ARTICLES_PER_PANEL), 1)
+    n_panels = max(n_articles // ARTICLES_PER_PANEL, 1)
     dealt = sets.selectExpr(f"pmod(xxhash64({seed}, page_id), {n_panels}) AS panel", "elements")
     histograms = dealt.groupBy("panel").applyInArrow(_panel_histogram, "step bigint, n_sampled bigint")
     return histograms.groupBy("step").agg(F.sum("n_sampled").alias("n_sampled")), n_articles
@@ -91,7 +94,8 @@ def _over_histogram(histogram: DataFrame, name: str, values: Sequence[int], term
 def pair_counts(articles: DataFrame, threshold_pcts: Sequence[int], seed: int = SEED) -> DataFrame:
     """Per threshold in per cent, an estimate of the number of pairs strictly below it."""
     histogram, n_articles = sampled_distances(articles, seed)
-    shares = _over_histogram(histogram, "threshold_pct", threshold_pcts, f"int(s.step * 100 < threshold_pct * {DISTANCE_STEPS})")
+    below = f"int(s.step * 100 < threshold_pct * {DISTANCE_STEPS})"
+    shares = _over_histogram(histogram, "threshold_pct", threshold_pcts, below)
     estimate = f"coalesce(bigint(round(mean * {math.comb(n_articles, 2)}D)), 0) AS est_pairs"
     return shares.selectExpr("threshold_pct", f"{n_articles}L AS n_articles", estimate)
 

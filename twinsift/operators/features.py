@@ -1,5 +1,7 @@
 """Binary features: hashing tokens into them, and reading them from stored vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,17 @@ def with_hashed(rows: DataFrame, strings: Column, num_features: int, name: str =
     return with_feature_vector(rows, strings, num_features, name).withColumn(name, F.unwrap_udt(name)["indices"])
 
 
+def with_hashed_at(rows: DataFrame, strings: Column, sizes: Sequence[int]) -> DataFrame:
+    """Add :func:`with_hashed` for several sizes as ``at_<size>``. A divisor of a larger size is folded from it."""
+    for size in sorted(sizes, reverse=True):
+        if (multiple := max(other for other in sizes if other % size == 0)) > size:
+            folded = f"sort_array(array_distinct(transform(at_{multiple}, position -> position % {size})))"
+            rows = rows.withColumn(f"at_{size}", F.expr(folded))
+        else:
+            rows = with_hashed(rows, strings, size, f"at_{size}")
+    return rows
+
+
 def featurize(rows: DataFrame, num_features: int = NUM_FEATURES, min_token_length: int = MIN_TOKEN_LENGTH) -> DataFrame:
     """Replace ``text`` by ``elements``, the hashed set of its tokens."""
     return with_hashed(rows, tokens("text", min_token_length), num_features).drop("text")

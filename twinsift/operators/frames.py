@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.sets import distance, overlap, union_size
-from twinsift.runtime import counted
+from twinsift.runtime import counted, materialize
 
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -24,6 +24,11 @@ def suffixed(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
 
 
+def with_both_sides(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to each side of the pairs, on ``<key>_a`` and ``<key>_b``."""
+    return pairs.join(suffixed(rows, "a"), f"{key}_a").join(suffixed(rows, "b"), f"{key}_b")
+
+
 def with_distance(rows: DataFrame, a: str, b: str) -> DataFrame:
     """Add ``n_common``, ``n_union`` and ``jaccard_dist`` of the sets in two columns."""
     n_common = F.col("n_common")
@@ -41,6 +46,11 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def table_of(spark: SparkSession, name: str, values: Iterable[int | str]) -> DataFrame:
+    """A few constants as a column, so that a report has its rows even where there is nothing to count."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``. Every task thins out its rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
@@ -48,12 +58,22 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return latest.select(*(name if name in keys else f"latest.{name}" for name in rows.columns))
 
 
-def lookup_keys(keys: DataFrame, n_keys: int | None = None) -> DataFrame:
-    """Narrow key columns, prepared for a semi or anti join with a far larger table.
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Prepare at most ``n_keys`` rows of a few fixed-width columns for a join with a far larger table.
 
-    Up to ``MAX_BROADCAST_KEYS`` they are broadcast, so the large table is scanned but not shuffled; beyond
-    that the join shuffles. The keys are counted here unless ``n_keys`` already bounds their number.
+    Up to ``MAX_BROADCAST_KEYS`` distinct rows are broadcast, so that the large table is scanned but not shuffled.
+    Beyond that the join shuffles. Repeated rows may be dropped.
     """
-    if n_keys is None:
+    if n_keys > MAX_BROADCAST_KEYS:
         keys, n_keys = counted(keys.distinct())
-    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.distinct().hint("merge")
+    return keys.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge")
+
+
+def with_group_facts(rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate over their groups, where one group may hold a large share of the rows.
+
+    Adaptive execution splits the partition of such a group only if both sides come straight from a shuffle. An
+    aggregate does not, so it is materialised first. The result must not be grouped by the same keys right away,
+    for that too would keep the partition whole.
+    """
+    return rows.join(materialize(facts), keys, how)

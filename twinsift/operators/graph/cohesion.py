@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.operators.frames import latest_per
 from twinsift.operators.graph.components import ClusteredLinks
 from twinsift.operators.graph.links import adjacency, both_ways
 from twinsift.runtime import measured, store
@@ -34,7 +35,7 @@ def _depths_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
             .distinct()
             .join(reached, "node", "left_anti")
         )
-        farthest = reached.groupBy("cluster_id").agg(F.max_by("node", "depth").alias("node"), F.max("depth").alias("depth"))
+        farthest = latest_per(reached, ["cluster_id"], ["depth"])
         kept = ahead.unionByName(front).unionByName(farthest.filter(F.col("depth") < depth))
         reached, figures = measured(kept, store, deepest=F.max("depth"))
         deepest = figures["deepest"]
@@ -42,11 +43,15 @@ def _depths_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
 
 
 def cohesion(clustered: ClusteredLinks) -> DataFrame:
-    """Per cluster: its size, density, mean link distance, and ``depth``, the most links between its least page and another."""
+    """Per cluster: size, density, mean distance, and ``depth``, the links from its least page to the farthest."""
     sizes = (
         both_ways(clustered.links)
         .groupBy("cluster_id")
-        .agg(F.expr("count(DISTINCT node) AS n_pages"), F.expr("count(*) div 2 AS n_links"), F.expr("avg(dist) AS avg_dist"))
+        .agg(
+            F.expr("count(DISTINCT node) AS n_pages"),
+            F.expr("count(*) div 2 AS n_links"),
+            F.expr("avg(dist) AS avg_dist"),
+        )
     )
     depths = clustered.solve(_depths_in_task, _depths_in_passes, "cluster_id bigint, depth int")
     return sizes.join(depths, "cluster_id").selectExpr(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.operators.frames import with_group_facts
 from twinsift.runtime import counted, materialize, store, task_count
 
 LINKS_PER_TASK = 1_000_000
@@ -72,8 +73,7 @@ def component_roots(links: DataFrame, n_links: int, links_per_task: int = LINKS_
 
 def _named(roots: DataFrame) -> DataFrame:
     names = roots.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    # Against a stored side, adaptive execution can split the partition that holds a huge cluster.
-    return roots.join(materialize(names), "root").drop("root")
+    return with_group_facts(roots, names, "root").drop("root")
 
 
 def clusters(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -46,7 +46,9 @@ def _cores_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
             .groupBy("node")
             .agg(F.max("supported").alias("supported"))
         )
-        lowered = bounds.join(supported, "node").selectExpr("node", "n_partners", "supported < bound AS moved", "supported AS bound")
+        lowered = bounds.join(supported, "node").selectExpr(
+            "node", "n_partners", "supported < bound AS moved", "supported AS bound"
+        )
         bounds, figures = measured(lowered, store, n_moved=F.count_if("moved"))
         moving = figures["n_moved"] > 0
     return bounds.selectExpr("node AS page_id", "n_partners", "int(bound) AS core_number")

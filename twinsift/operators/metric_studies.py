@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import scores
+from twinsift.operators.frames import as_rows, table_of
 from twinsift.runtime import materialize
 from twinsift.settings import MAX_DISTANCE, NUM_HASH_TABLES
 
@@ -49,19 +50,22 @@ def growth_curves(points: DataFrame) -> DataFrame:
 
 
 def runtime_laws(points: DataFrame) -> DataFrame:
-    """Per stage, the least-squares fit of ln(seconds) on ln(n_docs) and ln(num_hash_tables); nulls if it is not unique.
+    """Per stage, the least-squares fit of ln(seconds) on ln(n_docs) and ln(num_hash_tables); nulls if not unique.
 
-    One pass gives the moments and so the fit. A second gives the residuals, which moments would lose to cancellation.
+    One pass gives the moments and so the fit. A second gives the residuals, which moments would lose to
+    cancellation. Below, s, d and t are the three logarithms, and two letters stand for their covariance.
     """
-    seconds = ", ".join(f"'{stage}', time_{stage}_sec" for stage in STAGES)
+    seconds = as_rows({"stage": stage, "seconds": F.col(f"time_{stage}_sec")} for stage in STAGES)
     samples = materialize(
-        points.selectExpr("n_docs", f"coalesce(num_hash_tables, {NUM_HASH_TABLES}) AS n_tables", f"stack({len(STAGES)}, {seconds}) AS (stage, seconds)")
+        points.select("n_docs", F.coalesce("num_hash_tables", F.lit(NUM_HASH_TABLES)).alias("n_tables"), seconds)
         .filter("seconds > 0 AND n_docs > 0 AND n_tables > 0")
         .selectExpr("stage", "ln(seconds) AS s", "ln(n_docs) AS d", "ln(n_tables) AS t")
     )
-    fits = (
+    means = (F.avg(name).alias(f"mean_{name}") for name in "sdt")
+    covariances = (F.covar_pop(*names).alias(names) for names in ("dd", "tt", "dt", "ds", "ts"))
+    fit_per_stage = (
         samples.groupBy("stage")
-        .agg(*(F.avg(x).alias(f"mean_{x}") for x in "sdt"), *(F.covar_pop(*xy).alias(xy) for xy in ("dd", "tt", "dt", "ds", "ts")))
+        .agg(*means, *covariances)
         .filter(f"dd * tt - dt * dt > {COLLINEARITY_MARGIN} * dd * tt AND least(dd, tt) > {COLLINEARITY_MARGIN**2}")
         .selectExpr(
             "stage",
@@ -70,11 +74,11 @@ def runtime_laws(points: DataFrame) -> DataFrame:
             "mean_s - docs_exponent * mean_d - tables_exponent * mean_t AS intercept",
         )
     )
-    every_stage = points.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(STAGES))).alias("stage"))
+    residual = F.expr("s - intercept - docs_exponent * d - tables_exponent * t")
     return (
-        samples.unionByName(every_stage, allowMissingColumns=True)
-        .join(F.broadcast(fits), "stage", "left")
-        .groupBy(*fits.columns)
-        .agg(F.count("s").alias("n_points"), F.expr("sqrt(avg(pow(s - intercept - docs_exponent * d - tables_exponent * t, 2))) AS rmse"))
+        samples.unionByName(table_of(points.sparkSession, "stage", STAGES), allowMissingColumns=True)
+        .join(F.broadcast(fit_per_stage), "stage", "left")
+        .groupBy(*fit_per_stage.columns)
+        .agg(F.count("s").alias("n_points"), F.sqrt(F.avg(residual**2)).alias("rmse"))
         .select("stage", "n_points", "intercept", "docs_exponent", "tables_exponent", "rmse")
     )

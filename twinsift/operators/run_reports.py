@@ -1,6 +1,6 @@
 """Reports on the stored pairs of earlier runs. ``runs`` is the run log, with one row per ``run_id``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.scores import scores
@@ -11,30 +11,29 @@ from twinsift.settings import MAX_DISTANCE, REPORTED_PAIRS
 PAIR_COLUMNS = ("page_id_a", "title_a", "page_id_b", "title_b", "jaccard_dist")
 CLOSEST_FIRST = ("jaccard_dist", "page_id_a", "page_id_b", "title_a", "title_b")
 
+_TOTALS = ("count(*) AS total_pairs", "avg(jaccard_dist) AS avg_dist", "min(jaccard_dist) AS min_dist")
 _FAULTS = {
-    "unknown_run": "NOT known_run",
+    "unknown_run": "logged IS NULL",
     "self": "page_id_a = page_id_b",
     "mirrored": "page_id_a > page_id_b",
     "repeated": "n_copies > 1",
-    "over_limit": "NOT jaccard_dist < max_distance",
+    "over_limit": f"jaccard_dist >= coalesce(max_distance, {MAX_DISTANCE}D)",
 }
 
 
-def _totals() -> list[Column]:
-    return [F.count("*").alias("total_pairs"), F.avg("jaccard_dist").alias("avg_dist"), F.min("jaccard_dist").alias("min_dist")]
-
-
 def closest_with_totals(pairs: DataFrame, count: int = REPORTED_PAIRS) -> DataFrame:
     """The closest pairs of one run by ``pair_rank``; every row repeats the totals over all pairs."""
     closest = pairs.orderBy(*CLOSEST_FIRST).limit(count)
     ranked = closest.select(F.row_number().over(Window.orderBy(*CLOSEST_FIRST)).alias("pair_rank"), *PAIR_COLUMNS)
-    return ranked.withColumn("totals", pairs.select(F.struct(*_totals())).scalar()).select(*ranked.columns, "totals.*")
+    totals = pairs.selectExpr(*_TOTALS).select(F.struct("*")).scalar()
+    return ranked.withColumn("totals", totals).select(*ranked.columns, "totals.*")
 
 
 def summarize_runs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, the number, mean and least distance of its rows as stored; searches that found nothing count 0."""
     searches = runs.filter("job_kind = 'pairs'").select("run_id")
-    return pairs.groupBy("run_id").agg(*_totals()).join(searches, "run_id", "full").fillna(0, ["total_pairs"])
+    totals = pairs.groupBy("run_id").agg(*map(F.expr, _TOTALS))
+    return totals.join(searches, "run_id", "full").fillna(0, ["total_pairs"])
 
 
 def closest_per_run(pairs: DataFrame, count: int = REPORTED_PAIRS) -> DataFrame:
@@ -65,39 +64,46 @@ def partner_profile(pairs: DataFrame) -> DataFrame:
             F.min(F.struct("dist", "partner")).alias("closest"),
             F.count_distinct("run_id").alias("n_runs"),
         )
-        .selectExpr("node AS page_id", "n_partners", "closest.partner AS closest_page_id", "closest.dist AS closest_dist", "n_runs")
+        .selectExpr(
+            "node AS page_id",
+            "n_partners",
+            "closest.partner AS closest_page_id",
+            "closest.dist AS closest_dist",
+            "n_runs",
+        )
     )
 
 
 def validate_output(pairs: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check stored pairs against the rules of the search: fault counts per run, and the offending rows with their ``faults``."""
+    """Check stored pairs against the rules of the search.
+
+    Returns the fault counts per run, and the offending rows with the list of their ``faults``.
+    """
     key = ["run_id", "low", "high"]
-    rows = pairs.join(runs.selectExpr("run_id", "max_distance AS logged_limit", "true AS logged"), "run_id", "left").selectExpr(
-        *pairs.columns,
-        "least(page_id_a, page_id_b) AS low",
-        "greatest(page_id_a, page_id_b) AS high",
-        "logged IS NOT NULL AS known_run",
-        f"coalesce(logged_limit, {MAX_DISTANCE}D) AS max_distance",
-    )
-    counts = (F.expr(f"count_if({_FAULTS[fault]}) AS n_{fault}") for fault in ("self", "mirrored", "over_limit"))
-    per_pair = materialize(rows.groupBy(*key, "known_run").agg(F.count("*").alias("n_copies"), *counts))
-    report = (
-        per_pair.groupBy("run_id", "known_run")
-        .agg(
-            F.expr("sum(n_copies) AS n_rows"),
-            F.expr("sum(n_self) AS n_self"),
-            F.expr("sum(n_mirrored) AS n_mirrored"),
-            F.expr("sum(n_copies - 1) AS n_repeats"),
-            F.expr("sum(n_over_limit) AS n_over_limit"),
-        )
-        .withColumn("is_valid", F.expr("known_run AND n_self + n_mirrored + n_repeats + n_over_limit = 0"))
-    )
+    rows = pairs.selectExpr("*", "least(page_id_a, page_id_b) AS low", "greatest(page_id_a, page_id_b) AS high")
+    log = runs.selectExpr("run_id", "max_distance", "true AS logged")
+    copies = materialize(rows.groupBy(key).agg(F.count("*").alias("n_copies")))
     faults = ", ".join(f"if({holds}, '{fault}', NULL)" for fault, holds in _FAULTS.items())
-    offending = (
-        rows.join(per_pair.filter(_FAULTS["repeated"]).select(*key, "n_copies"), key, "left")
+    offending = materialize(
+        rows.join(copies.filter(_FAULTS["repeated"]), key, "left")
+        .join(log, "run_id", "left")
         .selectExpr(*pairs.columns, f"array_compact(array({faults})) AS faults")
         .filter("size(faults) > 0")
     )
+    counted_faults = ("self", "mirrored", "over_limit")
+    fault_counts = offending.groupBy("run_id").agg(
+        *(F.count_if(F.array_contains("faults", fault)).alias(f"n_{fault}") for fault in counted_faults)
+    )
+    report = (
+        copies.groupBy("run_id")
+        .agg(F.expr("sum(n_copies) AS n_rows"), F.expr("sum(n_copies - 1) AS n_repeats"))
+        .join(fault_counts, "run_id", "left")
+        .fillna(0)
+        .join(log, "run_id", "left")
+        .withColumn("known_run", F.col("logged").isNotNull())
+        .select("run_id", "known_run", "n_rows", "n_self", "n_mirrored", "n_repeats", "n_over_limit")
+        .withColumn("is_valid", F.expr("known_run AND n_self + n_mirrored + n_repeats + n_over_limit = 0"))
+    )
     return report, offending
 
 
@@ -106,12 +112,13 @@ def _baselined(runs: DataFrame) -> DataFrame:
 
 
 def baseline_differences(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each pair of a run or of its baseline run, with the ``outcome`` ``tp`` (both), ``fp`` (run) or ``fn`` (baseline)."""
+    """Each pair of a run or its baseline run, with the ``outcome`` ``tp`` (both), ``fp`` (run) or ``fn`` (baseline)."""
     links, compared = unordered(pairs, "run_id").drop("dist"), _baselined(runs)
-    found = links.join(compared, "run_id").withColumn("found", F.lit(True))
-    expected = links.withColumnRenamed("run_id", "baseline_run_id").join(compared, "baseline_run_id").withColumn("found", F.lit(False))
+    found = links.join(compared, "run_id")
+    expected = links.withColumnRenamed("run_id", "baseline_run_id").join(compared, "baseline_run_id")
     return (
-        found.unionByName(expected)
+        found.withColumn("found", F.lit(True))
+        .unionByName(expected.withColumn("found", F.lit(False)))
         .groupBy("run_id", "baseline_run_id", F.col("low").alias("page_id_a"), F.col("high").alias("page_id_b"))
         .agg(F.expr("CASE WHEN every(found) THEN 'fp' WHEN any(found) THEN 'tp' ELSE 'fn' END AS outcome"))
     )

@@ -115,18 +115,20 @@ def pair_outcomes(sets: DataFrame, model: MinHashModel, max_distance: float) ->
 
 def recall_by_tables(sets: DataFrame, model: MinHashModel, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Measured and expected recall of the first 1, 2, ... functions of the model, each as one hash table."""
-    counts = range(1, len(model.functions) + 1)
     pairs = _true_pairs(_signed_corpus(sets, model), max_distance, inclusive=False)
-    records = (
-        f"struct({k} AS num_hash_tables, coalesce(sum(n_pairs), 0) AS n_true,"
-        f" coalesce(sum(if(first_hit BETWEEN 1 AND {k}, n_pairs, 0)), 0) AS n_found,"
-        f" sum(n_pairs * (1 - pow(jaccard_dist, {k}))) AS n_expected)"
-        for k in counts
+    totals = as_rows(
+        {
+            "num_hash_tables": count,
+            "n_true": F.expr("coalesce(sum(n_pairs), 0)"),
+            "n_found": F.expr(f"coalesce(sum(n_pairs) FILTER (WHERE first_hit BETWEEN 1 AND {count}), 0)"),
+            "expected_recall": F.expr(f"sum(n_pairs * (1 - pow(jaccard_dist, {count}))) / sum(n_pairs)"),
+        }
+        for count in range(1, len(model.functions) + 1)
     )
     return (
-        pairs.selectExpr("n_pairs", "jaccard_dist", "array_position(agrees, true) AS first_hit")
-        .selectExpr(f"inline(array({', '.join(records)}))")
-        .selectExpr("* EXCEPT (n_expected)", "try_divide(n_found, n_true) AS recall", "try_divide(n_expected, n_true) AS expected_recall")
+        pairs.withColumn("first_hit", F.array_position("agrees", True))
+        .select(totals)
+        .selectExpr("num_hash_tables", "n_true", "n_found", "try_divide(n_found, n_true) AS recall", "expected_recall")
     )
 
 
@@ -144,15 +146,18 @@ def compare_band_layouts(
         .groupBy("rows_per_band")
         .agg(F.expr("sum(n_pages * (n_pages - 1) div 2) AS n_collisions"))
     )
-    n_pairs = F.col("n_pairs")
-    found = _true_pairs(corpus, max_distance, inclusive=False).select(
-        as_rows(
-            {"rows_per_band": rows, "n_true": F.sum(n_pairs), "n_found": F.sum(F.when(_n_agreeing_bands(n_functions, rows) > 0, n_pairs))}
-            for rows in layouts
-        )
+    hits = as_rows(
+        {
+            "rows_per_band": rows,
+            "n_true": F.sum("n_pairs"),
+            "n_found": F.sum(F.when(_n_agreeing_bands(n_functions, rows) > 0, F.col("n_pairs"))),
+        }
+        for rows in layouts
     )
     return (
-        found.join(costs, "rows_per_band", "left")
+        _true_pairs(corpus, max_distance, inclusive=False)
+        .select(hits)
+        .join(costs, "rows_per_band", "left")
         .fillna(0)
         .selectExpr("rows_per_band", "n_collisions", "n_true", "n_found", "try_divide(n_found, n_true) AS recall")
     )
@@ -161,7 +166,8 @@ def compare_band_layouts(
 def estimate_errors(sets: DataFrame, model: MinHashModel, lengths: Sequence[int], max_distance: float) -> DataFrame:
     """Per signature length, how far the estimated similarity of close pairs is from the true one."""
     pairs = _true_pairs(_signed_corpus(sets, model), max_distance, inclusive=True)
-    errors = {f"error_{length}": F.abs(_estimated_similarity(length) - F.expr("n_common / n_union")) for length in lengths}
+    true_similarity = F.expr("n_common / n_union")
+    errors = {f"error_{length}": F.abs(_estimated_similarity(length) - true_similarity) for length in lengths}
     return pairs.withColumns(errors).select(
         as_rows(
             {

@@ -9,31 +9,28 @@ key. Only the pairs that pass are joined with their elements and measured.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.ragged import owners, pack, ranges, unpack
-from twinsift.operators.frames import MAX_BROADCAST_KEYS, lookup_keys, suffixed, with_distance
-from twinsift.operators.similarity.sketches import by_width, least_difference
-from twinsift.runtime import counted, task_count
+from twinsift.functions.ragged import owners, pack, unpack
+from twinsift.operators.frames import MAX_BROADCAST_KEYS, broadcast_if_few, with_distance
+from twinsift.operators.similarity.screening import UNLIMITED_REACH, screen_tile
+from twinsift.runtime import counted, shuffle_partitions, task_count
 
 KEYS_PER_CELL = 1_000_000
 # A tile holds about as much work as one bucket of this many sets.
 TILE_SETS = 16_384
 # Bucket sizes are judged from one in so many sets. They steer the tiling only, never the result.
 LOAD_SAMPLING = 64
-COMPARISONS_PER_STEP = 65_536
 # From this ratio of sizes on, the small side of a join is looked up in the large side.
 LOOKUP_RATIO = 8
-# Added to limits that are computed in doubles, so that they can only err on the wide side.
-TOLERANCE = 1e-6
-UNLIMITED_REACH = 2**31 - 1
 
-SEARCH_COLUMNS = ("max_distance", "sketch", "keys", "reaches")
+_SEARCH_COLUMNS = ("max_distance", "sketch", "keys", "reaches")
+# A short stand-in for set_id. Should two sets share one, both are measured.
+_HANDLE = "xxhash64(set_id)"
 
 
 @dataclass(frozen=True)
@@ -50,22 +47,17 @@ class KeyedSets:
     n_keys: int
 
 
-def _handle() -> Column:
-    """A short stand-in for ``set_id``. Should two sets share one, both are measured."""
-    return F.xxhash64("set_id")
-
-
 def _outline(sets: KeyedSets) -> KeyedSets:
     """The sets without their elements."""
-    return replace(sets, rows=sets.rows.select(_handle().alias("handle"), F.size("elements").alias("size"), *SEARCH_COLUMNS))
+    return replace(sets, rows=sets.rows.selectExpr(f"{_HANDLE} AS handle", "size(elements) AS size", *_SEARCH_COLUMNS))
 
 
 def _with_keys_of(large: KeyedSets, small: KeyedSets) -> KeyedSets:
     """Drop, before any shuffle, the keys of ``large`` that ``small`` does not have."""
-    wanted = lookup_keys(small.rows.select(F.explode("keys").alias("keys")), small.n_keys)
-    entries = large.rows.select("handle", "size", "max_distance", "sketch", F.inline(F.arrays_zip("keys", "reaches")))
-    hits = entries.join(wanted, "keys", "left_semi").withColumns({"keys": F.array("keys"), "reaches": F.array("reaches")})
-    return replace(large, rows=hits)
+    wanted = broadcast_if_few(small.rows.selectExpr("explode(keys) AS keys"), small.n_keys)
+    entries = large.rows.selectExpr("* EXCEPT (keys, reaches)", "inline(arrays_zip(keys, reaches))")
+    hits = entries.join(wanted, "keys", "left_semi")
+    return replace(large, rows=hits.withColumns({"keys": F.array("keys"), "reaches": F.array("reaches")}))
 
 
 def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,108 +77,76 @@ def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _route(sets: KeyedSets, n_cells: int) -> DataFrame:
     """One row per set and cell, with the keys that the set has in that cell."""
-    return sets.rows.select("handle", "size", *SEARCH_COLUMNS).mapInArrow(
+    return sets.rows.selectExpr("handle", "size", *_SEARCH_COLUMNS).mapInArrow(
         partial(_split_by_cell, n_cells),
         "handle bigint, size int, max_distance double, sketch array<bigint>,"
         " keys array<bigint>, reaches array<int>, cell bigint",
     )
 
 
-def _with_blocks(routed: DataFrame, sets: KeyedSets, n_cells: int, name: str) -> DataFrame:
-    """Add the number of blocks into which ``sets`` must be dealt in each row's cell."""
+def _overfull_cells(sets: KeyedSets, n_cells: int) -> DataFrame | None:
+    """Each ``cell`` whose buckets are too large for one tile, with the ``blocks`` into which to deal its sets."""
     if sets.n_sets <= TILE_SETS:
-        return routed.withColumn(name, F.lit(1))
-    bucket_size = F.col("count") * LOAD_SAMPLING
-    blocks = (
-        sets.rows.filter(F.pmod(F.hash("handle"), F.lit(LOAD_SAMPLING)) == 0)
-        .select(F.explode("keys").alias("key"))
+        return None
+    blocks = f"ceil(sqrt(sum(count * (count - 1.0D))) * {LOAD_SAMPLING} / {TILE_SETS}) AS blocks"
+    overfull, n_overfull = counted(
+        sets.rows.filter(f"pmod(hash(handle), {LOAD_SAMPLING}) = 0")
+        .selectExpr("explode(keys) AS key")
         .groupBy("key")
         .count()
-        .groupBy(F.pmod("key", F.lit(n_cells)).alias("cell"))
-        .agg(F.ceil(F.sqrt(F.sum(1.0 * bucket_size * (bucket_size - LOAD_SAMPLING))) / TILE_SETS).alias(name))
-        .filter(F.col(name) > 1)
+        .groupBy(F.expr(f"pmod(key, {n_cells}) AS cell"))
+        .agg(F.expr(blocks))
+        .filter("blocks > 1")
     )
-    return routed.join(lookup_keys(blocks, n_cells), "cell", "left").fillna(1, [name])
+    return broadcast_if_few(overfull, n_overfull) if n_overfull else None
 
 
-def _any_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+def _with_blocks(routed: DataFrame, overfull: DataFrame | None, name: str) -> DataFrame:
+    if overfull is None:
+        return routed.withColumn(name, F.lit(1))
+    return routed.join(overfull.toDF("cell", name), "cell", "left").fillna(1, [name])
 
 
 def _tiles_within(sets: KeyedSets, n_cells: int) -> DataFrame:
     """One tile per unordered pair of blocks. ``side`` is -1 or 1 for the two blocks, 0 where a block meets itself."""
-    own, other = F.pmod("handle", "blocks"), F.col("other")
-    return (
-        _with_blocks(_route(sets, n_cells), sets, n_cells, "blocks")
-        .withColumn("other", _any_block("blocks"))
-        .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-        .withColumn("side", F.signum(own - other).cast("int"))
+    routed = _with_blocks(_route(sets, n_cells), _overfull_cells(sets, n_cells), "blocks")
+    dealt = routed.selectExpr("*", "pmod(handle, blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+    return dealt.selectExpr(
+        "*", "least(own, other) * blocks + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
     )
 
 
 def _tiles_across(left: KeyedSets, right: KeyedSets, n_cells: int) -> DataFrame:
     """One tile per block of ``left`` (``side`` -1) and block of ``right`` (``side`` 1)."""
+    overfull_left, overfull_right = _overfull_cells(left, n_cells), _overfull_cells(right, n_cells)
 
-    def tiles(sets: KeyedSets, side: int, row: Column, column: Column) -> DataFrame:
-        routed = _with_blocks(_with_blocks(_route(sets, n_cells), left, n_cells, "rows"), right, n_cells, "columns")
-        placed = routed.withColumn("row", row).withColumn("column", column)
-        return placed.withColumns({"tile": F.col("row") * F.col("columns") + F.col("column"), "side": F.lit(side)})
+    def tiles(sets: KeyedSets, side: int, numbers: str) -> DataFrame:
+        routed = _with_blocks(_with_blocks(_route(sets, n_cells), overfull_left, "height"), overfull_right, "width")
+        return routed.selectExpr("*", f"{side} AS side", f"explode({numbers}) AS tile")
 
-    return tiles(left, -1, F.pmod("handle", "rows"), _any_block("columns")).unionByName(
-        tiles(right, 1, _any_block("rows"), F.pmod("handle", "columns"))
-    )
-
-
-def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of one tile that share a key, lie within each other's reach and pass the sketch test.
-
-    The sets are numbered by size, and each of their keys meets the later sets of the opposite side.
-    """
-    tile = pa.Table.from_batches(list(batches)).sort_by([("size", "ascending"), ("handle", "ascending")])
-    handles, sizes, sides, limits = (tile[name].to_numpy() for name in ("handle", "size", "side", "max_distance"))
-    allowance = sizes * limits / (2 - limits) + TOLERANCE
-    (keys, lengths), (reaches, _) = unpack(tile["keys"]), unpack(tile["reaches"])
-    owner, bucket, n_sets = owners(lengths), np.unique(keys, return_inverse=True)[1] * 3, len(tile)
-
-    places = (bucket + sides[owner]) * n_sets + owner
-    order = np.argsort(places)
-    places, partner, partner_reach = places[order], owner[order], reaches[order]
-    opposite = ((bucket - sides[owner]) * n_sets)[order]
-    begin, count = np.empty_like(order), np.empty_like(order)
-    begin[order] = np.searchsorted(places, opposite + partner + 1)
-    count[order] = np.searchsorted(places, opposite + np.searchsorted(sizes, partner_reach, "right"))
-    count = np.maximum(count - begin, 0)
-    done = np.append(0, np.cumsum(count))
-
-    for first, end, sketches in by_width(tile["sketch"]):
-        low, high = np.searchsorted(owner, (first, end))
-        cuts = np.searchsorted(done, np.arange(done[low], done[high], COMPARISONS_PER_STEP), "right") - 1
-        for start, stop in pairwise([*np.unique(cuts), high]):
-            a, met = np.repeat(owner[start:stop], count[start:stop]), ranges(begin[start:stop], count[start:stop])
-            reached = sizes[a] <= partner_reach[met]
-            a, b = a[reached], partner[met[reached]]
-            close = least_difference(sketches, a - first, b - first) <= allowance[a] + allowance[b]
-            a, b = np.divmod(np.unique(a[close] * n_sets + b[close]), n_sets)
-            yield pa.record_batch({"handle_a": handles[a], "handle_b": handles[b], "side_a": sides[a]})
+    one_row = "sequence(pmod(handle, height) * width, (pmod(handle, height) + 1) * width - 1)"
+    one_column = "sequence(pmod(handle, width), height * width - 1, width)"
+    return tiles(left, -1, one_row).unionByName(tiles(right, 1, one_column))
 
 
 def _screened(tiles: DataFrame, n_cells: int) -> DataFrame:
-    n_tasks = max(n_cells, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    task = F.pmod(F.col("cell") + F.col("tile"), F.lit(n_tasks)).cast("int").alias("task")
+    n_tasks = max(n_cells, shuffle_partitions(tiles.sparkSession))
+    task = f"int(pmod(cell + tile, {n_tasks})) AS task"
     return (
-        tiles.select(task, "cell", "tile", "side", "handle", "size", *SEARCH_COLUMNS)
+        tiles.selectExpr(task, "cell", "tile", "side", "handle", "size", *_SEARCH_COLUMNS)
         .repartitionById(n_tasks, "task")
         .groupBy("task", "cell", "tile")
-        .applyInArrow(_screen, "handle_a bigint, handle_b bigint, side_a int")
+        .applyInArrow(screen_tile, "handle_a bigint, handle_b bigint, side_a int")
     )
 
 
 def _with_sets(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Fetch both sets of each candidate. The number of candidates is unknown, so they must not be broadcast."""
     for side, sets in (("a", left), ("b", right)):
-        wanted = suffixed(sets.drop("sketch", "keys", "reaches").withColumn("handle", _handle()), side)
-        candidates = candidates.join(wanted.hint("merge"), f"handle_{side}").drop(f"handle_{side}")
-    return candidates
+        wanted = (f"{name} AS {name}_{side}" for name in sets.columns if name not in ("sketch", "keys", "reaches"))
+        fetched = sets.selectExpr(f"{_HANDLE} AS handle_{side}", *wanted)
+        candidates = candidates.join(fetched.hint("merge"), f"handle_{side}")
+    return candidates.drop("handle_a", "handle_b")
 
 
 def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, inclusive: bool) -> DataFrame:
@@ -226,13 +186,12 @@ def join_across(left: KeyedSets, right: KeyedSets, inclusive: bool) -> DataFrame
     lookup = left.n_keys <= min(MAX_BROADCAST_KEYS, right.n_keys / LOOKUP_RATIO) and right.n_keys > KEYS_PER_CELL
     probes, targets = _outline(left), _outline(right)
     screened = _screened(_tiles_across(probes, _with_keys_of(targets, probes) if lookup else targets, n_cells), n_cells)
-    left_first = F.col("side_a") < 0
-    candidates = screened.select(
-        F.when(left_first, F.col("handle_a")).otherwise(F.col("handle_b")).alias("handle_a"),
-        F.when(left_first, F.col("handle_b")).otherwise(F.col("handle_a")).alias("handle_b"),
+    candidates = screened.selectExpr(
+        "if(side_a < 0, handle_a, handle_b) AS handle_a", "if(side_a < 0, handle_b, handle_a) AS handle_b"
     ).distinct()
     if not lookup:
         return _verified(candidates, left.rows, right.rows, inclusive)
     candidates, n_candidates = counted(candidates)
-    hit = lookup_keys(candidates.select("handle_b"), n_candidates)
-    return _verified(candidates, left.rows, right.rows.join(hit, _handle() == F.col("handle_b"), "left_semi"), inclusive)
+    hits = broadcast_if_few(candidates.select("handle_b"), n_candidates)
+    fetched = right.rows.join(hits, F.expr(f"{_HANDLE} = handle_b"), "left_semi")
+    return _verified(candidates, left.rows, fetched, inclusive)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.sets import fingerprint
 from twinsift.operators.frames import suffixed
-from twinsift.runtime import counted, measured
+from twinsift.runtime import counted, measured, shuffle_partitions
 
-COPIES_PER_BLOCK = 1000
+COPIES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Members:
     """The rows behind sets.
 
     ``rows`` holds ``set_id``, then the id of the row, then anything else to report about it. ``crowded`` holds
-    ``set_id`` and ``copies`` of the sets with more than ``COPIES_PER_BLOCK`` rows, if there are any.
+    the ``set_id`` and the number of ``blocks`` of the sets with more than ``COPIES_PER_BLOCK`` rows, if there are any.
     """
 
     rows: DataFrame
@@ -32,7 +32,7 @@ class Members:
     def of(cls, rows: DataFrame) -> "Members":
         """Members whose copies have not been counted yet."""
         copies = rows.groupBy("set_id").agg(F.count("*").alias("copies"))
-        crowded, n_crowded = counted(copies.filter(F.col("copies") > COPIES_PER_BLOCK))
+        crowded, n_crowded = counted(_crowded(copies))
         return cls(rows, crowded if n_crowded else None)
 
 
@@ -60,7 +60,7 @@ class Corpus:
         part unless ``keep_empty`` is set. ``per_set`` names columns that are equal for all copies of a set and
         are wanted in ``sets``.
         """
-        items, n_items = counted(with_set_id(rows))
+        items, n_items = counted(_with_set_id(rows))
         grouped = (
             (items if keep_empty else items.filter(F.size("elements") > 0))
             .groupBy("set_id")
@@ -77,20 +77,23 @@ class Corpus:
 
     def members(self, *reported: str) -> Members:
         """The rows by their id, with the ``reported`` columns."""
-        crowded = self.sets.filter(F.col("copies") > COPIES_PER_BLOCK).select("set_id", "copies")
         rows = self.items.select("set_id", self.id_column, *reported)
-        return Members(rows, crowded if self.most_copies > COPIES_PER_BLOCK else None)
+        return Members(rows, _crowded(self.sets) if self.most_copies > COPIES_PER_BLOCK else None)
 
     def pairs_of_copies(self) -> DataFrame:
         """Each set that has several copies, paired with itself, in the form that searches return."""
-        both_sides = (F.col(name).alias(f"{name}_{side}") for side in "ab" for name in self.sets.columns)
-        size = F.size("elements")
-        return self.sets.filter(F.col("copies") > 1).select(
-            *both_sides, size.alias("n_common"), size.alias("n_union"), F.lit(0.0).alias("jaccard_dist")
+        both_sides = (f"{name} AS {name}_{side}" for side in "ab" for name in self.sets.columns)
+        return self.sets.filter("copies > 1").selectExpr(
+            *both_sides, "size(elements) AS n_common", "size(elements) AS n_union", "0.0D AS jaccard_dist"
         )
 
 
-def with_set_id(rows: DataFrame) -> DataFrame:
+def _crowded(sets: DataFrame) -> DataFrame:
+    crowded = sets.filter(f"copies > {COPIES_PER_BLOCK}")
+    return crowded.selectExpr("set_id", f"ceil(copies / {COPIES_PER_BLOCK}) AS blocks")
+
+
+def _with_set_id(rows: DataFrame) -> DataFrame:
     """Add ``set_id``, which depends on ``scope`` and ``elements`` alone, and a common ``scope`` if there is none."""
     scoped = rows if "scope" in rows.columns else rows.withColumn("scope", F.lit(0))
     return scoped.withColumn("set_id", fingerprint("scope", "elements"))
@@ -107,12 +110,12 @@ def _attach(pairs: DataFrame, members: Members, side: str) -> DataFrame:
     rows, key = suffixed(members.rows, side), f"set_id_{side}"
     if members.crowded is None:
         return pairs.join(rows, key)
-    n_blocks = members.crowded.select(F.col("set_id").alias(key), F.ceil(F.col("copies") / COPIES_PER_BLOCK).alias("blocks"))
+    n_blocks = members.crowded.withColumnRenamed("set_id", key)
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = rows.join(n_blocks, key, "left").withColumn("block", F.pmod(F.xxhash64(rows.columns[1]), blocks))
     wanted = pairs.join(n_blocks, key, "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     # The join is small going in and large coming out, so its partitions must not be merged for being small.
-    n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(pairs.sparkSession)
     wanted, dealt = (part.drop("blocks").repartition(n_tasks, key, "block") for part in (wanted, dealt))
     return wanted.join(dealt.hint("merge"), [key, "block"]).drop("block")
 

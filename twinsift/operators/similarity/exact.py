@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.ragged import owners, pack, ranges, scramble, unpack
-from twinsift.operators.similarity.buckets import TOLERANCE, UNLIMITED_REACH, KeyedSets, join_across, join_within
+from twinsift.operators.similarity.buckets import KeyedSets, join_across, join_within
 from twinsift.operators.similarity.corpus import Corpus
-from twinsift.operators.similarity.sketches import sketch
+from twinsift.operators.similarity.screening import TOLERANCE, UNLIMITED_REACH, sketch
 from twinsift.settings import MAX_DISTANCE, check_distance
 
 # Elements are counted in a fixed number of hashed slots, which bounds the broadcast to 4 MiB for any vocabulary.
@@ -62,7 +62,10 @@ def _prefix_keys(grades: np.ndarray, sets: pa.Array, salts: np.ndarray, limits:
     reaches = (remaining[early] + TOLERANCE) * (1 + 1 / least_similarity[early]) - size[early]
     n_keys = np.bincount(owner[early], minlength=len(lengths))
     return pa.StructArray.from_arrays(
-        [pack(scramble(salted[order[early]]), n_keys), pack(reaches.clip(max=UNLIMITED_REACH).astype(np.int32), n_keys)],
+        [
+            pack(scramble(salted[order[early]]), n_keys),
+            pack(reaches.clip(max=UNLIMITED_REACH).astype(np.int32), n_keys),
+        ],
         ["keys", "reaches"],
     )
 
@@ -100,7 +103,9 @@ def exact_pairs(corpus: Corpus, max_distance: float | Column = MAX_DISTANCE, *,
     return pairs.unionByName(copies if inclusive else copies.filter(F.lit(max_distance) > 0))
 
 
-def exact_matches(corpus: Corpus, other: Corpus, max_distance: float = MAX_DISTANCE, *, inclusive: bool = True) -> DataFrame:
+def exact_matches(
+    corpus: Corpus, other: Corpus, max_distance: float = MAX_DISTANCE, *, inclusive: bool = True
+) -> DataFrame:
     """All pairs of a set of ``corpus`` (side ``a``) and a set of ``other`` within ``max_distance``."""
     commonness = _commonness(corpus, other)
     return join_across(_keyed(corpus, commonness, max_distance), _keyed(other, commonness, max_distance), inclusive)

@@ -7,6 +7,7 @@ Unrelated pages then hardly ever meet. Every reported distance is measured on th
 """
 
 import math
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,19 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.minhash import MinHashModel, min_hashes
-from twinsift.functions.ragged import pack, scramble, unpack
-from twinsift.operators.similarity.buckets import TOLERANCE, UNLIMITED_REACH, KeyedSets, join_across, join_within
+from twinsift.functions.ragged import pack, scramble, starts, unpack
+from twinsift.operators.similarity.buckets import KeyedSets, join_across, join_within
 from twinsift.operators.similarity.corpus import Corpus
-from twinsift.operators.similarity.sketches import sketch
+from twinsift.operators.similarity.screening import TOLERANCE, UNLIMITED_REACH, sketch
 from twinsift.settings import SearchSettings
 
 MAX_ROWS_PER_BAND = 12
 # The similarity that unrelated pages reach through common words alone.
 CHANCE_SIMILARITY = 0.15
 # Costs per set, in units of one sketch comparison.
-FUNCTION_COST = 6
-KEY_COST = 10
+FUNCTION_COST = 1
+KEY_COST = 20
 
 
 @dataclass(frozen=True)
@@ -57,27 +57,33 @@ class Banding:
         return (1 - (1 - distance) ** self.rows) ** self.bands
 
 
+def _band_keys(sets: pa.Array, salts: np.ndarray, multipliers: np.ndarray) -> pa.Array:
+    """One key per set and band. A function multiplies the scrambled element by an odd number, modulo 2 ** 32."""
+    values, lengths = unpack(sets)
+    scrambled, firsts = scramble(values ^ multipliers[0, 0]).astype(np.uint32), starts(lengths)
+    keys = salts + np.arange(len(multipliers))[:, None]
+    for row in multipliers.T:
+        keys = scramble(keys) ^ [np.minimum.reduceat(scrambled * multiplier, firsts) for multiplier in row]
+    return pack(scramble(keys).T.ravel(), np.full(len(lengths), len(multipliers)))
+
+
 def with_band_keys(sets: DataFrame, banding: Banding, seed: int) -> DataFrame:
     """Add the ``sketch`` and one key per band to non-empty sets. The result can be stored as an index."""
-    bands, rows = banding.bands, banding.rows
-    coefficients = MinHashModel.draw(bands * rows, seed).coefficients
+    source = random.Random(seed)
+    drawn = [source.getrandbits(32) | 1 for _ in range(banding.bands * banding.rows)]
+    multipliers = np.array(drawn, np.uint32).reshape(banding.bands, banding.rows)
 
     @F.arrow_udf("array<bigint>")
     def band_keys(elements: pa.Array, salts: pa.Array) -> pa.Array:
-        least = min_hashes(*unpack(elements), coefficients).reshape(bands, rows, len(elements))
-        keys = salts.to_numpy() + np.arange(bands)[:, None]
-        for row in range(rows):
-            keys = scramble(scramble(keys) ^ least[:, row])
-        return pack(keys.T.ravel(), np.full(len(elements), bands))
+        return _band_keys(elements, salts.to_numpy(), multipliers)
 
     return sets.withColumns({"sketch": sketch("elements"), "keys": band_keys("elements", F.xxhash64("scope"))})
 
 
 def searchable(indexed: DataFrame, n_sets: int, banding: Banding, max_distance: float) -> KeyedSets:
     """One side of a join, from the result of :func:`with_band_keys`."""
-    reach = F.least(F.try_divide(F.size("elements") + TOLERANCE, F.lit(1.0 - max_distance)), F.lit(UNLIMITED_REACH))
-    reaches = F.array_repeat(reach.cast("int"), banding.bands)
-    rows = indexed.withColumns({"max_distance": F.lit(float(max_distance)), "reaches": reaches})
+    reach = f"int(least(try_divide(size(elements) + {TOLERANCE}, 1 - max_distance), {UNLIMITED_REACH}))"
+    rows = indexed.selectExpr("*", f"{max_distance}D AS max_distance", f"array_repeat({reach}, size(keys)) AS reaches")
     return KeyedSets(rows, n_sets, n_sets * banding.bands)
 
 

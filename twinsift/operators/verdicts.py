@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.sets import first_pct_above
 from twinsift.functions.text import token_codes
-from twinsift.operators.frames import lookup_keys, suffixed, with_distance
-from twinsift.runtime import counted
+from twinsift.operators.frames import broadcast_if_few, with_both_sides, with_distance
+from twinsift.runtime import counted, materialize
 
 
 def labels(reviews: DataFrame) -> DataFrame:
     """Per unordered pair of different pages, its latest sure verdict as ``label``, and that verdict's ``review_id``."""
     return (
         reviews.filter("is_duplicate IS NOT NULL AND page_id_a != page_id_b")
-        .groupBy(F.least("page_id_a", "page_id_b").alias("page_id_a"), F.greatest("page_id_a", "page_id_b").alias("page_id_b"))
+        .groupBy(
+            F.least("page_id_a", "page_id_b").alias("page_id_a"),
+            F.greatest("page_id_a", "page_id_b").alias("page_id_b"),
+        )
         .agg(F.expr("max(struct(reviewed_at, review_id, is_duplicate AS label)) AS latest"))
         .select("page_id_a", "page_id_b", "latest.label", "latest.review_id")
     )
@@ -24,14 +27,15 @@ def labels(reviews: DataFrame) -> DataFrame:
 def labelled_pairs(reviews: DataFrame, articles: DataFrame, *traits: Column | str) -> DataFrame:
     """The labels of pairs of articles, with the ``traits`` of both. Traits are computed for judged articles only."""
     pairs, n_pairs = counted(labels(reviews))
-    judged = lookup_keys(pairs.selectExpr("explode(array(page_id_a, page_id_b)) AS page_id"), 2 * n_pairs)
-    described, _ = counted(articles.join(judged, "page_id", "left_semi").select("page_id", *traits))
-    return pairs.join(suffixed(described, "a"), "page_id_a").join(suffixed(described, "b"), "page_id_b")
+    judged = broadcast_if_few(pairs.selectExpr("explode(array(page_id_a, page_id_b)) AS page_id"), 2 * n_pairs)
+    described = materialize(articles.join(judged, "page_id", "left_semi").select("page_id", *traits))
+    return with_both_sides(pairs, described, "page_id")
 
 
 def score_thresholds(reviews: DataFrame, articles: DataFrame, threshold_pcts: Sequence[int]) -> DataFrame:
-    """How well each threshold in per cent agrees with the labels; ``is_best`` marks the least one with the highest F1."""
-    pairs = with_distance(labelled_pairs(reviews, articles, token_codes("text").alias("elements")), "elements_a", "elements_b")
+    """How well each threshold in per cent agrees with the labels; ``is_best`` marks the least with the highest F1."""
+    labelled = labelled_pairs(reviews, articles, token_codes("text").alias("elements"))
+    pairs = with_distance(labelled, "elements_a", "elements_b")
     by_distance = pairs.groupBy(first_pct_above(F.col("n_common"), F.col("n_union")).alias("from_pct"), "label").count()
     total = "aggregate(counts, 0L, (total, c) -> total + if({}, c.count, 0))"
     flagged = "coalesce(c.from_pct <= threshold_pct, false)"

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import distinct_tokens, words
-from twinsift.operators.features import with_hashed
-from twinsift.operators.frames import as_rows
+from twinsift.operators.features import with_hashed_at
+from twinsift.operators.frames import as_rows, table_of
 from twinsift.operators.ordering import number_rows
 from twinsift.runtime import materialize
 
-# So many of the most frequent words, if no longer than this, are looked up without a shuffle.
-COMMON_WORDS = 20_000
-COMMON_WORD_BYTES = 256
+# A word is common if it makes up one in so many entries of all documents, so there are at most that many.
+MAX_COMMON_WORDS = 500_000
+MAX_COMMON_WORD_BYTES = 128
 
 
 def index_vocabulary(documents: DataFrame) -> DataFrame:
@@ -25,14 +25,16 @@ def index_vocabulary(documents: DataFrame) -> DataFrame:
 def encode_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per ``doc_id``, the ascending ``word_indices`` of its text.
 
-    A few words are in nearly every document and would overload their partitions of a join. Those are resolved
-    from a broadcast list of fixed length, and only the others are shuffled.
+    A few words are in nearly every document and would overload their partitions of a join. So the common words,
+    whose number and length are bounded, are resolved from a broadcast, and only the others are shuffled.
     """
-    short = vocabulary.filter(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("n_docs"), "word").limit(COMMON_WORDS).select("word", "word_index")
-    entries = documents.select("doc_id", F.explode_outer(words("text")).alias("word")).join(F.broadcast(common), "word", "left")
+    n_entries = vocabulary.select(F.sum("n_docs")).scalar()
+    is_common = (F.col("n_docs") * MAX_COMMON_WORDS >= n_entries) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+    common, others = (vocabulary.filter(part).select("word", "word_index") for part in (is_common, ~is_common))
+    entries = documents.select("doc_id", F.explode_outer(words("text")).alias("word"))
+    entries = entries.join(F.broadcast(common), "word", "left")
     settled = F.col("word").isNull() | F.col("word_index").isNotNull()
-    rare = entries.filter(~settled).drop("word_index").join(vocabulary.select("word", "word_index").hint("merge"), "word", "left")
+    rare = entries.filter(~settled).drop("word_index").join(others.hint("merge"), "word", "left")
     return (
         entries.filter(settled)
         .unionByName(rare)
@@ -43,11 +45,11 @@ def encode_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def token_frequencies(articles: DataFrame) -> DataFrame:
     """Per token, the number and share of articles that hold it, and its rank from the most frequent on."""
-    # A null entry in every article's list counts the articles in the same pass.
-    entries = articles.select(F.explode(F.array_append(distinct_tokens("text"), F.lit(None).cast("string"))).alias("token"))
+    # An empty token in every article's list counts the articles in the same pass.
+    entries = articles.select(F.explode(F.array_append(distinct_tokens("text"), "")).alias("token"))
     counts = materialize(entries.groupBy("token").agg(F.count("*").alias("n_articles")))
     total = counts.agg(F.max("n_articles")).first()[0]
-    ranked = number_rows(counts.filter("token IS NOT NULL"), [F.desc("n_articles"), "token"], "place")
+    ranked = number_rows(counts.filter("token != ''"), [F.desc("n_articles"), "token"], "place")
     return ranked.select(
         "token",
         "n_articles",
@@ -60,13 +62,12 @@ def collision_profile(articles: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per size of the feature space: the features in use, the tokens that share one, and the entries articles lose."""
 
     def hashed_at_each_size(rows: DataFrame) -> DataFrame:
-        for size in sizes:
-            rows = with_hashed(rows, F.col("tokens"), size, f"at_{size}")
         variants = ({"num_features": size, "features": F.col(f"at_{size}")} for size in sizes)
-        return rows.select(F.size("tokens").alias("n_tokens"), as_rows(variants))
+        hashed = with_hashed_at(rows, F.col("tokens"), sizes)
+        return hashed.select(F.size("tokens").alias("n_tokens"), as_rows(variants))
 
     token_sets = materialize(articles.select(distinct_tokens("text").alias("tokens")))
-    vocabulary = token_sets.select(F.explode("tokens").alias("token")).distinct().select(F.array("token").alias("tokens"))
+    vocabulary = token_sets.selectExpr("explode(tokens) AS token").distinct().selectExpr("array(token) AS tokens")
     usage = (
         hashed_at_each_size(vocabulary)
         .groupBy("num_features", F.get("features", 0))
@@ -74,6 +75,6 @@ def collision_profile(articles: DataFrame, sizes: Sequence[int]) -> DataFrame:
         .selectExpr("num_features", "count AS n_tokens", "1 AS n_used", "if(count > 1, count, 0) AS n_colliding")
     )
     losses = hashed_at_each_size(token_sets).selectExpr("num_features", "n_tokens - size(features) AS n_entries_lost")
-    every_size = articles.sparkSession.range(1, numPartitions=1).select(as_rows({"num_features": size} for size in sizes))
+    every_size = table_of(articles.sparkSession, "num_features", sizes)
     figures = usage.unionByName(losses, allowMissingColumns=True).unionByName(every_size, allowMissingColumns=True)
     return figures.fillna(0).groupBy("num_features").agg(*(F.sum(name).alias(name) for name in figures.columns[1:]))

@@ -1,7 +1,6 @@
 """Stored article tables: loaded from dump files, or kept current from the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinsift.operators.articles import is_article_edit
 from twinsift.operators.dump_checks import page_verdicts
@@ -9,7 +8,7 @@ from twinsift.operators.edits import EDIT_ORDER
 from twinsift.plans.search import article_versions
 from twinsift.runtime import concurrently, materialize
 from twinsift.settings import ArticleRule
-from twinsift.sources.dumps import list_dump_files, parse_pages, read_dump
+from twinsift.sources.dumps import list_dump_files, parse_pages, read_listed_files
 from twinsift.sources.stored_tables import AppendTable, UpsertTable
 
 FILES_PER_STEP = 1000
@@ -34,7 +33,8 @@ class DumpArticleTable:
 
     def __init__(self, spark: SparkSession, folder: str, rule: ArticleRule = ArticleRule()):
         self.spark, self.rule = spark, rule
-        self.articles = UpsertTable(spark, f"{folder}/articles", "page_id bigint, title string, rev_id bigint, text string", ["page_id"])
+        schema = "page_id bigint, title string, rev_id bigint, text string"
+        self.articles = UpsertTable(spark, f"{folder}/articles", schema, ["page_id"])
         self.loaded_files = AppendTable(spark, f"{folder}/loaded_files", "path string")
 
     def load_step(self, input_path: str, max_files: int = FILES_PER_STEP) -> int:
@@ -45,7 +45,7 @@ class DumpArticleTable:
         pending = list_dump_files(self.spark, input_path).join(self.loaded_files.read(), "path", "left_anti")
         step = pending.orderBy("path").limit(max_files).toArrow()
         if len(step):
-            versions = article_versions(read_dump(self.spark, step["path"].to_pylist()), self.rule)
+            versions = article_versions(read_listed_files(self.spark, step["path"].to_pylist()), self.rule)
             self.articles.commit(self.articles.newer(versions, ["rev_id"]))
             self.loaded_files.commit(self.spark.createDataFrame(step).coalesce(1))
         return len(step)
@@ -67,7 +67,8 @@ def as_dumped(articles: DataFrame) -> DataFrame:
 
 def as_edited(edits: DataFrame, rule: ArticleRule = ArticleRule()) -> DataFrame:
     """Edits as page states. One that removes its page is kept, not ``live``, to hold off older edits that come late."""
-    return edits.withColumn("live", is_article_edit(rule)).selectExpr("page_id", "title", "if(live, text, NULL) AS text", *EDIT_ORDER, "live")
+    judged = edits.withColumn("live", is_article_edit(rule))
+    return judged.selectExpr("page_id", "title", "if(live, text, NULL) AS text", *EDIT_ORDER, "live")
 
 
 class LiveArticleTable:

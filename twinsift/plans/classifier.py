@@ -40,13 +40,17 @@ EVIDENCE = {
 
 def describe_pairs(reviews: DataFrame, articles: DataFrame) -> DataFrame:
     """The labelled pairs with ``held_out`` and their ``EVIDENCE`` as a vector. The articles need a ``contributor``."""
-    traits = {"tokens": distinct_tokens("text"), "title_tokens": distinct_tokens("title"), "has_template": F.col("text").contains("{{")}
+    traits = {
+        "tokens": distinct_tokens("text"),
+        "title_tokens": distinct_tokens("title"),
+        "has_template": F.col("text").contains("{{"),
+    }
     for numbers, among in (("numbers", "tokens"), ("title_numbers", "title_tokens")):
         traits[numbers] = F.sort_array(F.filter(traits[among], lambda token: token.rlike(r"^\d+$")))
     pairs = labelled_pairs(reviews, articles, "contributor", *(trait.alias(name) for name, trait in traits.items()))
     evidence = F.array(*(F.expr(f"coalesce(double({formula}), 0)") for formula in EVIDENCE.values()))
-    held_out = F.col("review_id") % HELD_OUT_EVERY == 0
-    return pairs.select("page_id_a", "page_id_b", "label", held_out.alias("held_out"), array_to_vector(evidence).alias("features"))
+    held_out = (F.col("review_id") % HELD_OUT_EVERY == 0).alias("held_out")
+    return pairs.select("page_id_a", "page_id_b", "label", held_out, array_to_vector(evidence).alias("features"))
 
 
 def score_pairs(described: DataFrame, model_path: str) -> DataFrame:
@@ -75,7 +79,8 @@ def train_and_score(reviews: DataFrame, articles: DataFrame, model_path: str, me
     )
     if all(classes.values()):
         training = described.filter("NOT held_out").selectExpr("features", "double(label) AS target")
-        LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-4).fit(training).write().overwrite().save(model_path)
+        model = LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-4).fit(training)
+        model.write().overwrite().save(model_path)
         scored = score_pairs(described, model_path)
     else:
         scored = described.withColumn("score", F.lit(UNDECIDED))

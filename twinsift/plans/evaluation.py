@@ -1,38 +1,35 @@
-"""Jobs that measure the search on a dump: its accuracy, how its cost grows, and which settings suit it."""
+"""Jobs that measure the search on a dump: its accuracy, and how its cost grows."""
 
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.accuracy import recall_on_tokens, search_accuracy
+from twinsift.operators.accuracy import search_accuracy
 from twinsift.operators.features import featurize
-from twinsift.operators.near_duplicates import token_corpus
 from twinsift.operators.similarity.corpus import Corpus, with_pair_count
-from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.plans.search import newest_features, newest_versions, read_sample, take_sample
 from twinsift.runtime import materialize
 from twinsift.settings import MAX_EVALUATED_DOCS, SCALING_FRACTIONS, SearchSettings
 
 SKIP_REASON = "sample size {n_docs} > max_docs_for_bruteforce {max_docs}"
-TRIAL_SCHEMA = (
-    "sample_fraction double, num_features int, num_hash_tables int, num_partitions int, n_docs bigint,"
-    " n_true_pairs bigint, recall double, seconds double, reaches_target boolean, recommended boolean"
-)
 
 
-def _timed(action: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
+def timed(action: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
+    """What the action returns, and the seconds it took."""
     began = time.perf_counter()
     return action(*arguments), time.perf_counter() - began
 
 
 def evaluate_accuracy(
-    spark: SparkSession, input_path: str, settings: SearchSettings = SearchSettings(), max_docs: int | None = MAX_EVALUATED_DOCS
+    spark: SparkSession,
+    input_path: str,
+    settings: SearchSettings = SearchSettings(),
+    max_docs: int | None = MAX_EVALUATED_DOCS,
 ) -> dict[str, Any]:
     """Score the search against the exact pairs of a sample, or say that the sample exceeds ``max_docs``.
 
@@ -46,18 +43,22 @@ def evaluate_accuracy(
     return {"skipped": False, "n_docs": n_docs} | scored.first().asDict()
 
 
-def _read_once(spark: SparkSession, input_path: str, fractions: Sequence[float], settings: SearchSettings) -> DataFrame:
+def read_largest_sample(
+    spark: SparkSession, input_path: str, fractions: Sequence[float], settings: SearchSettings
+) -> DataFrame:
     """The articles of the largest sample. Samples are nested, so every smaller one can be drawn from it."""
     largest = replace(settings, sample_fraction=max(fractions, default=0.0), num_partitions=0)
     return materialize(newest_versions(read_sample(spark, input_path, largest).drop("title")).drop("rev_id"))
 
 
-def _draw(articles: DataFrame, settings: SearchSettings) -> tuple[DataFrame, int]:
+def draw_sample(articles: DataFrame, settings: SearchSettings) -> tuple[DataFrame, int]:
+    """The sample of the settings, materialised, and its size."""
     sample = materialize(take_sample(articles, settings))
     return sample, sample.count()
 
 
-def _hash(sample: DataFrame, settings: SearchSettings) -> Corpus:
+def feature_corpus(sample: DataFrame, settings: SearchSettings) -> Corpus:
+    """The hashed token sets of the articles."""
     return Corpus.of(featurize(sample, settings.num_features, settings.min_token_length), "page_id")
 
 
@@ -66,18 +67,20 @@ def _count_pairs(corpus: Corpus, settings: SearchSettings) -> int:
 
 
 def study_scaling(
-    spark: SparkSession, input_path: str, fractions: Sequence[float] = SCALING_FRACTIONS, settings: SearchSettings = SearchSettings()
+    spark: SparkSession, input_path: str, fractions: Sequence[
+        float
+    ] = SCALING_FRACTIONS, settings: SearchSettings = SearchSettings()
 ) -> dict[str, Any]:
     """Search one sample after another and record its counts and the seconds of each stage.
 
     The dump is parsed once. As a run of its own would have to parse it, that time is part of every ingest time.
     """
-    articles, parsing = _timed(_read_once, spark, input_path, fractions, settings)
+    articles, parsing = timed(read_largest_sample, spark, input_path, fractions, settings)
 
     def measure(fraction: float) -> dict[str, Any]:
-        (sample, n_docs), drawing = _timed(_draw, articles, replace(settings, sample_fraction=fraction))
-        corpus, hashing = _timed(_hash, sample, settings)
-        n_pairs, joining = _timed(_count_pairs, corpus, settings)
+        (sample, n_docs), drawing = timed(draw_sample, articles, replace(settings, sample_fraction=fraction))
+        corpus, hashing = timed(feature_corpus, sample, settings)
+        n_pairs, joining = timed(_count_pairs, corpus, settings)
         return {
             "sample_fraction": fraction,
             "n_docs": n_docs,
@@ -89,45 +92,3 @@ def study_scaling(
         }
 
     return {"input": input_path, "scaling_runs": [measure(fraction) for fraction in fractions]}
-
-
-def _trial(sample: DataFrame, settings: SearchSettings) -> tuple[Corpus, DataFrame]:
-    corpus = _hash(take_sample(sample, settings), settings)
-    return corpus, materialize(minhash_pairs(corpus, settings).select("set_id_a", "set_id_b"))
-
-
-def tune_search(
-    spark: SparkSession,
-    input_path: str,
-    *,
-    feature_sizes: Sequence[int],
-    table_counts: Sequence[int],
-    partition_counts: Sequence[int],
-    fractions: Sequence[float],
-    target_recall: float,
-    n_finalists: int = 2,
-    settings: SearchSettings = SearchSettings(),
-) -> DataFrame:
-    """Time settings on growing samples, one row per trial, and recommend the fastest that reaches the target recall.
-
-    Every combination is tried on the smallest sample, and only the best go on to the next. Recall is measured
-    against the exact pairs of plain tokens, so it shows what hashing loses as well as what the search misses. If
-    no setting reaches the target, that with the highest recall is recommended.
-    """
-    articles = _read_once(spark, input_path, fractions, settings)
-    field = list(product(feature_sizes, table_counts, partition_counts))
-    trials = []
-    for fraction in sorted(set(fractions)):
-        sample, n_docs = _draw(articles, replace(settings, sample_fraction=fraction, num_partitions=0))
-        truth = with_pair_count(exact_pairs(token_corpus(sample, "page_id"), settings.max_distance, inclusive=False))
-        truth, ranking = materialize(truth.select("first_id_a", "first_id_b", "n_pairs")), []
-        for features, tables, partitions in field:
-            tried = replace(settings, sample_fraction=1.0, num_features=features, num_hash_tables=tables, num_partitions=partitions)
-            (corpus, found), seconds = _timed(_trial, sample, tried)
-            n_true, recall = recall_on_tokens(truth, corpus, found).first()
-            reaches = recall is None or recall >= target_recall
-            trials.append((float(fraction), features, tables, partitions, n_docs, n_true, recall, seconds, reaches))
-            ranking.append((0 if reaches else 2 - recall, seconds, (features, tables, partitions)))
-        field = [combination for *_, combination in sorted(ranking)[:n_finalists]]
-    winner = (max(fractions), *field[0])
-    return spark.createDataFrame([(*trial, trial[:4] == winner) for trial in trials], TRIAL_SCHEMA)

@@ -18,10 +18,11 @@ class PairTable(UpsertTable):
     """Stored pairs of pages, the smaller id first, with their distance."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "page_id_a bigint, page_id_b bigint, jaccard_dist double", ["page_id_a", "page_id_b"])
+        schema = "page_id_a bigint, page_id_b bigint, jaccard_dist double"
+        super().__init__(spark, path, schema, ["page_id_a", "page_id_b"])
 
     def renew(self, changed: Corpus, matches: DataFrame, everyone: Members, version: int | None = None) -> bool:
-        """Replace all pairs of the ``changed`` pages, given the ``matches`` of their sets with those of ``everyone``."""
+        """Replace all pairs of the ``changed`` pages, given the ``matches`` of their sets with ``everyone``'s."""
         found = expand_across(matches, changed.members(), everyone).select(self.columns)
         new = links_of(found).toDF(*self.columns)
         ids = changed.items.select("page_id")
@@ -32,7 +33,9 @@ class PairTable(UpsertTable):
 class LivePairTable:
     """The exact near-duplicate pairs of a site. A refresh searches only for the pages whose token set changed."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_distance: float = MAX_DISTANCE, rule: ArticleRule = ArticleRule()):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_distance: float = MAX_DISTANCE, rule: ArticleRule = ArticleRule()
+    ):
         self.spark, self.max_distance, self.rule = spark, max_distance, rule
         schema = "page_id bigint, elements array<bigint>, edited_at timestamp, rev_id bigint"
         self.pages = UpsertTable(spark, f"{folder}/token_sets", schema, ["page_id"])
@@ -46,7 +49,8 @@ class LivePairTable:
         """Write the token sets and the pairs of a dump's articles, unless the table is started already."""
         if not self.pages.next_version():
             corpus = Corpus.of(self._token_sets(as_dumped(articles)), "page_id")
-            self.pairs.commit(expand(exact_pairs(corpus, self.max_distance, inclusive=False), corpus.members()), version=0)
+            set_pairs = exact_pairs(corpus, self.max_distance, inclusive=False)
+            self.pairs.commit(expand(set_pairs, corpus.members()), version=0)
             self.pages.commit(corpus.items)
 
     def refresh(self, edits: DataFrame) -> bool:
@@ -63,7 +67,8 @@ class LivePairTable:
             lambda: Corpus.of(edited.join(before, ["page_id", "elements"], "left_anti"), "page_id"),
             lambda: Corpus.of(self.pages.read().join(edited, "page_id", "left_anti").unionByName(edited), "page_id"),
         )
-        moved = self.pairs.renew(changed, exact_matches(changed, everyone, self.max_distance, inclusive=False), everyone.members())
+        matches = exact_matches(changed, everyone, self.max_distance, inclusive=False)
+        moved = self.pairs.renew(changed, matches, everyone.members())
         self.pages.commit(edited)
         return moved
 
@@ -85,22 +90,24 @@ class PairHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         run = "struct<started_at: timestamp, run_id: bigint, closeness: double>"
-        self.history = UpsertTable(spark, f"{folder}/history", f"low bigint, high bigint, first {run}, last {run}, n_runs bigint", ["low", "high"])
-        self.sightings = AppendTable(spark, f"{folder}/sightings", "low bigint, high bigint, run_id bigint, started_at timestamp, dist double")
-        self.unknown_runs = AppendTable(
-            spark, f"{folder}/unknown_runs", "run_id bigint, page_id_a bigint, title_a string, page_id_b bigint, title_b string, jaccard_dist double"
-        )
+        summary = f"low bigint, high bigint, first {run}, last {run}, n_runs bigint"
+        sighting = "low bigint, high bigint, run_id bigint, started_at timestamp, dist double"
+        stray = "run_id bigint, page_id_a bigint, title_a string, page_id_b bigint, title_b string, jaccard_dist double"
+        self.history = UpsertTable(spark, f"{folder}/history", summary, ["low", "high"])
+        self.sightings = AppendTable(spark, f"{folder}/sightings", sighting)
+        self.unknown_runs = AppendTable(spark, f"{folder}/unknown_runs", stray)
 
     def merge(self, pairs: DataFrame, runs: DataFrame) -> bool:
-        """Merge a batch of stored pairs, setting aside those of runs not in the log; say whether the history changed."""
+        """Merge a batch of pairs, setting aside those of runs not in the log; say whether the history changed."""
         return concurrently(self.spark, lambda: self._merge_known(pairs, runs), lambda: self._set_aside(pairs, runs))[0]
 
     def _set_aside(self, pairs: DataFrame, runs: DataFrame) -> None:
-        strays = pairs.join(runs, "run_id", "left_anti")
-        self.unknown_runs.commit(self.unknown_runs.unseen(strays, ["run_id", "page_id_a", "page_id_b", "jaccard_dist"]))
+        strays, n_strays = counted(pairs.join(runs, "run_id", "left_anti").select(self.unknown_runs.columns))
+        if n_strays:
+            self.unknown_runs.commit(strays.exceptAll(self.unknown_runs.lookup(strays.select("run_id"), n_strays)))
 
     def _merge_known(self, pairs: DataFrame, runs: DataFrame) -> bool:
-        """Sum up the touched pairs anew. Sightings are stored last, so a merge that dies before is simply done again."""
+        """Sum up the touched pairs anew. Sightings are stored last, so a merge that dies is simply done again."""
         arrived, n_arrived = counted(links_of(pairs, "run_id").join(runs, "run_id").select(self.sightings.columns))
         known = self.sightings.lookup(arrived.select("low", "high"), n_arrived)
         fresh, n_fresh = counted(arrived.subtract(known))
@@ -111,7 +118,12 @@ class PairHistory:
             fresh.withColumn("fresh", F.lit(True))
             .unionByName(known, allowMissingColumns=True)
             .groupBy("low", "high")
-            .agg(F.min(run).alias("first"), F.max(run).alias("last"), F.count_distinct("run_id").alias("n_runs"), F.max("fresh").alias("fresh"))
+            .agg(
+                F.min(run).alias("first"),
+                F.max(run).alias("last"),
+                F.count_distinct("run_id").alias("n_runs"),
+                F.max("fresh").alias("fresh"),
+            )
         )
         self.history.commit(summed.filter("fresh"))
         return self.sightings.commit(fresh)

@@ -40,7 +40,9 @@ def newest_features(versions: DataFrame, settings: SearchSettings) -> DataFrame:
     return newest_versions(featurize(versions, settings.num_features, settings.min_token_length)).drop("rev_id")
 
 
-def find_pairs(features: DataFrame, settings: SearchSettings = SearchSettings(), id_column: str = "page_id") -> DataFrame:
+def find_pairs(
+    features: DataFrame, settings: SearchSettings = SearchSettings(), id_column: str = "page_id"
+) -> DataFrame:
     """The near-duplicate pairs among rows with ``elements``: all other columns of both rows, and ``jaccard_dist``."""
     require_columns(features, [id_column, "elements"])
     reported = [name for name in features.columns if name not in (id_column, "elements")]
@@ -52,17 +54,22 @@ def find_pairs(features: DataFrame, settings: SearchSettings = SearchSettings(),
 def near_duplicates(articles: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """The near-duplicate pairs among rows with a unique ``page_id`` and a ``text``, from any source."""
     require_columns(articles, ["page_id", "text"])
-    return find_pairs(featurize(take_sample(articles, settings), settings.num_features, settings.min_token_length), settings)
+    sample = take_sample(articles, settings)
+    return find_pairs(featurize(sample, settings.num_features, settings.min_token_length), settings)
 
 
-def search_dump(spark: SparkSession, input_path: str, output_path: str, settings: SearchSettings = SearchSettings()) -> None:
+def search_dump(
+    spark: SparkSession, input_path: str, output_path: str, settings: SearchSettings = SearchSettings()
+) -> None:
     """Find the near-duplicate articles of a dump and overwrite a Parquet folder with the pairs."""
     if not output_path:
         raise ValueError("the pair search needs an output path")
     write_pairs(find_pairs(newest_features(read_sample(spark, input_path, settings), settings), settings), output_path)
 
 
-def report_pairs(spark: SparkSession, pairs_path: str, csv_path: str | None = None, count: int = REPORTED_PAIRS) -> DataFrame:
+def report_pairs(
+    spark: SparkSession, pairs_path: str, csv_path: str | None = None, count: int = REPORTED_PAIRS
+) -> DataFrame:
     """The closest stored pairs with the totals over all of them. With ``csv_path``, all are exported there too."""
     pairs = read_pairs(spark, pairs_path)
     if csv_path:

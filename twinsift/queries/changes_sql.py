@@ -28,7 +28,8 @@ EDIT_DISTANCES = f"""
                len(list_intersect(v.tokens, p.tokens)) AS n_common
         FROM versions v JOIN versions p ON v.page_id = p.page_id AND v.place = p.place + 1
     )
-    SELECT rev_id, page_id, previous_rev_id, (n_now - n_common)::INT AS n_added, (n_before - n_common)::INT AS n_removed,
+    SELECT rev_id, page_id, previous_rev_id,
+           (n_now - n_common)::INT AS n_added, (n_before - n_common)::INT AS n_removed,
            if(n_now + n_before = 0, 0, 1 - n_common / (n_now + n_before - n_common)) AS jaccard_dist
     FROM steps
 """
@@ -63,5 +64,6 @@ STREAM_REVERTS = f"""
 
 STREAM_CLUSTER_UPKEEP = f"""
     WITH {clustered_below("2")}
-    SELECT cluster_id, cluster_size AS n_pages, count(*) AS n_links FROM links JOIN clustered ON page_id = low GROUP BY ALL
+    SELECT cluster_id, cluster_size AS n_pages, count(*) AS n_links
+    FROM links JOIN clustered ON page_id = low GROUP BY ALL
 """

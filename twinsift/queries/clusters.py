@@ -31,7 +31,8 @@ def cluster_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     links = materialize(_links(spark, data_dir))
 
     def level(max_distance: float) -> DataFrame:
-        return clusters(links.filter(F.col("dist") < max_distance)).select(F.lit(max_distance).alias("max_distance"), "*")
+        kept = links.filter(F.col("dist") < max_distance)
+        return clusters(kept).select(F.lit(max_distance).alias("max_distance"), "*")
 
     levels = concurrently(spark, *(partial(level, max_distance) for max_distance in LEVELS))
     return reduce(DataFrame.union, levels).withColumnRenamed("node", "page_id")

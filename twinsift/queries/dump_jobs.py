@@ -1,15 +1,13 @@
 """The jobs that start from XML dump files, end to end."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift import cli
 from twinsift.operators.dump_checks import audit_files, file_pages
 from twinsift.operators.near_duplicates import pairs_across
 from twinsift.plans.article_tables import DumpArticleTable, validate_dump
-from twinsift.plans.evaluation import tune_search
 from twinsift.plans.search import article_versions, newest_versions, report_pairs
+from twinsift.plans.tuning import settings_grid, tune_search
 from twinsift.queries.inputs import export_dump, site_articles
 from twinsift.runtime import concurrently, materialize, scratch_folder
 from twinsift.sources.dumps import parse_pages
@@ -45,7 +43,8 @@ def dump_sample_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accuracy(spark: SparkSession, folder: str, fraction: float, max_docs: int) -> DataFrame:
     path = f"{folder}/accuracy-{fraction}.json"
-    _run(spark, folder, "--eval-accuracy", "--sample-fraction", fraction, "--max-docs-bruteforce", max_docs, "--metrics-json", path)
+    sample = ("--sample-fraction", fraction, "--max-docs-bruteforce", max_docs)
+    _run(spark, folder, "--eval-accuracy", *sample, "--metrics-json", path)
     return read_metrics(spark, path).selectExpr("*", f"{fraction}D AS sample_fraction", f"{max_docs} AS max_docs")
 
 
@@ -56,10 +55,12 @@ def dump_accuracy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_accuracy_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy job under its size guard: a small sample with a generous limit, and the whole dump with the default."""
+    """The accuracy job under its size guard: a small sample with a generous limit, and all with the default limit."""
     folder = _workplace(spark, data_dir, "sample-accuracy")
-    records = concurrently(spark, lambda: _accuracy(spark, folder, 0.05, 5000), lambda: _accuracy(spark, folder, 1.0, 400))
-    return reduce(DataFrame.union, records).select(
+    small, whole = concurrently(
+        spark, lambda: _accuracy(spark, folder, 0.05, 5000), lambda: _accuracy(spark, folder, 1.0, 400)
+    )
+    return small.union(whole).select(
         "sample_fraction", "max_docs", "n_docs", "skipped", "reason", "n_ground_truth_pairs", "n_lsh_pairs", "recall"
     )
 
@@ -67,21 +68,17 @@ def dump_accuracy_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and seconds per stage of the search on growing samples of a dump."""
     folder = _workplace(spark, data_dir, "scaling")
-    _run(spark, folder, "--eval-scaling", "--scaling-fractions", "0.01,0.02,0.05,0.1", "--metrics-json", f"{folder}/scaling.json")
-    return scaling_points(read_metrics(spark, f"{folder}/scaling.json")).select(*POINT_MEMBERS)
+    path = f"{folder}/scaling.json"
+    _run(spark, folder, "--eval-scaling", "--scaling-fractions", "0.01,0.02,0.05,0.1", "--metrics-json", path)
+    return scaling_points(read_metrics(spark, path)).select(*POINT_MEMBERS)
 
 
 def search_settings_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trials of feature sizes, hash tables and partition counts; ``recommended`` marks the fastest with 98% recall."""
-    return tune_search(
-        spark,
-        f"{_workplace(spark, data_dir, 'tuning')}/dump",
-        feature_sizes=(65536, 262144),
-        table_counts=(2, 5),
-        partition_counts=(0, spark.sparkContext.defaultParallelism),
-        fractions=(0.25, 1.0),
-        target_recall=0.98,
-    )
+    cores = spark.sparkContext.defaultParallelism
+    grid = settings_grid(num_features=(65536, 262144), num_hash_tables=(2, 5), num_partitions=(0, cores))
+    folder = _workplace(spark, data_dir, "tuning")
+    return tune_search(spark, f"{folder}/dump", grid, fractions=(0.25, 1.0), target_recall=0.98)
 
 
 def dump_to_article_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,10 +66,12 @@ def feature_size_pair_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which threshold agrees best with people's verdicts."""
-    return score_thresholds(read_table(spark, data_dir, "pair_reviews"), site_articles(spark, data_dir), THRESHOLD_PCT_CHOICES)
+    reviews = read_table(spark, data_dir, "pair_reviews")
+    return score_thresholds(reviews, site_articles(spark, data_dir), THRESHOLD_PCT_CHOICES)
 
 
 def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned score for every judged pair. The model and its held-out precision, recall and F1 are stored."""
     reviews, folder = read_table(spark, data_dir, "pair_reviews"), scratch_folder(spark, "classifier")
-    return train_and_score(reviews, site_articles(spark, data_dir, first_contributor()), f"{folder}/model", f"{folder}/held_out.json")
+    articles = site_articles(spark, data_dir, first_contributor())
+    return train_and_score(reviews, articles, f"{folder}/model", f"{folder}/held_out.json")

@@ -31,7 +31,8 @@ NEAREST_ARTICLES = f"""
 
 EQUAL_TOKEN_SET_GROUPS = f"""
     WITH {ARTICLES}
-    SELECT id AS page_id, min(id) OVER same AS group_id, count(*) OVER same AS group_size, len(elements)::INT AS n_tokens
+    SELECT id AS page_id, min(id) OVER same AS group_id, count(*) OVER same AS group_size,
+           len(elements)::INT AS n_tokens
     FROM articles WHERE len(elements) > 0 WINDOW same AS (PARTITION BY elements) QUALIFY group_size > 1
 """
 
@@ -42,7 +43,8 @@ ARTICLE_MERGE_GROUPS = f"""
         QUALIFY row_number() OVER (PARTITION BY group_id ORDER BY len(elements) DESC, id) = 1
     )
     SELECT m.id AS page_id, title, t.id AS target_page_id, group_size,
-           1 - len(list_intersect(m.elements, t.elements)) / len(list_distinct(m.elements || t.elements)) AS dist_to_target
+           1 - len(list_intersect(m.elements, t.elements)) / len(list_distinct(m.elements || t.elements))
+               AS dist_to_target
     FROM members m JOIN targets t USING (group_id)
 """
 
@@ -92,12 +94,14 @@ THRESHOLD_FROM_REVIEWS = f"""
     ),
     scored AS (
         SELECT pct::INT AS threshold_pct, count(*) FILTER (is_duplicate AND flagged) AS tp,
-               count(*) FILTER (NOT is_duplicate AND flagged) AS fp, count(*) FILTER (is_duplicate AND NOT flagged) AS fn,
+               count(*) FILTER (NOT is_duplicate AND flagged) AS fp,
+               count(*) FILTER (is_duplicate AND NOT flagged) AS fn,
                if(tp + fp > 0, 2 * tp / (2 * tp + fp + fn), NULL) AS f1
         FROM (
             SELECT *, (n_union - n_common) * 100 < pct * n_union AS flagged
             FROM range(5, 101, 5) AS thresholds(pct) LEFT JOIN judged ON true
         ) GROUP BY pct
     )
-    SELECT *, f1 IS NOT NULL AND row_number() OVER (ORDER BY f1 DESC NULLS LAST, threshold_pct) = 1 AS is_best FROM scored
+    SELECT *, f1 IS NOT NULL AND row_number() OVER (ORDER BY f1 DESC NULLS LAST, threshold_pct) = 1 AS is_best
+    FROM scored
 """

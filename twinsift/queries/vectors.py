@@ -18,10 +18,13 @@ SIGNATURE_LENGTH = 64
 def vector_index_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse and dense vectors as index sets. Rows with any other vector are stored apart, with their kind."""
     store(unsupported_vectors(read_table(spark, data_dir, "page_features")), "unsupported-vectors")
-    return stored_sets(spark, data_dir).selectExpr("page_id", "elements AS feature_indices", "size(elements) AS n_indices")
+    sets = stored_sets(spark, data_dir)
+    return sets.selectExpr("page_id", "elements AS feature_indices", "size(elements) AS n_indices")
 
 
-def minhash_model_fit(spark: SparkSession, data_dir: str, seed: int = SEED, num_hash_tables: int = NUM_HASH_TABLES) -> DataFrame:
+def minhash_model_fit(
+    spark: SparkSession, data_dir: str, seed: int = SEED, num_hash_tables: int = NUM_HASH_TABLES
+) -> DataFrame:
     """Draw a model, save it, and hash the vectors with the model as loaded again."""
     path = scratch_folder(spark, "minhash-model")
     MinHashModel.draw(num_hash_tables, seed).save(spark, path)
@@ -30,22 +33,26 @@ def minhash_model_fit(spark: SparkSession, data_dir: str, seed: int = SEED, num_
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's signature under the saved model, as read back from the signature table."""
-    return store(signatures.signatures(stored_sets(spark, data_dir), saved_model(spark, data_dir, SIGNATURE_LENGTH)), "signatures")
+    model = saved_model(spark, data_dir, SIGNATURE_LENGTH)
+    return store(signatures.signatures(stored_sets(spark, data_dir), model), "signatures")
 
 
 def lsh_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket skew of each of the first 20 functions, and the comparisons that it would cause."""
-    return signatures.bucket_profile(stored_sets(spark, data_dir), saved_model(spark, data_dir, max(HASH_TABLE_CHOICES)))
+    model = saved_model(spark, data_dir, max(HASH_TABLE_CHOICES))
+    return signatures.bucket_profile(stored_sets(spark, data_dir), model)
 
 
 def lsh_banded_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs from 8 bands of 8 functions, with their similarity estimated from signatures alone."""
-    return signatures.banded_candidates(stored_sets(spark, data_dir), saved_model(spark, data_dir, SIGNATURE_LENGTH), rows_per_band=8)
+    model = saved_model(spark, data_dir, SIGNATURE_LENGTH)
+    return signatures.banded_candidates(stored_sets(spark, data_dir), model, rows_per_band=8)
 
 
 def lsh_pairs_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reproducible search: exactly the pairs that the first five saved functions find."""
-    return signatures.model_pairs(read_spread(spark, data_dir, "page_features"), saved_model(spark, data_dir, NUM_HASH_TABLES))
+    model = saved_model(spark, data_dir, NUM_HASH_TABLES)
+    return signatures.model_pairs(read_spread(spark, data_dir, "page_features"), model)
 
 
 def exact_feature_pairs(spark: SparkSession, data_dir: str, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -61,7 +68,8 @@ def lsh_pair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_by_hash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured and expected recall with 1 to 20 hash tables."""
-    return signatures.recall_by_tables(stored_sets(spark, data_dir), saved_model(spark, data_dir, max(HASH_TABLE_CHOICES)))
+    model = saved_model(spark, data_dir, max(HASH_TABLE_CHOICES))
+    return signatures.recall_by_tables(stored_sets(spark, data_dir), model)
 
 
 def band_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,9 @@ RECALL_BY_HASH_TABLES = f"""
 BAND_LAYOUT_COMPARISON = f"""
     WITH {_CLOSE_PAIRS},
     layouts AS (SELECT unnest([1, 2, 4, 8, 16]) AS width),
-    bands AS (SELECT width, id, place // width AS band, list(value ORDER BY place) AS key FROM hashes, layouts GROUP BY ALL),
+    bands AS (
+        SELECT width, id, place // width AS band, list(value ORDER BY place) AS key FROM hashes, layouts GROUP BY ALL
+    ),
     buckets AS (SELECT width, band, key, count(*) AS n FROM bands GROUP BY ALL),
     truth AS (FROM pairs WHERE n_union > 0 AND jaccard_dist < 0.3),
     met AS (

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Recommended for sessions that run these jobs; the results do not depend on them.
+SESSION_SETTINGS = {
+    # Spark removes a checkpoint once nothing refers to it, which long-running streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder inside the shared folder that ``spark.checkpoint.dir`` names.
@@ -73,6 +81,11 @@ def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

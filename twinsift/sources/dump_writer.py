@@ -11,7 +11,7 @@ from twinsift.sources.files import list_names, rename
 HEADER = '<?xml version="1.0" encoding="UTF-8"?>\n<export>'
 FOOTER = "</export>"
 CODECS = {".xml": "none", ".xml.bz2": "bzip2"}
-MIN_PART_BYTES = 1 << 19
+MIN_PART_BYTES = 1 << 20
 MAX_PART_BYTES = 1 << 28
 
 
@@ -28,7 +28,8 @@ def write_dump_files(records: DataFrame, folder: str) -> list[str]:
 
     sizes = pages.groupBy("stem", "extension").agg(F.sum(F.octet_length("page_xml") + 1).alias("n_bytes"))
     sizes, total = measured(sizes, n_bytes=F.sum("n_bytes"))
-    part_bytes = min(max(total["n_bytes"] // (4 * spark.sparkContext.defaultParallelism), MIN_PART_BYTES), MAX_PART_BYTES)
+    even_share = total["n_bytes"] // (4 * spark.sparkContext.defaultParallelism)
+    part_bytes = min(max(even_share, MIN_PART_BYTES), MAX_PART_BYTES)
     files = sizes.select("stem", "extension", F.ceil(F.col("n_bytes") / part_bytes).alias("n_parts"))
 
     bodies = pages.join(files, ["stem", "extension"]).withColumns(

@@ -5,6 +5,7 @@ text that is cut at every ``<page>`` tag, which splits both plain and compressed
 piece is parsed by itself.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,12 +75,16 @@ def _well_formed_pages(pieces: DataFrame) -> DataFrame:
     return pages.filter("well_formed").drop("page_xml", "well_formed")
 
 
-def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The well-formed pages of dump files, given as files, folders or glob patterns, by path or URI."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    for path in paths:
-        require_input(spark, path)
-    return _well_formed_pages(spark.read.options(**_READER_OPTIONS).text(paths))
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed pages of a dump file, or of the files of a folder or glob pattern, by path or URI."""
+    require_input(spark, path)
+    return _well_formed_pages(spark.read.options(**_READER_OPTIONS).text(path))
+
+
+def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The well-formed pages of files that :func:`list_dump_files` named. Their names are not patterns."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return _well_formed_pages(spark.read.options(**_READER_OPTIONS).text(literal))
 
 
 def stream_dump(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinsift.sources.dump_writer import FOOTER
 from twinsift.sources.dumps import PAGE_START, page_element, parse_pages
@@ -61,7 +62,8 @@ def unpack_files(files: DataFrame) -> DataFrame:
     The status is ``empty``, ``unreadable``, ``cut`` or ``complete``. A file without pages gives one row in which
     ``tagged`` is false. Python only decompresses and cuts; Spark parses the pages.
     """
-    pieces = files.select("file_id", "file_name", "file_bytes").mapInArrow(_pieces, "file_id bigint, status string, piece binary")
-    piece = pieces["piece"]
-    records = pieces.select("file_id", "status", piece.isNotNull().alias("tagged"), page_element(piece.cast("string")).alias("page_xml"))
-    return parse_pages(records).drop("page_xml")
+    return parse_pages(
+        files.select("file_id", "file_name", "file_bytes")
+        .mapInArrow(_pieces, "file_id bigint, status string, piece binary")
+        .withColumns({"tagged": F.col("piece").isNotNull(), "page_xml": page_element(F.col("piece").cast("string"))})
+    ).drop("piece", "page_xml")

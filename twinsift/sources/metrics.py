@@ -69,10 +69,11 @@ def parse_metrics(files: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"objects": ['), "metrics_json", F.lit('], "closed": true}'))
     members = ", ".join(f"`{name}`: variant" for name in FILE_MEMBERS)
     parsed = F.from_json(wrapped, f"objects array<struct<{members}>>, closed boolean, broken string", _STRICT_JSON)
+    one_whole_object = F.expr("parsed.broken IS NULL AND parsed.closed AND size(parsed.objects) = 1")
     return (
         files.filter("metrics_json IS NOT NULL")
         .withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("file", F.expr("if(parsed.broken IS NULL AND parsed.closed AND size(parsed.objects) = 1, get(parsed.objects, 0), NULL)"))
+        .withColumn("file", F.when(one_whole_object, F.get("parsed.objects", 0)))
         .selectExpr(*files.columns, "file IS NOT NULL AS readable", *_typed(FILE_MEMBERS, "file.`{}`"))
         .withColumn("status", F.expr(_STATUS))
         .drop("readable")
@@ -92,4 +93,5 @@ def scaling_points(metrics: DataFrame, *kept: str) -> DataFrame:
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Metrics files by path, folder or glob pattern: one parsed row per file, with its ``file_path``."""
     require_input(spark, path)
-    return parse_metrics(spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value AS metrics_json"))
+    files = spark.read.text(path, wholetext=True)
+    return parse_metrics(files.selectExpr("_metadata.file_path", "value AS metrics_json"))

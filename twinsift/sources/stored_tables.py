@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.operators.frames import latest_per, lookup_keys
+from twinsift.operators.frames import latest_per, broadcast_if_few
 from twinsift.runtime import counted
 from twinsift.sources.files import list_names, write_text
 
@@ -39,12 +39,12 @@ class AppendTable:
         """The rows now, or as they were before a version."""
         return self._scan(self._folders(before)).select(self.columns)
 
-    def lookup(self, wanted: DataFrame, n_wanted: int | None = None, before: int | None = None) -> DataFrame:
-        """The rows that equal some row of ``wanted`` in its columns, which updates must not change."""
+    def lookup(self, wanted: DataFrame, n_wanted: int, before: int | None = None) -> DataFrame:
+        """The rows that equal one of up to ``n_wanted`` rows in their columns, which updates must not change."""
         folders = self._folders(before)
         if not folders:
             return self._scan(folders).select(self.columns)
-        hits = self._scan(folders).join(lookup_keys(wanted, n_wanted), wanted.columns, "left_semi")
+        hits = self._scan(folders).join(broadcast_if_few(wanted, n_wanted), wanted.columns, "left_semi")
         return self._current(hits, len(folders))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ class AppendTable:
         return rows.join(self.lookup(rows.select(*keys), n_rows, before).select(*keys), list(keys), "left_anti")
 
     def commit(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Store a batch and say whether the table changed. It does not if the batch is empty or the version is taken."""
+        """Store a batch and say whether the table changed; not so if the batch is empty or the version is taken."""
         next_version = self.next_version()
         version = next_version if version is None else version
         if version < next_version or not self._publish(rows, version, "batch"):
@@ -86,7 +86,8 @@ class AppendTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema)).limit(0)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored_schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _current(self, stored: DataFrame, n_folders: int) -> DataFrame:
@@ -116,14 +117,15 @@ class UpsertTable(AppendTable):
         if not self._folders(before):
             return rows
         rows, n_rows = counted(rows)
-        stored = self.lookup(rows.select(self.keys), n_rows, before).select(*self.keys, F.struct(*order).alias("stored"))
+        stored = self.lookup(rows.select(self.keys), n_rows, before)
+        stored = stored.select(*self.keys, F.struct(*order).alias("stored"))
         is_newer = F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))
         return rows.join(stored, self.keys, "left").filter(is_newer).drop("stored")
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> bool:
         """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
-        values = [name for name in self.columns if name not in self.keys]
-        old, new = (rows.select(*self.keys, F.struct(*values).alias(name)) for name, rows in (("old", old), ("new", new)))
+        values = F.struct(*(name for name in self.columns if name not in self.keys))
+        old, new = old.select(*self.keys, values.alias("old")), new.select(*self.keys, values.alias("new"))
         differing = old.join(new, self.keys, "full").filter("old IS DISTINCT FROM new")
         return self.commit(differing.selectExpr(*self.keys, "new.*", f"new IS NULL AS {DELETED}"), version)
 

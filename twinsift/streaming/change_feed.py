@@ -28,16 +28,18 @@ class FeatureStream(StreamJob):
         self.features.commit(featurize(latest, self.settings.num_features, self.settings.min_token_length), version)
 
     def result(self) -> DataFrame:
-        return self.features.read().filter("live").selectExpr("page_id", "rev_id", "title", "elements AS feature_indices")
+        live = self.features.read().filter("live")
+        return live.selectExpr("page_id", "rev_id", "title", "elements AS feature_indices")
 
 
 class IntakeCountStream(StreamJob):
-    """Counts the edits of each UTC hour. Those received over ``late_hours`` after they were made are counted and kept apart."""
+    """Counts the edits of each UTC hour. Those received more than ``late_hours`` late are counted and kept apart."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: ArticleRule = ArticleRule(), late_hours: int = 24):
         super().__init__(spark, folder)
         self.rule, self.late_hours = rule, late_hours
-        self.seen = AppendTable(spark, f"{folder}/seen", "rev_id bigint, page_id bigint, hour_start timestamp, late boolean, qualifies boolean")
+        schema = "rev_id bigint, page_id bigint, hour_start timestamp, late boolean, qualifies boolean"
+        self.seen = AppendTable(spark, f"{folder}/seen", schema)
         self.late_edits = AppendTable(spark, f"{folder}/late_edits", EDIT_SCHEMA)
         schema = "hour_start timestamp, n_edits bigint, n_qualifying bigint, n_pages bigint, n_late bigint"
         self.counts = UpsertTable(spark, f"{folder}/counts", schema, ["hour_start"])
@@ -75,7 +77,8 @@ class RevertStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = AppendTable(spark, f"{folder}/versions", "page_id bigint, edited_at timestamp, rev_id bigint, set_id binary")
+        schema = "page_id bigint, edited_at timestamp, rev_id bigint, set_id binary"
+        self.versions = AppendTable(spark, f"{folder}/versions", schema)
         schema = "rev_id bigint, page_id bigint, restored_rev_id bigint, n_undone bigint"
         self.reverts = UpsertTable(spark, f"{folder}/reverts", schema, ["rev_id", "page_id"])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.frames import lookup_keys
+from twinsift.operators.frames import broadcast_if_few
 from twinsift.operators.graph.components import clusters
 from twinsift.operators.graph.links import both_ways, unordered
 from twinsift.runtime import concurrently, counted, materialize
@@ -36,9 +36,10 @@ class ClusterStream(StreamJob):
         known = materialize(self.pages.lookup(ends, n_ends, version))
         for end in ("low", "high"):
             links = links.join(known.toDF(end, f"{end}_cluster"), end, "left")
-        merged = materialize(clusters(links.selectExpr("coalesce(low_cluster, low) AS low", "coalesce(high_cluster, high) AS high")))
+        between = links.selectExpr("coalesce(low_cluster, low) AS low", "coalesce(high_cluster, high) AS high")
+        merged = materialize(clusters(between))
         new_pages = merged.join(known.selectExpr("cluster_id AS node").distinct(), "node", "left_anti")
-        renamed = lookup_keys(merged.filter("node != cluster_id").select("node", "cluster_id"), n_ends)
+        renamed = broadcast_if_few(merged.filter("node != cluster_id").select("node", "cluster_id"), n_ends)
         moved = self.pages.read(before=version).toDF("page_id", "node").join(renamed, "node")
         return moved.select("page_id", "cluster_id").union(new_pages.select("node", "cluster_id"))
 

@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators.frames import lookup_keys
+from twinsift.operators.frames import broadcast_if_few
 from twinsift.operators.similarity.buckets import join_across
 from twinsift.operators.similarity.corpus import Corpus, Members
 from twinsift.operators.similarity.lsh import Banding, searchable, with_band_keys
@@ -25,7 +25,14 @@ class StoredIndex:
     ``expected_sets`` chooses the banding; if it is far off, the search is slower but finds as much.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, element_type: str, settings: SearchSettings, expected_sets: int = EXPECTED_SETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        element_type: str,
+        settings: SearchSettings,
+        expected_sets: int = EXPECTED_SETS,
+    ):
         self.settings, self.banding = settings, Banding.of(settings, expected_sets)
         schema = f"set_id binary, scope int, elements array<{element_type}>, sketch array<bigint>, keys array<bigint>"
         self.sets = AppendTable(spark, folder, schema)
@@ -44,7 +51,7 @@ class StoredIndex:
         asked = searchable(self._keyed(corpus.sets), corpus.n_sets, self.banding, limit)
         found = join_across(asked, searchable(stored, stored.count(), self.banding, limit), inclusive=False)
         matches, n_matches = counted(found.select("set_id_a", "set_id_b", "jaccard_dist"))
-        matched = lookup_keys(matches.selectExpr("set_id_b AS set_id"), n_matches)
+        matched = broadcast_if_few(matches.selectExpr("set_id_b AS set_id"), n_matches)
         return matches, Members.of(members.join(matched, "set_id", "left_semi"))
 
 

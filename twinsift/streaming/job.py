@@ -34,7 +34,7 @@ class StreamJob(ABC):
         """The result over all batches so far."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Process a stream from where the job last stopped. ``trigger`` is passed to Spark, as in ``processingTime="1 minute"``."""
+        """Process a stream from where the job last stopped, with a ``trigger`` like ``processingTime="1 minute"``."""
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -1,12 +1,11 @@
 """Pair searches on streams: of dump files, of edits against a dump, and of newly created pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import token_codes
 from twinsift.operators.articles import is_article_edit
 from twinsift.operators.features import featurize
-from twinsift.operators.near_duplicates import token_corpus
 from twinsift.operators.similarity.corpus import Corpus, expand_across, in_id_order
 from twinsift.operators.similarity.lsh import minhash_matches
 from twinsift.plans.pair_tables import PairTable
@@ -20,10 +19,20 @@ from twinsift.streaming.job import StreamJob
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _elements(settings: SearchSettings) -> Column:
+    return token_codes("text", settings.min_token_length).alias("elements")
+
+
 class DumpPairStream(StreamJob):
     """The main job on the pages of arriving dump files. A newer version of an article withdraws its old pairs."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: SearchSettings = SearchSettings(), expected_sets: int = EXPECTED_SETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: SearchSettings = SearchSettings(),
+        expected_sets: int = EXPECTED_SETS,
+    ):
         super().__init__(spark, folder)
         self.settings = settings
         self.index = StoredIndex(spark, f"{folder}/index", "int", settings, expected_sets)
@@ -35,7 +44,9 @@ class DumpPairStream(StreamJob):
         arrived = featurize(articles, self.settings.num_features, self.settings.min_token_length)
         changed = Corpus.of(self.pages.newer(arrived, ["rev_id"], version), "page_id")
         if changed.n_items:
-            concurrently(self.spark, lambda: self.pages.commit(changed.items, version), lambda: self.index.add(changed, version))
+            concurrently(
+                self.spark, lambda: self.pages.commit(changed.items, version), lambda: self.index.add(changed, version)
+            )
             self.pairs.renew(changed, *self.index.search(changed, self.pages.read().drop("rev_id")), version)
 
     def result(self) -> DataFrame:
@@ -45,27 +56,36 @@ class DumpPairStream(StreamJob):
 class EditMatchStream(StreamJob):
     """Flags edits whose text nearly duplicates another article of the last dump."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: SearchSettings = SearchSettings(), expected_sets: int = EXPECTED_SETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: SearchSettings = SearchSettings(),
+        expected_sets: int = EXPECTED_SETS,
+    ):
         super().__init__(spark, folder)
-        self.rule = settings.article_rule
+        self.settings = settings
         self.index = StoredIndex(spark, f"{folder}/index", "bigint", settings, expected_sets)
         self.articles = AppendTable(spark, f"{folder}/articles", "set_id binary, page_id bigint")
-        self.matches = AppendTable(spark, f"{folder}/matches", "rev_id bigint, page_id bigint, matched_page_id bigint, jaccard_dist double")
+        schema = "rev_id bigint, page_id bigint, matched_page_id bigint, jaccard_dist double"
+        self.matches = AppendTable(spark, f"{folder}/matches", schema)
 
     def index_articles(self, articles: DataFrame) -> None:
         """Index the articles of the dump, unless an earlier run has."""
         if not self.articles.next_version():
-            corpus = token_corpus(articles, "page_id")
+            corpus = Corpus.of(articles.select("page_id", _elements(self.settings)), "page_id")
             self.index.add(corpus, version=0)
             self.articles.commit(corpus.items)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        arrived = batch.filter(is_article_edit(self.rule)).select("rev_id", "page_id", token_codes("text").alias("elements"))
+        qualifying = batch.filter(is_article_edit(self.settings.article_rule))
+        arrived = qualifying.select("rev_id", "page_id", _elements(self.settings))
         edits = Corpus.of(self.matches.unseen(arrived, ["rev_id"], version), "rev_id")
         if edits.n_sets:
             found, articles = self.index.search(edits, self.articles.read())
             matches = expand_across(found, edits.members("page_id"), articles).filter("page_id_a != page_id_b")
-            self.matches.commit(matches.select("rev_id_a", "page_id_a", "page_id_b", "jaccard_dist").toDF(*self.matches.columns), version)
+            matches = matches.select("rev_id_a", "page_id_a", "page_id_b", "jaccard_dist")
+            self.matches.commit(matches.toDF(*self.matches.columns), version)
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -81,29 +101,34 @@ class NewPagePairStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: SearchSettings = SearchSettings(), hours: int = 24):
         super().__init__(spark, folder)
         self.settings, self.span = settings, hours * _MICROS_PER_HOUR
-        self.created = AppendTable(spark, f"{folder}/created", "rev_id bigint, page_id bigint, at bigint, scope bigint, elements array<bigint>")
-        self.pairs = AppendTable(spark, f"{folder}/pairs", "rev_id_a bigint, rev_id_b bigint, page_id_a bigint, page_id_b bigint, jaccard_dist double")
+        schema = "rev_id bigint, page_id bigint, at bigint, scope bigint, elements array<bigint>"
+        self.created = AppendTable(spark, f"{folder}/created", schema)
+        schema = "rev_id_a bigint, rev_id_b bigint, page_id_a bigint, page_id_b bigint, jaccard_dist double"
+        self.pairs = AppendTable(spark, f"{folder}/pairs", schema)
 
     def _period(self, micros: str) -> str:
         return f"(({micros}) - pmod({micros}, {2 * self.span})) div {2 * self.span}"
 
     def process(self, batch: DataFrame, version: int) -> None:
         creations = batch.filter((F.col("change_kind") == "create") & is_article_edit(self.settings.article_rule))
-        arrived = creations.select("rev_id", "page_id", F.unix_micros("edited_at").alias("at"), token_codes("text").alias("elements"))
+        made_at = F.unix_micros("edited_at").alias("at")
+        arrived = creations.select("rev_id", "page_id", made_at, _elements(self.settings))
         unseen = self.created.unseen(arrived.withColumn("scope", F.expr(self._period("at"))), ["rev_id"], version)
         fresh, extent = measured(unseen, n_rows=F.count("*"), first=F.min("scope"), last=F.max("scope"))
         if not extent["n_rows"]:
             return
         earliest = self._period(f"at - {self.span}")
         asking = fresh.withColumn("scope", F.expr(f"explode(array({earliest}, {earliest} + 1))"))
-        earlier = self.created.read(before=version).filter(F.col("scope").between(extent["first"] - 1, extent["last"] + 1))
+        touched = F.col("scope").between(extent["first"] - 1, extent["last"] + 1)
+        earlier = self.created.read(before=version).filter(touched)
         new, nearby, _ = concurrently(
             self.spark,
             lambda: Corpus.of(asking, "rev_id"),
             lambda: Corpus.of(earlier.unionByName(fresh), "rev_id"),
             lambda: self.created.commit(fresh, version),
         )
-        found = expand_across(minhash_matches(new, nearby, self.settings), new.members("page_id", "at"), nearby.members("page_id", "at"))
+        matches = minhash_matches(new, nearby, self.settings)
+        found = expand_across(matches, new.members("page_id", "at"), nearby.members("page_id", "at"))
         timely = found.filter(f"page_id_a != page_id_b AND abs(at_a - at_b) <= {self.span}")
         self.pairs.commit(in_id_order(timely, ["rev_id", "page_id"]).select(self.pairs.columns).distinct(), version)
 
