@@ -9,6 +9,7 @@ import pytest
 from tests.awkward_tables import dump_xml, numbered, page_xml
 from tests.compare import rows_of
 from twinsift import cli
+from twinsift.queries import __main__ as query_cli
 from twinsift.sources.metrics import read_metrics
 
 PAIR_COLUMNS = ["page_id_a", "title_a", "page_id_b", "title_b", "jaccardDist"]
@@ -55,6 +56,12 @@ def test_a_second_search_replaces_the_first_even_if_it_finds_nothing(run, tmp_pa
     assert len(pq.read_table(tmp_path / "pairs")) == 0
 
 
+def test_a_folder_with_other_files_is_not_overwritten(run, tmp_path):
+    with pytest.raises(FileExistsError, match="dump.xml"):
+        run("--output", tmp_path)
+    assert (tmp_path / "dump.xml").exists()
+
+
 def test_accuracy_is_printed_when_no_file_is_named(run, capsys):
     run("--eval-accuracy", "--max-docs-bruteforce", 5)
     counts = {"skipped": False, "n_docs": 5, "n_ground_truth_pairs": 4, "n_lsh_pairs": 3, "tp": 3, "fp": 0, "fn": 1}
@@ -77,3 +84,19 @@ def test_scaling_wins_over_accuracy(run, tmp_path, capsys):
     record = json.loads(capsys.readouterr().out)
     assert record["input"] == f"{tmp_path}/dump.xml"
     assert [tuple(point.values())[:3] for point in record["scaling_runs"]] == [(1.0, 5, 3), (0.0, 0, 0)]
+
+
+def test_scaling_fractions_can_follow_the_sample_fraction(run, capsys):
+    run("--eval-scaling", "--scaling-fractions", "auto", "--sample-fraction", 0.08)
+    assert [
+        point["sample_fraction"] for point in json.loads(capsys.readouterr().out)["scaling_runs"]
+    ] == [0.02, 0.04, 0.08]
+
+
+def test_ready_made_queries_are_listed_and_run(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        query_cli.parse_arguments(["--help"])
+    assert "search_settings_tuning" in capsys.readouterr().out
+    spark.range(1).selectExpr("id AS doc_id", "'b A a' AS text").write.parquet(f"{tmp_path}/pasted_docs.parquet")
+    query_cli.run(spark, query_cli.parse_arguments(["pasted_word_sets", str(tmp_path), "--output", f"{tmp_path}/sets"]))
+    assert pq.read_table(tmp_path / "sets").to_pylist() == [{"doc_id": 0, "words": ["a", "b"], "n_words": 2}]

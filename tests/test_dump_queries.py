@@ -2,6 +2,7 @@
 
 import bz2
 import math
+from itertools import combinations
 
 import pytest
 
@@ -78,6 +79,16 @@ def test_accuracy_under_the_size_guard(spark, data_dir):
             assert row.recall == (row.n_lsh_pairs / n_true if row.n_lsh_pairs else None)
 
 
+def test_outcomes_of_the_search(spark, data_dir):
+    outcomes = dump_jobs.dump_search_outcomes(spark, data_dir)
+    findable = [(*pair, gap) for pair, gap in dump_pairs(data_dir).items()]
+    empty = sorted(key for key, elements in dump_features(data_dir).items() if not elements)
+    assert_same_rows(
+        outcomes.filter("outcome != 'fp'").drop("outcome"), findable + [(*pair, 0.0) for pair in combinations(empty, 2)]
+    )
+    assert_nearly_all(outcomes.filter("outcome != 'fn'").drop("outcome"), findable)
+
+
 def test_scaling_study(spark, data_dir):
     rows = sorted(dump_jobs.dump_scaling_study(spark, data_dir).collect())
     assert [row.sample_fraction for row in rows] == [0.01, 0.02, 0.05, 0.1]

@@ -26,10 +26,11 @@ def qualifies(edit):
     return edit["change_kind"] != "delete" and is_article(edit["ns"], edit["text"])
 
 
-def test_article_features(spark, data_dir):
+@pytest.mark.parametrize("query", [articles.article_features, articles.article_vector_table])
+def test_article_features(spark, data_dir, query):
     titles = {page["id"]: page["title"] for page in table(data_dir, "raw_pages")}
     expected = [(key, titles[key], sorted(features(text))) for key, text in site_texts(data_dir).items()]
-    assert_same_rows(articles.article_features(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_collision_profile(spark, data_dir):

@@ -7,10 +7,10 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import close_pairs, distance
+from tests.brute_force import Graph, close_pairs, distance
 from tests.compare import assert_nearly_all, assert_same_rows, rows_of
 from twinsift.operators import frames
-from twinsift.operators.similarity import buckets, corpus, exact, screening
+from twinsift.operators.similarity import buckets, corpus, exact, screening, spanning
 from twinsift.operators.similarity.corpus import Corpus, expand, expand_across, with_pair_count
 from twinsift.operators.similarity.exact import exact_matches, exact_pairs
 from twinsift.operators.similarity.lsh import Banding, minhash_matches, minhash_pairs
@@ -124,6 +124,25 @@ def test_the_pairs_of_a_crowded_set_are_spread_over_tasks(spark):
     assert max(per_task.values()) < sum(per_task.values()) / 3
 
 
+@pytest.mark.parametrize("n_families", [0, 1, 5])
+def test_spanning_links_connect_what_all_pairs_connect(spark, monkeypatch, n_families):
+    """Neighbouring families touch in one pair of their outermost members, which no leader is close to."""
+    monkeypatch.setattr(spanning, "LARGE_FAMILY", 100)
+    sets = random_sets(5, 90)
+    for family, size in enumerate([150] * n_families + [80]):
+        first = 10_000 + 34 * family + 50 * (family > 2)
+        members = [{*range(first, first + 100), -first * 1000 - member} for member in range(size)]
+        members += [set(range(first + shift, first + shift + 100)) for shift in (-10, -5, 5, 10)]
+        sets |= dict(enumerate(map(frozenset, members), 1000 * (family + 1)))
+    links = rows_of(spanning.spanning_links(corpus_of(spark, sets), 0.3))
+    pairs, first_ids = close_pairs(sets), {sets[key]: key for key in sorted(sets, reverse=True)}
+    expected = {
+        key: group for key, group in Graph((*pair, 0) for pair in pairs).cluster_of.items() if key in first_ids.values()
+    }
+    assert {a: a for a, _ in links} | Graph((a, b, 0) for a, b in links).cluster_of == expected
+    assert len(links) < len(pairs) / 2 or not n_families
+
+
 @pytest.mark.parametrize("n_sets", [10, 10**5, 10**10])
 @pytest.mark.parametrize("limit", [0.05, 0.3, 0.95])
 def test_every_banding_keeps_the_recall_of_the_hash_tables(n_sets, limit):

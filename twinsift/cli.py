@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from twinsift.plans.evaluation import evaluate_accuracy, study_scaling
+from twinsift.plans.evaluation import evaluate_accuracy, fractions_up_to, study_scaling
 from twinsift.plans.search import report_pairs, search_dump
 from twinsift.runtime import SESSION_SETTINGS
 from twinsift.settings import MAX_EVALUATED_DOCS, REPORTED_PAIRS, SCALING_FRACTIONS, ArticleRule, SearchSettings
@@ -25,8 +25,8 @@ _SEARCH_OPTIONS = (
 )
 
 
-def _fractions(text: str) -> list[float]:
-    return [float(part) for part in text.replace(",", " ").split()]
+def _fractions(text: str) -> list[float] | None:
+    return None if text == "auto" else [float(part) for part in text.replace(",", " ").split()]
 
 
 def _parser() -> ArgumentParser:
@@ -47,7 +47,7 @@ def _parser() -> ArgumentParser:
 
     add = parser.add_argument_group("measuring instead of searching").add_argument
     add("--eval-scaling", action="store_true", help="time growing samples; wins over --eval-accuracy")
-    add("--scaling-fractions", type=_fractions, default=SCALING_FRACTIONS, help="their sizes, comma-separated")
+    add("--scaling-fractions", type=_fractions, default=SCALING_FRACTIONS, help="comma-separated, or auto")
     add("--eval-accuracy", action="store_true", help="score the search against the exact pairs")
     add("--max-docs-bruteforce", type=int, default=MAX_EVALUATED_DOCS, help="skip larger samples; -1 for no limit")
     add("--metrics-json", help="file for the figures, which are otherwise printed")
@@ -80,8 +80,10 @@ def _search(spark: SparkSession, options: Namespace) -> None:
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run the job that the options choose, on a given session."""
     if options.eval_scaling:
-        record = study_scaling(spark, options.input, options.scaling_fractions, options.settings)
-        emit_json(spark, record, options.metrics_json)
+        fractions = options.scaling_fractions
+        if fractions is None:
+            fractions = fractions_up_to(options.sample_fraction)
+        emit_json(spark, study_scaling(spark, options.input, fractions, options.settings), options.metrics_json)
     elif options.eval_accuracy:
         max_docs = options.max_docs_bruteforce if options.max_docs_bruteforce >= 0 else None
         emit_json(spark, evaluate_accuracy(spark, options.input, options.settings, max_docs), options.metrics_json)
@@ -95,5 +97,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with SparkSession.builder.appName("twinsift").config(map=SESSION_SETTINGS).getOrCreate() as spark:
         try:
             run(spark, options)
-        except FileNotFoundError as error:
+        except (FileNotFoundError, FileExistsError) as error:
             raise SystemExit(f"twinsift: {error}") from error

@@ -60,8 +60,8 @@ class MinHashModel:
         return cls.from_table(spark.read.schema(MODEL_SCHEMA).parquet(path), count)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the functions to a Parquet folder."""
-        self.to_table(spark).write.mode("overwrite").parquet(path)
+        """Write the functions to a new Parquet folder."""
+        self.to_table(spark).write.parquet(path)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per function."""

@@ -1,9 +1,14 @@
-"""Precision, recall and F1 from counts of pairs."""
+"""Judging found pairs against true ones: outcomes, precision, recall and F1."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def outcome(found: str) -> Column:
+    """Aggregate over the rows of one pair, which are ``found`` or else true: ``tp`` for both, ``fp``, or ``fn``."""
+    return F.when(F.every(found), "fp").when(F.some(found), "tp").otherwise("fn")
+
+
 def _ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import scores
+from twinsift.functions.scores import outcome, scores
 from twinsift.functions.text import codes, distinct_tokens
 from twinsift.operators.features import with_hashed_at
 from twinsift.operators.frames import as_rows, with_both_sides, with_distance
-from twinsift.operators.similarity.corpus import Corpus, with_pair_count
+from twinsift.operators.similarity.corpus import Corpus, expand, in_id_order, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.runtime import materialize
@@ -18,26 +18,31 @@ from twinsift.settings import MAX_DISTANCE, SearchSettings
 _PLAIN_TOKENS = 0
 
 
-def _weighted(set_pairs: DataFrame, name: str) -> DataFrame:
-    return with_pair_count(set_pairs).selectExpr(
-        "least(first_id_a, first_id_b) AS low", "greatest(first_id_a, first_id_b) AS high", f"n_pairs AS {name}"
-    )
+def _judged_set_pairs(corpus: Corpus, settings: SearchSettings) -> DataFrame:
+    """The pairs of sets that either search gives, with an ``outcome``: ``tp``, ``fp`` (approximate only) or ``fn``.
+
+    The exact pairs include the threshold itself, and empty sets if the corpus keeps them.
+    """
+    sided = ["set_id", "copies"]
+    key = [f"{name}_{side}" for name in sided for side in "ab"] + ["jaccard_dist"]
+    found = in_id_order(minhash_pairs(corpus, settings), sided).selectExpr(*key, "true AS found")
+    expected = in_id_order(exact_pairs(corpus, settings.max_distance), sided).selectExpr(*key, "false AS found")
+    return found.union(expected).groupBy(key).agg(outcome("found").alias("outcome"))
+
+
+def search_outcomes(corpus: Corpus, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """Every pair of pages that is true or was found, with its ``outcome``."""
+    pairs = expand(_judged_set_pairs(corpus, settings), corpus.members())
+    return pairs.select("page_id_a", "page_id_b", "jaccard_dist", "outcome")
 
 
 def search_accuracy(corpus: Corpus, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """One row that scores the approximate search against the exact pairs, which include the threshold itself."""
-    found = _weighted(minhash_pairs(corpus, settings), "found")
-    expected = _weighted(exact_pairs(corpus, settings.max_distance), "expected")
+    """One row that counts and scores the :func:`search_outcomes`, without spelling them out."""
+    counts = (f"coalesce(sum(n_pairs) FILTER (WHERE outcome = '{name}'), 0) AS {name}" for name in ("tp", "fp", "fn"))
     return (
-        found.join(expected, ["low", "high"], "full")
-        .selectExpr(
-            "sum(expected) AS n_ground_truth_pairs",
-            "sum(found) AS n_lsh_pairs",
-            "sum(found) FILTER (WHERE expected IS NOT NULL) AS tp",
-            "sum(found) FILTER (WHERE expected IS NULL) AS fp",
-            "sum(expected) FILTER (WHERE found IS NULL) AS fn",
-        )
-        .fillna(0)
+        with_pair_count(_judged_set_pairs(corpus, settings))
+        .selectExpr(*counts)
+        .selectExpr("tp + fn AS n_ground_truth_pairs", "tp + fp AS n_lsh_pairs", "*")
         .withColumns(scores(F.col("tp"), F.col("fp"), F.col("fn")))
     )
 

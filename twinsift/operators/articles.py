@@ -13,25 +13,26 @@ REDIRECT_MARK = "#REDIRECT"
 SAMPLE_RESOLUTION = 1_000_000
 
 
-def _objections(rule: ArticleRule) -> dict[str, Column]:
-    """The reasons to turn down a row with ``ns`` and ``text``, in the order in which they apply."""
-    ns, trimmed = F.col("ns"), F.trim("text")
-    objections = {
-        "other_namespace": ns.isNull() if rule.namespace is None else ~ns.eqNullSafe(rule.namespace),
-        "no_text": F.col("text").isNull(),
-        "too_short": F.length(trimmed) < rule.min_text_length,
-    }
+def _in_namespace(rule: ArticleRule) -> Column:
+    return F.col("ns").isNotNull() if rule.namespace is None else F.col("ns").eqNullSafe(rule.namespace)
+
+
+def _text_faults(rule: ArticleRule) -> dict[str, str]:
+    """The reasons to turn down a ``text``, as SQL, in the order in which they apply."""
+    faults = {"no_text": "text IS NULL", "too_short": f"length(trim(text)) < {rule.min_text_length}"}
     if rule.drop_redirects:
-        objections["redirect"] = F.upper(F.substring(trimmed, 1, len(REDIRECT_MARK))).startswith(REDIRECT_MARK)
-    return objections
+        faults["redirect"] = f"startswith(upper(left(trim(text), {len(REDIRECT_MARK)})), '{REDIRECT_MARK}')"
+    return faults
+
+
+def has_article_text(rule: ArticleRule = ArticleRule()) -> Column:
+    """Whether a row's ``text`` is there and is neither a stub nor a redirect; never null."""
+    return ~F.expr(" OR ".join(_text_faults(rule).values()))
 
 
 def is_article(rule: ArticleRule = ArticleRule()) -> Column:
     """Whether a row's ``ns`` and ``text`` make it an article; never null."""
-    verdict = F.lit(True)
-    for objection in _objections(rule).values():
-        verdict &= ~objection
-    return verdict
+    return _in_namespace(rule) & has_article_text(rule)
 
 
 def is_article_edit(rule: ArticleRule = ArticleRule()) -> Column:
@@ -78,10 +79,12 @@ def first_contributor() -> Column:
 
 def filter_funnel(pages: DataFrame, by: str, rule: ArticleRule = ArticleRule()) -> DataFrame:
     """Per value of ``by``, how many pages and characters each part of the rule removes, and how many stay."""
-    outcome = F.coalesce(*(F.when(holds, name) for name, holds in _objections(rule).items()), F.lit("article"))
+    outcome = F.when(~_in_namespace(rule), "other_namespace")
+    for fault, holds in _text_faults(rule).items():
+        outcome = outcome.when(F.expr(holds), fault)
     return (
         with_first_revision(pages)
-        .groupBy(by, outcome.alias("outcome"))
+        .groupBy(by, outcome.otherwise("article").alias("outcome"))
         .agg(F.count("*").alias("n_pages"), F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("n_chars"))
     )
 

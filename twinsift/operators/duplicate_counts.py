@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.sets import first_pct_above
-from twinsift.operators.frames import as_rows, with_both_sides, with_group_facts
+from twinsift.functions.text import token_codes
+from twinsift.operators.frames import as_rows, with_both_sides
 from twinsift.operators.near_duplicates import token_corpus
-from twinsift.operators.similarity.corpus import in_id_order, with_pair_count
+from twinsift.operators.similarity.corpus import Corpus, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
-from twinsift.runtime import materialize
+from twinsift.operators.similarity.spanning import spanning_links
+from twinsift.runtime import concurrently, materialize
 from twinsift.settings import MAX_DISTANCE
 
 
@@ -62,30 +64,31 @@ def shard_matrix(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> Dat
     return matrix.withColumn("pair_share", F.col("n_pairs") / matrix.select(F.sum("n_pairs")).scalar())
 
 
+def _count_duplicated(rows: DataFrame, max_distance: float, name: str) -> DataFrame:
+    """Per ``author``, the rows that have a near duplicate in their scope."""
+    corpus = Corpus.of(rows, "page_id")
+    linked = spanning_links(corpus, max_distance).selectExpr("explode(array(low, high)) AS first_id").distinct()
+    duplicated = corpus.sets.join(linked, "first_id", "left_semi")
+    written = corpus.items.groupBy("set_id", "author").count()
+    return written.join(duplicated, "set_id", "left_semi").groupBy("author").agg(F.sum("count").alias(name))
+
+
 def contributor_shares(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Per ``contributor``, null included: their articles, and how many have a near duplicate by anyone or by them."""
     # Wrapped in a struct, the missing contributor joins like any other.
-    corpus = token_corpus(articles, "page_id", F.struct("contributor").alias("author"))
-    written = materialize(corpus.items.groupBy("set_id", "author").agg(F.count("*").alias("n")))
-    pairs = exact_pairs(corpus, max_distance, inclusive=False)
-    # Starting from the set with fewer copies keeps a much-copied set from being multiplied by all its neighbours.
-    pairs = materialize(in_id_order(pairs, ["copies", "set_id"]).select("set_id_a", "set_id_b"))
-    own_pairs = (
-        pairs.filter("set_id_a != set_id_b")
-        .join(written.selectExpr("set_id AS set_id_a", "author"), "set_id_a")
-        .join(written.selectExpr("set_id AS set_id_b", "author"), ["set_id_b", "author"], "left_semi")
+    author = F.struct("contributor").alias("author")
+    rows = materialize(articles.select("page_id", author, token_codes("text").alias("elements")))
+    by_anyone, by_themselves = concurrently(
+        articles.sparkSession,
+        lambda: _count_duplicated(rows, max_distance, "n_duplicated"),
+        lambda: _count_duplicated(rows.withColumn("scope", F.col("author")), max_distance, "n_self_duplicated"),
     )
-    either_set = "explode(array(set_id_a, set_id_b)) AS set_id"
-    paired = pairs.selectExpr(either_set, "true AS paired").distinct()
-    self_paired = own_pairs.selectExpr(either_set, "author", "true AS self_paired").distinct()
     return (
-        with_group_facts(written, paired, "set_id", "left")
-        .join(self_paired, ["set_id", "author"], "left")
-        .groupBy("author.contributor")
-        .agg(
-            F.expr("sum(n) AS n_articles"),
-            F.expr("sum(if(paired, n, 0)) AS n_duplicated"),
-            F.expr("sum(if(self_paired OR (paired AND n > 1), n, 0)) AS n_self_duplicated"),
-        )
+        rows.groupBy("author")
+        .agg(F.count("*").alias("n_articles"))
+        .join(by_anyone, "author", "left")
+        .join(by_themselves, "author", "left")
+        .fillna(0)
+        .select("author.contributor", "n_articles", "n_duplicated", "n_self_duplicated")
         .withColumn("duplicate_share", F.expr("n_duplicated / n_articles"))
     )

@@ -21,14 +21,14 @@ def _forest_in_task(links: pd.DataFrame) -> pd.DataFrame:
     """Kruskal's algorithm."""
     ordered, parent, kept = links.sort_values(_LINK), {}, []
 
-    def top(tree: int) -> int:
+    def find_top(tree: int) -> int:
         while tree in parent:
             parent[tree] = parent.get(parent[tree], parent[tree])
             tree = parent[tree]
         return tree
 
     for ends in zip(ordered.get("tree_a", ordered["low"]).tolist(), ordered.get("tree_b", ordered["high"]).tolist()):
-        top_a, top_b = map(top, ends)
+        top_a, top_b = map(find_top, ends)
         kept.append(top_a != top_b)
         if top_a != top_b:
             parent[top_b] = top_a

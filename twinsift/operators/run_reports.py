@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.scores import scores
+from twinsift.functions.scores import outcome, scores
 from twinsift.operators.graph.links import both_ways, links_of, unordered
 from twinsift.runtime import materialize
 from twinsift.settings import MAX_DISTANCE, REPORTED_PAIRS
@@ -120,7 +120,7 @@ def baseline_differences(pairs: DataFrame, runs: DataFrame) -> DataFrame:
         found.withColumn("found", F.lit(True))
         .unionByName(expected.withColumn("found", F.lit(False)))
         .groupBy("run_id", "baseline_run_id", F.col("low").alias("page_id_a"), F.col("high").alias("page_id_b"))
-        .agg(F.expr("CASE WHEN every(found) THEN 'fp' WHEN any(found) THEN 'tp' ELSE 'fn' END AS outcome"))
+        .agg(outcome("found").alias("outcome"))
     )
 
 

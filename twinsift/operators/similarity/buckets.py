@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.ragged import owners, pack, unpack
+from twinsift.functions.ragged import owners, pack, ranges, unpack
 from twinsift.operators.frames import MAX_BROADCAST_KEYS, broadcast_if_few, with_distance
-from twinsift.operators.similarity.screening import UNLIMITED_REACH, screen_tile
+from twinsift.operators.similarity.screening import NO_KEY, UNLIMITED_REACH, screen_tile
 from twinsift.runtime import counted, shuffle_partitions, task_count
 
 KEYS_PER_CELL = 1_000_000
@@ -63,6 +63,7 @@ def _with_keys_of(large: KeyedSets, small: KeyedSets) -> KeyedSets:
 def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (keys, lengths), (reaches, _) = unpack(batch["keys"]), unpack(batch["reaches"])
+        preceding = np.where(ranges(0, lengths) > 0, np.roll(keys, 1), NO_KEY)
         places = owners(lengths) * n_cells + keys % n_cells
         order = np.argsort(places)
         visited, n_keys = np.unique(places, return_counts=True)
@@ -71,16 +72,17 @@ def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             .take(visited // n_cells)
             .append_column("keys", pack(keys[order], n_keys))
             .append_column("reaches", pack(reaches[order], n_keys))
+            .append_column("preceding", pack(preceding[order], n_keys))
             .append_column("cell", pa.array(visited % n_cells))
         )
 
 
 def _route(sets: KeyedSets, n_cells: int) -> DataFrame:
-    """One row per set and cell, with the keys that the set has in that cell."""
+    """One row per set and cell, with its keys in that cell and the key that precedes each in the set."""
     return sets.rows.selectExpr("handle", "size", *_SEARCH_COLUMNS).mapInArrow(
         partial(_split_by_cell, n_cells),
         "handle bigint, size int, max_distance double, sketch array<bigint>,"
-        " keys array<bigint>, reaches array<int>, cell bigint",
+        " keys array<bigint>, reaches array<int>, preceding array<bigint>, cell bigint",
     )
 
 
@@ -133,7 +135,7 @@ def _screened(tiles: DataFrame, n_cells: int) -> DataFrame:
     n_tasks = max(n_cells, shuffle_partitions(tiles.sparkSession))
     task = f"int(pmod(cell + tile, {n_tasks})) AS task"
     return (
-        tiles.selectExpr(task, "cell", "tile", "side", "handle", "size", *_SEARCH_COLUMNS)
+        tiles.selectExpr(task, "cell", "tile", "side", "handle", "size", "preceding", *_SEARCH_COLUMNS)
         .repartitionById(n_tasks, "task")
         .groupBy("task", "cell", "tile")
         .applyInArrow(screen_tile, "handle_a bigint, handle_b bigint, side_a int")

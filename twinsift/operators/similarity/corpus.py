@@ -56,7 +56,7 @@ class Corpus:
     def of(cls, rows: DataFrame, id_column: str, *, keep_empty: bool = False, per_set: Sequence[str] = ()) -> "Corpus":
         """Group rows by ``elements``, an ascending list of distinct integers.
 
-        If the rows have an integer column ``scope``, only sets of the same scope ever pair. Empty sets take no
+        If the rows have a never-null column ``scope``, only sets of the same scope ever pair. Empty sets take no
         part unless ``keep_empty`` is set. ``per_set`` names columns that are equal for all copies of a set and
         are wanted in ``sets``.
         """

@@ -76,21 +76,21 @@ def _keyed(corpus: Corpus, commonness: Broadcast, max_distance: float | Column)
         return _prefix_keys(commonness.value, sets, salts.to_numpy(), limits.to_numpy())
 
     if isinstance(max_distance, Column):
-        key_share = 1.0
+        widest = 1.0
     else:
         check_distance(max_distance)
-        key_share = max_distance
+        widest = max_distance
     limit = F.lit(max_distance).cast("double")
     # At a limit of 1 even disjoint sets pair, so the scope itself is their one key.
     rows = corpus.sets.withColumn("prefix", prefix_keys("elements", _scope_salt(), limit)).withColumns(
         {
             "max_distance": limit,
-            "sketch": sketch("elements"),
+            "sketch": sketch("elements", widest),
             "keys": F.when(limit < 1, F.col("prefix.keys")).otherwise(F.array(_scope_salt())),
             "reaches": F.when(limit < 1, F.col("prefix.reaches")).otherwise(F.lit([UNLIMITED_REACH])),
         }
     )
-    return KeyedSets(rows.drop("prefix"), corpus.n_sets, int(corpus.n_elements * key_share) + corpus.n_sets)
+    return KeyedSets(rows.drop("prefix"), corpus.n_sets, int(corpus.n_elements * widest) + corpus.n_sets)
 
 
 def exact_pairs(corpus: Corpus, max_distance: float | Column = MAX_DISTANCE, *, inclusive: bool = True) -> DataFrame:

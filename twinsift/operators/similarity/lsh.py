@@ -26,7 +26,7 @@ MAX_ROWS_PER_BAND = 12
 CHANCE_SIMILARITY = 0.15
 # Costs per set, in units of one sketch comparison.
 FUNCTION_COST = 1
-KEY_COST = 20
+KEY_COST = 60
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def _band_keys(sets: pa.Array, salts: np.ndarray, multipliers: np.ndarray) -> pa
 
 
 def with_band_keys(sets: DataFrame, banding: Banding, seed: int) -> DataFrame:
-    """Add the ``sketch`` and one key per band to non-empty sets. The result can be stored as an index."""
+    """Add ``keys``, one per band, to non-empty sets."""
     source = random.Random(seed)
     drawn = [source.getrandbits(32) | 1 for _ in range(banding.bands * banding.rows)]
     multipliers = np.array(drawn, np.uint32).reshape(banding.bands, banding.rows)
@@ -77,19 +77,24 @@ def with_band_keys(sets: DataFrame, banding: Banding, seed: int) -> DataFrame:
     def band_keys(elements: pa.Array, salts: pa.Array) -> pa.Array:
         return _band_keys(elements, salts.to_numpy(), multipliers)
 
-    return sets.withColumns({"sketch": sketch("elements"), "keys": band_keys("elements", F.xxhash64("scope"))})
+    return sets.withColumn("keys", band_keys("elements", F.xxhash64("scope")))
 
 
-def searchable(indexed: DataFrame, n_sets: int, banding: Banding, max_distance: float) -> KeyedSets:
-    """One side of a join, from the result of :func:`with_band_keys`."""
+def indexed(sets: DataFrame, banding: Banding, settings: SearchSettings) -> DataFrame:
+    """The non-empty sets with their ``sketch`` and ``keys``. The result can be stored for later searches."""
+    sketched = sets.filter("size(elements) > 0").withColumn("sketch", sketch("elements", settings.max_distance))
+    return with_band_keys(sketched, banding, settings.seed)
+
+
+def searchable(index: DataFrame, n_sets: int, banding: Banding, max_distance: float) -> KeyedSets:
+    """One side of a join, from the result of :func:`indexed`."""
     reach = f"int(least(try_divide(size(elements) + {TOLERANCE}, 1 - max_distance), {UNLIMITED_REACH}))"
-    rows = indexed.selectExpr("*", f"{max_distance}D AS max_distance", f"array_repeat({reach}, size(keys)) AS reaches")
+    rows = index.selectExpr("*", f"{max_distance}D AS max_distance", f"array_repeat({reach}, size(keys)) AS reaches")
     return KeyedSets(rows, n_sets, n_sets * banding.bands)
 
 
 def _keyed(corpus: Corpus, banding: Banding, settings: SearchSettings) -> KeyedSets:
-    indexed = with_band_keys(corpus.sets.filter(F.size("elements") > 0), banding, settings.seed)
-    return searchable(indexed, corpus.n_sets, banding, settings.max_distance)
+    return searchable(indexed(corpus.sets, banding, settings), corpus.n_sets, banding, settings.max_distance)
 
 
 def minhash_pairs(corpus: Corpus, settings: SearchSettings = SearchSettings()) -> DataFrame:

@@ -14,26 +14,40 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.ragged import owners, pack, ranges, scramble, starts, unpack
 
-ELEMENTS_PER_WORD = 16
+# A sketch has at least this many bits for each element in which a close set of the same size may differ.
+BITS_PER_DIFFERENCE = 6
 MAX_WORDS = 256
 COMPARISONS_PER_STEP = 65_536
 # Added to limits that are computed in doubles, so that they can only err on the wide side.
 TOLERANCE = 1e-6
 UNLIMITED_REACH = 2**31 - 1
+# What precedes the first key of a set.
+NO_KEY = 0
 
 
-def _sketches(sets: pa.Array) -> pa.Array:
+def _sketches(sets: pa.Array, words_per_element: float) -> pa.Array:
     values, lengths = unpack(sets)
-    widths = 2 ** np.ceil(np.log2(np.clip(lengths / ELEMENTS_PER_WORD, 1, MAX_WORDS))).astype(np.int64)
+    widths = 2 ** np.ceil(np.log2(np.clip(lengths * words_per_element, 1, MAX_WORDS))).astype(np.int64)
     bits = scramble(values) & np.repeat(widths * 64 - 1, lengths)
     words = np.zeros(widths.sum(), np.int64)
     np.bitwise_xor.at(words, np.repeat(starts(widths), lengths) + (bits >> 6), 1 << (bits & 63))
     return pack(words, widths)
 
 
-def sketch(elements: Column | str) -> Column:
-    """The sketch of a set: a power of two of 64-bit words, more of them for a larger set."""
-    return F.arrow_udf(_sketches, "array<bigint>")(elements)
+def _allowance(max_distance: float | np.ndarray) -> float | np.ndarray:
+    """Two sets within ``max_distance`` differ in at most this share of their sizes taken together."""
+    return max_distance / (2 - max_distance)
+
+
+def sketch(elements: Column | str, max_distance: float) -> Column:
+    """The sketch of a set: a power of two of 64-bit words, more of them for a larger set or a wider threshold."""
+    words_per_element = BITS_PER_DIFFERENCE * 2 * _allowance(max_distance) / 64
+
+    @F.arrow_udf("array<bigint>")
+    def parity_sketch(sets: pa.Array) -> pa.Array:
+        return _sketches(sets, words_per_element)
+
+    return parity_sketch(elements)
 
 
 def _by_width(sketches: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -58,7 +72,7 @@ class _Buckets:
     """Which sets of a tile meet. The sets are numbered by size; an entry is one key of one set.
 
     With the entries sorted by key, side and set, the partners of an entry are one run: the later sets of the
-    opposite side, up to its reach.
+    opposite side, up to its reach. Two sets that also share the preceding key meet there, and not again here.
     """
 
     def __init__(self, tile: pa.Table):
@@ -68,6 +82,8 @@ class _Buckets:
         places = (bucket + side) * len(tile) + self.owner
         order = np.argsort(places)
         places, self.partner, self.partner_reach = places[order], self.owner[order], reaches[order]
+        self.preceding, _ = unpack(tile["preceding"])
+        self.partner_preceding = self.preceding[order]
 
         opposite = (bucket - side)[order] * len(tile)
         self.run_start, run_end = np.empty_like(order), np.empty_like(order)
@@ -82,16 +98,17 @@ class _Buckets:
         for start, stop in pairwise([*low + np.flatnonzero(np.diff(steps, prepend=-1)), high]):
             lengths = self.run_length[start:stop]
             smaller, met = np.repeat(self.owner[start:stop], lengths), ranges(self.run_start[start:stop], lengths)
-            reached = self.sizes[smaller] <= self.partner_reach[met]
-            yield smaller[reached], self.partner[met[reached]]
+            preceding = np.repeat(self.preceding[start:stop], lengths)
+            met_before = (preceding == self.partner_preceding[met]) & (preceding != NO_KEY)
+            due = (self.sizes[smaller] <= self.partner_reach[met]) & ~met_before
+            yield smaller[due], self.partner[met[due]]
 
 
 def screen_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of one tile that share a key, lie within each other's reach and have close enough sketches."""
     tile = pa.Table.from_batches(list(batches)).sort_by([("size", "ascending"), ("handle", "ascending")])
     handles, sizes, sides, limits = (tile[name].to_numpy() for name in ("handle", "size", "side", "max_distance"))
-    # Two sets within the limit differ in no more elements than their allowances add up to.
-    allowance = sizes * limits / (2 - limits) + TOLERANCE
+    allowance = sizes * _allowance(limits) + TOLERANCE
     buckets = _Buckets(tile)
     for first, end, sketches in _by_width(tile["sketch"]):
         for a, b in buckets.meetings(first, end):

@@ -15,15 +15,15 @@ FILES_PER_STEP = 1000
 
 
 def validate_dump(records: DataFrame, pages_path: str, quarantine_path: str) -> DataFrame:
-    """Write the good page elements, parsed, to one table and all others to a quarantine; return every verdict."""
+    """Write the good page elements, parsed, to a new table and all others to a quarantine; return every verdict."""
     pages = materialize(parse_pages(records.select("record_id", "page_xml")).drop("page_xml"))
     verdicts = materialize(page_verdicts(pages))
     rejected = verdicts.filter("verdict != 'ok'")
     good, bad = pages.join(rejected, "record_id", "left_anti").drop("well_formed"), records.join(rejected, "record_id")
     concurrently(
         records.sparkSession,
-        lambda: good.write.mode("overwrite").parquet(pages_path),
-        lambda: bad.write.mode("overwrite").parquet(quarantine_path),
+        lambda: good.write.parquet(pages_path),
+        lambda: bad.write.parquet(quarantine_path),
     )
     return verdicts
 

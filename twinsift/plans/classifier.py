@@ -80,7 +80,7 @@ def train_and_score(reviews: DataFrame, articles: DataFrame, model_path: str, me
     if all(classes.values()):
         training = described.filter("NOT held_out").selectExpr("features", "double(label) AS target")
         model = LogisticRegression(labelCol="target", regParam=PENALTY, tol=1e-4).fit(training)
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
         scored = score_pairs(described, model_path)
     else:
         scored = described.withColumn("score", F.lit(UNDECIDED))

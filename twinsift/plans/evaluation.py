@@ -66,6 +66,11 @@ def _count_pairs(corpus: Corpus, settings: SearchSettings) -> int:
     return with_pair_count(minhash_pairs(corpus, settings)).agg(F.sum("n_pairs")).first()[0] or 0
 
 
+def fractions_up_to(largest: float, count: int = 3) -> list[float]:
+    """Sample sizes for a scaling study that double from one to the next."""
+    return [largest / 2**halvings for halvings in reversed(range(count))]
+
+
 def study_scaling(
     spark: SparkSession, input_path: str, fractions: Sequence[
         float

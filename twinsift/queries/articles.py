@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from twinsift.functions.text import tokens
 from twinsift.operators import estimates
 from twinsift.operators.articles import extract_articles, filter_funnel, nested_samples
-from twinsift.operators.features import featurize
+from twinsift.operators.features import featurize, index_sets, with_feature_vector
 from twinsift.operators.vocabulary import collision_profile, token_frequencies
 from twinsift.queries.inputs import site_articles
 from twinsift.runtime import store
-from twinsift.settings import FEATURE_SIZE_CHOICES, HASH_TABLE_CHOICES, THRESHOLD_PCT_CHOICES
+from twinsift.settings import FEATURE_SIZE_CHOICES, HASH_TABLE_CHOICES, NUM_FEATURES, THRESHOLD_PCT_CHOICES
 from twinsift.sources.tables import read_table
 
 
@@ -41,6 +41,12 @@ def article_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(features, "features").withColumnRenamed("features", "feature_indices")
 
 
+def article_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features stored as MLlib vectors, for use with other MLlib tools, and read back as index sets."""
+    vectors = with_feature_vector(site_articles(spark, data_dir), tokens("text"), NUM_FEATURES).drop("text")
+    return index_sets(store(vectors, "feature-vectors")).withColumnRenamed("elements", "feature_indices")
+
+
 def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many articles hold each token; the top ranks are the words that make unrelated articles collide."""
     return token_frequencies(site_articles(spark, data_dir))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift import cli
+from twinsift.operators.accuracy import search_outcomes
 from twinsift.operators.dump_checks import audit_files, file_pages
 from twinsift.operators.near_duplicates import pairs_across
+from twinsift.operators.similarity.corpus import Corpus
 from twinsift.plans.article_tables import DumpArticleTable, validate_dump
-from twinsift.plans.search import article_versions, newest_versions, report_pairs
+from twinsift.plans.search import article_versions, newest_features, newest_versions, report_pairs
 from twinsift.plans.tuning import settings_grid, tune_search
 from twinsift.queries.inputs import export_dump, site_articles
 from twinsift.runtime import concurrently, materialize, scratch_folder
+from twinsift.settings import SearchSettings
 from twinsift.sources.dumps import parse_pages
 from twinsift.sources.metrics import POINT_MEMBERS, read_metrics, scaling_points
 from twinsift.sources.pair_files import read_pairs
@@ -23,6 +26,11 @@ def _workplace(spark: SparkSession, data_dir: str, purpose: str) -> str:
     return folder
 
 
+def _mirror_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article versions among ``dump_pages``, parsed straight from the table."""
+    return article_versions(parse_pages(read_spread(spark, data_dir, "dump_pages"))).drop("title")
+
+
 def _run(spark: SparkSession, folder: str, *arguments: object) -> None:
     cli.run(spark, cli.parse_arguments(["--input", f"{folder}/dump", *map(str, arguments)]))
 
@@ -65,6 +73,12 @@ def dump_accuracy_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dump_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs behind the accuracy figures: which true pairs of the dump the search finds, and which it misses."""
+    features = newest_features(_mirror_versions(spark, data_dir), SearchSettings())
+    return search_outcomes(Corpus.of(features, "page_id", keep_empty=True))
+
+
 def dump_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and seconds per stage of the search on growing samples of a dump."""
     folder = _workplace(spark, data_dir, "scaling")
@@ -114,5 +128,5 @@ def dump_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_dump_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of the mirror's dump that nearly duplicate articles of the main site."""
-    mirror = newest_versions(article_versions(parse_pages(read_spread(spark, data_dir, "dump_pages"))).drop("title"))
+    mirror = newest_versions(_mirror_versions(spark, data_dir))
     return pairs_across(mirror, site_articles(spark, data_dir)).toDF("mirror_page_id", "page_id", "jaccard_dist")

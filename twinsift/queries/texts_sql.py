@@ -40,6 +40,8 @@ PASTED_TEXT_LOOKUP = f"""
     FROM pasted_docs LEFT JOIN best ON doc_id = id_a LEFT JOIN articles ON id = id_b
 """
 
+PASTED_WORD_SETS = f"SELECT doc_id, {word_set('text')} AS words, len(words)::INT AS n_words FROM pasted_docs"
+
 VOCABULARY_INDEX = f"""
     SELECT word, row_number() OVER (ORDER BY word) - 1 AS word_index, count(*) AS n_docs
     FROM (SELECT unnest({word_set("text")}) AS word FROM pasted_docs) GROUP BY word

@@ -1,8 +1,8 @@
 """Pair output as Parquet and CSV. The distance is ``jaccard_dist`` in DataFrames and ``jaccardDist`` in files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from twinsift.sources.files import require_input
+from twinsift.sources.files import list_names, require_input
 
 PAIR_SCHEMA = "page_id_a bigint, title_a string, page_id_b bigint, title_b string, jaccardDist double"
 RUN_PAIR_SCHEMA = f"run_id bigint, {PAIR_SCHEMA}"
@@ -19,8 +19,12 @@ _CSV_OPTIONS = {
 }
 
 
-def _as_stored(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumnRenamed("jaccard_dist", "jaccardDist")
+def _overwriter(pairs: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output. A mistyped path that holds anything else is refused."""
+    foreign = [name for name in list_names(pairs.sparkSession, path) if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
+    return pairs.withColumnRenamed("jaccard_dist", "jaccardDist").write.mode("overwrite")
 
 
 def _as_loaded(pairs: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def _as_loaded(pairs: DataFrame) -> DataFrame:
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
     """Overwrite a Parquet folder with pairs."""
-    _as_stored(pairs).write.mode("overwrite").parquet(path)
+    _overwriter(pairs, path).parquet(path)
 
 
 def read_pairs(spark: SparkSession, path: str, schema: str = PAIR_SCHEMA) -> DataFrame:
@@ -40,7 +44,7 @@ def read_pairs(spark: SparkSession, path: str, schema: str = PAIR_SCHEMA) -> Dat
 
 def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     """Overwrite a CSV folder. Taken in name order, its files list the pairs from the closest to the farthest."""
-    _as_stored(pairs).orderBy("jaccardDist").write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _overwriter(pairs.orderBy("jaccard_dist"), path).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_pairs_csv(spark: SparkSession, path: str, schema: str = PAIR_SCHEMA) -> DataFrame:

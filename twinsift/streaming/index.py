@@ -2,14 +2,14 @@
 
 import hashlib
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.operators.frames import broadcast_if_few
 from twinsift.operators.similarity.buckets import join_across
 from twinsift.operators.similarity.corpus import Corpus, Members
-from twinsift.operators.similarity.lsh import Banding, searchable, with_band_keys
+from twinsift.operators.similarity.lsh import Banding, indexed, searchable
 from twinsift.runtime import counted
 from twinsift.settings import SearchSettings
 from twinsift.sources.files import list_names, write_text
@@ -36,10 +36,11 @@ class StoredIndex:
         self.settings, self.banding = settings, Banding.of(settings, expected_sets)
         schema = f"set_id binary, scope int, elements array<{element_type}>, sketch array<bigint>, keys array<bigint>"
         self.sets = AppendTable(spark, folder, schema)
-        _pin(spark, f"{folder}/_settings", json.dumps(asdict(settings) | asdict(self.banding), indent=2))
+        binding = asdict(replace(settings, num_partitions=0)) | asdict(self.banding)
+        _pin(spark, f"{folder}/_settings", json.dumps(binding, indent=2))
 
     def _keyed(self, sets: DataFrame) -> DataFrame:
-        return with_band_keys(sets.select("set_id", "scope", "elements"), self.banding, self.settings.seed)
+        return indexed(sets.select("set_id", "scope", "elements"), self.banding, self.settings)
 
     def add(self, corpus: Corpus, version: int) -> None:
         """Index those sets of a corpus that are new."""
