@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 from itertools import combinations, product
+from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from twinsift.operators.similarity import buckets, corpus, exact, screening, spa
 from twinsift.operators.similarity.corpus import Corpus, expand, expand_across, with_pair_count
 from twinsift.operators.similarity.exact import exact_matches, exact_pairs
 from twinsift.operators.similarity.lsh import Banding, minhash_matches, minhash_pairs
+from twinsift.operators.similarity.prefixes import prefix_keys
 from twinsift.settings import SearchSettings
 
 
@@ -73,6 +77,48 @@ def test_exact_search_misses_nothing(spark, limit, inclusive):
     assert_same_rows(listed(expand(exact_pairs(searched, limit, inclusive=inclusive), searched.members())), expected)
 
 
+@pytest.mark.parametrize("length", [1, 2, 3])
+@pytest.mark.parametrize("limit", [0.0, 0.1, 0.3, 0.5, 0.8])
+def test_close_sets_share_a_key_even_if_their_rarest_elements_differ(length, limit):
+    """The worst case for prefixes: all shared elements come last, and are as few as the threshold allows."""
+    draw, pairs = random.Random(7), []
+    for _ in range(1500):
+        n_common = draw.choice((draw.randrange(1, 7), draw.randrange(1, 30 if limit > 0.5 else 150)))
+        n_differing = int(n_common * limit / (1 - limit) + 1e-9)
+        elements, cut = sorted(
+            draw.sample(range(10**6), n_differing + n_common)
+        ), draw.choice((0, draw.randint(0, n_differing)))
+        pairs += [elements[:cut] + elements[n_differing:], elements[cut:]]
+    salts, limits = np.zeros(len(pairs), np.int64), np.full(len(pairs), limit)
+    keyed = prefix_keys(pa.array(pairs), salts, limits, np.ones(1, np.uint8), length).to_pylist()
+    assert all(entry["reaches"] == sorted(entry["reaches"], reverse=True) for entry in keyed)
+    within_reach = [
+        {key for key, reach in zip(entry["keys"], entry["reaches"]) if reach >= len(pairs[place ^ 1])}
+        for place, entry in enumerate(keyed)
+    ]
+    assert all(a & b for a, b in zip(within_reach[::2], within_reach[1::2]))
+
+
+@pytest.mark.usefixtures("limits")
+@pytest.mark.parametrize(("length", "limit"), [(2, 0.3), (3, 0.5)])
+def test_exact_search_with_long_keys(spark, monkeypatch, length, limit):
+    monkeypatch.setattr(exact, "KEY_LENGTHS", [length])
+    sets = random_sets(6, 240)
+    searched = corpus_of(spark, sets)
+    expected = [(*pair, gap) for pair, gap in close_pairs(sets, limit).items()]
+    assert_same_rows(listed(expand(exact_pairs(searched, limit, inclusive=False), searched.members())), expected)
+
+
+@pytest.mark.parametrize(("vocabulary", "lengthened"), [(300, True), (10**6, False)])
+def test_keys_are_lengthened_where_buckets_are_large(spark, monkeypatch, vocabulary, lengthened):
+    monkeypatch.setattr(exact, "MIN_SETS_FOR_LONG_KEYS", 0)
+    elements = f"sort_array(array_distinct(transform(sequence(1, 30), n -> pmod(hash(id div 2, n), {vocabulary}))))"
+    rows = spark.range(20_000).selectExpr("id", f"slice({elements}, 1 + id % 2, 30) AS elements")
+    with patch.object(exact, "join_within", wraps=exact.join_within) as join:
+        assert exact_pairs(Corpus.of(rows, "id")).count() == 10_000
+    assert (join.call_args.args[0].load.n_keys > 20_000 * 15) == lengthened
+
+
 @pytest.mark.usefixtures("limits")
 @pytest.mark.parametrize("n_left", [12, 150])
 def test_searches_between_two_collections(spark, n_left):

@@ -1,5 +1,6 @@
 """The command line: search a dump for near duplicates, or measure the search's accuracy or scaling on it."""
 
+import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -94,6 +95,8 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, start a session and run the job."""
     options = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("twinsift").setLevel(logging.INFO)
     with SparkSession.builder.appName("twinsift").config(map=SESSION_SETTINGS).getOrCreate() as spark:
         try:
             run(spark, options)

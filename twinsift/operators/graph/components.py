@@ -6,6 +6,7 @@ level. With fresh random priorities on each level a constant share of the nodes
 long the chains (Łącki, Mirrokni and Włodarczyk, 2018); with large slices two or three levels are the rule.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from twinsift.runtime import counted, materialize, store, task_count
 
 LINKS_PER_TASK = 1_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def _least_connected(ends_a: np.ndarray, ends_b: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least number that each is connected to."""
@@ -63,6 +66,7 @@ def component_roots(links: DataFrame, n_links: int, links_per_task: int = LINKS_
         ties = found.join(parents, "node").filter("root != parent").selectExpr("parent AS low", "root AS high")
         links, n_links = counted(ties.distinct(), store)
         levels.append(parents)
+        _log.info("contraction %d in %d slices left %d links", len(levels), n_slices, n_links)
         n_slices = math.ceil(n_links / links_per_task)
     roots = _contract(links, 1, len(levels))
     for parents in reversed(levels):

@@ -1,14 +1,18 @@
 """The join that the exact and the approximate search share: from sets with keys to verified pairs.
 
-Only sets with a key in common can pair. The keys are hashed into cells, and a set is shuffled once to every cell
-in which it has keys, as a sketch and not in full. A cell with overfull buckets is cut into tiles, so the work of a
-task is bounded even if one key is held by most sets. In a tile, sizes and sketches screen the sets that share a
-key. Only the pairs that pass are joined with their elements and measured.
+Only sets with a key in common can pair; the sets that hold one key are a *bucket*. The join has four steps:
+
+1. Keys are hashed into *cells*. A set is shuffled once to each cell in which it has keys, as a small sketch.
+2. The sets of a cell with overfull buckets are dealt into blocks, and each pair of blocks is a *tile* of its own.
+   So the work of a task is bounded even if most sets hold the same key.
+3. In each tile, sizes and sketches rule out nearly all sets that merely share a key (see :mod:`.screening`).
+4. The remaining candidates are joined with their elements and measured.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +20,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.ragged import owners, pack, ranges, unpack
-from twinsift.operators.frames import MAX_BROADCAST_KEYS, broadcast_if_few, with_distance
+from twinsift.operators.frames import broadcast_if_few, with_distance
 from twinsift.operators.similarity.screening import NO_KEY, UNLIMITED_REACH, screen_tile
-from twinsift.runtime import counted, shuffle_partitions, task_count
+from twinsift.runtime import counted, measured, shuffle_partitions, task_count
 
 KEYS_PER_CELL = 1_000_000
 # A tile holds about as much work as one bucket of this many sets.
 TILE_SETS = 16_384
-# Bucket sizes are judged from one in so many sets. They steer the tiling only, never the result.
+# Bucket sizes are judged from one in so many sets. They steer how the work is split, never the result.
 LOAD_SAMPLING = 64
+# Shuffling one key costs as much as so many meetings of two sets in a bucket.
+KEY_COST = 200
 # From this ratio of sizes on, the small side of a join is looked up in the large side.
 LOOKUP_RATIO = 8
 
-_SEARCH_COLUMNS = ("max_distance", "sketch", "keys", "reaches")
 # A short stand-in for set_id. Should two sets share one, both are measured.
 _HANDLE = "xxhash64(set_id)"
+_OUTLINE = "handle bigint, size int, max_distance double, sketch array<bigint>"
+
+
+class Load(NamedTuple):
+    """Estimates for a join of sets with themselves. ``buckets`` is the sample behind them, if any can be overfull."""
+
+    n_keys: int
+    n_meetings: float
+    buckets: DataFrame | None
 
 
 @dataclass(frozen=True)
 class KeyedSets:
-    """Distinct sets, ready to be joined.
+    """Distinct sets, ready to be joined; ``n_sets`` and ``n_keys`` say roughly how many there are.
 
     Besides ``set_id``, ``scope`` and ``elements``, ``rows`` has each set's ``max_distance``, its ``sketch``, its
     ``keys`` (evenly spread 64-bit numbers) and ``reaches``: per key, the size of the largest partner that it need
-    meet there. The counts are upper bounds.
+    meet there. The reaches of a set do not ascend.
     """
 
     rows: DataFrame
     n_sets: int
     n_keys: int
+    wanted_keys: DataFrame | None = None
 
-
-def _outline(sets: KeyedSets) -> KeyedSets:
-    """The sets without their elements."""
-    return replace(sets, rows=sets.rows.selectExpr(f"{_HANDLE} AS handle", "size(elements) AS size", *_SEARCH_COLUMNS))
-
-
-def _with_keys_of(large: KeyedSets, small: KeyedSets) -> KeyedSets:
-    """Drop, before any shuffle, the keys of ``large`` that ``small`` does not have."""
-    wanted = broadcast_if_few(small.rows.selectExpr("explode(keys) AS keys"), small.n_keys)
-    entries = large.rows.selectExpr("* EXCEPT (keys, reaches)", "inline(arrays_zip(keys, reaches))")
-    hits = entries.join(wanted, "keys", "left_semi")
-    return replace(large, rows=hits.withColumns({"keys": F.array("keys"), "reaches": F.array("reaches")}))
+    def outline(self, condition: str = "true") -> DataFrame:
+        """The sets without their elements, and without any key that is not among ``wanted_keys``."""
+        outline = self.rows.filter(condition).selectExpr(
+            f"{_HANDLE} AS handle", "size(elements) AS size", "max_distance", "sketch", "keys", "reaches"
+        )
+        if self.wanted_keys is None:
+            return outline
+        entries = outline.selectExpr("* EXCEPT (keys, reaches)", "inline(arrays_zip(keys, reaches)) AS (key, reach)")
+        hits = entries.join(self.wanted_keys, "key", "left_semi")
+        return hits.selectExpr("* EXCEPT (key, reach)", "array(key) AS keys", "array(reach) AS reaches")
+
+    @cached_property
+    def load(self) -> Load:
+        """The load as a sample shows it. With few sets it cannot matter and is not measured."""
+        if self.n_sets <= TILE_SETS:
+            return Load(self.n_keys, 0, None)
+        sampled = self.outline(f"pmod(hash(set_id), {LOAD_SAMPLING}) = 0").selectExpr("explode(keys) AS key")
+        meetings = F.expr(f"count * (count - 1.0D) / 2 * {LOAD_SAMPLING**2}")
+        buckets, total = measured(
+            sampled.groupBy("key").count().withColumn("meetings", meetings),
+            n_keys=F.sum("count") * LOAD_SAMPLING,
+            n_meetings=F.sum("meetings"),
+        )
+        return Load(**total, buckets=buckets if total["n_meetings"] > TILE_SETS**2 / 2 else None)
 
 
 def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,52 +106,40 @@ def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _route(sets: KeyedSets, n_cells: int) -> DataFrame:
     """One row per set and cell, with its keys in that cell and the key that precedes each in the set."""
-    return sets.rows.selectExpr("handle", "size", *_SEARCH_COLUMNS).mapInArrow(
-        partial(_split_by_cell, n_cells),
-        "handle bigint, size int, max_distance double, sketch array<bigint>,"
-        " keys array<bigint>, reaches array<int>, preceding array<bigint>, cell bigint",
-    )
+    schema = f"{_OUTLINE}, keys array<bigint>, reaches array<int>, preceding array<bigint>, cell bigint"
+    return sets.outline().mapInArrow(partial(_split_by_cell, n_cells), schema)
 
 
-def _overfull_cells(sets: KeyedSets, n_cells: int) -> DataFrame | None:
-    """Each ``cell`` whose buckets are too large for one tile, with the ``blocks`` into which to deal its sets."""
-    if sets.n_sets <= TILE_SETS:
-        return None
-    blocks = f"ceil(sqrt(sum(count * (count - 1.0D))) * {LOAD_SAMPLING} / {TILE_SETS}) AS blocks"
-    overfull, n_overfull = counted(
-        sets.rows.filter(f"pmod(hash(handle), {LOAD_SAMPLING}) = 0")
-        .selectExpr("explode(keys) AS key")
-        .groupBy("key")
-        .count()
+def _with_blocks(routed: DataFrame, load: Load, n_cells: int, name: str) -> DataFrame:
+    """Add the number of blocks into which sets with this load must be dealt in each row's cell."""
+    if load.buckets is None:
+        return routed.withColumn(name, F.lit(1))
+    per_cell = (
+        load.buckets.filter("meetings > 0")
         .groupBy(F.expr(f"pmod(key, {n_cells}) AS cell"))
-        .agg(F.expr(blocks))
-        .filter("blocks > 1")
+        .agg(F.expr(f"ceil(sqrt(2 * sum(meetings)) / {TILE_SETS}) AS {name}"))
     )
-    return broadcast_if_few(overfull, n_overfull) if n_overfull else None
-
-
-def _with_blocks(routed: DataFrame, overfull: DataFrame | None, name: str) -> DataFrame:
-    if overfull is None:
-        return routed.withColumn(name, F.lit(1))
-    return routed.join(overfull.toDF("cell", name), "cell", "left").fillna(1, [name])
+    return routed.join(broadcast_if_few(per_cell, n_cells), "cell", "left").fillna(1, [name])
 
 
 def _tiles_within(sets: KeyedSets, n_cells: int) -> DataFrame:
     """One tile per unordered pair of blocks. ``side`` is -1 or 1 for the two blocks, 0 where a block meets itself."""
-    routed = _with_blocks(_route(sets, n_cells), _overfull_cells(sets, n_cells), "blocks")
+    routed = _with_blocks(_route(sets, n_cells), sets.load, n_cells, "blocks")
     dealt = routed.selectExpr("*", "pmod(handle, blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
     return dealt.selectExpr(
-        "*", "least(own, other) * blocks + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
+        "* EXCEPT (blocks, own, other)",
+        "least(own, other) * blocks + greatest(own, other) AS tile",
+        "int(sign(own - other)) AS side",
     )
 
 
 def _tiles_across(left: KeyedSets, right: KeyedSets, n_cells: int) -> DataFrame:
-    """One tile per block of ``left`` (``side`` -1) and block of ``right`` (``side`` 1)."""
-    overfull_left, overfull_right = _overfull_cells(left, n_cells), _overfull_cells(right, n_cells)
+    """One tile per block of ``left`` (``side`` -1) and block of ``right`` (``side`` 1), numbered row by row."""
 
     def tiles(sets: KeyedSets, side: int, numbers: str) -> DataFrame:
-        routed = _with_blocks(_with_blocks(_route(sets, n_cells), overfull_left, "height"), overfull_right, "width")
-        return routed.selectExpr("*", f"{side} AS side", f"explode({numbers}) AS tile")
+        routed = _with_blocks(_route(sets, n_cells), left.load, n_cells, "height")
+        routed = _with_blocks(routed, right.load, n_cells, "width")
+        return routed.selectExpr("* EXCEPT (height, width)", f"explode({numbers}) AS tile", f"{side} AS side")
 
     one_row = "sequence(pmod(handle, height) * width, (pmod(handle, height) + 1) * width - 1)"
     one_column = "sequence(pmod(handle, width), height * width - 1, width)"
@@ -133,15 +148,26 @@ def _tiles_across(left: KeyedSets, right: KeyedSets, n_cells: int) -> DataFrame:
 
 def _screened(tiles: DataFrame, n_cells: int) -> DataFrame:
     n_tasks = max(n_cells, shuffle_partitions(tiles.sparkSession))
-    task = f"int(pmod(cell + tile, {n_tasks})) AS task"
     return (
-        tiles.selectExpr(task, "cell", "tile", "side", "handle", "size", "preceding", *_SEARCH_COLUMNS)
+        tiles.selectExpr("*", f"int(pmod(cell + tile, {n_tasks})) AS task")
         .repartitionById(n_tasks, "task")
         .groupBy("task", "cell", "tile")
         .applyInArrow(screen_tile, "handle_a bigint, handle_b bigint, side_a int")
     )
 
 
+def _candidates_within(sets: KeyedSets) -> DataFrame:
+    n_cells = task_count(sets.rows.sparkSession, sets.load.n_keys, KEYS_PER_CELL)
+    screened = _screened(_tiles_within(sets, n_cells), n_cells)
+    return screened.filter("handle_a != handle_b").select("handle_a", "handle_b").distinct()
+
+
+def _candidates_across(left: KeyedSets, right: KeyedSets) -> DataFrame:
+    n_cells = task_count(left.rows.sparkSession, left.load.n_keys + right.load.n_keys, KEYS_PER_CELL)
+    left_first = "if(side_a < 0, handle_a, handle_b) AS handle_a", "if(side_a < 0, handle_b, handle_a) AS handle_b"
+    return _screened(_tiles_across(left, right, n_cells), n_cells).selectExpr(*left_first).distinct()
+
+
 def _with_sets(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Fetch both sets of each candidate. The number of candidates is unknown, so they must not be broadcast."""
     for side, sets in (("a", left), ("b", right)):
@@ -152,15 +178,9 @@ def _with_sets(candidates: DataFrame, left: DataFrame, right: DataFrame) -> Data
 
 
 def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, inclusive: bool) -> DataFrame:
-    measured = with_distance(_with_sets(candidates, left, right), "elements_a", "elements_b")
+    pairs = with_distance(_with_sets(candidates, left, right), "elements_a", "elements_b")
     close = f"scope_a = scope_b AND jaccard_dist {'<=' if inclusive else '<'} max_distance_a"
-    return measured.filter(close).drop("max_distance_a", "max_distance_b")
-
-
-def _candidates_within(sets: KeyedSets) -> DataFrame:
-    n_cells = task_count(sets.rows.sparkSession, sets.n_keys, KEYS_PER_CELL)
-    screened = _screened(_tiles_within(_outline(sets), n_cells), n_cells)
-    return screened.filter("handle_a != handle_b").select("handle_a", "handle_b").distinct()
+    return pairs.filter(close).drop("max_distance_a", "max_distance_b")
 
 
 def join_within(sets: KeyedSets, inclusive: bool) -> DataFrame:
@@ -171,29 +191,23 @@ def join_within(sets: KeyedSets, inclusive: bool) -> DataFrame:
     return _verified(_candidates_within(sets), sets.rows, sets.rows, inclusive)
 
 
-def sharing_a_key(sets: DataFrame, keys: Column, n_sets: int, n_keys: int) -> DataFrame:
-    """The unordered pairs of different sets that share one of their ``keys``, at any distance and unmeasured."""
-    unscreened = sets.withColumn("keys", keys).selectExpr(
-        "*", "1.0D AS max_distance", "array(0L) AS sketch", f"array_repeat({UNLIMITED_REACH}, size(keys)) AS reaches"
-    )
-    return _with_sets(_candidates_within(KeyedSets(unscreened, n_sets, n_keys)), sets, sets)
-
-
 def join_across(left: KeyedSets, right: KeyedSets, inclusive: bool) -> DataFrame:
     """Like :func:`join_within`, for a set of ``left`` (side ``a``) and a set of ``right``, equal sets included.
 
     If ``left`` is far smaller, as a batch of a stream is, ``right`` is scanned but only its hits are shuffled.
     """
-    n_cells = task_count(left.rows.sparkSession, left.n_keys + right.n_keys, KEYS_PER_CELL)
-    lookup = left.n_keys <= min(MAX_BROADCAST_KEYS, right.n_keys / LOOKUP_RATIO) and right.n_keys > KEYS_PER_CELL
-    probes, targets = _outline(left), _outline(right)
-    screened = _screened(_tiles_across(probes, _with_keys_of(targets, probes) if lookup else targets, n_cells), n_cells)
-    candidates = screened.selectExpr(
-        "if(side_a < 0, handle_a, handle_b) AS handle_a", "if(side_a < 0, handle_b, handle_a) AS handle_b"
-    ).distinct()
-    if not lookup:
-        return _verified(candidates, left.rows, right.rows, inclusive)
-    candidates, n_candidates = counted(candidates)
+    if right.n_keys <= max(KEYS_PER_CELL, LOOKUP_RATIO * left.n_keys):
+        return _verified(_candidates_across(left, right), left.rows, right.rows, inclusive)
+    left_keys = broadcast_if_few(*counted(left.rows.selectExpr("explode(keys) AS key")))
+    candidates, n_candidates = counted(_candidates_across(left, replace(right, wanted_keys=left_keys)))
     hits = broadcast_if_few(candidates.select("handle_b"), n_candidates)
     fetched = right.rows.join(hits, F.expr(f"{_HANDLE} = handle_b"), "left_semi")
     return _verified(candidates, left.rows, fetched, inclusive)
+
+
+def sharing_a_key(sets: DataFrame, keys: Column, n_sets: int, n_keys: int) -> DataFrame:
+    """The unordered pairs of different sets that share one of their ``keys``, at any distance and unmeasured."""
+    unscreened = sets.withColumn("keys", keys).selectExpr(
+        "*", "1.0D AS max_distance", "array(0L) AS sketch", f"array_repeat({UNLIMITED_REACH}, size(keys)) AS reaches"
+    )
+    return _with_sets(_candidates_within(KeyedSets(unscreened, n_sets, n_keys)), sets, sets)

@@ -4,6 +4,7 @@ Searches compare distinct sets, so a text with a million copies costs them no mo
 only count use the number of copies; :func:`expand` spells out the rows behind the pairs for those that list them.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,11 @@ from twinsift.functions.sets import fingerprint
 from twinsift.operators.frames import suffixed
 from twinsift.runtime import counted, measured, shuffle_partitions
 
+# The pairs of a set with more copies than this are spelled out by several tasks.
 COPIES_PER_BLOCK = 256
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Members:
@@ -73,6 +77,7 @@ class Corpus:
         sets, figures = measured(
             grouped, n_sets=F.count("*"), n_elements=F.sum(F.size("elements")), most_copies=F.max("copies")
         )
+        _log.info("collapsed %d rows into %s", n_items, figures)
         return cls(items, sets, id_column, n_items, **figures)
 
     def members(self, *reported: str) -> Members:

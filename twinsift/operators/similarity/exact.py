@@ -1,96 +1,94 @@
-"""The exact search: every pair within a distance, by prefix filtering.
+"""The exact search: every pair within a distance, found through the keys of :mod:`.prefixes`.
 
-With all sets in one order, rare elements first, two close sets must share an element near their beginnings
-(Chaudhuri, Ganti and Kaushik, 2006), and the later their first shared element, the smaller the partner must be
-(Xiao, Wang, Lin and Yu, 2008). Those early elements are the keys of the join. Common words come last and are
-hardly ever keys. Distances are always measured on the whole sets.
+The keys only decide which sets meet. Distances are always measured on the whole sets.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.ragged import owners, pack, ranges, scramble, unpack
-from twinsift.operators.similarity.buckets import KeyedSets, join_across, join_within
+from twinsift.operators.similarity.buckets import KEY_COST, KeyedSets, join_across, join_within
 from twinsift.operators.similarity.corpus import Corpus
-from twinsift.operators.similarity.screening import TOLERANCE, UNLIMITED_REACH, sketch
+from twinsift.operators.similarity.prefixes import prefix_keys
+from twinsift.operators.similarity.screening import UNLIMITED_REACH, sketch
 from twinsift.settings import MAX_DISTANCE, check_distance
 
 # Elements are counted in a fixed number of hashed slots, which bounds the broadcast to 4 MiB for any vocabulary.
 MAX_SLOT_BITS = 22
+# Each further element in a key gives some KEY_GROWTH times the keys, and ten to a hundred times fewer meetings.
+KEY_LENGTHS = (1, 2, 3)
+KEY_GROWTH = 3
+# With fewer sets than this, longer keys never pay.
+MIN_SETS_FOR_LONG_KEYS = 100_000
 
-
-def _scope_salt() -> Column:
-    """Mixed into every element, so that scopes share neither counts nor keys."""
-    return F.xxhash64("scope")
+# Mixed into every element, so that scopes share neither counts nor keys.
+_SALT = "xxhash64(scope)"
 
 
 def _slots(corpus: Corpus, n_slots: int) -> DataFrame:
-    entries = corpus.sets.select(_scope_salt().alias("salt"), F.explode("elements").alias("element"))
-    return entries.select(F.col("salt").bitwiseXOR(F.col("element")).bitwiseAND(n_slots - 1).cast("int").alias("slot"))
+    entries = corpus.sets.selectExpr(f"{_SALT} AS salt", "explode(elements) AS element")
+    return entries.selectExpr(f"int((salt ^ element) & {n_slots - 1}) AS slot")
 
 
-def _commonness(corpus: Corpus, other: Corpus | None) -> Broadcast:
+def _commonness(corpus: Corpus, other: Corpus | None = None) -> Broadcast:
     """Per slot, a one-byte grade of how many pairs its elements could bring together; 0 stands for none at all."""
     n_elements = corpus.n_elements + (other.n_elements if other else 0)
     n_slots = 1 << min(n_elements.bit_length(), MAX_SLOT_BITS)
-    if other is None:
-        slots, n_pairs = _slots(corpus, n_slots), F.count("*") * (F.count("*") - 1.0)
-    else:
-        slots = _slots(corpus, n_slots).withColumn("own", F.lit(True))
-        slots = slots.union(_slots(other, n_slots).withColumn("own", F.lit(False)))
-        n_pairs = 1.0 * F.count_if("own") * F.count_if(~F.col("own"))
-    graded = slots.groupBy("slot").agg(F.ceil(3 * F.log2(1 + n_pairs)).cast("short").alias("grade"))
-    shared = graded.filter(F.col("grade") > 0).toArrow()
+    slots, n_pairs = _slots(corpus, n_slots), "count(*) * (count(*) - 1.0D)"
+    if other:
+        slots = slots.selectExpr("slot", "true AS own").union(_slots(other, n_slots).selectExpr("slot", "false"))
+        n_pairs = "1.0D * count_if(own) * count_if(NOT own)"
+    graded = slots.groupBy("slot").agg(F.expr(f"smallint(least(ceil(3 * log2(1 + {n_pairs})), 255)) AS grade"))
+    shared = graded.filter("grade > 0").toArrow()
     grades = np.zeros(n_slots, np.uint8)
-    grades[shared["slot"].to_numpy()] = np.minimum(shared["grade"].to_numpy(), 255)
+    grades[shared["slot"].to_numpy()] = shared["grade"].to_numpy()
     return corpus.sets.sparkSession.sparkContext.broadcast(grades)
 
 
-def _prefix_keys(grades: np.ndarray, sets: pa.Array, salts: np.ndarray, limits: np.ndarray) -> pa.Array:
-    """The keys of each set and their reaches. A set whose limit is 1 gets none here."""
-    values, lengths = unpack(sets)
-    owner = owners(lengths)
-    salted = values ^ salts[owner]
-    grade = grades[salted & (len(grades) - 1)]
-    order = np.argsort(owner * 256 + grade, kind="stable")
-    size, least_similarity = lengths[owner], 1 - limits[owner]
-    remaining = size - ranges(0, lengths)
-    early = (remaining + TOLERANCE >= least_similarity * size) & (grade[order] > 0) & (least_similarity > 0)
-    reaches = (remaining[early] + TOLERANCE) * (1 + 1 / least_similarity[early]) - size[early]
-    n_keys = np.bincount(owner[early], minlength=len(lengths))
-    return pa.StructArray.from_arrays(
-        [
-            pack(scramble(salted[order[early]]), n_keys),
-            pack(reaches.clip(max=UNLIMITED_REACH).astype(np.int32), n_keys),
-        ],
-        ["keys", "reaches"],
-    )
-
-
-def _keyed(corpus: Corpus, commonness: Broadcast, max_distance: float | Column) -> KeyedSets:
+def _keyed(corpus: Corpus, commonness: Broadcast, max_distance: float | Column, length: int) -> KeyedSets:
     @F.arrow_udf("keys array<bigint>, reaches array<int>")
-    def prefix_keys(sets: pa.Array, salts: pa.Array, limits: pa.Array) -> pa.Array:
-        return _prefix_keys(commonness.value, sets, salts.to_numpy(), limits.to_numpy())
-
-    if isinstance(max_distance, Column):
-        widest = 1.0
-    else:
-        check_distance(max_distance)
-        widest = max_distance
+    def keys_and_reaches(sets: pa.Array, salts: pa.Array, limits: pa.Array) -> pa.Array:
+        return prefix_keys(sets, salts.to_numpy(), limits.to_numpy(), commonness.value, length)
+
+    widest = 1.0 if isinstance(max_distance, Column) else max_distance
+    check_distance(widest)
     limit = F.lit(max_distance).cast("double")
+    prefix = keys_and_reaches("elements", F.expr(_SALT), limit)
+    rows = corpus.sets.withColumns({"max_distance": limit, "sketch": sketch("elements", widest), "prefix": prefix})
     # At a limit of 1 even disjoint sets pair, so the scope itself is their one key.
-    rows = corpus.sets.withColumn("prefix", prefix_keys("elements", _scope_salt(), limit)).withColumns(
-        {
-            "max_distance": limit,
-            "sketch": sketch("elements", widest),
-            "keys": F.when(limit < 1, F.col("prefix.keys")).otherwise(F.array(_scope_salt())),
-            "reaches": F.when(limit < 1, F.col("prefix.reaches")).otherwise(F.lit([UNLIMITED_REACH])),
-        }
+    keyed = rows.selectExpr(
+        "* EXCEPT (prefix)",
+        f"if(max_distance < 1, prefix.keys, array({_SALT})) AS keys",
+        f"if(max_distance < 1, prefix.reaches, array({UNLIMITED_REACH})) AS reaches",
     )
-    return KeyedSets(rows.drop("prefix"), corpus.n_sets, int(corpus.n_elements * widest) + corpus.n_sets)
+    return KeyedSets(
+        keyed, corpus.n_sets, (int(corpus.n_elements * widest) + corpus.n_sets) * KEY_GROWTH ** (length - 1)
+    )
+
+
+def _costs(sides: list[KeyedSets]) -> tuple[float, float]:
+    """What the keys and what the meetings of a join cost. Two sides meet about as often as each meets itself."""
+    meetings = math.prod(side.load.n_meetings for side in sides) ** (1 / len(sides)) * len(sides)
+    return KEY_COST * sum(side.load.n_keys for side in sides), meetings
+
+
+def _best_keyed(max_distance: float | Column, *corpora: Corpus) -> list[KeyedSets]:
+    """The sides of a join, with keys that are lengthened for as long as a sample shows that to be cheaper."""
+    commonness = _commonness(*corpora)
+    choices = ([_keyed(corpus, commonness, max_distance, length) for corpus in corpora] for length in KEY_LENGTHS)
+    best = next(choices)
+    if min(corpus.n_sets for corpus in corpora) < MIN_SETS_FOR_LONG_KEYS:
+        return best
+    for longer in choices:
+        key_cost, meeting_cost = _costs(best)
+        if key_cost + meeting_cost <= KEY_GROWTH * key_cost or key_cost + meeting_cost <= sum(_costs(longer)):
+            break
+        best = longer
+    return best
 
 
 def exact_pairs(corpus: Corpus, max_distance: float | Column = MAX_DISTANCE, *, inclusive: bool = True) -> DataFrame:
@@ -98,8 +96,7 @@ def exact_pairs(corpus: Corpus, max_distance: float | Column = MAX_DISTANCE, *,
 
     ``max_distance`` may be a column of ``corpus.sets`` that is constant within each scope.
     """
-    pairs = join_within(_keyed(corpus, _commonness(corpus, None), max_distance), inclusive)
-    copies = corpus.pairs_of_copies()
+    pairs, copies = join_within(*_best_keyed(max_distance, corpus), inclusive), corpus.pairs_of_copies()
     return pairs.unionByName(copies if inclusive else copies.filter(F.lit(max_distance) > 0))
 
 
@@ -107,5 +104,4 @@ def exact_matches(
     corpus: Corpus, other: Corpus, max_distance: float = MAX_DISTANCE, *, inclusive: bool = True
 ) -> DataFrame:
     """All pairs of a set of ``corpus`` (side ``a``) and a set of ``other`` within ``max_distance``."""
-    commonness = _commonness(corpus, other)
-    return join_across(_keyed(corpus, commonness, max_distance), _keyed(other, commonness, max_distance), inclusive)
+    return join_across(*_best_keyed(max_distance, corpus, other), inclusive)

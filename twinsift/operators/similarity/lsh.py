@@ -6,6 +6,7 @@ several functions, just enough of them to find a pair at the threshold as often
 Unrelated pages then hardly ever meet. Every reported distance is measured on the whole sets.
 """
 
+import logging
 import math
 import random
 from dataclasses import dataclass
@@ -16,17 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.ragged import pack, scramble, starts, unpack
-from twinsift.operators.similarity.buckets import KeyedSets, join_across, join_within
+from twinsift.operators.similarity.buckets import KEY_COST, KeyedSets, join_across, join_within
 from twinsift.operators.similarity.corpus import Corpus
 from twinsift.operators.similarity.screening import TOLERANCE, UNLIMITED_REACH, sketch
 from twinsift.settings import SearchSettings
 
 MAX_ROWS_PER_BAND = 12
 # The similarity that unrelated pages reach through common words alone.
-CHANCE_SIMILARITY = 0.15
-# Costs per set, in units of one sketch comparison.
-FUNCTION_COST = 1
-KEY_COST = 60
+CHANCE_SIMILARITY = 0.2
+# Hashing one set with one function costs as much as so many meetings of two sets in a bucket.
+FUNCTION_COST = 2
+# Smaller inputs are cheap with any banding, so they all get the same one.
+FEWEST_PLANNED_SETS = 100_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,9 @@ class Banding:
         return cls(math.ceil(settings.num_hash_tables * per_table - TOLERANCE), rows)
 
     def _cost(self, n_sets: int) -> float:
-        return self.bands * (self.rows * FUNCTION_COST + KEY_COST + n_sets / 2 * CHANCE_SIMILARITY**self.rows)
+        """The work per set: hashing it, shuffling its keys, and meeting unrelated sets by chance."""
+        chance_meetings = max(n_sets, FEWEST_PLANNED_SETS) / 2 * CHANCE_SIMILARITY**self.rows
+        return self.bands * (self.rows * FUNCTION_COST + KEY_COST + chance_meetings)
 
     def miss_chance(self, distance: float) -> float:
         """The chance that two sets at this distance agree in no band."""
@@ -94,6 +100,7 @@ def searchable(index: DataFrame, n_sets: int, banding: Banding, max_distance: fl
 
 
 def _keyed(corpus: Corpus, banding: Banding, settings: SearchSettings) -> KeyedSets:
+    _log.info("hashing %d sets into %d bands of %d functions", corpus.n_sets, banding.bands, banding.rows)
     return searchable(indexed(corpus.sets, banding, settings), corpus.n_sets, banding, settings.max_distance)
 
 

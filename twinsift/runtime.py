@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     # Spark removes a checkpoint once nothing refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Small batches bound the memory that the keys of long pages take in a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,8 +62,8 @@ def store(rows: DataFrame, name: str = "table", folder: str | None = None) -> Da
 
 def measured(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **figures: Column
-) -> tuple[DataFrame, dict[str, int]]:
-    """Keep ``rows`` and take whole-number aggregates on the way; those over no rows are 0.
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep ``rows`` and take numeric aggregates on the way; those over no rows are 0.
 
     The figures are meant for sizing later stages and for telling whether there is any row, not for results.
     """

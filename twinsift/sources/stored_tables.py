@@ -5,6 +5,7 @@ leaves the table as it was, a repeated version is recognised, and a batch costs
 holds. Nothing is ever deleted. Each table expects one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ BATCHES_PER_SNAPSHOT = 32
 DELETED = "_deleted"
 _VERSION = "_version"
 
+_log = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table that only gains rows."""
@@ -76,6 +79,7 @@ class AppendTable:
         _, n_rows = counted(rows.selectExpr(*self.columns, *marks).to(self._stored_schema), write)
         if n_rows:
             write_text(self.spark, f"{self.path}/_committed/{name}", "")
+            _log.info("committed %d rows to %s as %s %d", n_rows, self.path, kind, version)
         return n_rows > 0
 
     def _folders(self, before: int | None = None) -> list[str]:
