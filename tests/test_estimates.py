@@ -1,16 +1,24 @@
 """Estimates and learned scores stay within their stated error of the true values."""
 
+import json
 import math
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import distance, site_texts, table, tokens
 from tests.compare import rows_of
+from twinsift.operators.articles import first_contributor
+from twinsift.operators.estimates import pair_counts
+from twinsift.plans.classifier import train_and_score
 from twinsift.queries import articles, duplicates
+from twinsift.queries.inputs import site_articles
+from twinsift.sources.tables import read_table
 
 
 @cache
@@ -82,8 +90,34 @@ def test_classifier(spark, data_dir):
     rows = sorted(rows_of(duplicates.duplicate_pair_classifier(spark, data_dir)))
     assert [row[:4] for row in rows] == sorted(pair + label for pair, label in labels.items())
     assert all(0 <= row[4] <= 1 for row in rows)
+
+
+def test_the_classifier_beats_plain_similarity_on_held_out_pairs(spark, tmp_path):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    reviews, pages = read_table(spark, data_dir, "pair_reviews"), site_articles(spark, data_dir, first_contributor())
+    rows = sorted(rows_of(train_and_score(reviews, pages, f"{tmp_path}/model", f"{tmp_path}/scores.json")))
+    sets = {key: tokens(text) for key, text in site_texts(data_dir).items()}
     classes = [[row for row in rows if row[2:4] == (label, True)] for label in (True, False)]
-    if min(map(len, classes)) >= 100:
-        learned = area_under_curve(*([row[4] for row in held_out] for held_out in classes))
-        plain = area_under_curve(*([-distance(sets[row[0]], sets[row[1]]) for row in held_out] for held_out in classes))
-        assert learned > plain
+    learned = area_under_curve(*([row[4] for row in held_out] for held_out in classes))
+    plain = area_under_curve(*([-distance(sets[row[0]], sets[row[1]]) for row in held_out] for held_out in classes))
+    assert min(map(len, classes)) >= 100 and learned > plain
+    reported = json.loads((tmp_path / "scores.json").read_text())
+    assert reported["recall"] == sum(row[4] > 0.5 for row in classes[0]) / len(classes[0])
+
+    flipped = reviews.withColumn("is_duplicate", F.expr("is_duplicate != (review_id % 5 = 0)"))
+    again = sorted(rows_of(train_and_score(flipped, pages, f"{tmp_path}/second model", None)))
+    assert [row[4] for row in again] == [row[4] for row in rows], "held-out labels must not reach the model"
+
+
+def test_the_classifier_stays_undecided_without_both_classes(spark, data_dir, tmp_path):
+    reviews = read_table(spark, data_dir, "pair_reviews").filter("is_duplicate")
+    scored = train_and_score(reviews, site_articles(spark, data_dir, first_contributor()), str(tmp_path), None)
+    assert scored.filter("score != 0.5").isEmpty()
+
+
+def test_pair_counts_from_a_small_share_of_the_pairs(spark):
+    """Groups of five articles at distance 1/3 within, and at distance 8/9 between groups."""
+    text = "concat_ws(' ', 'the', 'own' || id, transform(sequence(1, 3), n -> concat('group', id div 5, '_', n)))"
+    many = spark.range(20_000).selectExpr("id AS page_id", f"{text} AS text")
+    counts = [row[2] for row in sorted(rows_of(pair_counts(many, [30, 35, 90])))]
+    assert counts == [0, pytest.approx(40_000, rel=0.25), math.comb(20_000, 2)]

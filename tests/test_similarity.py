@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Graph, close_pairs, distance
 from tests.compare import assert_nearly_all, assert_same_rows, rows_of
-from twinsift.operators import frames
+from twinsift import frames
 from twinsift.operators.similarity import buckets, corpus, exact, screening, spanning
 from twinsift.operators.similarity.corpus import Corpus, expand, expand_across, with_pair_count
 from twinsift.operators.similarity.exact import exact_matches, exact_pairs

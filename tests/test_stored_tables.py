@@ -32,8 +32,8 @@ def articles(spark, *texts):
     )
 
 
-def test_upserts_and_snapshots_agree_with_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "BATCHES_PER_SNAPSHOT", 3)
+def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_FOLDERS", 3)
     table, draw, states = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"]), random.Random(1), [{}]
     for _ in range(8):
         batch = [(key, draw.choice((None, 1, 2)), draw.random() < 0.3) for key in draw.sample(range(9), 4)]
@@ -45,6 +45,17 @@ def test_upserts_and_snapshots_agree_with_a_dictionary(spark, tmp_path, monkeypa
         assert_same_rows(table.lookup(spark.range(4).toDF("key"), 4, version), [row for row in expected if row[0] < 4])
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_FOLDERS", 3)
+    table = UpsertTable(spark, str(tmp_path), "id long, value long", ["id"])
+    table.commit(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    large = set(table.read().inputFiles())
+    for key in range(5):
+        table.commit(spark.range(key, key + 1, numPartitions=1).selectExpr("id", "0 AS value", f"true AS {DELETED}"))
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) < len(large) + 3
+    assert table.read().count() == 19_995
+
+
 def test_repeated_empty_and_unfinished_batches_leave_no_trace(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/numbers", "id long")
     assert table.commit(spark.range(2), version=3)

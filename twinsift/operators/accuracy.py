@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import as_rows, with_both_sides, with_distance
 from twinsift.functions.scores import outcome, scores
 from twinsift.functions.text import codes, distinct_tokens
 from twinsift.operators.features import with_hashed_at
-from twinsift.operators.frames import as_rows, with_both_sides, with_distance
 from twinsift.operators.similarity.corpus import Corpus, expand, in_id_order, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs

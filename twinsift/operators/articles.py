@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from twinsift.operators.frames import require_columns
+from twinsift.frames import require_columns
 from twinsift.settings import SEED, ArticleRule
 
 REDIRECT_MARK = "#REDIRECT"

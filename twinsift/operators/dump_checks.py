@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.frames import with_group_facts
+from twinsift.frames import with_group_facts
 from twinsift.runtime import materialize
 from twinsift.sources.fetched_files import unpack_files
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import as_rows, with_both_sides
 from twinsift.functions.sets import first_pct_above
 from twinsift.functions.text import token_codes
-from twinsift.operators.frames import as_rows, with_both_sides
 from twinsift.operators.near_duplicates import token_corpus
 from twinsift.operators.similarity.corpus import Corpus, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs

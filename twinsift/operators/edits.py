@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from twinsift.frames import with_distance
 from twinsift.functions.text import token_codes
-from twinsift.operators.frames import with_distance
 from twinsift.operators.ordering import number_rows, with_previous
 from twinsift.runtime import materialize
 

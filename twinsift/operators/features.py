@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructType
 
+from twinsift.frames import require_columns
 from twinsift.functions.text import tokens
-from twinsift.operators.frames import require_columns
 from twinsift.settings import MIN_TOKEN_LENGTH, NUM_FEATURES
 
 VECTOR_KINDS = ("sparse", "dense")

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.frames import latest_per
+from twinsift.frames import latest_per
 from twinsift.operators.graph.components import ClusteredLinks
 from twinsift.operators.graph.links import adjacency, both_ways
 from twinsift.runtime import measured, store

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.frames import with_group_facts
+from twinsift.frames import with_group_facts
 from twinsift.runtime import counted, materialize, store, task_count
 
 LINKS_PER_TASK = 1_000_000

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import as_rows, table_of
 from twinsift.functions.scores import scores
-from twinsift.operators.frames import as_rows, table_of
 from twinsift.runtime import materialize
 from twinsift.settings import MAX_DISTANCE, NUM_HASH_TABLES
 

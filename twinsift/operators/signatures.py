@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import as_rows, require_columns
 from twinsift.functions.minhash import MinHashModel, agreements
 from twinsift.operators.features import index_sets
-from twinsift.operators.frames import as_rows, require_columns
 from twinsift.operators.similarity.buckets import sharing_a_key
 from twinsift.operators.similarity.corpus import Corpus, expand, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import broadcast_if_few, with_distance
 from twinsift.functions.ragged import owners, pack, ranges, unpack
-from twinsift.operators.frames import broadcast_if_few, with_distance
 from twinsift.operators.similarity.screening import NO_KEY, UNLIMITED_REACH, screen_tile
 from twinsift.runtime import counted, measured, shuffle_partitions, task_count
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import suffixed
 from twinsift.functions.sets import fingerprint
-from twinsift.operators.frames import suffixed
 from twinsift.runtime import counted, measured, shuffle_partitions
 
 # The pairs of a set with more copies than this are spelled out by several tasks.

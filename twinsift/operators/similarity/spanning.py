@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.frames import broadcast_if_few, with_both_sides, with_distance
+from twinsift.frames import broadcast_if_few, with_both_sides, with_distance
 from twinsift.operators.graph.components import clusters
 from twinsift.operators.ordering import number_rows
 from twinsift.operators.similarity.corpus import Corpus

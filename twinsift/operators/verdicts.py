@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import broadcast_if_few, with_both_sides, with_distance
 from twinsift.functions.sets import first_pct_above
 from twinsift.functions.text import token_codes
-from twinsift.operators.frames import broadcast_if_few, with_both_sides, with_distance
 from twinsift.runtime import counted, materialize
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import as_rows, table_of
 from twinsift.functions.text import distinct_tokens, words
 from twinsift.operators.features import with_hashed_at
-from twinsift.operators.frames import as_rows, table_of
 from twinsift.operators.ordering import number_rows
 from twinsift.runtime import materialize
 

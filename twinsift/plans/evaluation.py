@@ -16,6 +16,7 @@ from twinsift.plans.search import newest_features, newest_versions, read_sample,
 from twinsift.runtime import materialize
 from twinsift.settings import MAX_EVALUATED_DOCS, SCALING_FRACTIONS, SearchSettings
 
+# The wording with which a metrics file records a skipped evaluation.
 SKIP_REASON = "sample size {n_docs} > max_docs_for_bruteforce {max_docs}"
 
 
@@ -72,9 +73,10 @@ def fractions_up_to(largest: float, count: int = 3) -> list[float]:
 
 
 def study_scaling(
-    spark: SparkSession, input_path: str, fractions: Sequence[
-        float
-    ] = SCALING_FRACTIONS, settings: SearchSettings = SearchSettings()
+    spark: SparkSession,
+    input_path: str,
+    fractions: Sequence[float] = SCALING_FRACTIONS,
+    settings: SearchSettings = SearchSettings(),
 ) -> dict[str, Any]:
     """Search one sample after another and record its counts and the seconds of each stage.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.frames import latest_per, require_columns
 from twinsift.operators.articles import extract_articles, sample_articles
 from twinsift.operators.features import featurize
-from twinsift.operators.frames import latest_per, require_columns
 from twinsift.operators.run_reports import closest_with_totals
 from twinsift.operators.similarity.corpus import Corpus, expand
 from twinsift.operators.similarity.lsh import minhash_pairs

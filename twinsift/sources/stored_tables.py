@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.operators.frames import latest_per, broadcast_if_few
+from twinsift.frames import broadcast_if_few, latest_per
 from twinsift.runtime import counted
-from twinsift.sources.files import list_names, write_text
+from twinsift.sources.files import list_names, size_in_bytes, write_text
 
-# After so many batches the table is written anew as a snapshot, which keeps reads short.
-BATCHES_PER_SNAPSHOT = 32
+# Beyond so many folders, the recent ones are merged into one, which keeps reads short.
+MAX_FOLDERS = 32
 DELETED = "_deleted"
 _VERSION = "_version"
 
@@ -36,7 +36,7 @@ class AppendTable:
     def next_version(self) -> int:
         """One more than the latest version; 0 for a table that was never written."""
         folders = self._folders()
-        return _version_of(folders[-1]) + 1 if folders else 0
+        return _versions_of(folders[-1])[-1] + 1 if folders else 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows now, or as they were before a version."""
@@ -62,31 +62,41 @@ class AppendTable:
         """Store a batch and say whether the table changed; not so if the batch is empty or the version is taken."""
         next_version = self.next_version()
         version = next_version if version is None else version
-        if version < next_version or not self._publish(rows, version, "batch"):
+        if version < next_version or not self._publish(rows, range(version, version + 1)):
             return False
-        if len(self._folders()) > BATCHES_PER_SNAPSHOT:
-            self._publish(self.read().hint("rebalance"), version, "snapshot")
+        if len(folders := self._folders()) > MAX_FOLDERS:
+            self._compact(folders)
         return True
 
-    def _publish(self, rows: DataFrame, version: int, kind: str) -> bool:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
+    def _compact(self, folders: list[str]) -> None:
+        """Merge from the first folder that is no larger than all later ones together, so big ones are rarely copied."""
+        sizes = [size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
+        merged = self._latest(self._scan(folders[first:]))
+        self._publish(merged, range(_versions_of(folders[first]).start, _versions_of(folders[-1]).stop))
+
+    def _publish(self, rows: DataFrame, versions: range) -> bool:
+        name = f"{versions[-1]:010d}-{len(versions):010d}-{uuid.uuid4().hex}"
 
         def write(stored: DataFrame) -> DataFrame:
             stored.write.parquet(f"{self.path}/{name}")
             return stored
 
-        marks = (f"{version}L AS {_VERSION}", DELETED if DELETED in rows.columns else f"false AS {DELETED}")
+        marks = (f"{versions[-1]}L AS {_VERSION}", DELETED if DELETED in rows.columns else f"false AS {DELETED}")
         _, n_rows = counted(rows.selectExpr(*self.columns, *marks).to(self._stored_schema), write)
         if n_rows:
             write_text(self.spark, f"{self.path}/_committed/{name}", "")
-            _log.info("committed %d rows to %s as %s %d", n_rows, self.path, kind, version)
+            _log.info("committed %d rows to %s/%s", n_rows, self.path, name)
         return n_rows > 0
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The committed folders from the last snapshot on, oldest first."""
-        names = list_names(self.spark, f"{self.path}/_committed")
-        names = [name for name in names if before is None or _version_of(name) < before]
-        return names[max((place for place, name in enumerate(names) if "-snapshot-" in name), default=0) :]
+        """The committed folders, oldest first, without those that were merged into a later one."""
+        folders = []
+        for name in list_names(self.spark, f"{self.path}/_committed"):
+            versions = _versions_of(name)
+            if before is None or versions[-1] < before:
+                folders = [folder for folder in folders if _versions_of(folder)[-1] not in versions] + [name]
+        return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -94,8 +104,12 @@ class AppendTable:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that no later one supersedes."""
+        return stored
+
     def _current(self, stored: DataFrame, n_folders: int) -> DataFrame:
-        return stored.select(self.columns)
+        return (self._latest(stored) if n_folders > 1 else stored).filter(f"NOT {DELETED}").select(self.columns)
 
 
 class UpsertTable(AppendTable):
@@ -133,12 +147,12 @@ class UpsertTable(AppendTable):
         differing = old.join(new, self.keys, "full").filter("old IS DISTINCT FROM new")
         return self.commit(differing.selectExpr(*self.keys, "new.*", f"new IS NULL AS {DELETED}"), version)
 
-    def _current(self, stored: DataFrame, n_folders: int) -> DataFrame:
-        if n_folders > 1:
-            values = [name for name in (*self.columns, DELETED) if name not in self.keys]
-            stored = stored.groupBy(self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
-        return stored.filter(f"NOT {DELETED}").select(self.columns)
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        values = [name for name in (*self.columns, DELETED) if name not in self.keys]
+        return stored.groupBy(self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+def _versions_of(folder: str) -> range:
+    """A folder's name begins with the last version that it holds and the number of versions."""
+    last, count = map(int, folder.split("-")[:2])
+    return range(last - count + 1, last + 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.frames import broadcast_if_few
+from twinsift.frames import broadcast_if_few
 from twinsift.operators.graph.components import clusters
 from twinsift.operators.graph.links import both_ways, unordered
 from twinsift.runtime import concurrently, counted, materialize

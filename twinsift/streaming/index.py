@@ -6,7 +6,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators.frames import broadcast_if_few
+from twinsift.frames import broadcast_if_few
 from twinsift.operators.similarity.buckets import join_across
 from twinsift.operators.similarity.corpus import Corpus, Members
 from twinsift.operators.similarity.lsh import Banding, indexed, searchable
