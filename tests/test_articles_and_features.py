@@ -1,5 +1,7 @@
 """The article rule, tokens and vectors on hand-made rows."""
 
+import unicodedata
+
 import pytest
 from pyspark.ml.feature import HashingTF, MinHashLSH, RegexTokenizer
 from pyspark.ml.linalg import Vectors
@@ -85,10 +87,9 @@ def test_least_token_length(spark):
     ]
 
 
-def test_words_are_split_at_exactly_the_characters_that_python_splits_at(spark):
-    text = "".join(
-        f"{point}{chr(point)}" for point in range(0x3100) if not chr(point).isalpha() and not 0x1C80 <= point < 0x1C90
-    )
+def test_words_are_lowered_and_split_exactly_as_python_does(spark):
+    assigned = (point for point in range(0x3100) if unicodedata.category(chr(point)) != "Cn")
+    text = "".join(f"{point}{chr(point)}" for point in assigned)
     assert set(spark.range(1).select(words(F.lit(text))).first()[0]) == set(text.lower().split())
 
 
@@ -133,9 +134,8 @@ def test_the_search_with_a_model_takes_any_id_column(spark):
 
 def test_a_model_survives_saving(spark, tmp_path):
     MinHashModel.draw(8, seed=3).save(spark, str(tmp_path / "model"))
-    assert MinHashModel.load(
-        spark, str(tmp_path / "model"), 5
-    ) == MinHashModel.draw(5, seed=3) != MinHashModel.draw(5, seed=4)
+    loaded = MinHashModel.load(spark, str(tmp_path / "model"), 5)
+    assert loaded == MinHashModel.draw(5, seed=3) != MinHashModel.draw(5, seed=4)
     with pytest.raises(ValueError, match="8 hash functions"):
         MinHashModel.load(spark, str(tmp_path / "model"), 9)
 

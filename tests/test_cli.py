@@ -88,9 +88,8 @@ def test_scaling_wins_over_accuracy(run, tmp_path, capsys):
 
 def test_scaling_fractions_can_follow_the_sample_fraction(run, capsys):
     run("--eval-scaling", "--scaling-fractions", "auto", "--sample-fraction", 0.08)
-    assert [
-        point["sample_fraction"] for point in json.loads(capsys.readouterr().out)["scaling_runs"]
-    ] == [0.02, 0.04, 0.08]
+    points = json.loads(capsys.readouterr().out)["scaling_runs"]
+    assert [point["sample_fraction"] for point in points] == [0.02, 0.04, 0.08]
 
 
 def test_ready_made_queries_are_listed_and_run(spark, tmp_path, capsys):

@@ -30,9 +30,8 @@ def all_distances(data_dir):
 
 
 def test_vocabulary_sizes(spark, data_dir):
-    shard_of, by_shard = {
-        page["id"]: page["shard"] for page in table(data_dir, "raw_pages")
-    }, defaultdict(list, {None: []})
+    shard_of = {page["id"]: page["shard"] for page in table(data_dir, "raw_pages")}
+    by_shard = defaultdict(list, {None: []})
     for page_id, text in site_texts(data_dir).items():
         for shard in (shard_of[page_id], None):
             by_shard[shard].append(tokens(text))

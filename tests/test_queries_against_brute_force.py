@@ -73,13 +73,10 @@ def test_search_in_a_table(spark, data_dir):
 
 def test_search_per_namespace(spark, data_dir):
     pages = {page["id"]: page for page in table(data_dir, "raw_pages") if is_article(0, first_text(page))}
-    expected = [
-        (ns, a, pages[a]["title"], b, pages[b]["title"], gap)
-        for ns in {page["ns"] for page in pages.values()} - {None}
-        for (a, b), gap in close_pairs(
-            {key: tokens(first_text(p)) for key, p in pages.items() if p["ns"] == ns}
-        ).items()
-    ]
+    expected = []
+    for ns in {page["ns"] for page in pages.values()} - {None}:
+        sets = {key: tokens(first_text(page)) for key, page in pages.items() if page["ns"] == ns}
+        expected += [(ns, a, pages[a]["title"], b, pages[b]["title"], gap) for (a, b), gap in close_pairs(sets).items()]
     assert_nearly_all(duplicates.namespace_near_duplicates(spark, data_dir), expected)
 
 
@@ -114,9 +111,8 @@ def test_new_page_stream(spark, data_dir):
     expected = [
         (a, b, new[a]["page_id"], new[b]["page_id"], gap)
         for (a, b), gap in close_pairs({key: tokens(edit["text"]) for key, edit in new.items()}).items()
-        if new[a]["page_id"] != new[b]["page_id"] and abs(
-            new[a]["edited_at"] - new[b]["edited_at"]
-        ) <= timedelta(hours=24)
+        if new[a]["page_id"] != new[b]["page_id"]
+        and abs(new[a]["edited_at"] - new[b]["edited_at"]) <= timedelta(hours=24)
     ]
     assert_nearly_all(changes.stream_new_page_pairs(spark, data_dir), expected)
 

@@ -58,16 +58,8 @@ def limits(request, monkeypatch):
 
 @pytest.mark.usefixtures("limits")
 @pytest.mark.parametrize(
-    ("limit", "inclusive"), [
-        (0.0, True),
-        (0.0, False),
-        (0.25, True),
-        (0.25, False),
-        (0.5, True),
-        (0.9, True),
-        (1.0, True),
-        (1.0, False),
-    ]
+    ("limit", "inclusive"),
+    [(0.0, True), (0.0, False), (0.25, True), (0.25, False), (0.5, True), (0.9, True), (1.0, True), (1.0, False)],
 )
 def test_exact_search_misses_nothing(spark, limit, inclusive):
     sets = random_sets(1, 180)
@@ -85,18 +77,19 @@ def test_close_sets_share_a_key_even_if_their_rarest_elements_differ(length, lim
     for _ in range(1500):
         n_common = draw.choice((draw.randrange(1, 7), draw.randrange(1, 30 if limit > 0.5 else 150)))
         n_differing = int(n_common * limit / (1 - limit) + 1e-9)
-        elements, cut = sorted(
-            draw.sample(range(10**6), n_differing + n_common)
-        ), draw.choice((0, draw.randint(0, n_differing)))
+        elements = sorted(draw.sample(range(10**6), n_differing + n_common))
+        cut = draw.choice((0, draw.randint(0, n_differing)))
         pairs += [elements[:cut] + elements[n_differing:], elements[cut:]]
     salts, limits = np.zeros(len(pairs), np.int64), np.full(len(pairs), limit)
-    keyed = prefix_keys(pa.array(pairs), salts, limits, np.ones(1, np.uint8), length).to_pylist()
-    assert all(entry["reaches"] == sorted(entry["reaches"], reverse=True) for entry in keyed)
-    within_reach = [
-        {key for key, reach in zip(entry["keys"], entry["reaches"]) if reach >= len(pairs[place ^ 1])}
-        for place, entry in enumerate(keyed)
-    ]
-    assert all(a & b for a, b in zip(within_reach[::2], within_reach[1::2]))
+    keyed = prefix_keys(pa.array(pairs), salts, limits, np.ones(1, np.uint8), length)
+
+    def keys_that_reach(place, partner):
+        keys, reaches = (keyed[place][name].values.to_numpy() for name in ("keys", "reaches"))
+        assert (np.diff(reaches) <= 0).all()
+        return keys[reaches >= len(pairs[partner])]
+
+    for first in range(0, len(pairs), 2):
+        assert np.isin(keys_that_reach(first, first + 1), keys_that_reach(first + 1, first), assume_unique=True).any()
 
 
 @pytest.mark.usefixtures("limits")

@@ -66,7 +66,16 @@ def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
     """
     if n_keys > MAX_BROADCAST_KEYS:
         keys, n_keys = counted(keys.distinct())
-    return keys.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge")
+    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else never_broadcast(keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join with these rows shuffle both sides.
+
+    Spark sizes a list column as if it held one element, and the output of a Python function as its input. Left to
+    itself, it would broadcast such rows far beyond its own limit.
+    """
+    return rows.hint("merge")
 
 
 def with_group_facts(rows: DataFrame, facts: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:

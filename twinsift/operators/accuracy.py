@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import as_rows, with_both_sides, with_distance
+from twinsift.frames import as_rows, never_broadcast, with_both_sides, with_distance
 from twinsift.functions.scores import outcome, scores
 from twinsift.functions.text import codes, distinct_tokens
 from twinsift.operators.features import with_hashed_at
@@ -75,7 +75,8 @@ def hashing_drift(articles: DataFrame, sizes: Sequence[int], max_distance: float
     pairs = materialize(pairs.selectExpr("scope_a AS scope", "first_id_a", "first_id_b", "n_pairs"))
 
     hashed = corpus.items.filter(f"scope != {_PLAIN_TOKENS}").selectExpr("page_id AS first_id", "scope", "elements")
-    rehashed = with_both_sides(pairs.filter(f"scope = {_PLAIN_TOKENS}"), hashed, "first_id").filter("scope_a = scope_b")
+    token_pairs = pairs.filter(f"scope = {_PLAIN_TOKENS}")
+    rehashed = with_both_sides(token_pairs, never_broadcast(hashed), "first_id").filter("scope_a = scope_b")
     kept = with_distance(rehashed, "elements_a", "elements_b").filter(F.col("jaccard_dist") < max_distance)
     counts = pairs.selectExpr("scope", "n_pairs", "0 AS n_kept").union(kept.selectExpr("scope_a", "0", "n_pairs"))
     totals = counts.select(

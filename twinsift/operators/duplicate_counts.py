@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import as_rows, with_both_sides
+from twinsift.frames import as_rows
 from twinsift.functions.sets import first_pct_above
 from twinsift.functions.text import token_codes
 from twinsift.operators.near_duplicates import token_corpus
-from twinsift.operators.similarity.corpus import Corpus, with_pair_count
+from twinsift.operators.similarity.corpus import Corpus, Members, expand_across, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.spanning import spanning_links
 from twinsift.runtime import concurrently, materialize
@@ -47,8 +47,8 @@ def sweep_thresholds(articles: DataFrame, threshold_pcts: Sequence[int]) -> Data
 def shard_matrix(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Per unordered pair of ``shard`` values, the near-duplicate pairs between them, their mean distance and share."""
     corpus = token_corpus(articles, "page_id", "shard")
-    placed = corpus.items.groupBy("set_id", "shard").count()
-    pairs = with_both_sides(exact_pairs(corpus, max_distance, inclusive=False), placed, "set_id")
+    placed = Members.of(materialize(corpus.items.groupBy("set_id", "shard").count()))
+    pairs = expand_across(exact_pairs(corpus, max_distance, inclusive=False), placed, placed)
     matrix = materialize(
         pairs.filter("set_id_a != set_id_b OR shard_a <= shard_b")
         .selectExpr(

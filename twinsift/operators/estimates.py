@@ -82,7 +82,10 @@ def sampled_distances(articles: DataFrame, seed: int = SEED) -> tuple[DataFrame,
 
 
 def _over_histogram(histogram: DataFrame, name: str, values: Sequence[int], term: str) -> DataFrame:
-    """Per value, the ``mean`` of ``term`` over the sampled pairs, summed in a fixed order so that reruns agree."""
+    """Per value, the ``mean`` of ``term`` over the sampled pairs.
+
+    The histogram has at most a row per step. It is summed as a sorted list, so that reruns agree to the last digit.
+    """
     total = "aggregate(steps, 0.0D, (total, s) -> total + s.n_sampled * {})"
     return (
         histogram.selectExpr("sort_array(collect_list(struct(step, n_sampled))) AS steps")

@@ -6,6 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.frames import never_broadcast
 from twinsift.runtime import materialize
 
 # monotonically_increasing_id() holds the partition above this bit and the place in the partition below it.
@@ -29,7 +30,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ca
     """The rows that have a predecessor with the same keys, and its ``carried`` columns as ``previous_<name>``."""
     numbered = number_rows(rows, [*keys, *order], "_place")
     previous = numbered.selectExpr(*keys, "_place + 1 AS _place", *(f"{name} AS previous_{name}" for name in carried))
-    return numbered.join(previous.hint("merge"), [*keys, "_place"]).drop("_place")
+    return numbered.join(never_broadcast(previous), [*keys, "_place"]).drop("_place")
 
 
 def consecutive_batches(rows: DataFrame, by: str, n_batches: int) -> list[DataFrame]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import broadcast_if_few, with_distance
+from twinsift.frames import broadcast_if_few, never_broadcast, with_distance
 from twinsift.functions.ragged import owners, pack, ranges, unpack
 from twinsift.operators.similarity.screening import NO_KEY, UNLIMITED_REACH, screen_tile
 from twinsift.runtime import counted, measured, shuffle_partitions, task_count
@@ -169,11 +169,11 @@ def _candidates_across(left: KeyedSets, right: KeyedSets) -> DataFrame:
 
 
 def _with_sets(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Fetch both sets of each candidate. The number of candidates is unknown, so they must not be broadcast."""
+    """Fetch both sets of each candidate."""
     for side, sets in (("a", left), ("b", right)):
         wanted = (f"{name} AS {name}_{side}" for name in sets.columns if name not in ("sketch", "keys", "reaches"))
         fetched = sets.selectExpr(f"{_HANDLE} AS handle_{side}", *wanted)
-        candidates = candidates.join(fetched.hint("merge"), f"handle_{side}")
+        candidates = candidates.join(never_broadcast(fetched), f"handle_{side}")
     return candidates.drop("handle_a", "handle_b")
 
 

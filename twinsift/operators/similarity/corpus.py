@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import suffixed
+from twinsift.frames import never_broadcast, suffixed
 from twinsift.functions.sets import fingerprint
 from twinsift.runtime import counted, measured, shuffle_partitions
 
@@ -122,7 +122,7 @@ def _attach(pairs: DataFrame, members: Members, side: str) -> DataFrame:
     # The join is small going in and large coming out, so its partitions must not be merged for being small.
     n_tasks = shuffle_partitions(pairs.sparkSession)
     wanted, dealt = (part.drop("blocks").repartition(n_tasks, key, "block") for part in (wanted, dealt))
-    return wanted.join(dealt.hint("merge"), [key, "block"]).drop("block")
+    return wanted.join(never_broadcast(dealt), [key, "block"]).drop("block")
 
 
 def expand_across(set_pairs: DataFrame, members_a: Members, members_b: Members) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import broadcast_if_few, with_both_sides, with_distance
+from twinsift.frames import broadcast_if_few, never_broadcast, with_both_sides, with_distance
 from twinsift.operators.graph.components import clusters
 from twinsift.operators.ordering import number_rows
 from twinsift.operators.similarity.corpus import Corpus
@@ -50,7 +50,7 @@ def _links_to_leaders(corpus: Corpus, max_distance: float) -> DataFrame | None:
         return None
     led = _band_entries(corpus.sets).join(broadcast_if_few(leaders, n_leaders), "key")
     candidates = led.filter("first_id != leader").select("first_id", "leader").distinct()
-    sets = corpus.sets.select("first_id", "scope", "elements").hint("merge")
+    sets = never_broadcast(corpus.sets.select("first_id", "scope", "elements"))
     pairs = with_both_sides(candidates.toDF("first_id_a", "first_id_b"), sets, "first_id").filter("scope_a = scope_b")
     close = with_distance(pairs, "elements_a", "elements_b").filter(F.col("jaccard_dist") < max_distance)
     return materialize(_as_links(close))

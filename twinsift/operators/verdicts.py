@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import broadcast_if_few, with_both_sides, with_distance
+from twinsift.frames import as_rows, broadcast_if_few, never_broadcast, with_both_sides, with_distance
 from twinsift.functions.sets import first_pct_above
 from twinsift.functions.text import token_codes
 from twinsift.runtime import counted, materialize
@@ -29,7 +29,7 @@ def labelled_pairs(reviews: DataFrame, articles: DataFrame, *traits: Column | st
     pairs, n_pairs = counted(labels(reviews))
     judged = broadcast_if_few(pairs.selectExpr("explode(array(page_id_a, page_id_b)) AS page_id"), 2 * n_pairs)
     described = materialize(articles.join(judged, "page_id", "left_semi").select("page_id", *traits))
-    return with_both_sides(pairs, described, "page_id")
+    return with_both_sides(pairs, never_broadcast(described), "page_id")
 
 
 def score_thresholds(reviews: DataFrame, articles: DataFrame, threshold_pcts: Sequence[int]) -> DataFrame:
@@ -37,17 +37,19 @@ def score_thresholds(reviews: DataFrame, articles: DataFrame, threshold_pcts: Se
     labelled = labelled_pairs(reviews, articles, token_codes("text").alias("elements"))
     pairs = with_distance(labelled, "elements_a", "elements_b")
     by_distance = pairs.groupBy(first_pct_above(F.col("n_common"), F.col("n_union")).alias("from_pct"), "label").count()
-    total = "aggregate(counts, 0L, (total, c) -> total + if({}, c.count, 0))"
-    flagged = "coalesce(c.from_pct <= threshold_pct, false)"
+    counts = as_rows(
+        {
+            "threshold_pct": pct,
+            "tp": F.expr(f"sum(count) FILTER (WHERE label AND from_pct <= {pct})"),
+            "fp": F.expr(f"sum(count) FILTER (WHERE NOT label AND from_pct <= {pct})"),
+            "n_duplicates": F.expr("sum(count) FILTER (WHERE label)"),
+        }
+        for pct in threshold_pcts
+    )
     return (
-        by_distance.selectExpr("collect_list(struct(from_pct, label, count)) AS counts")
-        .withColumn("threshold_pct", F.explode(F.lit(list(threshold_pcts))))
-        .selectExpr(
-            "threshold_pct",
-            total.format(f"c.label AND {flagged}") + " AS tp",
-            total.format(f"NOT c.label AND {flagged}") + " AS fp",
-            total.format(f"c.label AND NOT {flagged}") + " AS fn",
-        )
+        by_distance.select(counts)
+        .fillna(0)
+        .selectExpr("threshold_pct", "tp", "fp", "n_duplicates - tp AS fn")
         .withColumn("f1", F.expr("if(tp + fp > 0, 2 * tp / (2 * tp + fp + fn), NULL)"))
         .withColumn("is_best", F.expr("f1 IS NOT NULL AND row_number() OVER (ORDER BY f1 DESC, threshold_pct) = 1"))
     )

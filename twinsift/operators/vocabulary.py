@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import as_rows, table_of
+from twinsift.frames import as_rows, never_broadcast, table_of
 from twinsift.functions.text import distinct_tokens, words
 from twinsift.operators.features import with_hashed_at
 from twinsift.operators.ordering import number_rows
@@ -34,7 +34,7 @@ def encode_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     entries = documents.select("doc_id", F.explode_outer(words("text")).alias("word"))
     entries = entries.join(F.broadcast(common), "word", "left")
     settled = F.col("word").isNull() | F.col("word_index").isNotNull()
-    rare = entries.filter(~settled).drop("word_index").join(others.hint("merge"), "word", "left")
+    rare = entries.filter(~settled).drop("word_index").join(never_broadcast(others), "word", "left")
     return (
         entries.filter(settled)
         .unionByName(rare)

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Small batches bound the memory that the keys of long pages take in a Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # One batch of a stream job has more generated classes than the default 100, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
