@@ -4,18 +4,18 @@ All counts are exact and are taken on pairs of distinct sets, so the pairs among
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.frames import as_rows
 from twinsift.functions.sets import first_pct_above
-from twinsift.functions.text import token_codes
 from twinsift.operators.near_duplicates import token_corpus
 from twinsift.operators.similarity.corpus import Corpus, Members, expand_across, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.spanning import spanning_links
-from twinsift.runtime import concurrently, materialize
+from twinsift.runtime import materialize
 from twinsift.settings import MAX_DISTANCE
 
 
@@ -64,31 +64,29 @@ def shard_matrix(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> Dat
     return matrix.withColumn("pair_share", F.col("n_pairs") / matrix.select(F.sum("n_pairs")).scalar())
 
 
-def _count_duplicated(rows: DataFrame, max_distance: float, name: str) -> DataFrame:
-    """Per ``author``, the rows that have a near duplicate in their scope."""
-    corpus = Corpus.of(rows, "page_id")
+def _duplicated(corpus: Corpus, max_distance: float) -> DataFrame:
+    """The items that have a near duplicate in their scope."""
     linked = spanning_links(corpus, max_distance).selectExpr("explode(array(low, high)) AS first_id").distinct()
-    duplicated = corpus.sets.join(linked, "first_id", "left_semi")
-    written = corpus.items.groupBy("set_id", "author").count()
-    return written.join(duplicated, "set_id", "left_semi").groupBy("author").agg(F.sum("count").alias(name))
+    return corpus.items.join(corpus.sets.join(linked, "first_id", "left_semi"), "set_id", "left_semi")
 
 
 def contributor_shares(articles: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """Per ``contributor``, null included: their articles, and how many have a near duplicate by anyone or by them."""
-    # Wrapped in a struct, the missing contributor joins like any other.
-    author = F.struct("contributor").alias("author")
-    rows = materialize(articles.select("page_id", author, token_codes("text").alias("elements")))
-    by_anyone, by_themselves = concurrently(
-        articles.sparkSession,
-        lambda: _count_duplicated(rows, max_distance, "n_duplicated"),
-        lambda: _count_duplicated(rows.withColumn("scope", F.col("author")), max_distance, "n_self_duplicated"),
-    )
+    """Per ``contributor``, null included: their articles, and how many have a near duplicate by anyone or by them.
+
+    The articles that the first search finds duplicated are searched again, with each contributor as a scope.
+    """
+    corpus = token_corpus(articles, "page_id", "contributor")
+    # Wrapped in a struct, the missing contributor is a scope like any other.
+    duplicated = Corpus.of(_duplicated(corpus, max_distance).withColumn("scope", F.struct("contributor")), "page_id")
+    counted = {
+        "n_articles": corpus.items,
+        "n_duplicated": duplicated.items,
+        "n_self_duplicated": _duplicated(duplicated, max_distance),
+    }
+    tagged = (rows.select("contributor", F.lit(name).alias("kind")) for name, rows in counted.items())
     return (
-        rows.groupBy("author")
-        .agg(F.count("*").alias("n_articles"))
-        .join(by_anyone, "author", "left")
-        .join(by_themselves, "author", "left")
-        .fillna(0)
-        .select("author.contributor", "n_articles", "n_duplicated", "n_self_duplicated")
+        reduce(DataFrame.union, tagged)
+        .groupBy("contributor")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in counted))
         .withColumn("duplicate_share", F.expr("n_duplicated / n_articles"))
     )

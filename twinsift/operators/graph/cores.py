@@ -4,9 +4,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinsift.frames import broadcast_if_few
 from twinsift.operators.graph.components import ClusteredLinks
 from twinsift.operators.graph.links import adjacency, both_ways
-from twinsift.runtime import measured, store
+from twinsift.runtime import counted, measured, store
 
 
 def _cores_in_task(links: pd.DataFrame) -> pd.DataFrame:
@@ -28,30 +29,46 @@ def _cores_in_task(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(graded, columns=["page_id", "n_partners", "core_number"])
 
 
-def _cores_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Lower each page's bound to the h-index of its partners' bounds until none moves (Montresor et al., 2013).
+def _supported_bounds(steps: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per node of the steps, the greatest k such that k of its partners have a bound of at least k.
 
-    Partners are counted per bound first, so the window of a page has a row per distinct bound, not per partner.
+    Partners are counted per bound first, so the window of a node has a row per distinct bound, not per partner.
     """
-    steps = both_ways(links.select("low", "high"))
+    n_at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bound")))
+    return (
+        steps.join(bounds.selectExpr("node AS partner", "bound"), "partner")
+        .groupBy("node", "bound")
+        .count()
+        .select("node", F.least("bound", n_at_least).alias("supported"))
+        .groupBy("node")
+        .agg(F.max("supported").alias("supported"))
+    )
+
+
+def _shaken_nodes(steps: DataFrame, bounds: DataFrame, n_lowered: int) -> DataFrame:
+    """The nodes that may have lost support: some partner's bound has just fallen below their own."""
+    lowered = bounds.filter("bound < earlier").selectExpr("node AS partner", "bound", "earlier")
+    falls = (
+        steps.join(broadcast_if_few(lowered, n_lowered), "partner")
+        .groupBy("node")
+        .agg(F.max("earlier").alias("fell_from"), F.min("bound").alias("fell_to"))
+    )
+    return falls.join(bounds, "node").filter("fell_to < bound AND bound <= fell_from").select("node")
+
+
+def _cores_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Lower each node's bound to what its partners support, until none moves (Montresor et al., 2013)."""
+    steps = open_steps = both_ways(links.select("low", "high"))
     bounds = store(steps.groupBy("node").count().selectExpr("node", "count AS n_partners", "count AS bound"))
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bound")))
-    moving = True
-    while moving:
-        supported = (
-            steps.join(bounds.selectExpr("node AS partner", "bound"), "partner")
-            .groupBy("node", "bound")
-            .count()
-            .select("node", F.least("bound", at_least).alias("supported"))
-            .groupBy("node")
-            .agg(F.max("supported").alias("supported"))
-        )
-        lowered = bounds.join(supported, "node").selectExpr(
-            "node", "n_partners", "supported < bound AS moved", "supported AS bound"
+    while True:
+        revised = bounds.join(_supported_bounds(open_steps, bounds), "node", "left").selectExpr(
+            "node", "n_partners", "bound AS earlier", "coalesce(supported, bound) AS bound"
         )
-        bounds, figures = measured(lowered, store, n_moved=F.count_if("moved"))
-        moving = figures["n_moved"] > 0
-    return bounds.selectExpr("node AS page_id", "n_partners", "int(bound) AS core_number")
+        bounds, figures = measured(revised, store, n_lowered=F.expr("count_if(bound < earlier)"))
+        if not figures["n_lowered"]:
+            return bounds.selectExpr("node AS page_id", "n_partners", "int(bound) AS core_number")
+        shaken, n_shaken = counted(_shaken_nodes(steps, bounds, figures["n_lowered"]))
+        open_steps = steps.join(broadcast_if_few(shaken, n_shaken), "node", "left_semi")
 
 
 def core_numbers(clustered: ClusteredLinks) -> DataFrame:

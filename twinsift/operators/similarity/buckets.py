@@ -146,8 +146,10 @@ def _tiles_across(left: KeyedSets, right: KeyedSets, n_cells: int) -> DataFrame:
     return tiles(left, -1, one_row).unionByName(tiles(right, 1, one_column))
 
 
-def _screened(tiles: DataFrame, n_cells: int) -> DataFrame:
-    n_tasks = max(n_cells, shuffle_partitions(tiles.sparkSession))
+def _screened(tiles: DataFrame, n_cells: int, *loads: Load) -> DataFrame:
+    """Screen every tile. Each cell has a task; further tiles are dealt to further tasks in turn."""
+    tiled = any(load.buckets is not None for load in loads)
+    n_tasks = max(n_cells, shuffle_partitions(tiles.sparkSession)) if tiled else n_cells
     return (
         tiles.selectExpr("*", f"int(pmod(cell + tile, {n_tasks})) AS task")
         .repartitionById(n_tasks, "task")
@@ -158,14 +160,15 @@ def _screened(tiles: DataFrame, n_cells: int) -> DataFrame:
 
 def _candidates_within(sets: KeyedSets) -> DataFrame:
     n_cells = task_count(sets.rows.sparkSession, sets.load.n_keys, KEYS_PER_CELL)
-    screened = _screened(_tiles_within(sets, n_cells), n_cells)
+    screened = _screened(_tiles_within(sets, n_cells), n_cells, sets.load)
     return screened.filter("handle_a != handle_b").select("handle_a", "handle_b").distinct()
 
 
 def _candidates_across(left: KeyedSets, right: KeyedSets) -> DataFrame:
     n_cells = task_count(left.rows.sparkSession, left.load.n_keys + right.load.n_keys, KEYS_PER_CELL)
+    screened = _screened(_tiles_across(left, right, n_cells), n_cells, left.load, right.load)
     left_first = "if(side_a < 0, handle_a, handle_b) AS handle_a", "if(side_a < 0, handle_b, handle_a) AS handle_b"
-    return _screened(_tiles_across(left, right, n_cells), n_cells).selectExpr(*left_first).distinct()
+    return screened.selectExpr(*left_first).distinct()
 
 
 def _with_sets(candidates: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
