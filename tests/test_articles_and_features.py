@@ -94,7 +94,7 @@ def test_words_are_lowered_and_split_exactly_as_python_does(spark):
 
 
 @pytest.mark.parametrize("size", [16, 1000, 262144])
-def test_features_equal_those_of_the_mllib_pipeline(spark, size):
+def test_features_equal_those_of_the_mllib_tokenizer_and_hasher(spark, size):
     rows = spark.createDataFrame([(f"The {BODY}, naïve; a_b c",), ("?",)], "text string")
     split = RegexTokenizer(inputCol="text", outputCol="split", pattern=r"\W+", minTokenLength=2).transform(rows)
     hashed = HashingTF(inputCol="split", outputCol="vector", numFeatures=size).transform(split)

@@ -13,7 +13,7 @@ from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.plans.evaluation import draw_sample, feature_corpus, read_largest_sample, timed
 from twinsift.plans.search import take_sample
-from twinsift.runtime import materialize
+from twinsift.runtime import concurrently, materialize
 from twinsift.settings import SearchSettings
 
 TRIAL_SCHEMA = (
@@ -45,14 +45,13 @@ def _search(sample: DataFrame, settings: SearchSettings) -> tuple[Corpus, DataFr
 
 
 def _try_all(sample: DataFrame, contenders: Sequence[SearchSettings]) -> list[_Trial]:
-    """One trial after another, so that none slows down the next."""
+    """The searches run one after another, so that none slows down the next. They are scored afterwards."""
     truth = exact_pairs(token_corpus(sample, "page_id"), contenders[0].max_distance, inclusive=False)
     truth = materialize(with_pair_count(truth).select("first_id_a", "first_id_b", "n_pairs"))
-    trials = []
-    for settings in contenders:
-        (corpus, found), seconds = timed(_search, sample, settings)
-        trials.append(_Trial(settings, *recall_on_tokens(truth, corpus, found).first(), seconds))
-    return trials
+    searches = [timed(_search, sample, settings) for settings in contenders]
+    scoring = (recall_on_tokens(truth, corpus, found).first for (corpus, found), _ in searches)
+    scores = concurrently(sample.sparkSession, *scoring)
+    return [_Trial(settings, *score, seconds) for settings, score, (_, seconds) in zip(contenders, scores, searches)]
 
 
 def tune_search(
