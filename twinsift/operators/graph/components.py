@@ -25,7 +25,7 @@ LINKS_PER_TASK = 1_000_000
 _log = logging.getLogger(__name__)
 
 
-def _least_connected(ends_a: np.ndarray, ends_b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(ends_a: np.ndarray, ends_b: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least number that each is connected to."""
     root = np.arange(n_nodes)
     while len(ends_a):
@@ -45,7 +45,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.concatenate([links["low"], links["high"]])
         nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
         order = np.argsort(np.concatenate([links["low_priority"], links["high_priority"]])[first])
-        roots = _least_connected(*np.split(np.argsort(order)[numbers], 2), len(nodes))
+        roots = least_connected(*np.split(np.argsort(order)[numbers], 2), len(nodes))
         yield pa.record_batch({"node": nodes[order], "root": nodes[order][roots]})
 
 
