@@ -1,12 +1,10 @@
 """The Spark session and the table folders that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.folders import given_tables
 from twinsift.runtime import SESSION_SETTINGS
 
 BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
@@ -28,7 +26,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     if request.param not in BUILT_TABLES:
-        return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+        return given_tables(request.param)
     folder = tmp_path_factory.mktemp(request.param)
     BUILT_TABLES[request.param](folder)
     return str(folder)

@@ -2,7 +2,6 @@
 
 import json
 import math
-import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import cache
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import distance, site_texts, table, tokens
 from tests.compare import rows_of
+from tests.folders import given_tables
 from twinsift.operators.articles import first_contributor
 from twinsift.operators.estimates import pair_counts
 from twinsift.plans.classifier import train_and_score
@@ -92,7 +92,7 @@ def test_classifier(spark, data_dir):
 
 
 def test_the_classifier_beats_plain_similarity_on_held_out_pairs(spark, tmp_path):
-    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    data_dir = given_tables("sf0.1")
     reviews, pages = read_table(spark, data_dir, "pair_reviews"), site_articles(spark, data_dir, first_contributor())
     rows = sorted(rows_of(train_and_score(reviews, pages, f"{tmp_path}/model", f"{tmp_path}/scores.json")))
     sets = {key: tokens(text) for key, text in site_texts(data_dir).items()}
