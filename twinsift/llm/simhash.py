@@ -94,8 +94,10 @@ def _shelves(radius: int, per_block: int) -> Column:
 
 def _spanning_links(tile: np.ndarray, other: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all that the close pairs of two tiles connect, at most one per fingerprint."""
+    # NumPy counts the bits of a signed number's magnitude, not of its two's complement.
+    left, right = tile.view(np.uint64), other.view(np.uint64)
     hits = [
-        np.flatnonzero(np.bitwise_count(tile[row : row + ROWS_AT_ONCE, None] ^ other) <= radius) + row * len(other)
+        np.flatnonzero(np.bitwise_count(left[row : row + ROWS_AT_ONCE, None] ^ right) <= radius) + row * len(other)
         for row in range(0, len(tile), ROWS_AT_ONCE)
     ]
     rows, columns = np.divmod(np.concatenate(hits), len(other))
