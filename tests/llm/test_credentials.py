@@ -14,7 +14,8 @@ HEX = "0123456789abcdef" * 2
 
 def test_strong_findings_match_the_patterns(spark):
     draw = random.Random(1)
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abcd", "AKIA", "Z" * 8, HEX[:12]]
+    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abcd", "AKIA", "Z" * 8]
+    bits.append(HEX[:12])
     texts = ["".join(draw.choices(bits, k=80)) for _ in range(300)] + ["token=token = abcdefg", ACCESS_ID[:-1]]
     rows = odd_documents() + list(enumerate(texts)) + [(None, f"é token='{HEX}' " * 20_000)]
     strong = "transform(filter(secrets, s -> s.linked_to IS NULL), s -> concat_ws(':', s.kind, s.start, s.end))"

@@ -33,7 +33,10 @@ def sha256(value: bytes) -> str:
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS), (queries.archived_pages, queries_sql.ARCHIVED_PAGES)],
+    [
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+    ],
     ids=["nearest embeddings", "archived pages"],
 )
 def test_against_sql(spark, folder, query, sql):

@@ -46,7 +46,8 @@ def test_pages_become_responses_and_revisits(spark, tmp_path):
     page_of = {fields["WARC-Record-ID"]: fields.get("Page-ID") for fields, *_ in records}
     for fields, body, payload in records:
         assert fields["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
-        assert (fields["WARC-Type"], body) == (("revisit", b"") if "WARC-Refers-To" in fields else ("response", payload))
+        wanted = ("revisit", b"") if "WARC-Refers-To" in fields else ("response", payload)
+        assert (fields["WARC-Type"], body) == wanted
         found.append((fields.get("Page-ID", "None"), payload.decode(), page_of.get(fields.get("WARC-Refers-To"))))
     refers_to = {1: "0", None: "0", 8: "-9"}
     assert sorted(found) == sorted((str(n), html or "", refers_to.get(n)) for n, _, html in pages)
