@@ -1,6 +1,9 @@
 """The graph operators with so few links per task that the passes for oversized clusters do the work."""
 
 import random
+import sys
+from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +15,7 @@ from twinsift.operators.graph.cores import core_numbers
 from twinsift.operators.graph.forest import spanning_forest
 from twinsift.operators.graph.leaders import leaders
 from twinsift.operators.graph.links import links_of
+from twinsift.runtime import store
 
 
 def links(spark, pairs):
@@ -52,3 +56,20 @@ def test_chains_far_longer_than_a_task(spark):
     shuffled = random.Random(6).sample(range(3000), 3000)
     chains = [(a, b, 0.0) for nodes in (shuffled, range(5000, 8000)) for a, b in zip(nodes, nodes[1:])]
     assert_same_rows(clusters(links(spark, chains), links_per_task=200), Graph(chains).clusters())
+
+
+@pytest.mark.parametrize(
+    ("operator", "answer", "chain"),
+    [
+        (cohesion, Graph.cohesion, random.Random(7).sample(range(1, 2000, 2), 300)),
+        (core_numbers, Graph.cores, random.Random(7).sample(range(1, 2000, 2), 300)),
+        (leaders, Graph.leaders, range(1, 4000, 2)),
+    ],
+    ids=["depth", "cores", "leaders"],
+)
+def test_a_long_chain_on_an_oversized_cluster_takes_few_passes(spark, operator, answer, chain):
+    pairs = [(a, b, 0.1) for a, b in (*((0, leaf) for leaf in range(2, 2000, 2)), *pairwise([0, *chain]))]
+    clustered = ClusteredLinks.of(links(spark, pairs), links_per_task=500)
+    with patch.object(sys.modules[operator.__module__], "store", wraps=store) as stored:
+        assert_same_rows(operator(clustered), answer(Graph(pairs)))
+    assert stored.call_count <= 10

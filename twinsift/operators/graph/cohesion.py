@@ -1,13 +1,15 @@
 """How tightly each cluster hangs together."""
 
+import heapq
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import latest_per
-from twinsift.operators.graph.components import ClusteredLinks
+from twinsift.operators.graph.components import ClusteredLinks, in_slices, sliced_along_chains
 from twinsift.operators.graph.links import adjacency, both_ways
-from twinsift.runtime import measured, store
+from twinsift.runtime import materialize, measured, store
 
 
 def _depths_in_task(links: pd.DataFrame) -> pd.DataFrame:
@@ -21,25 +23,33 @@ def _depths_in_task(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(depths.items(), columns=["cluster_id", "depth"])
 
 
+def _shortcuts(links: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of one slice that its links reach in fewer steps than were known, starting from the ``fresh`` ones."""
+    partners, known, better = adjacency(links), dict(zip(reached["node"], reached["depth"])), {}
+    queue = sorted(zip(reached["depth"][reached["fresh"]], reached["node"][reached["fresh"]]))
+    while queue:
+        depth, node = heapq.heappop(queue)
+        for partner in partners[node]:
+            if depth + 1 < known.get(partner, math.inf):
+                known[partner] = better[partner] = depth + 1
+                heapq.heappush(queue, (depth + 1, partner))
+    return pd.DataFrame(better.items(), columns=["node", "depth"])
+
+
 def _depths_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Breadth-first search. Only the last two layers are kept, and one row per cluster for its depth so far."""
-    steps = both_ways(links.select("cluster_id", "low", "high"))
-    reached = store(links.selectExpr("cluster_id", "cluster_id AS node", "0 AS depth").distinct())
-    depth, deepest = -1, 0
-    while deepest > depth:
-        depth = deepest
-        front = reached.filter(F.col("depth") == depth)
-        ahead = (
-            steps.join(front, "node", "left_semi")
-            .selectExpr("cluster_id", "partner AS node", f"{depth + 1} AS depth")
-            .distinct()
-            .join(reached, "node", "left_anti")
-        )
-        farthest = latest_per(reached, ["cluster_id"], ["depth"])
-        kept = ahead.unionByName(front).unionByName(farthest.filter(F.col("depth") < depth))
-        reached, figures = measured(kept, store, deepest=F.max("depth"))
-        deepest = figures["deepest"]
-    return reached.groupBy("cluster_id").agg(F.max("depth").alias("depth"))
+    """Each pass searches as far as the slices reach, so passes count changes of slice, not links."""
+    links = sliced_along_chains(links.select("cluster_id", "low", "high"), links_per_task)
+    homes = materialize(both_ways(links).select("node", "slice", "cluster_id").distinct())
+    reached, n_fresh = links.selectExpr("cluster_id AS node", "0 AS depth", "true AS fresh").distinct(), 1
+    while n_fresh:
+        stirred = homes.join(reached.filter("fresh"), "node", "left_semi").select("slice").distinct()
+        nodes = homes.join(stirred, "slice", "left_semi").join(reached, "node")
+        better = in_slices(links, nodes, _shortcuts, "node bigint, depth int").selectExpr("*", "true AS fresh")
+        merged = better.union(reached.selectExpr("node", "depth", "false")).groupBy("node")
+        merged = merged.agg(F.min("depth").alias("depth"), F.max("fresh").alias("fresh"))
+        reached, figures = measured(merged, store, n_fresh=F.count_if("fresh"))
+        n_fresh = figures["n_fresh"]
+    return homes.join(reached, "node").groupBy("cluster_id").agg(F.max("depth").alias("depth"))
 
 
 def cohesion(clustered: ClusteredLinks) -> DataFrame:

@@ -17,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import with_group_facts
+from twinsift.frames import broadcast_if_few, with_group_facts
+from twinsift.operators.graph.links import both_ways
 from twinsift.runtime import counted, materialize, store, task_count
 
 LINKS_PER_TASK = 1_000_000
+# Long chains consist of nodes with at most so many partners.
+MAX_CHAIN_PARTNERS = 16
 
 _log = logging.getLogger(__name__)
 
@@ -128,3 +131,32 @@ class ClusteredLinks:
 def finish_in_task(rest: DataFrame, in_task: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Solve what passes have left of the oversized clusters, once the caller has counted that it fits."""
     return rest.groupBy("cluster_id").applyInPandas(in_task, schema)
+
+
+def sliced(links: DataFrame, n_links: int, links_per_task: int, *order: str) -> DataFrame:
+    """Add ``slice``, which cuts the links into runs in ``order`` that each fit into a task."""
+    ranges = links.repartitionByRange(math.ceil(n_links / links_per_task), *order)
+    return store(ranges.withColumn("slice", F.spark_partition_id()))
+
+
+def sliced_along_chains(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Slice links so that a chain lies in as few slices as its length allows, whatever its ids.
+
+    A task can then follow a chain to its end within one pass, and the well-linked rest takes few passes anyway.
+    """
+    thin = materialize(both_ways(links).groupBy("node").count().filter(F.col("count") <= MAX_CHAIN_PARTNERS))
+    inner = links.select("low", "high")
+    for end in ("low", "high"):
+        inner = inner.join(thin.selectExpr(f"node AS {end}"), end, "left_semi")
+    chains = materialize(component_roots(*counted(inner, store), links_per_task))
+    marked = links.join(chains.toDF("low", "a"), "low", "left").join(chains.toDF("high", "b"), "high", "left")
+    marked = marked.selectExpr(*links.columns, "coalesce(a, b) AS chain")
+    return sliced(*counted(marked), links_per_task, "chain", "low", "high").drop("chain")
+
+
+def in_slices(links: DataFrame, nodes: DataFrame, in_task: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``in_task`` to the links and the given ``nodes`` of each slice that has any of these."""
+    nodes = materialize(nodes)
+    active = links.join(broadcast_if_few(*counted(nodes.select("slice").distinct())), "slice", "left_semi")
+    nodes = nodes.toDF(*nodes.columns)
+    return active.groupBy("slice").cogroup(nodes.groupBy("slice")).applyInPandas(in_task, schema)

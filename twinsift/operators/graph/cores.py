@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.frames import broadcast_if_few
-from twinsift.operators.graph.components import ClusteredLinks
+from twinsift.operators.graph.components import ClusteredLinks, in_slices, sliced_along_chains
 from twinsift.operators.graph.links import adjacency, both_ways
-from twinsift.runtime import counted, measured, store
+from twinsift.runtime import counted, materialize, measured, store
 
 
 def _cores_in_task(links: pd.DataFrame) -> pd.DataFrame:
@@ -56,19 +56,41 @@ def _shaken_nodes(steps: DataFrame, bounds: DataFrame, n_lowered: int) -> DataFr
     return falls.join(bounds, "node").filter("fell_to < bound AND bound <= fell_from").select("node")
 
 
+def _settled_in_slice(links: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+    """Lower the bounds of the nodes that have all their partners in this slice, until none of them moves."""
+    partners, bounds, lowered = adjacency(links), dict(zip(nodes["node"], nodes["bound"])), {}
+    inner = {node for node, n_partners in zip(nodes["node"], nodes["n_partners"]) if n_partners == len(partners[node])}
+    unchecked = set(inner)
+    while unchecked:
+        node = unchecked.pop()
+        offers = sorted((bounds[partner] for partner in partners[node]), reverse=True)
+        if (supported := sum(offer > place for place, offer in enumerate(offers))) < bounds[node]:
+            bounds[node] = lowered[node] = supported
+            unchecked.update(other for other in partners[node] if other in inner and bounds[other] > supported)
+    return pd.DataFrame(lowered.items(), columns=["node", "supported"])
+
+
 def _cores_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Lower each node's bound to what its partners support, until none moves (Montresor et al., 2013)."""
-    steps = open_steps = both_ways(links.select("low", "high"))
+    """Lower each node's bound to what its partners support, until none moves (Montresor et al., 2013).
+
+    Within a slice, a fall travels along a whole chain in one pass.
+    """
+    links = sliced_along_chains(links.select("low", "high"), links_per_task)
+    steps = open_steps = both_ways(links)
+    homes = open_homes = materialize(steps.select("node", "slice").distinct())
     bounds = store(steps.groupBy("node").count().selectExpr("node", "count AS n_partners", "count AS bound"))
     while True:
-        revised = bounds.join(_supported_bounds(open_steps, bounds), "node", "left").selectExpr(
-            "node", "n_partners", "bound AS earlier", "coalesce(supported, bound) AS bound"
+        local = in_slices(links, open_homes.join(bounds, "node"), _settled_in_slice, "node bigint, supported bigint")
+        supported = local.union(_supported_bounds(open_steps, bounds)).groupBy("node").agg(F.min("supported"))
+        revised = bounds.join(supported.toDF("node", "supported"), "node", "left").selectExpr(
+            "node", "n_partners", "bound AS earlier", "least(supported, bound) AS bound"
         )
         bounds, figures = measured(revised, store, n_lowered=F.expr("count_if(bound < earlier)"))
         if not figures["n_lowered"]:
             return bounds.selectExpr("node AS page_id", "n_partners", "int(bound) AS core_number")
         shaken, n_shaken = counted(_shaken_nodes(steps, bounds, figures["n_lowered"]))
         open_steps = steps.join(broadcast_if_few(shaken, n_shaken), "node", "left_semi")
+        open_homes = homes.join(open_steps.select("slice").distinct(), "slice", "left_semi")
 
 
 def core_numbers(clustered: ClusteredLinks) -> DataFrame:

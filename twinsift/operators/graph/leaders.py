@@ -1,14 +1,15 @@
 """Leading pages: by ascending id, a page leads unless it is linked to an earlier leader."""
 
+from collections import Counter
 from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.graph.components import ClusteredLinks, finish_in_task
+from twinsift.operators.graph.components import ClusteredLinks, finish_in_task, sliced
 from twinsift.operators.graph.links import both_ways
-from twinsift.runtime import counted, store
+from twinsift.runtime import counted, materialize, store
 
 _FOLLOWERS = "follower bigint"
 
@@ -21,12 +22,24 @@ def _followers_in_task(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"follower": list(followers)})
 
 
+def _followers_in_slice(links: pd.DataFrame) -> pd.DataFrame:
+    """The pages that one slice shows to follow. A page is sure to lead once all its smaller partners follow."""
+    ordered, followers, n_following = links.sort_values("high"), set(), Counter()
+    for low, high, n_smaller in zip(*(ordered[name].tolist() for name in ("low", "high", "n_smaller"))):
+        if low in followers:
+            n_following[high] += 1
+        elif n_following[low] == n_smaller:
+            followers.add(high)
+    return pd.DataFrame({"follower": list(followers)})
+
+
 def _followers_in_passes(links: DataFrame, links_per_task: int) -> DataFrame:
-    """A page without an undecided smaller partner leads. Each pass settles the partners of all such pages."""
-    settled, n_open = [], links_per_task + 1
+    """Each pass settles, in slices of ascending ids, all that does not hang on an open page of an earlier slice."""
+    settled, n_open = [], links.count()
     while n_open > links_per_task:
-        led = links.join(links.selectExpr("high AS low").distinct(), "low", "left_anti")
-        settled.append(store(led.selectExpr("high AS follower").distinct()))
+        smaller = materialize(links.groupBy("high").count().toDF("low", "n_smaller"))
+        slices = sliced(links.join(smaller, "low", "left").fillna(0), n_open, links_per_task, "high", "low")
+        settled.append(store(slices.groupBy("slice").applyInPandas(_followers_in_slice, _FOLLOWERS).distinct()))
         for end in ("low", "high"):
             links = links.join(settled[-1].toDF(end), end, "left_anti")
         links, n_open = counted(links, store)
