@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, product
 from unittest.mock import patch
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.brute_force import Graph, close_pairs, distance
 from tests.compare import assert_nearly_all, assert_same_rows, rows_of
 from twinsift import frames
-from twinsift.operators.similarity import buckets, corpus, exact, screening, spanning
+from twinsift.operators.near_duplicates import closest_articles, nearest_neighbours, token_corpus
+from twinsift.operators.similarity import buckets, closest, corpus, exact, screening, spanning
 from twinsift.operators.similarity.corpus import Corpus, expand, expand_across, with_pair_count
 from twinsift.operators.similarity.exact import exact_matches, exact_pairs
 from twinsift.operators.similarity.lsh import Banding, minhash_matches, minhash_pairs
@@ -182,17 +184,48 @@ def test_spanning_links_connect_what_all_pairs_connect(spark, monkeypatch, n_fam
     assert len(links) < len(pairs) / 2 or not n_families
 
 
-@pytest.mark.parametrize("n_sets", [10, 10**5, 10**10])
-@pytest.mark.parametrize("limit", [0.05, 0.3, 0.95])
-def test_every_banding_keeps_the_recall_of_the_hash_tables(n_sets, limit):
+@pytest.mark.parametrize("limit", [0.05, 0.3, 0.5, 0.7, 0.95])
+def test_every_banding_keeps_the_recall_of_the_hash_tables(limit):
     for n_tables in (1, 5, 20):
-        banding = Banding.of(SearchSettings(max_distance=limit, num_hash_tables=n_tables), n_sets)
+        banding = Banding.of(SearchSettings(max_distance=limit, num_hash_tables=n_tables))
         assert banding.miss_chance(limit) <= limit**n_tables * (1 + 1e-4)
 
 
-def test_bands_get_longer_as_the_input_grows():
-    rows = [Banding.of(SearchSettings(), 10**power).rows for power in (3, 6, 9)]
-    assert rows[0] < rows[1] < rows[2]
+def test_unrelated_sets_do_not_change_which_pairs_are_found(spark):
+    rows = spark.range(2000).selectExpr("id", "sequence(id div 2 * 200, id div 2 * 200 + 70 + id % 2 * 29) AS elements")
+    crowded = Corpus.of(rows.union(spark.range(-9000, 0).selectExpr("id", "array(id)")), "id")
+    alone, among_many = (
+        sorted(rows_of(listed(expand(minhash_pairs(searched, SearchSettings(num_hash_tables=1)), searched.members()))))
+        for searched in (Corpus.of(rows, "id"), replace(crowded, n_sets=10**8))
+    )
+    assert alone == among_many and 500 < len(alone) < 900
+
+
+def test_nearest_sets_in_large_families_without_all_their_pairs(spark, monkeypatch):
+    """Two families full of ties that touch each other, and sets outside both."""
+    monkeypatch.setattr(spanning, "LARGE_FAMILY", 100)
+    monkeypatch.setattr(closest, "BLOCK_SETS", 200)
+    monkeypatch.setattr(closest, "ELEMENTS_PER_PRODUCT", 16)
+    draw, sets = random.Random(8), {key: elements for key, elements in random_sets(5, 60).items() if elements}
+    for key in range(1000, 1800):
+        own = [-key] if key % 2 else draw.sample(range(20_000, 20_040), 3)
+        sets[key] = frozenset([*range(10_000 + key % 2 * 45, 10_060 + key % 2 * 45), *own])
+    sets |= {2000 + shift: frozenset(range(10_000 + shift, 10_060 + shift)) for shift in (18, 22, 26)}
+    texts = [(key, None, " ".join(f"w{element + 9000}" for element in elements)) for key, elements in sets.items()]
+    articles = spark.createDataFrame(texts, "page_id long, title string, text string")
+
+    def nearest(key, among):
+        return sorted((gap, other) for other in among if (gap := distance(sets[key], sets[other])) <= 0.5)
+
+    ranked = {key: nearest(key, sets.keys() - {key}) for key in sets}
+    expected = [(key, rank, other, gap) for key in sets for rank, (gap, other) in enumerate(ranked[key][:5], 1)]
+    assert_same_rows(nearest_neighbours(articles), expected)
+    n_listed = closest.closest_within(token_corpus(articles, "page_id"), 5, 0.5).count()
+    assert n_listed < sum(map(len, ranked.values())) / 10
+
+    best = {key: [*nearest(key, [other for other in sets if other % 3]), (None, None)][0] for key in sets}
+    found = closest_articles(articles.selectExpr("page_id AS doc_id", "text"), articles.filter("page_id % 3 != 0"))
+    assert_same_rows(found, [(key, other, None, gap) for key, (gap, other) in best.items()])
 
 
 @pytest.mark.parametrize("rows_per_band", [1, 4, 8])
@@ -201,7 +234,7 @@ def test_the_hash_functions_miss_as_often_as_theory_says(spark, rows_per_band):
     rows = spark.range(8000).selectExpr("id", "sequence(id div 2 * 50, id div 2 * 50 + 29 + id % 2 * 10) AS elements")
     settings = SearchSettings(num_hash_tables=1, rows_per_band=rows_per_band, max_distance=0.26)
     n_found = minhash_pairs(Corpus.of(rows, "id"), settings).count()
-    assert n_found / 4000 == pytest.approx(1 - Banding.of(settings, 8000).miss_chance(0.25), abs=0.025)
+    assert n_found / 4000 == pytest.approx(1 - Banding.of(settings).miss_chance(0.25), abs=0.025)
 
 
 def test_the_result_depends_on_the_seed_but_not_on_the_partitioning(spark):

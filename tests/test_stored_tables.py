@@ -2,12 +2,14 @@
 
 import random
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 
 from tests.awkward_tables import dump_xml, numbered, page_xml
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import InjectedFailure, failing_commit
+from twinsift.operators.similarity import buckets
 from twinsift.plans.article_tables import DumpArticleTable, LiveArticleTable
 from twinsift.plans.pair_tables import LivePairTable, PairHistory
 from twinsift.sources import stored_tables
@@ -32,7 +34,9 @@ def articles(spark, *texts):
     )
 
 
-def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rows_per_bucket", [1000, 3])
+def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", rows_per_bucket)
     monkeypatch.setattr(stored_tables, "MAX_FOLDERS", 3)
     table, draw, states = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"]), random.Random(1), [{}]
     for _ in range(8):
@@ -43,6 +47,7 @@ def test_upserts_and_compaction_agree_with_a_dictionary(spark, tmp_path, monkeyp
         expected = [(key, value) for key, (value, deleted) in state.items() if not deleted]
         assert_same_rows(table.read(before=version), expected)
         assert_same_rows(table.lookup(spark.range(4).toDF("key"), 4, version), [row for row in expected if row[0] < 4])
+    assert_same_rows(table.having(spark.range(1, 2).toDF("value"), 1), [row for row in expected if row[1] == 1])
 
 
 def test_compaction_leaves_a_large_folder_alone(spark, tmp_path, monkeypatch):
@@ -101,6 +106,15 @@ def test_a_refresh_that_breaks_off_can_be_run_again(spark, tmp_path):
     assert_same_rows(table.changes_since(1), [(0, 1, 0.0, None, "removed"), (1, 2, None, 0.0, "added")])
 
 
+def test_a_refresh_does_not_shuffle_unrelated_pages(spark, tmp_path, monkeypatch):
+    table = LivePairTable(spark, str(tmp_path))
+    table.start(articles(spark, TEXT, *(numbered(f"page{n}_", 0, 10) for n in range(300))))
+    monkeypatch.setattr(buckets, "KEYS_PER_CELL", 500)
+    with patch.object(buckets, "_route", wraps=buckets._route) as route:
+        assert table.refresh(edits(spark, (2, 7, "edit", f"{TEXT} more")))
+    assert [call.args[0].select("handle").distinct().count() for call in route.call_args_list] == [1, 2]
+
+
 def test_history_is_the_same_in_any_order_of_merging(spark, tmp_path):
     runs = spark.range(3).selectExpr("id AS run_id", "timestamp_seconds(-id) AS started_at")
     rows = [(0, 2, "B", 1, "A", 0.2), (2, 1, "A", 2, "B", 0.0), (0, 1, "A", 2, "B", 0.1), (7, 1, "A", 2, None, 0.3)]

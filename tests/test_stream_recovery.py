@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import numbered, page_xml, write_awkward_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import failing_commit
+from twinsift.plans.search import article_versions, near_duplicates
 from twinsift.queries.inputs import site_articles
 from twinsift.settings import SearchSettings
 from twinsift.sources.dumps import parse_pages
@@ -68,3 +69,13 @@ def test_an_index_cannot_be_continued_with_other_settings(spark, tmp_path):
     DumpPairStream(spark, str(tmp_path))
     with pytest.raises(ValueError, match="other settings"):
         DumpPairStream(spark, str(tmp_path), SearchSettings(seed=7))
+
+
+def test_the_stream_finds_and_misses_the_same_pairs_as_the_batch_job(spark, tmp_path):
+    records = [(page_xml(n, numbered(f"pair{n // 2}_", 0, 100 if n % 2 else 71)),) for n in range(200)]
+    pages, settings = parse_pages(spark.createDataFrame(records, "page_xml string")), SearchSettings(num_hash_tables=1)
+    expected = rows_of(near_duplicates(article_versions(pages).select("page_id", "text"), settings))
+    job = DumpPairStream(spark, f"{tmp_path}/job", settings)
+    deliveries = pages.filter("id % 3 = 0"), pages.filter("id % 3 > 0")
+    assert_same_rows(job.replay(deliveries, f"{tmp_path}/inbox", pages.schema.toDDL()), expected)
+    assert 50 < len(expected) < 90

@@ -1,8 +1,9 @@
 """How the token set of a page moves from version to version in the change feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from twinsift.frames import with_distance
+from twinsift.frames import with_distance, with_group_facts
 from twinsift.functions.text import token_codes
 from twinsift.operators.ordering import number_rows, with_previous
 from twinsift.runtime import materialize
@@ -30,9 +31,15 @@ def distances_to_previous(edits: DataFrame) -> DataFrame:
     )
 
 
-def find_reverts(history: DataFrame) -> DataFrame:
-    """The versions that return their page to an earlier set. ``history`` has each version once, with a ``set_id``."""
-    numbered = number_rows(history, ["page_id", *EDIT_ORDER], "version_no")
+def number_versions(history: DataFrame) -> DataFrame:
+    """Add ``version_no``, which counts the given versions of each page from 0."""
+    placed = number_rows(history, ["page_id", *EDIT_ORDER], "place")
+    placed = with_group_facts(placed, placed.groupBy("page_id").agg(F.min("place").alias("first_place")), "page_id")
+    return placed.selectExpr(*history.columns, "place - first_place AS version_no")
+
+
+def find_reverts(numbered: DataFrame) -> DataFrame:
+    """The versions that return their page to an earlier ``set_id``, among versions with their ``version_no``."""
     return (
         with_previous(numbered, ["page_id", "set_id"], ["version_no"], ["rev_id", "version_no"])
         .selectExpr(

@@ -3,15 +3,16 @@
 Only sets with a key in common can pair; the sets that hold one key are a *bucket*. The join has four steps:
 
 1. Keys are hashed into *cells*. A set is shuffled once to each cell in which it has keys, as a small sketch.
+   Where that would be many times, bare keys are shuffled first, and those that no other set holds are dropped.
 2. The sets of a cell with overfull buckets are dealt into blocks, and each pair of blocks is a *tile* of its own.
    So the work of a task is bounded even if most sets hold the same key.
 3. In each tile, sizes and sketches rule out nearly all sets that merely share a key (see :mod:`.screening`).
-4. The remaining candidates are joined with their elements and measured.
+4. The sets of the remaining candidates, and no others, are shuffled with their elements and measured.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import broadcast_if_few, never_broadcast, with_distance
+from twinsift.frames import broadcast_if_few, never_broadcast, with_distance, with_group_facts
 from twinsift.functions.ragged import owners, pack, ranges, unpack
 from twinsift.operators.similarity.screening import NO_KEY, UNLIMITED_REACH, screen_tile
-from twinsift.runtime import counted, measured, shuffle_partitions, task_count
+from twinsift.runtime import counted, materialize, measured, shuffle_partitions, task_count
 
 KEYS_PER_CELL = 1_000_000
 # A tile holds about as much work as one bucket of this many sets.
@@ -33,6 +34,8 @@ LOAD_SAMPLING = 64
 KEY_COST = 200
 # From this ratio of sizes on, the small side of a join is looked up in the large side.
 LOOKUP_RATIO = 8
+# Sending a sketch to more cells than this costs more than finding out first which of its keys are shared.
+MAX_SKETCH_COPIES = 16
 
 # A short stand-in for set_id. Should two sets share one, both are measured.
 _HANDLE = "xxhash64(set_id)"
@@ -104,10 +107,34 @@ def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _route(sets: KeyedSets, n_cells: int) -> DataFrame:
+def _outlines(n_cells: int, *sides: KeyedSets) -> list[DataFrame]:
+    """What each side sends to the cells. If that would be much, keys that can meet nothing are left out."""
+    copies = min(n_cells, sum(side.n_keys for side in sides) / max(sum(side.n_sets for side in sides), 1))
+    if copies <= MAX_SKETCH_COPIES or sides[-1].wanted_keys is not None:
+        return [side.outline() for side in sides]
+    outlines = [materialize(side.outline()) for side in sides]
+    entries = [
+        outline.selectExpr("handle", "posexplode(arrays_zip(keys, reaches))").selectExpr(
+            "handle", "col.keys AS key", "-col.reaches AS nearness", "pos", f"{number} AS side"
+        )
+        for number, outline in enumerate(outlines)
+    ]
+    met = F.expr("count(*) > 1" if len(sides) == 1 else "min(side) < max(side)").alias("met")
+    shared = reduce(DataFrame.union, entries).groupBy("key").agg(met).filter("met")
+
+    def thinned(outline: DataFrame, own: DataFrame) -> DataFrame:
+        kept = with_group_facts(own, shared, "key", "left_semi").groupBy("handle")
+        kept = kept.agg(F.expr("sort_array(collect_list(struct(nearness, pos, key))) AS kept"))
+        kept = kept.selectExpr("handle", "kept.key AS keys", "transform(kept, entry -> -entry.nearness) AS reaches")
+        return outline.drop("keys", "reaches").join(never_broadcast(kept), "handle")
+
+    return list(map(thinned, outlines, entries))
+
+
+def _route(outline: DataFrame, n_cells: int) -> DataFrame:
     """One row per set and cell, with its keys in that cell and the key that precedes each in the set."""
     schema = f"{_OUTLINE}, keys array<bigint>, reaches array<int>, preceding array<bigint>, cell bigint"
-    return sets.outline().mapInArrow(partial(_split_by_cell, n_cells), schema)
+    return outline.mapInArrow(partial(_split_by_cell, n_cells), schema)
 
 
 def _with_blocks(routed: DataFrame, load: Load, n_cells: int, name: str) -> DataFrame:
@@ -124,7 +151,7 @@ def _with_blocks(routed: DataFrame, load: Load, n_cells: int, name: str) -> Data
 
 def _tiles_within(sets: KeyedSets, n_cells: int) -> DataFrame:
     """One tile per unordered pair of blocks. ``side`` is -1 or 1 for the two blocks, 0 where a block meets itself."""
-    routed = _with_blocks(_route(sets, n_cells), sets.load, n_cells, "blocks")
+    routed = _with_blocks(_route(*_outlines(n_cells, sets), n_cells), sets.load, n_cells, "blocks")
     dealt = routed.selectExpr("*", "pmod(handle, blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
     return dealt.selectExpr(
         "* EXCEPT (blocks, own, other)",
@@ -136,14 +163,15 @@ def _tiles_within(sets: KeyedSets, n_cells: int) -> DataFrame:
 def _tiles_across(left: KeyedSets, right: KeyedSets, n_cells: int) -> DataFrame:
     """One tile per block of ``left`` (``side`` -1) and block of ``right`` (``side`` 1), numbered row by row."""
 
-    def tiles(sets: KeyedSets, side: int, numbers: str) -> DataFrame:
-        routed = _with_blocks(_route(sets, n_cells), left.load, n_cells, "height")
+    def tiles(outline: DataFrame, side: int, numbers: str) -> DataFrame:
+        routed = _with_blocks(_route(outline, n_cells), left.load, n_cells, "height")
         routed = _with_blocks(routed, right.load, n_cells, "width")
         return routed.selectExpr("* EXCEPT (height, width)", f"explode({numbers}) AS tile", f"{side} AS side")
 
     one_row = "sequence(pmod(handle, height) * width, (pmod(handle, height) + 1) * width - 1)"
     one_column = "sequence(pmod(handle, width), height * width - 1, width)"
-    return tiles(left, -1, one_row).unionByName(tiles(right, 1, one_column))
+    of_left, of_right = _outlines(n_cells, left, right)
+    return tiles(of_left, -1, one_row).unionByName(tiles(of_right, 1, one_column))
 
 
 def _screened(tiles: DataFrame, n_cells: int, *loads: Load) -> DataFrame:
@@ -180,9 +208,16 @@ def _with_sets(candidates: DataFrame, left: DataFrame, right: DataFrame) -> Data
     return candidates.drop("handle_a", "handle_b")
 
 
+def _taking_part(sets: DataFrame, candidates: DataFrame, n_candidates: int, *handles: str) -> DataFrame:
+    """The sets that are in a candidate, picked out during the scan if they are few."""
+    hits = broadcast_if_few(candidates.select(F.explode(F.array(*handles)).alias("hit")), len(handles) * n_candidates)
+    return sets.join(hits, F.expr(f"{_HANDLE} = hit"), "left_semi")
+
+
 def _verified(candidates: DataFrame, left: DataFrame, right: DataFrame, inclusive: bool) -> DataFrame:
     pairs = with_distance(_with_sets(candidates, left, right), "elements_a", "elements_b")
-    close = f"scope_a = scope_b AND jaccard_dist {'<=' if inclusive else '<'} max_distance_a"
+    # As a plain condition, equal scopes would become a key of one join, and the two could not share a shuffle.
+    close = f"jaccard_dist {'<=' if inclusive else '<'} if(scope_a = scope_b, max_distance_a, -1)"
     return pairs.filter(close).drop("max_distance_a", "max_distance_b")
 
 
@@ -191,7 +226,9 @@ def join_within(sets: KeyedSets, inclusive: bool) -> DataFrame:
 
     A pair has the columns of its sets, suffixed ``_a`` and ``_b``, and ``n_common``, ``n_union``, ``jaccard_dist``.
     """
-    return _verified(_candidates_within(sets), sets.rows, sets.rows, inclusive)
+    candidates, n_candidates = counted(_candidates_within(sets))
+    fetched = _taking_part(sets.rows, candidates, n_candidates, "handle_a", "handle_b")
+    return _verified(candidates, fetched, fetched, inclusive)
 
 
 def join_across(left: KeyedSets, right: KeyedSets, inclusive: bool) -> DataFrame:
@@ -199,13 +236,11 @@ def join_across(left: KeyedSets, right: KeyedSets, inclusive: bool) -> DataFrame
 
     If ``left`` is far smaller, as a batch of a stream is, ``right`` is scanned but only its hits are shuffled.
     """
-    if right.n_keys <= max(KEYS_PER_CELL, LOOKUP_RATIO * left.n_keys):
-        return _verified(_candidates_across(left, right), left.rows, right.rows, inclusive)
-    left_keys = broadcast_if_few(*counted(left.rows.selectExpr("explode(keys) AS key")))
-    candidates, n_candidates = counted(_candidates_across(left, replace(right, wanted_keys=left_keys)))
-    hits = broadcast_if_few(candidates.select("handle_b"), n_candidates)
-    fetched = right.rows.join(hits, F.expr(f"{_HANDLE} = handle_b"), "left_semi")
-    return _verified(candidates, left.rows, fetched, inclusive)
+    if right.n_keys > max(KEYS_PER_CELL, LOOKUP_RATIO * left.n_keys):
+        right = replace(right, wanted_keys=broadcast_if_few(*counted(left.rows.selectExpr("explode(keys) AS key"))))
+    candidates, n_candidates = counted(_candidates_across(left, right))
+    fetched_a = _taking_part(left.rows, candidates, n_candidates, "handle_a")
+    return _verified(candidates, fetched_a, _taking_part(right.rows, candidates, n_candidates, "handle_b"), inclusive)
 
 
 def sharing_a_key(sets: DataFrame, keys: Column, n_sets: int, n_keys: int) -> DataFrame:

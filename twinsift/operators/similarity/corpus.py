@@ -6,7 +6,7 @@ only count use the number of copies; :func:`expand` spells out the rows behind t
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ class Members:
     @classmethod
     def of(cls, rows: DataFrame) -> "Members":
         """Members whose copies have not been counted yet."""
+        rows, n_rows = counted(rows)
+        if n_rows <= COPIES_PER_BLOCK:
+            return cls(rows, None)
         copies = rows.groupBy("set_id").agg(F.count("*").alias("copies"))
         crowded, n_crowded = counted(_crowded(copies))
         return cls(rows, crowded if n_crowded else None)
@@ -64,7 +67,14 @@ class Corpus:
         part unless ``keep_empty`` is set. ``per_set`` names columns that are equal for all copies of a set and
         are wanted in ``sets``.
         """
-        items, n_items = counted(_with_set_id(rows))
+        items, n_items = counted(with_set_id(rows))
+        return cls.of_items(items, n_items, id_column, keep_empty=keep_empty, per_set=per_set)
+
+    @classmethod
+    def of_items(
+        cls, items: DataFrame, n_items: int, id_column: str, *, keep_empty: bool = False, per_set: Sequence[str] = ()
+    ) -> "Corpus":
+        """Like :meth:`of`, for rows from :func:`with_set_id` that the caller has stored and counted."""
         grouped = (
             (items if keep_empty else items.filter(F.size("elements") > 0))
             .groupBy("set_id")
@@ -80,6 +90,10 @@ class Corpus:
         _log.info("collapsed %d rows into %s", n_items, figures)
         return cls(items, sets, id_column, n_items, **figures)
 
+    def part(self, condition: str) -> "Corpus":
+        """Only the sets that meet a condition, for searching. The counts stay as upper bounds."""
+        return replace(self, sets=self.sets.filter(condition))
+
     def members(self, *reported: str) -> Members:
         """The rows by their id, with the ``reported`` columns."""
         rows = self.items.select("set_id", self.id_column, *reported)
@@ -98,7 +112,7 @@ def _crowded(sets: DataFrame) -> DataFrame:
     return crowded.selectExpr("set_id", f"ceil(copies / {COPIES_PER_BLOCK}) AS blocks")
 
 
-def _with_set_id(rows: DataFrame) -> DataFrame:
+def with_set_id(rows: DataFrame) -> DataFrame:
     """Add ``set_id``, which depends on ``scope`` and ``elements`` alone, and a common ``scope`` if there is none."""
     scoped = rows if "scope" in rows.columns else rows.withColumn("scope", F.lit(0))
     return scoped.withColumn("set_id", fingerprint("scope", "elements"))

@@ -27,8 +27,10 @@ MAX_ROWS_PER_BAND = 12
 CHANCE_SIMILARITY = 0.2
 # Hashing one set with one function costs as much as so many meetings of two sets in a bucket.
 FUNCTION_COST = 2
-# Smaller inputs are cheap with any banding, so they all get the same one.
-FEWEST_PLANNED_SETS = 100_000
+# Every input gets the banding that suits this many sets, so that other pages never decide whether a pair is found.
+PLANNED_SETS = 10_000_000
+# At wide thresholds, longer bands would need so many keys that a set no longer travels well.
+MAX_BANDS_PER_TABLE = 200
 
 _log = logging.getLogger(__name__)
 
@@ -41,21 +43,24 @@ class Banding:
     rows: int
 
     @classmethod
-    def of(cls, settings: SearchSettings, n_sets: int) -> "Banding":
-        """The cheapest banding for this many sets that has the recall the settings ask for."""
+    def of(cls, settings: SearchSettings) -> "Banding":
+        """The cheapest banding for a large input that has the recall the settings ask for."""
         if not 0 < settings.max_distance < 1:
             return cls(settings.num_hash_tables, 1 if settings.max_distance else MAX_ROWS_PER_BAND)
-        choices = [settings.rows_per_band] if settings.rows_per_band else range(1, MAX_ROWS_PER_BAND + 1)
-        return min((cls._with_rows(settings, rows) for rows in choices), key=lambda banding: banding._cost(n_sets))
+        if settings.rows_per_band:
+            return cls._with_rows(settings, settings.rows_per_band)
+        choices = (cls._with_rows(settings, rows) for rows in range(1, MAX_ROWS_PER_BAND + 1))
+        most_bands = MAX_BANDS_PER_TABLE * settings.num_hash_tables
+        return min((banding for banding in choices if banding.bands <= most_bands), key=cls._cost)
 
     @classmethod
     def _with_rows(cls, settings: SearchSettings, rows: int) -> "Banding":
         per_table = math.log(settings.max_distance) / math.log1p(-((1 - settings.max_distance) ** rows))
         return cls(math.ceil(settings.num_hash_tables * per_table - TOLERANCE), rows)
 
-    def _cost(self, n_sets: int) -> float:
+    def _cost(self) -> float:
         """The work per set: hashing it, shuffling its keys, and meeting unrelated sets by chance."""
-        chance_meetings = max(n_sets, FEWEST_PLANNED_SETS) / 2 * CHANCE_SIMILARITY**self.rows
+        chance_meetings = PLANNED_SETS / 2 * CHANCE_SIMILARITY**self.rows
         return self.bands * (self.rows * FUNCTION_COST + KEY_COST + chance_meetings)
 
     def miss_chance(self, distance: float) -> float:
@@ -106,12 +111,12 @@ def _keyed(corpus: Corpus, banding: Banding, settings: SearchSettings) -> KeyedS
 
 def minhash_pairs(corpus: Corpus, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Pairs of non-empty sets strictly below ``settings.max_distance``. Copies of a set are never missed."""
-    pairs = join_within(_keyed(corpus, Banding.of(settings, corpus.n_sets), settings), inclusive=False)
+    pairs = join_within(_keyed(corpus, Banding.of(settings), settings), inclusive=False)
     copies = corpus.pairs_of_copies().filter((F.col("n_union") > 0) & (F.col("jaccard_dist") < settings.max_distance))
     return pairs.unionByName(copies)
 
 
 def minhash_matches(corpus: Corpus, other: Corpus, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Like :func:`minhash_pairs`, for a set of ``corpus`` (side ``a``) and a set of ``other``."""
-    banding = Banding.of(settings, min(corpus.n_sets, other.n_sets))
+    banding = Banding.of(settings)
     return join_across(_keyed(corpus, banding, settings), _keyed(other, banding, settings), inclusive=False)

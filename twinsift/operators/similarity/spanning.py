@@ -5,7 +5,7 @@ families are found first, by measuring sets against a few random leaders. The ex
 that does not lie inside one such family, and the groups come out exactly, however well the leaders were chosen.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from twinsift.operators.similarity.corpus import Corpus
 from twinsift.operators.similarity.exact import exact_matches, exact_pairs
 from twinsift.operators.similarity.lsh import Banding, with_band_keys
 from twinsift.runtime import counted, materialize, measured
-from twinsift.settings import SEED
+from twinsift.settings import MAX_DISTANCE, SEED
 
 # Below this size, measuring all pairs of a family costs less than setting it apart.
 LARGE_FAMILY = 1024
@@ -26,14 +26,17 @@ LARGE_FAMILY = 1024
 SAMPLED_PER_FAMILY = 32
 # Bands so long that a crowded bucket holds a family, not pages with the same common words.
 LEADER_BANDING = Banding(bands=16, rows=8)
+# The looser families of a wide threshold need shorter bands, or many of their members would meet no leader.
+WIDE_LEADER_BANDING = Banding(bands=24, rows=4)
 
 
 def _as_links(set_pairs: DataFrame) -> DataFrame:
     return set_pairs.selectExpr("first_id_a AS low", "first_id_b AS high")
 
 
-def _band_entries(sets: DataFrame) -> DataFrame:
-    return with_band_keys(sets, LEADER_BANDING, SEED).selectExpr("first_id", "explode(keys) AS key")
+def _band_entries(sets: DataFrame, max_distance: float) -> DataFrame:
+    banding = LEADER_BANDING if max_distance <= MAX_DISTANCE else WIDE_LEADER_BANDING
+    return with_band_keys(sets, banding, SEED).selectExpr("first_id", "explode(keys) AS key")
 
 
 def _links_to_leaders(corpus: Corpus, max_distance: float) -> DataFrame | None:
@@ -41,14 +44,14 @@ def _links_to_leaders(corpus: Corpus, max_distance: float) -> DataFrame | None:
     if corpus.n_sets < LARGE_FAMILY:
         return None
     leaders, n_leaders = counted(
-        _band_entries(corpus.sets.filter(f"pmod(hash(set_id), {LARGE_FAMILY}) < {SAMPLED_PER_FAMILY}"))
+        _band_entries(corpus.sets.filter(f"pmod(hash(set_id), {LARGE_FAMILY}) < {SAMPLED_PER_FAMILY}"), max_distance)
         .groupBy("key")
         .agg(F.expr("min_by(first_id, xxhash64(key, first_id)) AS leader"), F.count("*").alias("n_sampled"))
         .filter(F.col("n_sampled") >= SAMPLED_PER_FAMILY / 2)
     )
     if not n_leaders:
         return None
-    led = _band_entries(corpus.sets).join(broadcast_if_few(leaders, n_leaders), "key")
+    led = _band_entries(corpus.sets, max_distance).join(broadcast_if_few(leaders, n_leaders), "key")
     candidates = led.filter("first_id != leader").select("first_id", "leader").distinct()
     sets = never_broadcast(corpus.sets.select("first_id", "scope", "elements"))
     pairs = with_both_sides(candidates.toDF("first_id_a", "first_id_b"), sets, "first_id").filter("scope_a = scope_b")
@@ -56,11 +59,43 @@ def _links_to_leaders(corpus: Corpus, max_distance: float) -> DataFrame | None:
     return materialize(_as_links(close))
 
 
-def _numbered_families(links: DataFrame) -> DataFrame:
-    """The ``first_id`` of each set in a large family, and that ``family``'s number, counted from 0."""
-    members = materialize(clusters(links).filter(F.col("cluster_size") >= LARGE_FAMILY))
-    numbers = number_rows(members.select("cluster_id").distinct(), ["cluster_id"], "family")
-    return members.join(numbers, "cluster_id").selectExpr("node AS first_id", "family")
+@dataclass(frozen=True)
+class Families:
+    """The large families of a corpus: the ``links`` that hold them together, and each member's ``family`` number."""
+
+    links: DataFrame
+    members: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, corpus: Corpus, max_distance: float) -> "Families | None":
+        """Find the families; ``None`` if there is no sign of one. ``first_id`` must be unique over all scopes."""
+        links = _links_to_leaders(corpus, max_distance)
+        if links is None:
+            return None
+        members = materialize(clusters(links).filter(F.col("cluster_size") >= LARGE_FAMILY))
+        numbers = number_rows(members.select("cluster_id").distinct(), ["cluster_id"], "family")
+        members = members.join(numbers, "cluster_id").join(corpus.sets.selectExpr("first_id AS node", "set_id"), "node")
+        members, figures = measured(members.select("set_id", "family"), count=F.max("family") + 1)
+        return cls(links, members, **figures)
+
+    def labelled(self, corpus: Corpus) -> Corpus:
+        """The corpus with the ``family`` of each set, or null."""
+        return replace(corpus, sets=materialize(corpus.sets.join(self.members, "set_id", "left")))
+
+    def splits(self) -> list[tuple[str, str]]:
+        """Pairs of conditions that part any member from any set outside its family, one way round or the other."""
+        # The numbers of two different families differ in some bit.
+        bits = range(max(self.count - 1, 0).bit_length())
+        splits = [(f"bit_get(family, {bit}) = 0", f"bit_get(family, {bit}) = 1") for bit in bits]
+        return [("family IS NULL", "family IS NOT NULL"), *splits] if self.count else []
+
+    def pairs_outside(self, labelled: Corpus, max_distance: float, inclusive: bool) -> DataFrame:
+        """All exact pairs but those inside a family. A pair between two families may come more than once."""
+        searches = [exact_pairs(labelled.part("family IS NULL"), max_distance, inclusive=inclusive)]
+        for one, other in self.splits():
+            searches.append(exact_matches(labelled.part(one), labelled.part(other), max_distance, inclusive=inclusive))
+        return reduce(DataFrame.unionByName, searches)
 
 
 def spanning_links(corpus: Corpus, max_distance: float) -> DataFrame:
@@ -68,19 +103,8 @@ def spanning_links(corpus: Corpus, max_distance: float) -> DataFrame:
 
     A set with copies is linked to itself. The ids of the corpus must be unique over all scopes.
     """
-    led = _links_to_leaders(corpus, max_distance)
-    if led is None:
+    families = Families.of(corpus, max_distance)
+    if families is None:
         return _as_links(exact_pairs(corpus, max_distance, inclusive=False))
-    labelled = corpus.sets.join(_numbered_families(led), "first_id", "left")
-    sets, figures = measured(labelled, n_families=F.max("family") + 1)
-
-    def part(condition: str) -> Corpus:
-        return replace(corpus, sets=sets.filter(condition))
-
-    splits = [("family IS NULL", "family IS NOT NULL")] if figures["n_families"] else []
-    # The numbers of two different families differ in some bit.
-    bits = range(max(figures["n_families"] - 1, 0).bit_length())
-    splits += [(f"bit_get(family, {bit}) = 0", f"bit_get(family, {bit}) = 1") for bit in bits]
-    searches = [exact_pairs(part("family IS NULL"), max_distance, inclusive=False)]
-    searches += [exact_matches(part(one), part(other), max_distance, inclusive=False) for one, other in splits]
-    return reduce(DataFrame.union, map(_as_links, searches), led)
+    outside = families.pairs_outside(families.labelled(corpus), max_distance, inclusive=False)
+    return families.links.union(_as_links(outside))

@@ -1,12 +1,14 @@
 """Stored pair tables: the current pairs of a changing site, and the history of pairs over many runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import token_codes
 from twinsift.operators.edits import EDIT_ORDER
 from twinsift.operators.graph.links import links_of
-from twinsift.operators.similarity.corpus import Corpus, Members, expand, expand_across
+from twinsift.operators.similarity.corpus import Corpus, Members, expand, expand_across, with_set_id
 from twinsift.operators.similarity.exact import exact_matches, exact_pairs
 from twinsift.plans.article_tables import as_dumped, as_edited
 from twinsift.runtime import concurrently, counted
@@ -31,44 +33,55 @@ class PairTable(UpsertTable):
 
 
 class LivePairTable:
-    """The exact near-duplicate pairs of a site. A refresh searches only for the pages whose token set changed."""
+    """The exact near-duplicate pairs of a site.
+
+    A refresh searches only for the pages whose token set changed. It scans the stored sets, which are distinct
+    already, and shuffles only those that share a key with a changed one.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, max_distance: float = MAX_DISTANCE, rule: ArticleRule = ArticleRule()
     ):
         self.spark, self.max_distance, self.rule = spark, max_distance, rule
-        schema = "page_id bigint, elements array<bigint>, edited_at timestamp, rev_id bigint"
+        self.sets = AppendTable(spark, f"{folder}/sets", "set_id binary, scope int, elements array<bigint>, size int")
+        schema = "page_id bigint, set_id binary, edited_at timestamp, rev_id bigint"
         self.pages = UpsertTable(spark, f"{folder}/token_sets", schema, ["page_id"])
         self.pairs = PairTable(spark, f"{folder}/pairs")
 
     def _token_sets(self, states: DataFrame) -> DataFrame:
         """A removed page has no text and so an empty set, which pairs with nothing."""
-        return states.withColumn("elements", token_codes("text")).select(self.pages.columns)
+        return with_set_id(states.select("page_id", *EDIT_ORDER, token_codes("text").alias("elements")))
+
+    def _remember(self, corpus: Corpus) -> None:
+        self.sets.commit(self.sets.unseen(corpus.sets, ["set_id"]).withColumn("size", F.size("elements")))
 
     def start(self, articles: DataFrame) -> None:
         """Write the token sets and the pairs of a dump's articles, unless the table is started already."""
         if not self.pages.next_version():
             corpus = Corpus.of(self._token_sets(as_dumped(articles)), "page_id")
             set_pairs = exact_pairs(corpus, self.max_distance, inclusive=False)
-            self.pairs.commit(expand(set_pairs, corpus.members()), version=0)
+            pairs = expand(set_pairs, corpus.members())
+            concurrently(self.spark, lambda: self.pairs.commit(pairs, version=0), lambda: self._remember(corpus))
             self.pages.commit(corpus.items)
 
     def refresh(self, edits: DataFrame) -> bool:
         """Add, change and remove pairs as the edits require; say whether any pair did change.
 
-        The token sets are stored last, so a refresh that dies before that is simply done again.
+        The pages are stored last, so a refresh that dies before that is simply done again.
         """
         edited, n_edited = counted(self.pages.newer(self._token_sets(as_edited(edits, self.rule)), EDIT_ORDER))
         if not n_edited:
             return False
         before = self.pages.lookup(edited.select("page_id"), n_edited)
-        changed, everyone = concurrently(
-            self.spark,
-            lambda: Corpus.of(edited.join(before, ["page_id", "elements"], "left_anti"), "page_id"),
-            lambda: Corpus.of(self.pages.read().join(edited, "page_id", "left_anti").unionByName(edited), "page_id"),
-        )
-        matches = exact_matches(changed, everyone, self.max_distance, inclusive=False)
-        moved = self.pairs.renew(changed, matches, everyone.members())
+        changed = Corpus.of(edited.join(before, ["page_id", "set_id"], "left_anti"), "page_id")
+        self._remember(changed)
+        n_sets, n_elements = self.sets.read().agg(F.count("*"), F.sum("size")).first()
+        known = replace(changed, sets=self.sets.read().drop("size"), n_sets=n_sets, n_elements=n_elements or 0)
+        matches = exact_matches(changed, known, self.max_distance, inclusive=False)
+        matches, n_matches = counted(matches.select("set_id_a", "set_id_b", "jaccard_dist"))
+        partners = self.pages.having(matches.selectExpr("set_id_b AS set_id"), n_matches)
+        partners = partners.join(edited, "page_id", "left_anti").union(edited.select(self.pages.columns))
+        moved = self.pairs.renew(changed, matches, Members.of(partners.select("set_id", "page_id")))
         self.pages.commit(edited)
         return moved
 

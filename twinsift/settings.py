@@ -17,6 +17,10 @@ MAX_EVALUATED_DOCS = 400
 SCALING_FRACTIONS = (0.01, 0.02, 0.05, 0.1)
 REPORTED_PAIRS = 100
 
+# A scaling study leads up to a sample of at most this fraction. Larger samples get these small ones instead.
+MAX_STUDIED_FRACTION = 0.1
+SMALL_STUDY_FRACTIONS = (0.01, 0.02, 0.05)
+
 # The choices that the planning reports lay side by side.
 FEATURE_SIZE_CHOICES = (65536, 131072, 262144, 524288)
 HASH_TABLE_CHOICES = tuple(range(1, 21))
@@ -37,9 +41,9 @@ class SearchSettings:
     """Everything that steers one pair search.
 
     ``num_hash_tables`` sets the recall: a pair right at ``max_distance`` is missed with a chance of at most
-    ``max_distance ** num_hash_tables``, closer pairs less often. ``rows_per_band`` only trades hashing against
-    comparing, and is chosen from the size of the input when left out. ``num_partitions`` of 0 keeps the
-    partitioning of the input.
+    ``max_distance ** num_hash_tables``, closer pairs less often. ``rows_per_band`` trades hashing against
+    comparing; left out, it follows from the threshold. Whether a pair is found depends on these settings and its
+    two sets alone. ``num_partitions`` of 0 keeps the partitioning of the input.
     """
 
     sample_fraction: float = 1.0
@@ -67,3 +71,10 @@ def check_distance(max_distance: float) -> None:
     """Reject a threshold that is no Jaccard distance."""
     if not 0 <= max_distance <= 1:
         raise ValueError(f"max_distance must lie between 0 and 1, got {max_distance}")
+
+
+def study_fractions(sample_fraction: float) -> list[float]:
+    """The samples that a scaling study takes, unless told otherwise, ahead of a run on this fraction."""
+    if sample_fraction > MAX_STUDIED_FRACTION:
+        return list(SMALL_STUDY_FRACTIONS)
+    return [round(sample_fraction / 2**halvings, 4) for halvings in (2, 1, 0)]

@@ -3,24 +3,31 @@
 A batch is written to a folder of its own and counts once a marker file names it. So a job that dies half way
 leaves the table as it was, a repeated version is recognised, and a batch costs what it holds, not what the table
 holds. Nothing is ever deleted. Each table expects one writer at a time.
+
+A large batch is partitioned by a hash of its first column, and a lookup by that column reads only its own buckets.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.frames import broadcast_if_few, latest_per
-from twinsift.runtime import counted
+from twinsift.runtime import counted, store
 from twinsift.sources.files import list_names, size_in_bytes, write_text
 
 # Beyond so many folders, the recent ones are merged into one, which keeps reads short.
 MAX_FOLDERS = 32
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 16_384
 DELETED = "_deleted"
 _VERSION = "_version"
+_BUCKET = "hash_bucket"
 
 _log = logging.getLogger(__name__)
 
@@ -42,13 +49,15 @@ class AppendTable:
         """The rows now, or as they were before a version."""
         return self._scan(self._folders(before)).select(self.columns)
 
+    def ever(self, wanted: DataFrame, n_wanted: int, before: int | None = None) -> DataFrame:
+        """The stored rows, superseded ones too, that equal one of up to ``n_wanted`` rows in their columns."""
+        stored = self._scan(self._folders(before), wanted)
+        return stored.join(broadcast_if_few(wanted, n_wanted), wanted.columns, "left_semi")
+
     def lookup(self, wanted: DataFrame, n_wanted: int, before: int | None = None) -> DataFrame:
         """The rows that equal one of up to ``n_wanted`` rows in their columns, which updates must not change."""
         folders = self._folders(before)
-        if not folders:
-            return self._scan(folders).select(self.columns)
-        hits = self._scan(folders).join(broadcast_if_few(wanted, n_wanted), wanted.columns, "left_semi")
-        return self._current(hits, len(folders))
+        return self._current(self.ever(wanted, n_wanted, before) if folders else self._scan(folders), len(folders))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
         """Those of ``rows`` whose keys the table does not hold, each key once."""
@@ -77,13 +86,12 @@ class AppendTable:
 
     def _publish(self, rows: DataFrame, versions: range) -> bool:
         name = f"{versions[-1]:010d}-{len(versions):010d}-{uuid.uuid4().hex}"
-
-        def write(stored: DataFrame) -> DataFrame:
-            stored.write.parquet(f"{self.path}/{name}")
-            return stored
-
         marks = (f"{versions[-1]}L AS {_VERSION}", DELETED if DELETED in rows.columns else f"false AS {DELETED}")
-        _, n_rows = counted(rows.selectExpr(*self.columns, *marks).to(self._stored_schema), write)
+        rows = rows.selectExpr(*self.columns, *marks).to(self._stored_schema)
+        rows, n_rows = counted(rows, lambda marked: store(marked, name, self.path))
+        if (n_buckets := min(math.ceil(n_rows / ROWS_PER_BUCKET), MAX_BUCKETS)) > 1:
+            name, bucketed = f"{name}-{n_buckets}", rows.withColumn(_BUCKET, self._bucket(n_buckets))
+            bucketed.hint("rebalance", _BUCKET).write.parquet(f"{self.path}/{name}", partitionBy=_BUCKET)
         if n_rows:
             write_text(self.spark, f"{self.path}/_committed/{name}", "")
             _log.info("committed %d rows to %s/%s", n_rows, self.path, name)
@@ -98,11 +106,25 @@ class AppendTable:
                 folders = [folder for folder in folders if _versions_of(folder)[-1] not in versions] + [name]
         return folders
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _bucket(self, n_buckets: int) -> Column:
+        first = self._stored_schema[0]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(n_buckets))
+
+    def _scan(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """The stored rows, without the buckets that no ``wanted`` row falls into."""
         if not folders:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored_schema)
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        read = self.spark.read.schema(self._stored_schema).parquet
+        plain = [f"{self.path}/{name}" for name in folders if not _buckets_of(name)]
+        scans = [read(*plain)] if plain else []
+        for name in filter(_buckets_of, folders):
+            scan = read(f"{self.path}/{name}")
+            if wanted is not None and self.columns[0] in wanted.columns:
+                asked = wanted.select(self._bucket(_buckets_of(name))).distinct().collect()
+                scan = scan.filter(F.col(_BUCKET).isin([bucket for (bucket,) in asked]))
+            scans.append(scan.drop(_BUCKET))
+        return reduce(DataFrame.union, scans)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         """The stored rows that no later one supersedes."""
@@ -129,6 +151,11 @@ class UpsertTable(AppendTable):
         untouched = oldest.join(later.select(self.keys), self.keys, "left_anti")
         return self._current(later, len(folders) - 1).unionByName(untouched)
 
+    def having(self, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        """Like :meth:`lookup`, by columns that updates do change. Rows that ever matched are looked up by key."""
+        current = self.lookup(*counted(self.ever(wanted, n_wanted).select(self.keys)))
+        return current.join(broadcast_if_few(wanted, n_wanted), wanted.columns, "left_semi").select(self.columns)
+
     def newer(self, rows: DataFrame, order: Sequence[str], before: int | None = None) -> DataFrame:
         """Per key the latest of ``rows`` by ``order``, if it comes after the stored row."""
         rows = latest_per(rows, self.keys, order)
@@ -156,3 +183,8 @@ def _versions_of(folder: str) -> range:
     """A folder's name begins with the last version that it holds and the number of versions."""
     last, count = map(int, folder.split("-")[:2])
     return range(last - count + 1, last + 1)
+
+
+def _buckets_of(folder: str) -> int:
+    """The name of a partitioned folder ends with its number of buckets. Other folders have none."""
+    return int([*folder.split("-"), 0][3])

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.frames import broadcast_if_few, latest_per, with_group_facts
 from twinsift.functions.sets import fingerprint
 from twinsift.operators.articles import is_article_edit
-from twinsift.operators.edits import EDIT_ORDER, find_reverts, versions
+from twinsift.operators.edits import EDIT_ORDER, find_reverts, number_versions, versions
 from twinsift.operators.features import featurize
 from twinsift.plans.article_tables import as_edited
-from twinsift.runtime import concurrently, counted
+from twinsift.runtime import concurrently, counted, materialize
 from twinsift.settings import ArticleRule, SearchSettings
 from twinsift.sources.stored_tables import AppendTable, UpsertTable
 from twinsift.streaming.job import EDIT_SCHEMA, StreamJob
@@ -73,26 +74,43 @@ class IntakeCountStream(StreamJob):
 
 
 class RevertStream(StreamJob):
-    """Spots edits that return a page to an earlier token set. A late edit corrects the reverts stored for its page."""
+    """Spots edits that return a page to an earlier token set.
+
+    A batch redoes a page only from its earliest new edit on, so a late edit corrects the reverts after it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "page_id bigint, edited_at timestamp, rev_id bigint, set_id binary"
-        self.versions = AppendTable(spark, f"{folder}/versions", schema)
+        schema = "page_id bigint, edited_at timestamp, rev_id bigint, set_id binary, version_no bigint"
+        self.versions = UpsertTable(spark, f"{folder}/versions", schema, ["page_id", *EDIT_ORDER])
         schema = "rev_id bigint, page_id bigint, restored_rev_id bigint, n_undone bigint"
         self.reverts = UpsertTable(spark, f"{folder}/reverts", schema, ["rev_id", "page_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         arrived = versions(batch).withColumn("set_id", fingerprint("elements")).drop("elements")
-        fresh, n_fresh = counted(self.versions.unseen(arrived, ["rev_id"], version))
+        fresh, n_fresh = counted(self.versions.unseen(arrived, ["page_id", "rev_id"], version))
         if not n_fresh:
             return
-        pages = fresh.select("page_id")
-        history = self.versions.lookup(pages, n_fresh, version).unionByName(fresh)
+        order = F.struct(*EDIT_ORDER)
+        starts, n_pages = counted(fresh.groupBy("page_id").agg(F.min(order).alias("start")))
+        known = self.versions.ever(starts.select("page_id"), n_pages, version).select(self.versions.columns)
+        known = known.join(broadcast_if_few(starts, n_pages), "page_id")
+        earlier, later = known.filter(order < F.col("start")), known.filter(order > F.col("start"))
+
+        # A version's number only ever grows, so the greatest that is stored for it is the current one.
+        counts = earlier.groupBy("page_id").agg(F.expr("max(version_no) + 1 AS n_earlier"))
+        redone = number_versions(later.select(fresh.columns).distinct().union(fresh))
+        redone = with_group_facts(redone, counts, "page_id", "left")
+        redone, n_redone = counted(redone.selectExpr(*fresh.columns, "version_no + nvl(n_earlier, 0) AS version_no"))
+        same_set = ["page_id", "set_id"]
+        restorable = earlier.join(broadcast_if_few(redone.select(same_set), n_redone), same_set, "left_semi")
+        restorable = latest_per(restorable.drop("start"), same_set, ["version_no"])
+        reverts = find_reverts(materialize(restorable.unionByName(redone)))
+        stored = self.reverts.lookup(redone.select("rev_id"), n_redone, version)
         concurrently(
             self.spark,
-            lambda: self.versions.commit(fresh, version),
-            lambda: self.reverts.replace(self.reverts.lookup(pages, n_fresh, version), find_reverts(history), version),
+            lambda: self.versions.commit(redone, version),
+            lambda: self.reverts.replace(stored, reverts, version),
         )
 
     def result(self) -> DataFrame:

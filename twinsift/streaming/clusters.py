@@ -37,11 +37,15 @@ class ClusterStream(StreamJob):
         for end in ("low", "high"):
             links = links.join(known.toDF(end, f"{end}_cluster"), end, "left")
         between = links.selectExpr("coalesce(low_cluster, low) AS low", "coalesce(high_cluster, high) AS high")
-        merged = materialize(clusters(between))
-        new_pages = merged.join(known.selectExpr("cluster_id AS node").distinct(), "node", "left_anti")
-        renamed = broadcast_if_few(merged.filter("node != cluster_id").select("node", "cluster_id"), n_ends)
-        moved = self.pages.read(before=version).toDF("page_id", "node").join(renamed, "node")
-        return moved.select("page_id", "cluster_id").union(new_pages.select("node", "cluster_id"))
+        merged = materialize(clusters(between).drop("cluster_size"))
+        old_clusters = known.selectExpr("cluster_id AS node").distinct()
+        new_pages = merged.join(old_clusters, "node", "left_anti").selectExpr("node AS page_id", "cluster_id")
+        renamed, n_renamed = counted(merged.filter("node != cluster_id").join(old_clusters, "node"))
+        if not n_renamed:
+            return new_pages
+        # A page leaves a cluster only when that cluster's id goes out of use, so no outdated row can match.
+        moved = self.pages.lookup(renamed.selectExpr("node AS cluster_id"), n_renamed, version).toDF("page_id", "node")
+        return moved.join(broadcast_if_few(renamed, n_renamed), "node").drop("node").union(new_pages)
 
     def result(self) -> DataFrame:
         """Per cluster, its pages and links."""

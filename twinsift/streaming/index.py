@@ -6,36 +6,26 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.frames import broadcast_if_few
 from twinsift.operators.similarity.buckets import join_across
-from twinsift.operators.similarity.corpus import Corpus, Members
+from twinsift.operators.similarity.corpus import Corpus
 from twinsift.operators.similarity.lsh import Banding, indexed, searchable
-from twinsift.runtime import counted
+from twinsift.runtime import concurrently, counted
 from twinsift.settings import SearchSettings
 from twinsift.sources.files import list_names, write_text
 from twinsift.sources.stored_tables import AppendTable
 
-EXPECTED_SETS = 100_000
-
 
 class StoredIndex:
-    """The band keys of every distinct set seen so far.
+    """Every distinct set seen so far, and under each band key the sets that hold it.
 
     Keys are comparable only under the same settings, so these are recorded in the folder and checked on opening.
-    ``expected_sets`` chooses the banding; if it is far off, the search is slower but finds as much.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        element_type: str,
-        settings: SearchSettings,
-        expected_sets: int = EXPECTED_SETS,
-    ):
-        self.settings, self.banding = settings, Banding.of(settings, expected_sets)
+    def __init__(self, spark: SparkSession, folder: str, element_type: str, settings: SearchSettings):
+        self.spark, self.settings, self.banding = spark, settings, Banding.of(settings)
         schema = f"set_id binary, scope int, elements array<{element_type}>, sketch array<bigint>, keys array<bigint>"
-        self.sets = AppendTable(spark, folder, schema)
+        self.sets = AppendTable(spark, f"{folder}/sets", schema)
+        self.holders = AppendTable(spark, f"{folder}/holders", "key bigint, set_id binary")
         binding = asdict(replace(settings, num_partitions=0)) | asdict(self.banding)
         _pin(spark, f"{folder}/_settings", json.dumps(binding, indent=2))
 
@@ -44,16 +34,23 @@ class StoredIndex:
 
     def add(self, corpus: Corpus, version: int) -> None:
         """Index those sets of a corpus that are new."""
-        self.sets.commit(self._keyed(self.sets.unseen(corpus.sets, ["set_id"], version)), version)
-
-    def search(self, corpus: Corpus, members: DataFrame) -> tuple[DataFrame, Members]:
-        """The indexed sets (side ``b``) that are close to sets of the corpus, and their rows among ``members``."""
-        stored, limit = self.sets.read(), self.settings.max_distance
-        asked = searchable(self._keyed(corpus.sets), corpus.n_sets, self.banding, limit)
-        found = join_across(asked, searchable(stored, stored.count(), self.banding, limit), inclusive=False)
-        matches, n_matches = counted(found.select("set_id_a", "set_id_b", "jaccard_dist"))
-        matched = broadcast_if_few(matches.selectExpr("set_id_b AS set_id"), n_matches)
-        return matches, Members.of(members.join(matched, "set_id", "left_semi"))
+        fresh, n_fresh = counted(self._keyed(self.sets.unseen(corpus.sets, ["set_id"], version)))
+        if n_fresh:
+            held = fresh.selectExpr("explode(keys) AS key", "set_id")
+            concurrently(
+                self.spark, lambda: self.sets.commit(fresh, version), lambda: self.holders.commit(held, version)
+            )
+
+    def search(self, corpus: Corpus) -> tuple[DataFrame, int]:
+        """The indexed sets (side ``b``) that are close to sets of the corpus, and the number of these matches.
+
+        Only the sets that hold one of the corpus's keys are fetched.
+        """
+        keyed, limit = self._keyed(corpus.sets), self.settings.max_distance
+        held = self.holders.lookup(keyed.selectExpr("explode(keys) AS key"), corpus.n_sets * self.banding.bands)
+        nearby = searchable(*counted(self.sets.lookup(*counted(held.select("set_id").distinct()))), self.banding, limit)
+        found = join_across(searchable(keyed, corpus.n_sets, self.banding, limit), nearby, inclusive=False)
+        return counted(found.select("set_id_a", "set_id_b", "jaccard_dist"))
 
 
 def _pin(spark: SparkSession, folder: str, description: str) -> None:

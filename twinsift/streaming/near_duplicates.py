@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from twinsift.functions.text import token_codes
 from twinsift.operators.articles import is_article_edit
 from twinsift.operators.features import featurize
-from twinsift.operators.similarity.corpus import Corpus, expand_across, in_id_order
+from twinsift.operators.similarity.corpus import Corpus, Members, expand_across, in_id_order
 from twinsift.operators.similarity.lsh import minhash_matches
 from twinsift.plans.pair_tables import PairTable
 from twinsift.plans.search import article_versions, take_sample
 from twinsift.runtime import concurrently, measured
 from twinsift.settings import SearchSettings
 from twinsift.sources.stored_tables import AppendTable, UpsertTable
-from twinsift.streaming.index import EXPECTED_SETS, StoredIndex
+from twinsift.streaming.index import StoredIndex
 from twinsift.streaming.job import StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -26,17 +26,11 @@ def _elements(settings: SearchSettings) -> Column:
 class DumpPairStream(StreamJob):
     """The main job on the pages of arriving dump files. A newer version of an article withdraws its old pairs."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: SearchSettings = SearchSettings(),
-        expected_sets: int = EXPECTED_SETS,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, settings: SearchSettings = SearchSettings()):
         super().__init__(spark, folder)
         self.settings = settings
-        self.index = StoredIndex(spark, f"{folder}/index", "int", settings, expected_sets)
-        self.pages = UpsertTable(spark, f"{folder}/pages", "set_id binary, page_id bigint, rev_id bigint", ["page_id"])
+        self.index = StoredIndex(spark, f"{folder}/index", "int", settings)
+        self.pages = UpsertTable(spark, f"{folder}/pages", "page_id bigint, set_id binary, rev_id bigint", ["page_id"])
         self.pairs = PairTable(spark, f"{folder}/pairs")
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -47,7 +41,9 @@ class DumpPairStream(StreamJob):
             concurrently(
                 self.spark, lambda: self.pages.commit(changed.items, version), lambda: self.index.add(changed, version)
             )
-            self.pairs.renew(changed, *self.index.search(changed, self.pages.read().drop("rev_id")), version)
+            found, n_found = self.index.search(changed)
+            partners = self.pages.having(found.selectExpr("set_id_b AS set_id"), n_found)
+            self.pairs.renew(changed, found, Members.of(partners.select("set_id", "page_id")), version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -56,16 +52,10 @@ class DumpPairStream(StreamJob):
 class EditMatchStream(StreamJob):
     """Flags edits whose text nearly duplicates another article of the last dump."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: SearchSettings = SearchSettings(),
-        expected_sets: int = EXPECTED_SETS,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, settings: SearchSettings = SearchSettings()):
         super().__init__(spark, folder)
         self.settings = settings
-        self.index = StoredIndex(spark, f"{folder}/index", "bigint", settings, expected_sets)
+        self.index = StoredIndex(spark, f"{folder}/index", "bigint", settings)
         self.articles = AppendTable(spark, f"{folder}/articles", "set_id binary, page_id bigint")
         schema = "rev_id bigint, page_id bigint, matched_page_id bigint, jaccard_dist double"
         self.matches = AppendTable(spark, f"{folder}/matches", schema)
@@ -82,7 +72,8 @@ class EditMatchStream(StreamJob):
         arrived = qualifying.select("rev_id", "page_id", _elements(self.settings))
         edits = Corpus.of(self.matches.unseen(arrived, ["rev_id"], version), "rev_id")
         if edits.n_sets:
-            found, articles = self.index.search(edits, self.articles.read())
+            found, n_found = self.index.search(edits)
+            articles = Members.of(self.articles.lookup(found.selectExpr("set_id_b AS set_id"), n_found))
             matches = expand_across(found, edits.members("page_id"), articles).filter("page_id_a != page_id_b")
             matches = matches.select("rev_id_a", "page_id_a", "page_id_b", "jaccard_dist")
             self.matches.commit(matches.toDF(*self.matches.columns), version)
