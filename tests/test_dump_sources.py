@@ -2,16 +2,19 @@
 
 import bz2
 import random
+import tracemalloc
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 
 from tests.awkward_tables import dump_xml, page_xml
 from tests.compare import assert_same_rows, rows_of
 from twinsift.operators.dump_checks import audit_files
 from twinsift.plans.article_tables import validate_dump
-from twinsift.sources import dump_writer
-from twinsift.sources.dumps import parse_pages, read_dump
+from twinsift.plans.search import search_dump
+from twinsift.sources import dump_writer, fetched_files
+from twinsift.sources.dumps import UnreadableDumpError, parse_pages, read_dump, read_elements
 
 RECORDS = "record_id long, dump_file string, page_xml string"
 
@@ -42,6 +45,57 @@ def test_broken_pages_do_not_cost_their_neighbours(spark, tmp_path):
     assert_same_rows(texts_of(read_dump(spark, f"{tmp_path}/*.xml*")), [(number, "good") for number in range(6)] * 2)
 
 
+def test_pages_are_found_by_element_name_and_the_malformed_ones_are_reported(spark, tmp_path, caplog):
+    page = page_xml(1, "text")
+    in_cdata = page.replace("text</", f"<![CDATA[{page}<page ]]></")
+    good = [
+        page.replace("<page>", "<page\txml:lang='a>b'>"),
+        page.replace("page>", "page >"),
+        "<page />",
+        in_cdata,
+        page_xml(1, "text", more=f"<!--{page}--><pages><page>1</page></pages>"),
+        page.replace("text</", "<![CDATA[x]]></"),
+    ]
+    bad = [page[:-7], page[:40], "<page id='", page.replace("text</", "&</"), page[:-9], in_cdata.split("[<")[0] + "["]
+    pages = [element for pair in zip(bad, good) for element in pair]
+    (tmp_path / "dump.xml").write_bytes(dump_xml("<pagecount>6</pagecount>", *pages, f"<!-- {page} {page} -->"))
+    assert_same_rows(read_elements(spark, str(tmp_path)), [(xml,) for xml in (*good, *[None] * len(bad))])
+    assert f"skipped 6 malformed pages in file:{tmp_path}/dump.xml" in caplog.text
+
+
+@pytest.mark.parametrize("fault", ["not bzip2", "cut", "damaged"])
+def test_an_unreadable_file_is_named(spark, tmp_path, fault):
+    content = dump_xml(*(page_xml(n, f"text {n}") for n in range(50)))
+    packed = bz2.compress(content)
+    contents = {"not bzip2": content, "cut": packed[:-60], "damaged": packed[:90] + bytes(20) + packed[110:]}
+    (tmp_path / "bad one.xml.bz2").write_bytes(contents[fault])
+    with pytest.raises(UnreadableDumpError, match="bad one.xml.bz2 is"):
+        search_dump(spark, str(tmp_path), f"{tmp_path}/pairs")
+
+
+def test_fetched_files_give_the_same_pieces_in_chunks_of_any_size(monkeypatch):
+    draw = random.Random(2)
+    for _ in range(500):
+        monkeypatch.setattr(fetched_files, "CHUNK_BYTES", draw.choice((1, 5, 13, 999)))
+        xml = b"<" + b"".join(draw.choices([b"<page>", b"</page>", b"</export>", b"<pa", b"ge>", b" " * 11], k=12))
+        name, content = draw.choice([("a.xml", xml), ("a.bz2", bz2.compress(xml[:20]) + bz2.compress(xml[20:]))])
+        status, pieces = fetched_files.open_file(name, pa.py_buffer(content))
+        assert status == ("complete" if xml.rstrip().endswith(b"</export>") else "cut")
+        wanted = xml.split(b"<page>")[1:]
+        assert [piece.partition(b"</page>")[:2] for piece in pieces] == [p.partition(b"</page>")[:2] for p in wanted]
+
+
+def test_memory_for_a_fetched_file_does_not_grow_with_its_size():
+    stream, peaks = bz2.compress(page_xml(1, "word " * 2000).encode() * 100), []
+    for n_streams in (8, 64):
+        content = pa.py_buffer(stream * n_streams)
+        tracemalloc.start()
+        assert sum(1 for _ in fetched_files.open_file("a.bz2", content)[1]) == 100 * n_streams
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0] < 16 << 20
+
+
 def test_only_one_whole_page_element_is_well_formed(spark):
     page = page_xml(1, "text")
     good = [

@@ -1,5 +1,8 @@
 """Properties of the physical plans that matter only at scale, and so would go unnoticed in results."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +10,13 @@ from tests.awkward_tables import dump_xml, page_xml
 from tests.compare import rows_of
 from twinsift import frames
 from twinsift.operators.ordering import number_rows, with_previous
+from twinsift.operators.similarity import buckets
+from twinsift.operators.similarity.corpus import Corpus
+from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.plans.search import newest_features, read_sample
 from twinsift.queries import articles, runs
 from twinsift.settings import SearchSettings
+from twinsift.sources import stored_tables
 
 
 def executed_plan(result) -> str:
@@ -78,3 +85,35 @@ def test_a_page_is_parsed_and_tokenised_once(cramped, tmp_path):
     (tmp_path / "dump.xml").write_bytes(dump_xml(page_xml(1, "word " * 20)))
     plan = executed_plan(newest_features(read_sample(cramped, str(tmp_path), SearchSettings()), SearchSettings()))
     assert (plan.count("from_xml"), plan.count("regexp_extract_all"), plan.count("Python")) == (1, 1, 0)
+    assert plan.count("MapInArrow") == 1
+
+
+@pytest.fixture
+def mostly_unrelated(cramped):
+    """Of 2000 sets, only the first 20 form pairs."""
+    first = "if(id < 20, id div 2, id) * 100"
+    elements = f"sequence({first}, {first} + 40 + id % 2) AS elements"
+    return Corpus.of(cramped.range(2000).selectExpr("id", elements), "id")
+
+
+def test_only_the_sets_of_candidates_are_shuffled_with_their_elements_and_only_once(mostly_unrelated):
+    with patch.object(buckets, "_with_sets", wraps=buckets._with_sets) as fetch:
+        plan = executed_plan(minhash_pairs(mostly_unrelated))
+    assert fetch.call_args.args[1].count() == 20
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan) and re.search(r"ReusedExchange \[handle_b", plan)
+
+
+def test_with_many_cells_a_sketch_travels_only_with_shared_keys(mostly_unrelated, monkeypatch):
+    monkeypatch.setattr(buckets, "KEYS_PER_CELL", 4000)
+    with patch.object(buckets, "_route", wraps=buckets._route) as route:
+        assert minhash_pairs(mostly_unrelated).count() == 10
+    assert route.call_args.args[0].count() == 20
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(cramped, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 100)
+    table = stored_tables.AppendTable(cramped, str(tmp_path), "id long")
+    table.commit(cramped.range(2000))
+    found = table.lookup(cramped.range(7, 9), 2)
+    assert re.search(r"PartitionFilters: \[hash_bucket#\d+ IN \(\d+,\d+\)\]", executed_plan(found))
+    assert sorted(rows_of(found)) == [(7,), (8,)] and table.read().count() == 2000

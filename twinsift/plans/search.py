@@ -7,10 +7,12 @@ from twinsift.frames import latest_per, require_columns
 from twinsift.operators.articles import extract_articles, sample_articles
 from twinsift.operators.features import featurize
 from twinsift.operators.run_reports import closest_with_totals
-from twinsift.operators.similarity.corpus import Corpus, expand
+from twinsift.operators.similarity.corpus import Corpus, expand, with_set_id
 from twinsift.operators.similarity.lsh import minhash_pairs
+from twinsift.runtime import counted, store
 from twinsift.settings import REPORTED_PAIRS, ArticleRule, SearchSettings
-from twinsift.sources.dumps import read_dump
+from twinsift.sources.dumps import naming_bad_files, read_dump
+from twinsift.sources.files import lies_within
 from twinsift.sources.pair_files import read_pairs, write_pairs, write_pairs_csv
 
 
@@ -46,7 +48,8 @@ def find_pairs(
     """The near-duplicate pairs among rows with ``elements``: all other columns of both rows, and ``jaccard_dist``."""
     require_columns(features, [id_column, "elements"])
     reported = [name for name in features.columns if name not in (id_column, "elements")]
-    corpus = Corpus.of(features, id_column)
+    # Stored as Parquet, ids and titles are read back without the elements.
+    corpus = Corpus.of_items(*counted(with_set_id(features), store), id_column)
     pairs = expand(minhash_pairs(corpus, settings), corpus.members(*reported))
     return pairs.select(*(f"{name}_{side}" for side in "ab" for name in (id_column, *reported)), "jaccard_dist")
 
@@ -58,12 +61,15 @@ def near_duplicates(articles: DataFrame, settings: SearchSettings = SearchSettin
     return find_pairs(featurize(sample, settings.num_features, settings.min_token_length), settings)
 
 
+@naming_bad_files()
 def search_dump(
     spark: SparkSession, input_path: str, output_path: str, settings: SearchSettings = SearchSettings()
 ) -> None:
     """Find the near-duplicate articles of a dump and overwrite a Parquet folder with the pairs."""
     if not output_path:
         raise ValueError("the pair search needs an output path")
+    if input_path and lies_within(spark, input_path, output_path):
+        raise FileExistsError(f"{output_path} holds the input, {input_path}")
     write_pairs(find_pairs(newest_features(read_sample(spark, input_path, settings), settings), settings), output_path)
 
 

@@ -1,20 +1,35 @@
 """XML page dumps, plain or bzip2-compressed: reading them by path, and parsing their pages.
 
 Spark's XML reader gives a whole file to one task and loses the pages around a broken one. So a dump is read as
-text that is cut at every ``<page>`` tag, which splits both plain and compressed files between tasks, and each
-piece is parsed by itself.
+text that is cut wherever a page tag may begin, which splits both plain and compressed files between tasks, and each
+page is parsed by itself. Malformed pages are skipped with a warning. A file that cannot be read fails the job.
 """
 
+import logging
 import re
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
+from urllib.parse import unquote
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark import Accumulator, AccumulatorParam
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.sources.files import require_input
+from twinsift.sources.files import first_bytes, require_input
+from twinsift.sources.page_elements import CUT, page_elements
+
+BATCH_BYTES = 1 << 22
+BZIP2_MAGIC = b"BZh"
+FILES_CHECKED_AT_ONCE = 32
 
-PAGE_START = "<page>"
-PAGE_END = "</page>"
+_log = logging.getLogger(__name__)
 
 # The declared page schema. Numbers are read as text, so that a bad number does not count as broken XML.
 PAGE_SCHEMA = """struct<
@@ -25,7 +40,7 @@ PAGE_SCHEMA = """struct<
     >>
 >"""
 _PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false"}
-_READER_OPTIONS = {"lineSep": PAGE_START, "recursiveFileLookup": "true"}
+_READER_OPTIONS = {"lineSep": CUT.decode(), "recursiveFileLookup": "true"}
 _ONE_PAGE_ELEMENT = r"(?s)\A\s*<page(\s*/>|[\s>].*</page\s*>)\s*\z"
 
 _TYPED_PAGE = (
@@ -64,35 +79,96 @@ def parse_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def page_element(piece: Column | str) -> Column:
-    """The page in the text that follows a ``<page>`` tag; null if it is never closed or is not valid UTF-8."""
-    element = F.concat(F.lit(PAGE_START), F.substring_index(piece, PAGE_END, 1), F.lit(PAGE_END))
-    return F.when(F.contains(piece, F.lit(PAGE_END)), F.try_validate_utf8(element))
+class UnreadableDumpError(OSError):
+    """A dump file is damaged, cut short, or not of the kind that its name says."""
+
+
+@contextmanager
+def naming_bad_files() -> Iterator[None]:
+    """Around a job that reads dumps, turn Spark's trace for a damaged file into a plain error."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if found := re.search(r"FAILED_READ_FILE.*? reading file (\S+?)\.(?:\s|$)", str(error)):
+            raise UnreadableDumpError(f"{unquote(found[1])} is damaged or cut short") from error
+        raise
+
+
+def _require_bzip2(spark: SparkSession, uris: Sequence[str]) -> None:
+    """Spark would read a ``.bz2`` file that is something else as if it were empty."""
+    paths = [unquote(uri) for uri in uris if uri.endswith(".bz2")]
+    with ThreadPoolExecutor(FILES_CHECKED_AT_ONCE) as pool:
+        for path, start in zip(paths, pool.map(partial(first_bytes, spark, count=len(BZIP2_MAGIC)), paths)):
+            if start != BZIP2_MAGIC:
+                raise UnreadableDumpError(f"{path} is not a bzip2 file")
+
+
+class _SkippedPages(AccumulatorParam):
+    """Gathers the malformed pages of each stretch of a file, and warns once per stretch, however often it is read."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
 
+    def addInPlace(self, known: dict, news: dict) -> dict:
+        for uri, offset in news.keys() - known.keys():
+            _log.warning("skipped %d malformed pages in %s from byte %d", news[uri, offset], unquote(uri), offset)
+        known.update(news)
+        return known
 
-def _well_formed_pages(pieces: DataFrame) -> DataFrame:
-    pages = parse_pages(pieces.select(page_element("value").alias("page_xml")))
-    return pages.filter("well_formed").drop("page_xml", "well_formed")
+
+def _assemble(skipped: Accumulator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    pages, n_bytes, n_malformed = [], 0, Counter()
+    for (uri, offset), stretch in groupby(rows, key=lambda row: row[:2]):
+        pieces = (CUT + piece if offset or number else piece for number, (*_, piece) in enumerate(stretch))
+        for page in page_elements(pieces):
+            pages.append(page)
+            n_bytes += len(page or CUT)
+            n_malformed[uri, offset] += page is None
+            if n_bytes >= BATCH_BYTES:
+                yield pa.record_batch({"page_xml": pa.array(pages, pa.string())})
+                pages, n_bytes = [], 0
+    skipped.add(dict(+n_malformed))
+    yield pa.record_batch({"page_xml": pa.array(pages, pa.string())})
+
+
+def _elements(pieces: DataFrame) -> DataFrame:
+    spark = pieces.sparkSession
+    if not pieces.isStreaming:
+        _require_bzip2(spark, pieces.inputFiles())
+    skipped = spark.sparkContext.accumulator({}, _SkippedPages())
+    placed = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+    return placed.mapInArrow(partial(_assemble, skipped), "page_xml string")
+
+
+def _well_formed_pages(elements: DataFrame) -> DataFrame:
+    return parse_pages(elements).filter("well_formed").drop("page_xml", "well_formed")
+
+
+def read_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_xml`` of every page of a dump; null for each malformed one."""
+    require_input(spark, path)
+    return _elements(spark.read.options(**_READER_OPTIONS).text(path))
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The well-formed pages of a dump file, or of the files of a folder or glob pattern, by path or URI."""
-    require_input(spark, path)
-    return _well_formed_pages(spark.read.options(**_READER_OPTIONS).text(path))
+    return _well_formed_pages(read_elements(spark, path))
 
 
 def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The well-formed pages of files that :func:`list_dump_files` named. Their names are not patterns."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return _well_formed_pages(spark.read.options(**_READER_OPTIONS).text(literal))
+    return _well_formed_pages(_elements(spark.read.options(**_READER_OPTIONS).text(literal)))
 
 
 def stream_dump(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The well-formed pages of the dump files that arrive in a folder, as a stream."""
+    _require_bzip2(spark, list_dump_files(spark, folder).inputFiles())
     reader = spark.readStream.options(**_READER_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _well_formed_pages(reader.text(folder))
+    return _well_formed_pages(_elements(reader.text(folder)))
 
 
 def list_dump_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,44 +1,82 @@
 """Dump files that are stored whole in a table, as ``file_id``, ``file_name`` and ``file_bytes``."""
 
 import bz2
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.sources.dump_writer import FOOTER
-from twinsift.sources.dumps import PAGE_START, page_element, parse_pages
+from twinsift.sources.dumps import BATCH_BYTES, parse_pages
 
-BATCH_BYTES = 1 << 24
-_INPUT_STEP = 1 << 16
+PAGE_START = "<page>"
+PAGE_END = "</page>"
 
+CHUNK_BYTES = 1 << 18
+# A file of up to so many chunks is kept from the pass that checks it, and not decompressed again.
+KEPT_CHUNKS = 16
 
-def _decompress(content: bytes) -> bytes | None:
-    """All bzip2 streams of a file, or ``None`` if any of them is damaged or cut short."""
-    parts, position = [], 0
-    while position < len(content):
+
+def _chunks(name: str, content: pa.Buffer) -> Iterator[bytes]:
+    """The XML of a file, a little at a time. Raises ``OSError`` if any bzip2 stream is damaged or cut short."""
+    source = pa.BufferReader(content)
+    if not name.endswith(".bz2"):
+        yield from iter(lambda: source.read(CHUNK_BYTES), b"")
+    while source.tell() < source.size():
         stream = bz2.BZ2Decompressor()
         while not stream.eof:
-            step = content[position : position + _INPUT_STEP]
-            if not step:
-                return None
-            try:
-                parts.append(stream.decompress(step))
-            except OSError:
-                return None
-            position += len(step) - len(stream.unused_data)
-    return b"".join(parts)
-
-
-def _open(name: str, content: bytes | None) -> tuple[str, list[bytes]]:
-    """The status of a file, and the piece that follows each of its ``<page>`` tags."""
+            if stream.needs_input and source.tell() == source.size():
+                raise OSError("the stream is cut short")
+            yield stream.decompress(source.read(CHUNK_BYTES) if stream.needs_input else b"", CHUNK_BYTES)
+        source.seek(source.tell() - len(stream.unused_data))
+
+
+def _after_page_tags(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """What follows each ``<page>`` tag, at least up to its end tag or the next start tag."""
+    start, end = PAGE_START.encode(), PAGE_END.encode()
+    pending, in_page = bytearray(), False
+    for chunk in chunks:
+        searched = max(len(pending) - len(end), 0)
+        pending += chunk
+        if pending.find(start, searched) >= 0:
+            *pieces, pending = pending.split(start)
+            yield from map(bytes, pieces[0 if in_page else 1 :])
+            in_page, searched = True, 0
+        if in_page and pending.find(end, searched) >= 0:
+            yield bytes(pending)
+            in_page = False
+        if not in_page:
+            del pending[: -len(start)]
+    if in_page:
+        yield bytes(pending)
+
+
+def open_file(name: str, content: pa.Buffer | None) -> tuple[str, Iterator[bytes]]:
+    """The status of a file, and the piece that follows each of its ``<page>`` tags.
+
+    One pass checks the file and a second gives its pages, so memory does not grow with the decompressed size.
+    """
     if not content:
-        return "empty", []
-    xml = _decompress(content) if name.endswith(".bz2") else content
-    if xml is None:
-        return "unreadable", []
-    return "complete" if xml.rstrip().endswith(FOOTER.encode()) else "cut", xml.split(PAGE_START.encode())[1:]
+        return "empty", iter(())
+    footer, kept, ending = FOOTER.encode(), [], b""
+    try:
+        for chunk in _chunks(name, content):
+            if len(kept) <= KEPT_CHUNKS:
+                kept.append(chunk)
+            trimmed = (ending := ending + chunk).rstrip()
+            ending = ending[max(len(trimmed) - len(footer), 0) : len(trimmed) + 1]
+    except OSError:
+        return "unreadable", iter(())
+    pieces = _after_page_tags(kept if len(kept) <= KEPT_CHUNKS else _chunks(name, content))
+    return "complete" if ending.rstrip() == footer else "cut", pieces
+
+
+def _page_element(piece: Column) -> Column:
+    """The page in the text that follows a ``<page>`` tag; null if it is never closed or is not valid UTF-8."""
+    element = F.concat(F.lit(PAGE_START), F.substring_index(piece, PAGE_END, 1), F.lit(PAGE_END))
+    return F.when(F.contains(piece, F.lit(PAGE_END)), F.try_validate_utf8(element))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,8 +84,8 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for batch in batches:
         for file_id, name, content in zip(*batch.columns):
-            status, pieces = _open(name.as_py(), content.as_py())
-            for piece in pieces or [None]:
+            status, pieces = open_file(name.as_py(), content.as_buffer())
+            for piece in chain([next(pieces, None)], pieces):
                 rows.append({"file_id": file_id.as_py(), "status": status, "piece": piece})
                 n_bytes += len(piece or status)
                 if n_bytes >= BATCH_BYTES:
@@ -65,5 +103,5 @@ def unpack_files(files: DataFrame) -> DataFrame:
     return parse_pages(
         files.select("file_id", "file_name", "file_bytes")
         .mapInArrow(_pieces, "file_id bigint, status string, piece binary")
-        .withColumns({"tagged": F.col("piece").isNotNull(), "page_xml": page_element(F.col("piece").cast("string"))})
+        .withColumns({"tagged": F.col("piece").isNotNull(), "page_xml": _page_element(F.col("piece").cast("string"))})
     ).drop("piece", "page_xml")

@@ -34,6 +34,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path or glob pattern is a folder itself, or names something below it."""
+    places = _resolve(spark, path), _resolve(spark, folder)
+    inner, outer = (system.makeQualified(location).toString() for system, location in places)
+    return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _resolve(spark, folder)

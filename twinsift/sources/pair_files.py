@@ -1,5 +1,7 @@
 """Pair output as Parquet and CSV. The distance is ``jaccard_dist`` in DataFrames and ``jaccardDist`` in files."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from twinsift.sources.files import list_names, require_input
@@ -19,10 +21,13 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark itself leaves in a folder of pairs: parts, markers, their checksums, and the work of an aborted job.
+_OWN_FILE = re.compile(r"\.?(part-\d{5,}-[0-9a-f-]{36}[-.]c\d{3,}(\.\w+)?\.(parquet|csv)|_SUCCESS)(\.crc)?|_temporary")
+
 
 def _overwriter(pairs: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output. A mistyped path that holds anything else is refused."""
-    foreign = [name for name in list_names(pairs.sparkSession, path) if not name.startswith(("part-", "_", "."))]
+    foreign = [name for name in list_names(pairs.sparkSession, path) if not _OWN_FILE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
     return pairs.withColumnRenamed("jaccard_dist", "jaccardDist").write.mode("overwrite")
