@@ -72,6 +72,11 @@ SCHEMAS = {
 }
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
+TRICKY_METRICS = [
+    '{"skipped":true}], "x":[1',
+    '{"scaling_runs":[{"n_docs":1,"n_docs":2,"sample_fraction":1.0E-2,"time_total_sec":0.25}, 7, {"n_docs":"1"}]}',
+    '{"precision": 0.5, "precision": 1, "recall": 0.00005, "F1": 1, "reason": {"a": 1, "a": [[[[2]]]]}}',
+]
 EXTREME_IDS = [-(2**63), -7, 0, 2**63 - 1]
 TITLES = [
     *(None, "", " ", "  padded  ", "plain", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#hash", "null"),
@@ -170,6 +175,15 @@ def _dump_pages(draw: random.Random, texts: dict) -> list[tuple]:
         page_xml(7011, good).replace("<username>U</username><id>9</id>", ""),
         "<page><ns>0</ns><id>7012</id></page>",
     ]
+    inner = page_xml(7019, good)
+    pages += [
+        page_xml(7013, good).replace("<page>", '<page xml:lang="en" xmlns:x="urn:x" x:n=" -5 ">'),
+        page_xml(7014, good).replace("page>", "page\n>"),
+        page_xml(7015, good).replace("</text>", f"<![CDATA[ <page> {inner} ]]></text>"),
+        page_xml(7016, good, more=f"<!-- </page> {inner} -->"),
+        page_xml(7017, good, more="<pagecount>3</pagecount><source><page>12</page><page/></source>"),
+        "<page/>",
+    ]
     whole = page_xml(7020, good)
     pages += [
         whole[:-7],
@@ -285,13 +299,13 @@ def _job_runs(draw: random.Random) -> list[tuple]:
             run_id,
             START + timedelta(days=draw.randrange(3)),
             draw.choice(("pairs", "Pairs", "scaling")),
-            *("dump", None, None),
+            *("dump", (None, 0.1, 0.04, 0.0001, 0.0005, 0.0125, 0.11, 0.0, 1.5)[run_id % 9], None),
             draw.choice((None, 5, 2, 9, 0)),
             draw.choice((None, 0.3, 0.1)),
             draw.choice((None, 0, 1, 2, run_id, 99)),
             content,
         )
-        for run_id, content in enumerate(_metrics_files(draw))
+        for run_id, content in enumerate([*_metrics_files(draw), *TRICKY_METRICS])
     ]
 
 

@@ -13,7 +13,7 @@ BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.001",
+        default="awkward,empty,odd,sf0.001",
         help="comma-separated inputs of the query tests: awkward, empty, or subfolders of TEST_DATA_DIR",
     )
 

@@ -9,6 +9,7 @@ import pytest
 from tests.awkward_tables import dump_xml, numbered, page_xml
 from tests.compare import rows_of
 from twinsift import cli
+from twinsift.plans.evaluation import timed
 from twinsift.queries import __main__ as query_cli
 from twinsift.sources.metrics import read_metrics
 
@@ -62,6 +63,32 @@ def test_a_folder_with_other_files_is_not_overwritten(run, tmp_path):
     assert (tmp_path / "dump.xml").exists()
 
 
+@pytest.mark.parametrize("name", [".git", "_notes.txt", "part-1.xml", "part-00000-mine.parquet"])
+def test_a_foreign_file_among_earlier_output_survives(run, tmp_path, name):
+    (tmp_path / "pairs").mkdir()
+    for existing in ("_SUCCESS", name):
+        (tmp_path / "pairs" / existing).touch()
+    with pytest.raises(FileExistsError, match=name):
+        run("--output", tmp_path / "pairs")
+    assert (tmp_path / "pairs" / name).exists()
+
+
+def test_a_stored_metrics_file_is_shown(spark, tmp_path, capsys):
+    content = '{\n  "precision": 1, "recall": 0.75,\n  "scaling_runs": [{"sample_fraction": 5e-2, "n_docs": 12}]\n}'
+    (tmp_path / "metrics.json").write_text(content)
+    cli.run(spark, cli.parse_arguments(["--show-metrics", f"{tmp_path}/metrics.json"]))
+    lines = "Precision: 1.0000\nRecall: 0.7500\nF1 Score: ?\n5e-2 fraction: 12 docs, ? pairs, ?s total"
+    assert capsys.readouterr().out == f"{content}\n{lines}\n"
+    with pytest.raises(FileNotFoundError, match="absent.json"):
+        cli.run(spark, cli.parse_arguments(["--show-metrics", f"{tmp_path}/absent.json"]))
+
+
+def test_the_shared_scan_is_not_billed_to_every_sample(run, capsys):
+    _, seconds = timed(run, "--eval-scaling", "--scaling-fractions", "1,1,1")
+    record = json.loads(capsys.readouterr().out)
+    assert record["time_scan_sec"] + sum(point["time_total_sec"] for point in record["scaling_runs"]) <= seconds
+
+
 def test_accuracy_is_printed_when_no_file_is_named(run, capsys):
     run("--eval-accuracy", "--max-docs-bruteforce", 5)
     counts = {"skipped": False, "n_docs": 5, "n_ground_truth_pairs": 4, "n_lsh_pairs": 3, "tp": 3, "fp": 0, "fn": 1}
@@ -86,10 +113,11 @@ def test_scaling_wins_over_accuracy(run, tmp_path, capsys):
     assert [tuple(point.values())[:3] for point in record["scaling_runs"]] == [(1.0, 5, 3), (0.0, 0, 0)]
 
 
-def test_scaling_fractions_can_follow_the_sample_fraction(run, capsys):
-    run("--eval-scaling", "--scaling-fractions", "auto", "--sample-fraction", 0.08)
+@pytest.mark.parametrize(("fraction", "expected"), [(0.08, [0.02, 0.04, 0.08]), (1, [0.01, 0.02, 0.05])])
+def test_scaling_fractions_can_follow_the_sample_fraction(run, capsys, fraction, expected):
+    run("--eval-scaling", "--scaling-fractions", "auto", "--sample-fraction", fraction)
     points = json.loads(capsys.readouterr().out)["scaling_runs"]
-    assert [point["sample_fraction"] for point in points] == [0.02, 0.04, 0.08]
+    assert [point["sample_fraction"] for point in points] == expected
 
 
 def test_ready_made_queries_are_listed_and_run(spark, tmp_path, capsys):

@@ -1,11 +1,16 @@
 """The jobs on XML dumps, against an independent XML parser and all-pairs comparison."""
 
 import bz2
+import json
 import math
+import re
+from collections import defaultdict
 from itertools import combinations
+from xml.dom import minidom
 
 import pytest
 
+from tests.awkward_tables import dump_xml, numbered, page_xml
 from tests.brute_force import (
     close_pairs,
     distance,
@@ -13,12 +18,15 @@ from tests.brute_force import (
     dump_features,
     dump_pairs,
     first_text,
+    in_sample,
     parse_page,
     site_texts,
     table,
     tokens,
 )
 from tests.compare import assert_enough, assert_nearly_all, assert_same_rows
+from twinsift.plans.deduplication import deduplicate_dump
+from twinsift.plans.tuning import settings_grid, tune_search
 from twinsift.queries import changes, dump_jobs
 
 
@@ -101,6 +109,7 @@ def test_scaling_study(spark, data_dir):
 def test_tuning_recommends_the_fastest_setting_that_is_good_enough(spark, data_dir):
     trials = dump_jobs.search_settings_tuning(spark, data_dir).collect()
     final = [trial for trial in trials if trial.sample_fraction == 1.0]
+    assert len(final) == 8 == len(trials) / 2
     (best,) = [trial for trial in trials if trial.recommended]
     assert best == min(final, key=lambda trial: (0 if trial.reaches_target else 2 - trial.recall, trial.seconds))
     assert best.n_true_pairs == len(
@@ -109,6 +118,59 @@ def test_tuning_recommends_the_fastest_setting_that_is_good_enough(spark, data_d
     assert best.reaches_target and (best.recall is None or 0.98 <= best.recall <= 1)
 
 
+def test_tuning_does_not_trust_a_sample_that_flatters_weak_settings(spark, tmp_path):
+    """The small sample has no pair, so every setting reaches the target there."""
+    ids = [page_id for page_id in range(300) if not in_sample(page_id, 0.1)]
+    texts = (numbered(f"pair{n // 2}_", 0, 100 if n % 2 else 73) for n in range(200))
+    (tmp_path / "dump.xml").write_bytes(dump_xml(*map(page_xml, ids, texts)))
+    trials = tune_search(spark, str(tmp_path), settings_grid(num_hash_tables=(1, 2, 20)), (0.1, 1.0), 0.99)
+    verdicts = trials.filter("sample_fraction = 1").select("num_hash_tables", "reaches_target", "recommended")
+    assert_same_rows(verdicts, [(1, False, False), (2, False, False), (20, True, True)])
+
+
+def test_dump_without_duplicates(spark, data_dir, tmp_path):
+    sets, pages, kept = dump_features(data_dir), dump_articles(data_dir), []
+    for key in sorted(sets):
+        if not any((other, key) in dump_pairs(data_dir) for other in kept):
+            kept.append(key)
+    dropped = {key: min((distance(sets[key], sets[other]), other) for other in kept) for key in sets.keys() - set(kept)}
+    replacing = [other for _, other in dropped.values()]
+    expected = [(key, pages[key]["title"], first_text(pages[key]), replacing.count(key)) for key in kept]
+    assert_same_rows(dump_jobs.dump_without_duplicates(spark, data_dir, str(tmp_path)), expected)
+    folder = f"{tmp_path}/deduplication/clean"
+    assert_same_rows(spark.read.parquet(f"{folder}/dropped"), [(key, by, gap) for key, (gap, by) in dropped.items()])
+    deduplicate_dump(spark, f"{folder}/dump", f"{tmp_path}/again")
+    assert spark.read.parquet(f"{tmp_path}/again/dropped").isEmpty()
+
+
+def test_schema_profile(spark, data_dir, tmp_path):
+    found = defaultdict(list)
+
+    def visit(page, element, path, n_alike):
+        children = [child for child in element.childNodes if isinstance(child, minidom.Element)]
+        text = "".join(child.data for child in element.childNodes if isinstance(child, minidom.Text))
+        found[path].append((page, n_alike, "no value" if children else text.strip(" \t\r\n")))
+        for name, value in element.attributes.items():
+            if not name.startswith("xmlns"):
+                found[f"{path}/@{name}"].append((page, 1, value.strip()))
+        for child in children:
+            visit(page, child, f"{path}/{child.tagName}", sum(other.tagName == child.tagName for other in children))
+
+    records = [record["page_xml"] for record in table(data_dir, "dump_pages") if record["page_xml"].startswith("<page")]
+    sound = list(filter(parse_page, records))
+    for page, xml in enumerate(sound):
+        visit(page, minidom.parseString(xml).documentElement, "page", 1)
+
+    def figures(pages, alike, values):
+        n_integers = sum(bool(re.fullmatch("-?[0-9]{1,18}", value)) for value in values)
+        return len(set(pages)), len(pages), max(alike), values.count(""), n_integers
+
+    expected = [(path, *figures(*zip(*nodes))) for path, nodes in found.items()]
+    assert_same_rows(dump_jobs.dump_schema_profile(spark, data_dir, str(tmp_path)), expected)
+    counts = json.loads((tmp_path / "profile/pages.json").read_text())
+    assert counts == {"n_pages": len(sound), "n_malformed": len(records) - len(sound)}
+
+
 def test_article_table(spark, data_dir):
     expected = [
         (key, page["title"], page["revision"][0]["id"], first_text(page))

@@ -116,3 +116,39 @@ def test_runtime_laws(spark, data_dir):
             fit = [*weights.tolist(), math.sqrt(np.mean((logs[:, 1:] @ weights - logs[:, 0]) ** 2))]
         expected.append((stage, len(used), *fit))
     assert_same_rows(runs.runtime_model(spark, data_dir), expected)
+
+
+def test_report_lines(spark, data_dir):
+    def lines(run):
+        spelled = json.loads(run["metrics_json"], parse_int=str.encode, parse_float=str.encode)
+
+        def shown(parsed, name, form=None):
+            value = member(parsed, name, bytes)
+            return "?" if value is None else form % float(value) if form else value.decode()
+
+        if member(spelled, "precision", bytes):
+            for label in ("Precision", "Recall", "F1 Score"):
+                yield "accuracy", f"{label}: {shown(spelled, label.split()[0].lower(), '%.4f')}"
+        for point in member(spelled, "scaling_runs", list) or []:
+            fraction, docs, pairs = (shown(point, name) for name in list(POINT)[:3])
+            seconds = shown(point, "time_total_sec", "%.1f")
+            yield "scaling", f"{fraction} fraction: {docs} docs, {pairs} pairs, {seconds}s total"
+
+    readable = filter(content, table(data_dir, "job_runs"))
+    expected = [(run["run_id"], number, *line) for run in readable for number, line in enumerate(lines(run), 1)]
+    assert_same_rows(runs.metrics_file_view(spark, data_dir), expected)
+
+
+def test_study_plan(spark, data_dir):
+    n_runs, seconds = defaultdict(int), defaultdict(list)
+    for run in table(data_dir, "job_runs"):
+        asked = 1.0 if run["sample_fraction"] is None else run["sample_fraction"]
+        if 0 < asked <= 1:
+            for fraction in (0.01, 0.02, 0.05) if asked > 0.1 else {float(f"{asked / n:.4f}") for n in (4, 2, 1)}:
+                n_runs[run["input_uri"], fraction] += 1
+        for point in points(run):
+            if point["time_total_sec"] is not None:
+                seconds[run["input_uri"], point["sample_fraction"]].append(point["time_total_sec"])
+    means = {key: float(np.mean(values)) for key, values in seconds.items()}
+    expected = [(*key, count, len(seconds[key]), means.get(key)) for key, count in n_runs.items()]
+    assert_same_rows(runs.scaling_study_plan(spark, data_dir), expected)

@@ -1,7 +1,8 @@
 """The queries on hashed features, approximate searches and graphs, against their definitions in plain Python."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import groupby, permutations
 
 import pytest
 
@@ -129,3 +130,31 @@ def test_new_page_stream(spark, data_dir):
 def test_graph_query(spark, data_dir, query, answer):
     graph = Graph((row["page_id_a"], row["page_id_b"], row["jaccard_dist"]) for row in table(data_dir, "run_pairs"))
     assert_same_rows(query(spark, data_dir), answer(graph))
+
+
+def test_excerpts(spark, data_dir):
+    sets, expected = {key: tokens(text) for key, text in site_texts(data_dir).items()}, []
+    for a, b in permutations(sets, 2):
+        size, n_common = len(sets[a]), len(sets[a] & sets[b])
+        n_union = size + len(sets[b]) - n_common
+        if size >= 20 and 10 * n_common >= 9 * size and 10 * n_common <= 7 * n_union:
+            expected.append((a, b, size, len(sets[b]), n_common / size, n_common / n_union))
+    assert_same_rows(duplicates.article_excerpts(spark, data_dir), expected)
+
+
+def test_pair_lifetimes(spark, data_dir):
+    sets, periods = {key: tokens(text) for key, text in site_texts(data_dir).items()}, defaultdict(list)
+    for pair, gap in close_pairs(sets).items():
+        periods[pair].append([None, None, gap])
+    feed = sorted(table(data_dir, "page_edits"), key=lambda edit: (edit["edited_at"], edit["rev_id"]))
+    for instant, edits in groupby(feed, key=lambda edit: edit["edited_at"]):
+        changed = {edit["page_id"]: tokens(edit["text"] if qualifies(edit) else None) for edit in edits}
+        sets |= changed
+        for a, b in {(min(a, b), max(a, b)) for a in changed for b in sets if a != b}:
+            gap, own = distance(sets[a], sets[b]) if sets[a] else 1, periods.get((a, b))
+            if own and own[-1][1] is None:
+                own[-1][1:] = (None, min(gap, own[-1][2])) if gap < 0.3 else (instant, own[-1][2])
+            elif gap < 0.3:
+                periods[a, b].append([instant, None, gap])
+    expected = [(*pair, number, *period) for pair, own in periods.items() for number, period in enumerate(own, 1)]
+    assert_same_rows(changes.pair_lifetimes(spark, data_dir), expected)

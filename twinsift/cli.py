@@ -1,4 +1,4 @@
-"""The command line: search a dump for near duplicates, or measure the search's accuracy or scaling on it."""
+"""The command line: find or remove the near duplicates of a dump, measure the search, or show stored figures."""
 
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
@@ -6,11 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from twinsift.plans.evaluation import evaluate_accuracy, fractions_up_to, study_scaling
+from twinsift.operators.metric_reports import report_of
+from twinsift.plans.deduplication import deduplicate_dump
+from twinsift.plans.evaluation import evaluate_accuracy, study_scaling
 from twinsift.plans.search import report_pairs, search_dump
 from twinsift.runtime import SESSION_SETTINGS
-from twinsift.settings import MAX_EVALUATED_DOCS, REPORTED_PAIRS, SCALING_FRACTIONS, ArticleRule, SearchSettings
+from twinsift.settings import (
+    MAX_EVALUATED_DOCS,
+    REPORTED_PAIRS,
+    SCALING_FRACTIONS,
+    ArticleRule,
+    SearchSettings,
+    study_fractions,
+)
+from twinsift.sources.dumps import UnreadableDumpError
 from twinsift.sources.files import emit_json
+from twinsift.sources.metrics import read_metrics
 from twinsift.sources.pair_files import read_pairs, write_pairs_csv
 
 # Option, the setting that it fills, its type, and what it means.
@@ -20,7 +31,7 @@ _SEARCH_OPTIONS = (
     ("--num-features", "num_features", int, "size of the feature space"),
     ("--min-token-length", "min_token_length", int, "shorter tokens are ignored"),
     ("--num-hash-tables", "num_hash_tables", int, "each further table multiplies the miss rate by the threshold"),
-    ("--rows-per-band", "rows_per_band", int, "hash functions per band; chosen from the input size if left out"),
+    ("--rows-per-band", "rows_per_band", int, "hash functions per band; follows from the threshold if left out"),
     ("--jaccard-distance-threshold", "max_distance", float, "pairs must be closer than this"),
     ("--seed", "seed", int, "fixes the sample and the hash functions"),
 )
@@ -32,12 +43,13 @@ def _fractions(text: str) -> list[float] | None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="twinsift", description=__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
-    parser.add_argument("--input", required=True, help="dump file, folder or glob pattern; a path or a URI")
+    parser.add_argument("--input", help="dump file, folder or glob pattern; a path or a URI")
 
     add = parser.add_argument_group("pair search").add_argument
     add("--output", help="Parquet folder to overwrite with the pairs")
     add("--report", action="store_true", help="print the totals and the closest pairs")
     add("--csv", help="folder to overwrite with the pairs as CSV, closest first")
+    add("--deduplicate", action="store_true", help="write a dump without near duplicates to --output, not pairs")
     for option, name, kind, meaning in _SEARCH_OPTIONS:
         add(option, dest=name, type=kind, default=getattr(SearchSettings, name), help=meaning)
 
@@ -52,6 +64,7 @@ def _parser() -> ArgumentParser:
     add("--eval-accuracy", action="store_true", help="score the search against the exact pairs")
     add("--max-docs-bruteforce", type=int, default=MAX_EVALUATED_DOCS, help="skip larger samples; -1 for no limit")
     add("--metrics-json", help="file for the figures, which are otherwise printed")
+    add("--show-metrics", metavar="FILE", help="print a stored metrics file and its report; needs no --input")
     return parser
 
 
@@ -59,7 +72,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The options, with those of the search gathered in ``settings``. Exits with a message if they cannot work."""
     parser = _parser()
     options = parser.parse_args(argv)
-    if not (options.output or options.eval_scaling or options.eval_accuracy):
+    if not (options.input or options.show_metrics):
+        parser.error("this job needs --input")
+    if not (options.output or options.eval_scaling or options.eval_accuracy or options.show_metrics):
         parser.error("the pair search needs --output")
     rule = ArticleRule(options.namespace, options.min_text_length, drop_redirects=not options.keep_redirects)
     values = {name: getattr(options, name) for _, name, *_ in _SEARCH_OPTIONS}
@@ -78,16 +93,25 @@ def _search(spark: SparkSession, options: Namespace) -> None:
         report_pairs(spark, options.output).show(REPORTED_PAIRS, truncate=False)
 
 
+def _show_metrics(spark: SparkSession, path: str) -> None:
+    for (text,) in read_metrics(spark, path).orderBy("file_path").select("metrics_json").toLocalIterator():
+        print(text.rstrip(), *(line for _, line in report_of(text)), sep="\n")
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run the job that the options choose, on a given session."""
-    if options.eval_scaling:
+    if options.show_metrics:
+        _show_metrics(spark, options.show_metrics)
+    elif options.eval_scaling:
         fractions = options.scaling_fractions
         if fractions is None:
-            fractions = fractions_up_to(options.sample_fraction)
+            fractions = study_fractions(options.sample_fraction)
         emit_json(spark, study_scaling(spark, options.input, fractions, options.settings), options.metrics_json)
     elif options.eval_accuracy:
         max_docs = options.max_docs_bruteforce if options.max_docs_bruteforce >= 0 else None
         emit_json(spark, evaluate_accuracy(spark, options.input, options.settings, max_docs), options.metrics_json)
+    elif options.deduplicate:
+        deduplicate_dump(spark, options.input, options.output, options.settings)
     else:
         _search(spark, options)
 
@@ -100,5 +124,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with SparkSession.builder.appName("twinsift").config(map=SESSION_SETTINGS).getOrCreate() as spark:
         try:
             run(spark, options)
-        except (FileNotFoundError, FileExistsError) as error:
+        except (FileNotFoundError, FileExistsError, UnreadableDumpError) as error:
             raise SystemExit(f"twinsift: {error}") from error

@@ -1,12 +1,13 @@
 """What the metrics of many earlier runs say together. The inputs come from :mod:`twinsift.sources.metrics`."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.frames import as_rows, table_of
 from twinsift.functions.scores import scores
 from twinsift.runtime import materialize
-from twinsift.settings import MAX_DISTANCE, NUM_HASH_TABLES
+from twinsift.settings import MAX_DISTANCE, NUM_HASH_TABLES, study_fractions
 
 GROWING_MEASURES = ("time_total_sec", "n_candidate_pairs")
 STAGES = ("ingest_sample", "featurize", "lsh_join", "total")
@@ -82,3 +83,20 @@ def runtime_laws(points: DataFrame) -> DataFrame:
         .agg(F.count("s").alias("n_points"), F.sqrt(F.avg(residual**2)).alias("rmse"))
         .select("stage", "n_points", "intercept", "docs_exponent", "tables_exponent", "rmse")
     )
+
+
+def study_plan(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """Per ``input_uri``, the fractions that its runs call for, and how often and how fast its points measured them."""
+
+    # Spark would round the decimal spelling of a fraction instead of its value, and so differ from the command line.
+    @F.arrow_udf("array<double>")
+    def called_for(fractions: pa.Array) -> pa.Array:
+        return pa.array(list(map(study_fractions, fractions.to_pylist())), pa.list_(pa.float64()))
+
+    asked = runs.groupBy("input_uri", F.expr("coalesce(sample_fraction, 1) AS fraction")).count()
+    asked = asked.filter("fraction > 0 AND fraction <= 1")
+    planned = asked.withColumn("study_fraction", F.explode(F.array_distinct(called_for("fraction"))))
+    keys = ["input_uri", "study_fraction"]
+    timed = points.withColumnRenamed("sample_fraction", "study_fraction").groupBy(keys)
+    timed = timed.agg(F.count("time_total_sec").alias("n_measured"), F.avg("time_total_sec").alias("avg_total_sec"))
+    return planned.groupBy(keys).agg(F.sum("count").alias("n_runs")).join(timed, keys, "left").fillna(0, "n_measured")

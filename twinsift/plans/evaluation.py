@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from twinsift.operators.accuracy import search_accuracy
 from twinsift.operators.features import featurize
-from twinsift.operators.similarity.corpus import Corpus, with_pair_count
+from twinsift.operators.similarity.corpus import Corpus, with_pair_count, with_set_id
 from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.plans.search import newest_features, newest_versions, read_sample, take_sample
-from twinsift.runtime import materialize
+from twinsift.runtime import materialize, store
 from twinsift.settings import MAX_EVALUATED_DOCS, SCALING_FRACTIONS, SearchSettings
+from twinsift.sources.dumps import naming_bad_files
 
 # The wording with which a metrics file records a skipped evaluation.
 SKIP_REASON = "sample size {n_docs} > max_docs_for_bruteforce {max_docs}"
@@ -26,6 +27,7 @@ def timed(action: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
     return action(*arguments), time.perf_counter() - began
 
 
+@naming_bad_files()
 def evaluate_accuracy(
     spark: SparkSession,
     input_path: str,
@@ -36,25 +38,26 @@ def evaluate_accuracy(
 
     The exact search is distributed, so the limit only guards a budget; ``None`` lifts it.
     """
-    features = materialize(newest_features(read_sample(spark, input_path, settings).drop("title"), settings))
+    features = store(with_set_id(newest_features(read_sample(spark, input_path, settings).drop("title"), settings)))
     n_docs = features.count()
     if max_docs is not None and n_docs > max_docs:
         return {"skipped": True, "reason": SKIP_REASON.format(n_docs=n_docs, max_docs=max_docs), "n_docs": n_docs}
-    scored = search_accuracy(Corpus.of(features, "page_id", keep_empty=True), settings)
+    scored = search_accuracy(Corpus.of_items(features, n_docs, "page_id", keep_empty=True), settings)
     return {"skipped": False, "n_docs": n_docs} | scored.first().asDict()
 
 
 def read_largest_sample(
     spark: SparkSession, input_path: str, fractions: Sequence[float], settings: SearchSettings
 ) -> DataFrame:
-    """The articles of the largest sample. Samples are nested, so every smaller one can be drawn from it."""
+    """The article versions of the largest sample. Samples are nested, so every smaller one can be drawn from it."""
     largest = replace(settings, sample_fraction=max(fractions, default=0.0), num_partitions=0)
-    return materialize(newest_versions(read_sample(spark, input_path, largest).drop("title")).drop("rev_id"))
+    return store(read_sample(spark, input_path, largest).drop("title"), "versions")
 
 
-def draw_sample(articles: DataFrame, settings: SearchSettings) -> tuple[DataFrame, int]:
-    """The sample of the settings, materialised, and its size."""
-    sample = materialize(take_sample(articles, settings))
+def draw_sample(versions: DataFrame, settings: SearchSettings) -> tuple[DataFrame, int]:
+    """The newest version of each article in the sample of the settings, materialised, and their number."""
+    newest = newest_versions(take_sample(versions, replace(settings, num_partitions=0))).drop("rev_id")
+    sample = materialize(take_sample(newest, replace(settings, sample_fraction=1.0)))
     return sample, sample.count()
 
 
@@ -67,11 +70,7 @@ def _count_pairs(corpus: Corpus, settings: SearchSettings) -> int:
     return with_pair_count(minhash_pairs(corpus, settings)).agg(F.sum("n_pairs")).first()[0] or 0
 
 
-def fractions_up_to(largest: float, count: int = 3) -> list[float]:
-    """Sample sizes for a scaling study that double from one to the next."""
-    return [largest / 2**halvings for halvings in reversed(range(count))]
-
-
+@naming_bad_files()
 def study_scaling(
     spark: SparkSession,
     input_path: str,
@@ -80,22 +79,23 @@ def study_scaling(
 ) -> dict[str, Any]:
     """Search one sample after another and record its counts and the seconds of each stage.
 
-    The dump is parsed once. As a run of its own would have to parse it, that time is part of every ingest time.
+    The dump is scanned once for all samples, which is ``time_scan_sec``. A sample's ingest is drawing it from that
+    scan and keeping each article's newest version.
     """
-    articles, parsing = timed(read_largest_sample, spark, input_path, fractions, settings)
+    versions, scanning = timed(read_largest_sample, spark, input_path, fractions, settings)
 
     def measure(fraction: float) -> dict[str, Any]:
-        (sample, n_docs), drawing = timed(draw_sample, articles, replace(settings, sample_fraction=fraction))
+        (sample, n_docs), drawing = timed(draw_sample, versions, replace(settings, sample_fraction=fraction))
         corpus, hashing = timed(feature_corpus, sample, settings)
         n_pairs, joining = timed(_count_pairs, corpus, settings)
         return {
             "sample_fraction": fraction,
             "n_docs": n_docs,
             "n_candidate_pairs": n_pairs,
-            "time_ingest_sample_sec": parsing + drawing,
+            "time_ingest_sample_sec": drawing,
             "time_featurize_sec": hashing,
             "time_lsh_join_sec": joining,
-            "time_total_sec": parsing + drawing + hashing + joining,
+            "time_total_sec": drawing + hashing + joining,
         }
 
-    return {"input": input_path, "scaling_runs": [measure(fraction) for fraction in fractions]}
+    return {"input": input_path, "scaling_runs": list(map(measure, fractions)), "time_scan_sec": scanning}

@@ -15,6 +15,7 @@ from twinsift.plans.evaluation import draw_sample, feature_corpus, read_largest_
 from twinsift.plans.search import take_sample
 from twinsift.runtime import concurrently, materialize
 from twinsift.settings import SearchSettings
+from twinsift.sources.dumps import naming_bad_files
 
 TRIAL_SCHEMA = (
     "sample_fraction double, num_features int, num_hash_tables int, num_partitions int, n_docs bigint,"
@@ -54,27 +55,28 @@ def _try_all(sample: DataFrame, contenders: Sequence[SearchSettings]) -> list[_T
     return [_Trial(settings, *score, seconds) for settings, score, (_, seconds) in zip(contenders, scores, searches)]
 
 
+@naming_bad_files()
 def tune_search(
     spark: SparkSession,
     input_path: str,
     contenders: Sequence[SearchSettings],
     fractions: Sequence[float],
     target_recall: float,
-    n_finalists: int = 2,
 ) -> DataFrame:
     """One row per trial; ``recommended`` marks the fastest on the largest sample that reaches the target recall.
 
-    The contenders differ in features, hash tables and partitions. All are tried on the smallest sample, and only
-    the best go on to the next. Recall is measured against the exact pairs of plain tokens, so it shows what
+    The contenders differ in features, hash tables and partitions. Each is tried on every sample, after one
+    untimed search that warms up. Recall is measured against the exact pairs of plain tokens, so it shows what
     hashing loses as well as what the search misses. If none reaches the target, the closest is recommended.
     """
-    articles, rows = read_largest_sample(spark, input_path, fractions, contenders[0]), []
+    versions, rows = read_largest_sample(spark, input_path, fractions, contenders[0]), []
     for fraction in sorted(set(map(float, fractions))):
-        sample, n_docs = draw_sample(articles, replace(contenders[0], sample_fraction=fraction, num_partitions=0))
+        sample, n_docs = draw_sample(versions, replace(contenders[0], sample_fraction=fraction, num_partitions=0))
+        if not rows:
+            _search(sample, contenders[0])
         trials = sorted(_try_all(sample, contenders), key=lambda trial: (trial.shortfall(target_recall), trial.seconds))
         for trial in trials:
             tried = trial.settings.num_features, trial.settings.num_hash_tables, trial.settings.num_partitions
             verdict = not trial.shortfall(target_recall), trial is trials[0] and fraction == max(fractions)
             rows.append((fraction, *tried, n_docs, trial.n_true_pairs, trial.recall, trial.seconds, *verdict))
-        contenders = [trial.settings for trial in trials[:n_finalists]]
     return spark.createDataFrame(rows, TRIAL_SCHEMA)

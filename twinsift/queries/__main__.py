@@ -1,6 +1,7 @@
 """Run a ready-made query on a folder of Parquet tables, and print or store its result."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -22,13 +23,16 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
                 command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
                 command.add_argument("data_dir", help="folder that holds the tables, as <name>.parquet")
                 command.add_argument("--output", help="new Parquet folder for the result; without it, some rows print")
-                command.set_defaults(query=query)
+                if "output_dir" in inspect.signature(query).parameters:
+                    command.add_argument("--output-dir", help="folder for the other files that this query writes")
+                command.set_defaults(query=query, output_dir=None)
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run the query that the options choose, on a given session."""
-    result = options.query(spark, options.data_dir)
+    places = {"output_dir": options.output_dir} if options.output_dir else {}
+    result = options.query(spark, options.data_dir, **places)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -37,5 +41,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 if __name__ == "__main__":
     arguments = parse_arguments()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("twinsift").setLevel(logging.INFO)
     with SparkSession.builder.appName("twinsift").config(map=SESSION_SETTINGS).getOrCreate() as session:
         run(session, arguments)

@@ -9,7 +9,7 @@ from twinsift.operators.articles import extract_articles, filter_funnel, nested_
 from twinsift.operators.features import featurize, index_sets, with_feature_vector
 from twinsift.operators.vocabulary import collision_profile, token_frequencies
 from twinsift.queries.inputs import site_articles
-from twinsift.runtime import store
+from twinsift.runtime import store_output
 from twinsift.settings import FEATURE_SIZE_CHOICES, HASH_TABLE_CHOICES, NUM_FEATURES, THRESHOLD_PCT_CHOICES
 from twinsift.sources.tables import read_table
 
@@ -35,16 +35,17 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.withColumn("n_distinct", F.size(F.array_distinct("tokens")))
 
 
-def article_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The hashed token set of each article, as read back from the feature table."""
     features = featurize(site_articles(spark, data_dir)).withColumnRenamed("elements", "features")
-    return store(features, "features").withColumnRenamed("features", "feature_indices")
+    return store_output(features, "features", output_dir).withColumnRenamed("features", "feature_indices")
 
 
-def article_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_vector_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The features stored as MLlib vectors, for use with other MLlib tools, and read back as index sets."""
     vectors = with_feature_vector(site_articles(spark, data_dir), tokens("text"), NUM_FEATURES).drop("text")
-    return index_sets(store(vectors, "feature-vectors")).withColumnRenamed("elements", "feature_indices")
+    stored = store_output(vectors, "feature-vectors", output_dir)
+    return index_sets(stored).withColumnRenamed("elements", "feature_indices")
 
 
 def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,50 +1,48 @@
 """The jobs that start from XML dump files, end to end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsift import cli
 from twinsift.operators.accuracy import search_outcomes
 from twinsift.operators.dump_checks import audit_files, file_pages
+from twinsift.operators.dump_profile import profile_paths
 from twinsift.operators.near_duplicates import pairs_across
 from twinsift.operators.similarity.corpus import Corpus
 from twinsift.plans.article_tables import DumpArticleTable, validate_dump
-from twinsift.plans.search import article_versions, newest_features, newest_versions, report_pairs
+from twinsift.plans.search import article_versions, newest_features, newest_versions, read_sample, report_pairs
 from twinsift.plans.tuning import settings_grid, tune_search
 from twinsift.queries.inputs import export_dump, site_articles
-from twinsift.runtime import concurrently, materialize, scratch_folder
+from twinsift.runtime import concurrently, materialize, output_folder
 from twinsift.settings import SearchSettings
-from twinsift.sources.dumps import parse_pages
+from twinsift.sources.dumps import parse_pages, read_dump, read_elements
+from twinsift.sources.files import emit_json
 from twinsift.sources.metrics import POINT_MEMBERS, read_metrics, scaling_points
 from twinsift.sources.pair_files import read_pairs
 from twinsift.sources.tables import read_spread
 
 
-def _workplace(spark: SparkSession, data_dir: str, purpose: str) -> str:
+def _workplace(spark: SparkSession, data_dir: str, purpose: str, output_dir: str | None = None) -> str:
     """A new folder with the dump files in its subfolder ``dump``."""
-    folder = scratch_folder(spark, purpose)
+    folder = output_folder(spark, purpose, output_dir)
     export_dump(spark, data_dir, f"{folder}/dump")
     return folder
 
 
-def _mirror_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article versions among ``dump_pages``, parsed straight from the table."""
-    return article_versions(parse_pages(read_spread(spark, data_dir, "dump_pages"))).drop("title")
-
-
 def _run(spark: SparkSession, folder: str, *arguments: object) -> None:
     cli.run(spark, cli.parse_arguments(["--input", f"{folder}/dump", *map(str, arguments)]))
 
 
-def dump_to_near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_to_near_duplicate_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: the near-duplicate articles of a dump, as read back from its Parquet output."""
-    folder = _workplace(spark, data_dir, "search")
+    folder = _workplace(spark, data_dir, "search", output_dir)
     _run(spark, folder, "--output", f"{folder}/pairs")
     return read_pairs(spark, f"{folder}/pairs")
 
 
-def dump_sample_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_sample_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A trial run on half of a dump: the closest hundred pairs and the totals, with all pairs stored and exported."""
-    folder = _workplace(spark, data_dir, "sample-run")
+    folder = _workplace(spark, data_dir, "sample-run", output_dir)
     _run(spark, folder, "--output", f"{folder}/pairs", "--sample-fraction", 0.5)
     return report_pairs(spark, f"{folder}/pairs", f"{folder}/pairs-csv")
 
@@ -56,15 +54,15 @@ def _accuracy(spark: SparkSession, folder: str, fraction: float, max_docs: int)
     return read_metrics(spark, path).selectExpr("*", f"{fraction}D AS sample_fraction", f"{max_docs} AS max_docs")
 
 
-def dump_accuracy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_accuracy_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 of the search against the exact pairs of the whole dump."""
-    record = _accuracy(spark, _workplace(spark, data_dir, "accuracy"), fraction=1.0, max_docs=-1)
+    record = _accuracy(spark, _workplace(spark, data_dir, "accuracy", output_dir), fraction=1.0, max_docs=-1)
     return record.select("n_docs", "n_ground_truth_pairs", "n_lsh_pairs", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
-def dump_accuracy_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_accuracy_on_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accuracy job under its size guard: a small sample with a generous limit, and all with the default limit."""
-    folder = _workplace(spark, data_dir, "sample-accuracy")
+    folder = _workplace(spark, data_dir, "sample-accuracy", output_dir)
     small, whole = concurrently(
         spark, lambda: _accuracy(spark, folder, 0.05, 5000), lambda: _accuracy(spark, folder, 1.0, 400)
     )
@@ -75,13 +73,14 @@ def dump_accuracy_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs behind the accuracy figures: which true pairs of the dump the search finds, and which it misses."""
-    features = newest_features(_mirror_versions(spark, data_dir), SearchSettings())
+    dump, settings = f"{_workplace(spark, data_dir, 'outcomes')}/dump", SearchSettings()
+    features = newest_features(read_sample(spark, dump, settings).drop("title"), settings)
     return search_outcomes(Corpus.of(features, "page_id", keep_empty=True))
 
 
-def dump_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_scaling_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Counts and seconds per stage of the search on growing samples of a dump."""
-    folder = _workplace(spark, data_dir, "scaling")
+    folder = _workplace(spark, data_dir, "scaling", output_dir)
     path = f"{folder}/scaling.json"
     _run(spark, folder, "--eval-scaling", "--scaling-fractions", "0.01,0.02,0.05,0.1", "--metrics-json", path)
     return scaling_points(read_metrics(spark, path)).select(*POINT_MEMBERS)
@@ -95,9 +94,9 @@ def search_settings_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_search(spark, f"{folder}/dump", grid, fractions=(0.25, 1.0), target_recall=0.98)
 
 
-def dump_to_article_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_to_article_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dump as a stored article table. The load stops half way, resumes, and finds nothing to do when run again."""
-    folder = scratch_folder(spark, "article-table")
+    folder = output_folder(spark, "article-table", output_dir)
     dump, table = f"{folder}/dump", f"{folder}/table"
     n_files = len(export_dump(spark, data_dir, dump))
     DumpArticleTable(spark, table).load_step(dump, max_files=n_files // 2)
@@ -106,9 +105,9 @@ def dump_to_article_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return DumpArticleTable(spark, table).read()
 
 
-def dump_pages_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_pages_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A verdict on every page element. Good pages are stored parsed, all others in a quarantine."""
-    folder = scratch_folder(spark, "validation")
+    folder = output_folder(spark, "validation", output_dir)
     return validate_dump(read_spread(spark, data_dir, "dump_pages"), f"{folder}/pages", f"{folder}/quarantine")
 
 
@@ -117,16 +116,34 @@ def dump_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_pages(read_spread(spark, data_dir, "dump_files"))
 
 
-def dump_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_files_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The state of each fetched dump file. Those that are not complete are stored as a list to fetch again."""
     files = read_spread(spark, data_dir, "dump_files")
     audit = materialize(audit_files(files))
     faulty = audit.filter("status != 'complete'").join(files.select("file_id", "file_name"), "file_id")
-    faulty.select("file_id", "file_name", "status").write.parquet(scratch_folder(spark, "files-to-fetch"))
+    faulty.select("file_id", "file_name", "status").write.parquet(output_folder(spark, "files-to-fetch", output_dir))
     return audit
 
 
 def cross_dump_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of the mirror's dump that nearly duplicate articles of the main site."""
-    mirror = newest_versions(_mirror_versions(spark, data_dir))
+    mirror = newest_versions(article_versions(parse_pages(read_spread(spark, data_dir, "dump_pages"))).drop("title"))
     return pairs_across(mirror, site_articles(spark, data_dir)).toDF("mirror_page_id", "page_id", "jaccard_dist")
+
+
+def dump_schema_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The elements and attributes of a dump's pages. The numbers of sound and malformed pages go to a JSON file."""
+    folder = _workplace(spark, data_dir, "profile", output_dir)
+    elements = materialize(read_elements(spark, f"{folder}/dump"))
+    counts = elements.agg(F.count("page_xml").alias("n_pages"), F.expr("count_if(page_xml IS NULL) AS n_malformed"))
+    emit_json(spark, counts.first().asDict(), f"{folder}/pages.json")
+    return profile_paths(elements)
+
+
+def dump_without_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The articles of a new dump without near duplicates, each with the number of articles that it replaces."""
+    folder = _workplace(spark, data_dir, "deduplication", output_dir)
+    _run(spark, folder, "--deduplicate", "--output", f"{folder}/clean")
+    kept = article_versions(read_dump(spark, f"{folder}/clean/dump")).drop("rev_id")
+    replaced = spark.read.parquet(f"{folder}/clean/dropped").groupBy("replaced_by").count()
+    return kept.join(replaced.toDF("page_id", "n_replaced"), "page_id", "left").fillna(0, "n_replaced")

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from twinsift.operators import duplicate_counts, near_duplicates
 from twinsift.operators.accuracy import hashing_drift
 from twinsift.operators.articles import extract_articles, first_contributor
+from twinsift.operators.excerpts import excerpts
 from twinsift.operators.verdicts import score_thresholds
 from twinsift.plans.classifier import train_and_score
 from twinsift.queries.inputs import site_articles
-from twinsift.runtime import scratch_folder
+from twinsift.runtime import output_folder
 from twinsift.settings import FEATURE_SIZE_CHOICES, THRESHOLD_PCT_CHOICES, ArticleRule
 from twinsift.sources.tables import read_spread, read_table
 
@@ -29,6 +30,11 @@ def nearest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.nearest_neighbours(site_articles(spark, data_dir))
 
 
+def article_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that a longer article nearly contains: copies that the pair search misses for their length."""
+    return excerpts(site_articles(spark, data_dir))
+
+
 def equal_token_set_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles at distance zero, as groups instead of as all their pairs."""
     return near_duplicates.equal_set_groups(site_articles(spark, data_dir))
@@ -70,8 +76,8 @@ def threshold_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_thresholds(reviews, site_articles(spark, data_dir), THRESHOLD_PCT_CHOICES)
 
 
-def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_pair_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A learned score for every judged pair. The model and its held-out precision, recall and F1 are stored."""
-    reviews, folder = read_table(spark, data_dir, "pair_reviews"), scratch_folder(spark, "classifier")
+    reviews, folder = read_table(spark, data_dir, "pair_reviews"), output_folder(spark, "classifier", output_dir)
     articles = site_articles(spark, data_dir, first_contributor())
     return train_and_score(reviews, articles, f"{folder}/model", f"{folder}/held_out.json")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.operators import metric_studies, run_reports
+from twinsift.operators import metric_reports, metric_studies, run_reports
 from twinsift.plans.pair_tables import PairHistory
 from twinsift.queries.inputs import pair_deliveries
-from twinsift.runtime import materialize, scratch_folder, store
+from twinsift.runtime import materialize, output_folder, store_output
 from twinsift.sources.metrics import ACCURACY_MEMBERS, parse_metrics, scaling_points
 from twinsift.sources.pair_files import RUN_PAIR_SCHEMA, read_pairs, read_pairs_csv, write_pairs, write_pairs_csv
 from twinsift.sources.tables import read_spread, read_table
@@ -19,9 +19,9 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_metrics(read_table(spark, data_dir, "job_runs"))
 
 
-def pair_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's number of pairs, mean distance and least distance, from a pair folder of several files."""
-    path = scratch_folder(spark, "run-pairs")
+    path = output_folder(spark, "run-pairs", output_dir)
     write_pairs(read_spread(spark, data_dir, "run_pairs"), path)
     return run_reports.summarize_runs(read_pairs(spark, path, RUN_PAIR_SCHEMA), read_table(spark, data_dir, "job_runs"))
 
@@ -31,17 +31,17 @@ def pair_run_top100(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.closest_per_run(read_table(spark, data_dir, "run_pairs"))
 
 
-def pair_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All stored pairs, exported as CSV with the closest first, and read back from there."""
-    path = scratch_folder(spark, "run-pairs-csv")
+    path = output_folder(spark, "run-pairs-csv", output_dir)
     write_pairs_csv(read_table(spark, data_dir, "run_pairs").select("run_id", *run_reports.PAIR_COLUMNS), path)
     return read_pairs_csv(spark, path, RUN_PAIR_SCHEMA)
 
 
-def pair_output_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_output_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per run, the rows that break the rules of the search. Those rows are stored in a quarantine."""
     report, offending = run_reports.validate_output(*_pairs_and_log(spark, data_dir))
-    store(offending, "pair-quarantine")
+    store_output(offending, "pair-quarantine", output_dir)
     return report
 
 
@@ -65,23 +65,35 @@ def page_partner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.partner_profile(read_table(spark, data_dir, "run_pairs"))
 
 
-def pair_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """When each pair was first and last found, merged batch by batch. The last batch comes twice, to no effect."""
-    history, runs = PairHistory(spark, scratch_folder(spark, "pair-history")), read_table(spark, data_dir, "job_runs")
-    batches = pair_deliveries(spark, data_dir)
+    history = PairHistory(spark, output_folder(spark, "pair-history", output_dir))
+    runs, batches = read_table(spark, data_dir, "job_runs"), pair_deliveries(spark, data_dir)
     for batch in (*batches, batches[-1]):
         history.merge(batch, runs)
     return history.read()
 
 
-def metrics_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The kind and the accuracy figures of each metrics file. Unreadable files are stored apart."""
     unreadable = "if(status = 'unreadable', metrics_json, NULL) AS metrics_json"
     files = materialize(_metrics(spark, data_dir).selectExpr("run_id", "status", *ACCURACY_MEMBERS, unreadable))
-    store(files.filter("status = 'unreadable'").select("run_id", "metrics_json"), "unreadable-metrics")
+    set_aside = files.filter("status = 'unreadable'").select("run_id", "metrics_json")
+    store_output(set_aside, "unreadable-metrics", output_dir)
     return files.drop("metrics_json")
 
 
+def metrics_file_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored metrics file as the lines of a short report."""
+    return metric_reports.report_lines(read_table(spark, data_dir, "job_runs"))
+
+
+def scaling_study_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaling fractions that the logged runs call for, and which of them stored studies have measured."""
+    points = scaling_points(_metrics(spark, data_dir), "input_uri")
+    return metric_studies.study_plan(read_table(spark, data_dir, "job_runs"), points)
+
+
 def scaling_metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored scaling study as a series of runtime against document count."""
     return scaling_points(_metrics(spark, data_dir), "run_id")

@@ -8,33 +8,37 @@ from twinsift.operators.features import unsupported_vectors
 from twinsift.operators.similarity.corpus import Corpus, expand
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.queries.inputs import saved_model, stored_sets
-from twinsift.runtime import scratch_folder, store
+from twinsift.runtime import output_folder, store_output
 from twinsift.settings import HASH_TABLE_CHOICES, MAX_DISTANCE, NUM_HASH_TABLES, SEED
 from twinsift.sources.tables import read_spread, read_table
 
 SIGNATURE_LENGTH = 64
 
 
-def vector_index_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_index_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sparse and dense vectors as index sets. Rows with any other vector are stored apart, with their kind."""
-    store(unsupported_vectors(read_table(spark, data_dir, "page_features")), "unsupported-vectors")
+    store_output(unsupported_vectors(read_table(spark, data_dir, "page_features")), "unsupported-vectors", output_dir)
     sets = stored_sets(spark, data_dir)
     return sets.selectExpr("page_id", "elements AS feature_indices", "size(elements) AS n_indices")
 
 
 def minhash_model_fit(
-    spark: SparkSession, data_dir: str, seed: int = SEED, num_hash_tables: int = NUM_HASH_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = SEED,
+    num_hash_tables: int = NUM_HASH_TABLES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Draw a model, save it, and hash the vectors with the model as loaded again."""
-    path = scratch_folder(spark, "minhash-model")
+    path = output_folder(spark, "minhash-model", output_dir)
     MinHashModel.draw(num_hash_tables, seed).save(spark, path)
     return signatures.hash_values(stored_sets(spark, data_dir), MinHashModel.load(spark, path, num_hash_tables))
 
 
-def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def minhash_signatures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every page's signature under the saved model, as read back from the signature table."""
     model = saved_model(spark, data_dir, SIGNATURE_LENGTH)
-    return store(signatures.signatures(stored_sets(spark, data_dir), model), "signatures")
+    return store_output(signatures.signatures(stored_sets(spark, data_dir), model), "signatures", output_dir)
 
 
 def lsh_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:

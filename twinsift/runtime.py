@@ -1,5 +1,6 @@
 """What every job needs from the session: shared scratch space, checkpoints and task counts."""
 
+import logging
 import math
 import tempfile
 import uuid
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder inside the shared folder that ``spark.checkpoint.dir`` names.
@@ -45,6 +48,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str, output_dir: str | None) -> str:
+    """A path for files that a job leaves for its user: in ``output_dir``, or else in the shared folder."""
+    folder = f"{output_dir}/{purpose}" if output_dir else scratch_folder(spark, purpose)
+    _log.info("writing %s to %s", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     checkpoint_root(rows.sparkSession)
@@ -62,6 +72,12 @@ def store(rows: DataFrame, name: str = "table", folder: str | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_output(rows: DataFrame, purpose: str, output_dir: str | None) -> DataFrame:
+    """Like :func:`store`, for a table that belongs in an :func:`output_folder`."""
+    folder, _, name = output_folder(rows.sparkSession, purpose, output_dir).rpartition("/")
+    return store(rows, name, folder)
+
+
 def measured(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.runtime import concurrently, measured
@@ -10,11 +10,26 @@ from twinsift.sources.files import list_names, rename
 
 HEADER = '<?xml version="1.0" encoding="UTF-8"?>\n<export>'
 FOOTER = "</export>"
+ARTICLE = "<page><title>%s</title><ns>%s</ns><id>%s</id><revision><id>%s</id><text>%s</text></revision></page>"
+# What text must not hold literally, the ampersand first. A parser would turn a bare carriage return into a line feed.
+ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 CODECS = {".xml": "none", ".xml.bz2": "bzip2"}
 MIN_PART_BYTES = 1 << 20
 MAX_PART_BYTES = 1 << 28
 
 
+def article_element() -> Column:
+    """The page element of an article's ``page_id``, ``title``, ``ns``, ``rev_id`` and ``text``."""
+
+    def escaped(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        for character, reference in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(reference))
+        return text
+
+    return F.format_string(ARTICLE, *map(escaped, ("title", "ns", "page_id", "rev_id", "text")))
+
+
 def write_dump_files(records: DataFrame, folder: str) -> list[str]:
     """Write each ``page_xml`` to a part of its ``dump_file`` in a new folder, and return the names of the files.
 

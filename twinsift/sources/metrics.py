@@ -1,7 +1,10 @@
 """The JSON metrics files that accuracy and scaling jobs write."""
 
+import json
 from collections.abc import Mapping
+from typing import Any, NoReturn
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +42,6 @@ _ACCEPTED = {
     "double": "BIGINT|DECIMAL|DOUBLE",
     "array<variant>": "ARRAY",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _STATUS = """CASE
     WHEN NOT readable THEN 'unreadable'
     WHEN precision IS NOT NULL THEN 'measured'
@@ -50,6 +52,33 @@ _STATUS = """CASE
 END"""
 
 
+class Spelled(str):
+    """A JSON number as its file writes it."""
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def json_object(text: str | None) -> dict[str, Any] | None:
+    """The members of a text that is one complete JSON object, else ``None``. Of a repeated name the last counts."""
+    try:
+        value = json.loads(text or "", parse_int=Spelled, parse_float=Spelled, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _written(value: Any, depth: int = 3) -> str:
+    """A value as JSON again. Lists and objects below the declared members are left empty."""
+    if isinstance(value, dict):
+        members = (f"{json.dumps(name)}:{_written(member, depth - 1)}" for name, member in value.items() if depth)
+        return f"{{{','.join(members)}}}"
+    if isinstance(value, list):
+        return f"[{','.join(_written(element, depth - 1) for element in value if depth)}]"
+    return value if isinstance(value, Spelled) else json.dumps(value)
+
+
 def _typed(members: Mapping[str, str], access: str) -> list[str]:
     """SQL for each member as its declared type. A value of another type gives null instead of being converted."""
     return [
@@ -65,15 +94,17 @@ def parse_metrics(files: DataFrame) -> DataFrame:
     The status is ``unreadable`` (not one complete JSON object), ``measured``, ``scaling``, ``skipped``,
     ``no_pairs`` (evaluated, but the search found nothing) or ``other``.
     """
-    # The parser stops after the first value; the wrapper makes it see whether anything follows.
-    wrapped = F.concat(F.lit('{"objects": ['), "metrics_json", F.lit('], "closed": true}'))
-    members = ", ".join(f"`{name}`: variant" for name in FILE_MEMBERS)
-    parsed = F.from_json(wrapped, f"objects array<struct<{members}>>, closed boolean, broken string", _STRICT_JSON)
-    one_whole_object = F.expr("parsed.broken IS NULL AND parsed.closed AND size(parsed.objects) = 1")
+
+    # Spark's parser ignores what follows the first value and fails on repeated names, so it gets a checked text.
+    @F.arrow_udf("string")
+    def checked(texts: pa.Array) -> pa.Array:
+        objects = map(json_object, texts.to_pylist())
+        return pa.array([None if members is None else _written(members) for members in objects], pa.string())
+
+    parsed = F.from_json(checked("metrics_json"), ", ".join(f"`{name}` variant" for name in FILE_MEMBERS))
     return (
         files.filter("metrics_json IS NOT NULL")
-        .withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("file", F.when(one_whole_object, F.get("parsed.objects", 0)))
+        .withColumn("file", F.explode(F.array(parsed)))
         .selectExpr(*files.columns, "file IS NOT NULL AS readable", *_typed(FILE_MEMBERS, "file.`{}`"))
         .withColumn("status", F.expr(_STATUS))
         .drop("readable")
