@@ -4,8 +4,9 @@ Unlabelled text is a mix of toxic and harmless text in a known proportion, the p
 is therefore the loss on unlabelled text less the prior's share of the loss on toxic text. That estimate turns
 negative only by overfitting, and training steps back whenever it does.
 
-The classifier is linear in the presence of words and of word beginnings, which catch inflected forms. Spark counts
-all of them in the training sample and picks the candidates; NumPy fits the weights.
+Features are words, and beginnings of longer words, which catch inflected forms. A text is as toxic as its worst
+feature, so one insult suffices even if it never stood alone in training, and length does not add up to toxicity.
+Spark counts all features of the training sample and picks the candidates; NumPy fits their weights.
 """
 
 from collections.abc import Iterator
@@ -25,9 +26,17 @@ from twinsift.llm.hashing import P1, eight_bytes, xxh64
 from twinsift.llm.texts import Texts, byte_class, slices
 from twinsift.runtime import store
 
-STEM_BYTES = range(4, 9)
+STEM_BYTES = range(4, 13)
 WORD_BYTES = byte_class((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
 FILTER_BITS = 18
+# The low bits of a feature's code hold the length of its stem, or all ones for a whole word.
+LENGTH_BITS = 15
+
+# Features are chosen in tiers of the share of their texts that are toxic, so that no loose one hides a sure one.
+PRECISION_TIERS = (0.8, 0.4)
+# Training starts no feature surer than this, and shares a text's gradient among weights this close to its greatest.
+MAX_FIRST_SCORE = 0.9
+SOFTNESS = 0.5
 
 
 @dataclass(frozen=True)
@@ -42,9 +51,8 @@ class Training:
     max_unlabelled: int = 30_000
     max_features: int = 2048
     min_evidence: float = 10.0
-    n_steps: int = 400
+    n_steps: int = 150
     learning_rate: float = 0.05
-    weight_decay: float = 2e-6
 
 
 def _features(values: pa.LargeBinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,11 +63,13 @@ def _features(values: pa.LargeBinaryArray) -> Iterator[tuple[np.ndarray, np.ndar
     signs, wide = np.flatnonzero(texts.data == 0xC2), np.flatnonzero(texts.data == 0xE2)
     marked[signs[:, None] + np.arange(2)] = marked[wide[texts.data[wide + 1] == 0x80, None] + np.arange(3)] = False
     words = texts.runs(marked)
-    rows, beginnings = ragged.owners(words.per_text), ahead[words.starts]
-    yield rows, xxh64(texts.data, words.starts, words.lengths).view(np.int64)
+    rows = ragged.owners(words.per_text)
+    yield rows, xxh64(texts.data, words.starts, words.lengths).view(np.int64) | LENGTH_BITS
     for size in STEM_BYTES:
-        at = np.flatnonzero(words.lengths >= size)
-        yield rows[at], ((beginnings[at] & (256**size - 1)) * P1).view(np.int64)
+        at, codes = np.flatnonzero(words.lengths > size), 0
+        for offset in range(0, size, 8):
+            codes = (codes + (ahead[words.starts[at] + offset] & (256 ** min(size - offset, 8) - 1))) * P1
+        yield rows[at], codes.view(np.int64) & ~LENGTH_BITS | size
 
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,16 +100,26 @@ def _present(known: np.ndarray, values: pa.LargeBinaryArray) -> tuple[np.ndarray
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Ascending feature ``codes``, their ``weights``, and the ``bias``."""
+    """Ascending feature ``codes``, their log-odds as ``weights``, and the ``floor`` for texts without any."""
 
     codes: np.ndarray
     weights: np.ndarray
-    bias: float
+    floor: float
 
     def scores(self, values: pa.LargeBinaryArray) -> np.ndarray:
         """The score of each text of a slice."""
         rows, places = _present(self.codes, values)
-        return _sigmoid(np.bincount(rows, self.weights[places], len(values)) + self.bias)
+        return _sigmoid(_greatest(rows, self.weights[places], self.floor, len(values)))
+
+
+def _greatest(rows: np.ndarray, weights: np.ndarray, floor: float, n_texts: int) -> np.ndarray:
+    greatest = np.full(n_texts, floor)
+    np.maximum.at(greatest, rows, weights)
+    return greatest
+
+
+def _log_odds(chance: float | np.ndarray) -> np.ndarray:
+    return np.log((chance + 1e-12) / (1 - chance + 1e-12))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -114,36 +134,17 @@ def _sample(docs: DataFrame, size: int, positive: bool) -> DataFrame:
     return texts.filter(F.col("draw") <= F.lit(last_draw))
 
 
-def _candidates(sample: DataFrame, share: float, training: Training) -> np.ndarray:
+def _candidates(sample: DataFrame, share: float, prior: float, count: int) -> np.ndarray:
     """The ascending codes of the features that most exceed the ``share`` of toxic texts in the sample."""
     counts = sample.mapInArrow(_text_counts, "code long, n_positive long, n_unlabelled long").groupBy("code")
-    counts = counts.agg(F.sum("n_positive").alias("seen"), F.sum(F.expr("n_positive + n_unlabelled")).alias("n"))
-    excess = (F.col("seen") - share * F.col("n")) / F.sqrt("seen")
-    best = counts.filter("seen >= 2").orderBy(excess.desc(), "code").limit(training.max_features)
+    counts = counts.agg(F.sum("n_positive").alias("seen"), F.sum("n_unlabelled").alias("others"))
+    seen, others = F.col("seen"), F.col("others")
+    precise = seen * (prior / share) >= others * (min(PRECISION_TIERS) / (1 - share))
+    excess = (seen - share * (seen + others)) / F.sqrt(seen)
+    best = counts.filter((seen >= 2) & precise).orderBy(excess.desc(), "code").limit(count)
     return np.sort(best.select("code").toArrow()["code"].to_numpy())
 
 
-def _evidence(rows: np.ndarray, places: np.ndarray, positive: np.ndarray, among: np.ndarray, n: int) -> np.ndarray:
-    """Per feature, the log-likelihood ratio for its leaning to the toxic ones ``among`` some texts."""
-    share = (np.count_nonzero(positive & among) + 0.5) / (np.count_nonzero(among) + 1)
-    seen, others = (np.bincount(places, (among & side)[rows], n) + 1e-9 for side in (positive, ~positive))
-    rate = seen / (seen + others)
-    return (rate > share) * (seen * np.log(rate / share) + others * np.log((1 - rate) / (1 - share)))
-
-
-def _screen(rows: np.ndarray, places: np.ndarray, positive: np.ndarray, n: int, least: float) -> np.ndarray:
-    """Which features deserve a weight: those beyond doubt, then one by one those that explain the texts left."""
-    unexplained = np.ones(len(positive), bool)
-    chosen = _evidence(rows, places, positive, unexplained, n) >= 2 * least
-    while n:
-        evidence = _evidence(rows, places, positive, unexplained, n)
-        if evidence.max() < least:
-            break
-        chosen[evidence.argmax()] = True
-        unexplained[rows[places == evidence.argmax()]] = False
-    return chosen
-
-
 def risk_gradient(scores: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
     """The gradient of the non-negative risk under the sigmoid loss, by each text's margin."""
     as_toxic = np.where(positive, prior / np.count_nonzero(positive), 0)
@@ -152,28 +153,80 @@ def risk_gradient(scores: np.ndarray, positive: np.ndarray, prior: float) -> np.
     return direction * scores * (1 - scores)
 
 
-def _fit(
-    rows: np.ndarray, places: np.ndarray, positive: np.ndarray, n: int, prior: float, training: Training
-) -> np.ndarray:
-    """The weights of ``n`` features and then the bias, by Adam. No feature may count against toxicity."""
-    parameters = np.append(np.zeros(n), np.log(prior / (1 - prior)))
-    mean, square = np.zeros(n + 1), np.zeros(n + 1)
-    for step in range(1, training.n_steps + 1):
-        scores = _sigmoid(np.bincount(rows, parameters[places], len(positive)) + parameters[n])
-        by_text = risk_gradient(scores, positive, prior)
-        by_weight = np.bincount(places, by_text[rows], n) + training.weight_decay * parameters[:n]
-        gradient = np.append(by_weight, by_text.sum())
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        parameters -= training.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        parameters[:n] = parameters[:n].clip(0)
-    return parameters
-
-
 def _feature_lists(known: np.ndarray, values: pa.LargeBinaryArray) -> dict[str, pa.Array]:
     rows, places = _present(known, values)
     return {"places": ragged.pack(places.astype(np.int32), np.bincount(rows, minlength=len(values)))}
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Which texts of the sample (``rows``) have which of the candidate ``codes`` (``places``).
+
+    An unlabelled text that is also among the confirmed ones is not ``distinct``: it is no evidence against itself.
+    """
+
+    codes: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    positive: np.ndarray
+    distinct: np.ndarray
+    prior: float
+
+    @classmethod
+    def of(cls, sample: DataFrame, codes: np.ndarray, prior: float) -> "_Examples":
+        lists = with_measures(sample, "text", "places array<int>", lambda: partial(_feature_lists, codes))
+        table = lists.drop("text").toArrow().sort_by([("draw", "ascending"), ("positive", "ascending")])
+        (places, sizes), positive = ragged.unpack(table["places"]), table["positive"].to_numpy()
+        distinct = positive | ~np.isin(table["draw"], table["draw"].filter(positive))
+        return cls(codes, ragged.owners(sizes), places, positive, distinct, prior)
+
+    def _counts(self, among: np.ndarray) -> np.ndarray:
+        return np.bincount(self.places, among[self.rows], len(self.codes)) + 1e-9
+
+    def _precision(self) -> np.ndarray:
+        """The share of each feature's texts that are toxic, by Bayes' rule."""
+        in_toxic, in_any = (self._counts(side) / np.count_nonzero(side) for side in (self.positive, ~self.positive))
+        return self.prior * in_toxic / in_any
+
+    def _evidence(self, among: np.ndarray) -> np.ndarray:
+        """Per feature, the log-likelihood ratio for its leaning to the toxic ones ``among`` some texts."""
+        share = (np.count_nonzero(among & self.positive) + 0.5) / (np.count_nonzero(among) + 1)
+        seen, others = self._counts(among & self.positive), self._counts(among & ~self.positive)
+        rate = seen / (seen + others)
+        return (rate > share) * (seen * np.log(rate / share) + others * np.log((1 - rate) / (1 - share)))
+
+    def screened(self, least: float) -> np.ndarray:
+        """Which features deserve a weight, chosen one by one, the longer of two equals first.
+
+        A feature must explain texts that are left, or keep its evidence without the texts of any one chosen feature.
+        The harmless words of a much-copied toxic text pass neither test.
+        """
+        chosen, unexplained, apart = np.zeros(len(self.codes), bool), self.distinct, self._evidence(self.distinct)
+        for eligible in (self._precision() >= tier for tier in PRECISION_TIERS):
+            while (merits := eligible * np.maximum(self._evidence(unexplained), apart)).max(initial=0) >= least:
+                best = np.lexsort((self.codes & LENGTH_BITS, merits))[-1]
+                others = self.distinct.copy()
+                others[self.rows[self.places == best]] = False
+                chosen[best], unexplained, apart = True, unexplained & others, np.minimum(apart, self._evidence(others))
+        return chosen
+
+    def fitted(self, chosen: np.ndarray, training: Training) -> ToxicityModel:
+        """Minimise the risk by Adam, starting from what each chosen feature suggests alone."""
+        rows, places, n = self.rows[chosen[self.places]], self.places[chosen[self.places]], len(self.codes)
+        log_odds = _log_odds(np.append(self._precision().clip(self.prior, MAX_FIRST_SCORE), self.prior))
+        mean, square = np.zeros(n + 1), np.zeros(n + 1)
+        for step in range(1, training.n_steps + 1):
+            greatest = _greatest(rows, log_odds[places], log_odds[n], len(self.positive))
+            by_text = risk_gradient(_sigmoid(greatest), self.positive, self.prior)
+            shares = np.exp((log_odds[places] - greatest[rows]) / SOFTNESS)
+            by_weight = np.bincount(places, by_text[rows] * shares / np.bincount(rows, shares)[rows], n)
+            gradient = np.append(by_weight, by_text.sum() - by_weight.sum())
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+            log_odds -= training.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
+            log_odds = log_odds.clip(log_odds[n])
+        return ToxicityModel(self.codes[chosen], log_odds[:n][chosen], log_odds[n])
+
+
 def train_toxicity(
     positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
@@ -188,16 +241,9 @@ def train_toxicity(
     sample = store(sample.dropDuplicates(["draw", "positive"]), "toxicity-sample")
     share = sample.agg(F.avg(F.col("positive").cast("double"))).first()[0]
     if share in (None, 0, 1) or prior in (0, 1):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log((prior + 1e-12) / (1 - prior + 1e-12)))
-
-    codes = _candidates(sample, share, training)
-    lists = with_measures(sample, "text", "places array<int>", lambda: partial(_feature_lists, codes))
-    table = lists.drop("text").toArrow().sort_by([("draw", "ascending"), ("positive", "ascending")])
-    (places, sizes), positive = ragged.unpack(table["places"]), table["positive"].to_numpy()
-    rows = ragged.owners(sizes)
-    chosen = _screen(rows, places, positive, len(codes), training.min_evidence)
-    fitted = _fit(rows[chosen[places]], places[chosen[places]], positive, len(codes), prior, training)
-    return ToxicityModel(codes[chosen], fitted[:-1][chosen], fitted[-1])
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _log_odds(prior))
+    examples = _Examples.of(sample, _candidates(sample, share, prior, training.max_features), prior)
+    return examples.fitted(examples.screened(training.min_evidence), training)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
