@@ -39,7 +39,7 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, text):
 def test_texts_are_encoded_in_chunks_and_come_back(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(token_chunks, "MAX_CACHED_CHUNKS", 100)
     draw = random.Random(1)
-    bits = [*"  \n\t 　\x85aé5.“", "'s", "'ll", "<|endoftext|>", "\U000323b0"]
+    bits = [*"  \n\t 　\x85aé5.!)“", "'s", "'ll", "<|endoftext|>", "\U000323b0"]
     rows = odd_documents() + [(n, "".join(draw.choices(bits, k=draw.randrange(30)))) for n in range(2000)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(1), "token_ids", "decoded")
     result = with_decoded_text(with_token_ids(docs, vocabulary), vocabulary)

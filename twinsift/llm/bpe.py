@@ -3,7 +3,9 @@
 import json
 import struct
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -15,7 +17,7 @@ from tokenizers import pre_tokenizers
 
 from twinsift.llm.columns import Measure, with_measures
 from twinsift.llm.texts import SPACE, byte_class, cut, flat
-from twinsift.llm.token_chunks import ID_TYPE, ChunkCache
+from twinsift.llm.token_chunks import ID_TYPE, ChunkCache, marks_after_letters
 
 # The pieces within which byte-level vocabularies merge.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -39,7 +41,7 @@ def _pieces(text: str) -> list[bytes]:
     return [_bytes_of(piece) for piece, _ in pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge_symbols(symbols: Iterable[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Apply merges, given as (left, right) -> (rank, merged), lowest rank first and then from the left.
 
     An entry of the queue is stale, and skipped, if the pair at its place is no longer the one that was queued.
@@ -65,12 +67,12 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
 
 @dataclass(frozen=True)
 class ByteVocabulary:
-    """The ``strings`` of all ids, the ids of single bytes, the merges, and the tokens that are matched whole."""
+    """The ``strings`` of all ids, the ids of single bytes, the merges, and the packed ids of special tokens."""
 
     strings: list[bytes]
     byte_ids: list[int]
     merges: dict[tuple[int, int], tuple[int, int]]
-    special: dict[str, int]
+    special: dict[str, bytes]
     special_pattern: "regex.Pattern"
 
     @classmethod
@@ -82,7 +84,9 @@ class ByteVocabulary:
             (model["type"], splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True),
             spec["normalizer"] or splitter.get("add_prefix_space"),
             *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-            *(token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added),
+            *(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added),
+            *(token["content"].strip().isalpha() for token in added),
+            len(_chunks(pa.array([token["content"] for token in added], pa.large_binary()))[0]) > len(added),
         ]
         if any(unsupported):
             raise ValueError("only plain byte-level BPE is supported, without normaliser, affixes or prefix space")
@@ -96,44 +100,56 @@ class ByteVocabulary:
             [strings.get(number, b"") for number in range(max(strings) + 1)],
             [by_bytes[bytes([byte])] for byte in range(256)],
             {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
-            special,
+            {token: struct.pack("<I", number) for token, number in special.items()},
             regex.compile(f"({longest_first})"),
         )
 
     def encode(self, chunk: bytes) -> bytes:
         """The packed ids of a stretch of UTF-8."""
-        ids = []
-        for part in self.special_pattern.split(chunk.decode(errors="replace")):
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for piece in _pieces(part):
-                ids += merge_symbols([self.byte_ids[byte] for byte in piece], self.merges)
+        if chunk.removeprefix(b" ").isalpha():
+            return self._merged(chunk)
+        parts = self.special_pattern.split(chunk.decode(errors="replace"))
+        return b"".join([self.special.get(part) or b"".join(map(self._merged, _pieces(part))) for part in parts])
+
+    def _merged(self, piece: bytes) -> bytes:
+        ids = merge_symbols(map(self.byte_ids.__getitem__, piece), self.merges)
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _chunks(values: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """Cut texts before each space that no white space follows, where a new piece begins in any context."""
+    """Cut texts where a piece begins in any context: at a space that no white space follows, and after a word."""
     data, offsets = flat(values)
     begins = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == SPACE)
-    begins[spaces[~BEGINS_SPACE[data[spaces + 1]]]] = begins[offsets] = True
+    begins[spaces[~BEGINS_SPACE[data[spaces + 1]]]] = begins[marks_after_letters(data)] = begins[offsets] = True
     cuts = np.flatnonzero(begins)
     return cut(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _encoder(vocabulary: ByteVocabulary) -> Measure:
+    cache = ChunkCache(lambda chunks: list(map(vocabulary.encode, chunks)))
+    return lambda values: {"token_ids": cache.ids(*_chunks(values))}
+
+
+def _decoder(strings: list[bytes]) -> Measure:
+    table = pa.array([*strings, b""], pa.large_binary())
+
+    def decode(values: pa.Array) -> dict[str, list[str]]:
+        packed, bounds = flat(values)
+        data, offsets = flat(table.take(np.minimum(packed.view(ID_TYPE), len(strings))))
+        texts = cut(data, offsets[bounds // ID_TYPE.itemsize])
+        return {"decoded": [text.decode(errors="replace") for text in texts.to_pylist()]}
+
+    return decode
+
+
 def with_token_ids(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     """Add the packed ``token_ids`` of each whole ``text``, as the ``tokenizers`` library gives them.
 
     Nothing is added, cut or padded, and the string of a special token becomes that token. A null or empty text has
     no ids. A word of n bytes takes n log n steps. Rows are encoded one by one, without a shuffle.
     """
-
-    def prepare() -> Measure:
-        cache = ChunkCache(lambda chunks: list(map(vocabulary.encode, chunks)))
-        return lambda values: {"token_ids": cache.ids(*_chunks(values))}
-
-    return with_measures(docs, "text", "token_ids binary", prepare)
+    return with_measures(docs, "text", "token_ids binary", partial(_encoder, vocabulary))
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -141,12 +157,14 @@ def with_decoded_text(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
 
     Null ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    strings = pa.array([*vocabulary.strings, b""], pa.large_binary())
+    return with_measures(rows, "token_ids", "decoded string", partial(_decoder, vocabulary.strings))
 
-    def decode(values: pa.Array) -> dict[str, list[str]]:
-        packed, bounds = flat(values)
-        data, offsets = flat(strings.take(np.minimum(packed.view(ID_TYPE), len(strings) - 1)))
-        texts = cut(data, offsets[bounds // ID_TYPE.itemsize])
-        return {"decoded": [text.decode(errors="replace") for text in texts.to_pylist()]}
 
-    return with_measures(rows, "token_ids", "decoded string", lambda: decode)
+def with_round_trip(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """:func:`with_token_ids` and then :func:`with_decoded_text`, in one Python worker per task instead of two."""
+
+    def prepare() -> Measure:
+        encode, decode = _encoder(vocabulary), _decoder(vocabulary.strings)
+        return lambda values: (encoded := encode(values)) | decode(encoded["token_ids"])
+
+    return with_measures(docs, "text", "token_ids binary, decoded string", prepare)

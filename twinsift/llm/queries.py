@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.frames import broadcast_if_few
-from twinsift.llm.bpe import ByteVocabulary, with_decoded_text, with_token_ids
+from twinsift.llm.bpe import ByteVocabulary, with_round_trip
 from twinsift.llm.credentials import STRONG_RULES, with_secrets
 from twinsift.llm.html_extraction import with_main_text
 from twinsift.llm.line_templates import drop_template_lines
@@ -89,7 +89,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and a digest of its token ids, and a digest of the text that they decode to."""
     vocabulary = ByteVocabulary.from_json(read_tokenizer(BYTE_TOKENIZER, tokenizer_dir))
-    return with_decoded_text(with_token_ids(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return with_round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.floor(F.length("token_ids") / ID_TYPE.itemsize).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -6,11 +6,12 @@ Token ids are kept in binary columns, as little-endian unsigned 32-bit integers.
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 
-from twinsift.llm.texts import cut, flat
+from twinsift.llm.texts import byte_class, cut, flat
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -18,6 +19,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_CHUNKS = 600_000
 MAX_CACHED_CHUNK_BYTES = 48
+LETTERS = byte_class(ascii_letters.encode())
+MARKS = b'.,;:!?")*#$%&'
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -28,6 +31,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder, name).read_text(encoding="utf-8")
 
 
+def marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """Where punctuation follows an ASCII letter. Cutting there lets a word share its chunk with all its uses."""
+    marks = np.flatnonzero(byte_class(MARKS)[data[1:]])
+    return marks[LETTERS[data[marks]]] + 1
+
+
 class ChunkCache:
     """Remembers the ids of a bounded number of chunks. ``encode`` gives those of a list of new ones."""
 
