@@ -24,7 +24,7 @@ def triplets(count: int) -> list[int]:
 
 def test_pieces_have_the_ids_of_the_library_and_lie_in_their_sequences(spark):
     draw = random.Random(1)
-    bits = [*"  \n aZé5.,.,“Σ́", "'s", "<|endoftext|>"]
+    bits = [*"  \n aZé5.,!)“Σ́", "'s", "<|endoftext|>"]
     rows = odd_documents() + [(n, "".join(draw.choices(bits, k=draw.randrange(40)))) for n in range(1000)]
     rows += [(n, "a " * n) for n in (2047, 2048, 4095)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(2), "length", "piece")

@@ -10,10 +10,10 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,18 +23,17 @@ from twinsift.frames import never_broadcast
 from twinsift.functions import ragged
 from twinsift.llm.bin_evolution import Island
 from twinsift.llm.columns import unused_name
-from twinsift.llm.texts import Texts, byte_class, cut, flat, in_word, slices
-from twinsift.llm.token_chunks import ID_TYPE, ChunkCache
+from twinsift.llm.texts import Texts, cut, flat, in_word, slices
+from twinsift.llm.token_chunks import ID_TYPE, MARKS, ChunkCache, marks_after_letters
 from twinsift.runtime import materialize, measured, store, task_count
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 ISLANDS_PER_TASK = 32
 WORDS_PER_CALL = 256
-LETTERS = byte_class(ascii_letters.encode())
 
 # A text on which a tokenizer shows whether it treats words apart from their surroundings.
-PROBE = "One, two.  Three's\n\tfour... é.g., 5.0 (six),"
+PROBE = "One, two.  Three's\n\tfour... é.g., 5.0 (six), " + "x".join(MARKS.decode())
 
 PACKINGS = "shard long, island int, lengths array<int>, bins array<int>, cost array<long>"
 
@@ -64,6 +63,7 @@ class _WordEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
         self._cache = ChunkCache(self._encode_words)
+        self._folds_case = self._tokenizer.normalizer and self._tokenizer.normalizer.normalize_str("AZ") == "az"
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Many words go into one call, each ended by a line break, which no word holds."""
@@ -75,14 +75,16 @@ class _WordEncoder:
         return cut(np.delete(ids, ends), bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False).tolist()
 
     def ids(self, values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some texts end to end, and how many each has. Stops and commas are cut off their words."""
+        """The ids of some texts end to end, and how many each has."""
         texts = Texts.of(values)
         marked = in_word(texts.data)
         begins = marked & ~np.roll(marked, 1)
-        stops = np.flatnonzero((texts.data == ord(".")) | (texts.data == ord(",")))
-        begins[stops[LETTERS[texts.data[stops - 1]]]] = True
+        begins[marks_after_letters(texts.data)] = True
         data = texts.data[marked]
         words = cut(data, np.append(np.flatnonzero(begins[marked]), len(data)))
+        if self._folds_case:
+            words = words.view(pa.large_string())
+            words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words).view(pa.large_binary())
         packed, bounds = flat(self._cache.ids(words, np.searchsorted(np.flatnonzero(begins), texts.offsets)))
         return packed.view(ID_TYPE), np.diff(bounds) // ID_TYPE.itemsize
 
