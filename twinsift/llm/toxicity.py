@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from twinsift.functions import ragged
 from twinsift.llm.columns import with_measures
 from twinsift.llm.hashing import P1, eight_bytes, xxh64
+from twinsift.llm.sampling import distinct_sample
 from twinsift.llm.texts import Texts, byte_class, slices
 from twinsift.runtime import store
 
@@ -127,11 +128,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, size: int, positive: bool) -> DataFrame:
-    """The ``size`` distinct texts of least hash. Only hashes are ranked, so that no task gathers the texts."""
     texts = docs.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    texts = texts.withColumns({"positive": F.lit(positive), "draw": F.xxhash64("text")})
-    last_draw = texts.select("draw").distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    return texts.filter(F.col("draw") <= F.lit(last_draw))
+    return distinct_sample(texts, "text", size).withColumn("positive", F.lit(positive))
 
 
 def _candidates(sample: DataFrame, share: float, prior: float, count: int) -> np.ndarray:
@@ -237,8 +235,7 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must lie between 0 and 1, got {prior}")
     sides = _sample(positives, training.max_positives, True), _sample(unlabelled, training.max_unlabelled, False)
-    sample = sides[0].union(sides[1]).repartition(positives.sparkSession.sparkContext.defaultParallelism, "draw")
-    sample = store(sample.dropDuplicates(["draw", "positive"]), "toxicity-sample")
+    sample = store(sides[0].union(sides[1]), "toxicity-sample")
     share = sample.agg(F.avg(F.col("positive").cast("double"))).first()[0]
     if share in (None, 0, 1) or prior in (0, 1):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _log_odds(prior))
