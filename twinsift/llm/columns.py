@@ -49,5 +49,9 @@ def with_measures(rows: DataFrame, column: Column | str, schema: str, prepare: C
 
 
 def document_key() -> Column:
-    """What tells documents apart, even with null or repeated ids. Keys sort by ``doc_id``, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    """What tells documents apart, even with null or repeated ids. Keys sort by ``doc_id``, nulls last.
+
+    All fields are nullable, as they are once stored. A join with stored keys would otherwise cast, and shuffle again.
+    """
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.when(F.isnull("doc_id"), True).alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
