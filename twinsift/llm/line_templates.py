@@ -24,7 +24,7 @@ from twinsift.functions import ragged
 from twinsift.llm.columns import document_key, unused_name
 from twinsift.llm.hashing import xxh64
 from twinsift.llm.texts import Texts, run_sums, slices, words_per_line
-from twinsift.runtime import counted, measured, shuffle_partitions, store
+from twinsift.runtime import counted, materialize, measured, shuffle_partitions, store
 
 WILDCARD = 0
 
@@ -109,11 +109,11 @@ def _frequencies(values: np.ndarray) -> np.ndarray:
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by ``group`` so that no group is split."""
+    """Recut batches that are sorted by ``group`` so that no leaf is split, unless it is crowded."""
     held = []
     for batch in batches:
         groups = batch["group"].to_numpy()
-        if last := np.searchsorted(groups, groups[-1]):
+        if last := len(batch) if batch["crowded"][-1].as_py() else np.searchsorted(groups, groups[-1]):
             yield pa.Table.from_batches([*held, batch.slice(0, last)])
             held = []
         held.append(batch.slice(last))
@@ -214,5 +214,5 @@ def drop_template_lines(
         "text": F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines("text", numbers)),
         output: F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
     }
-    marked = docs.withColumn(key, document_key()).join(never_broadcast(dropped), key, "left")
+    marked = docs.withColumn(key, document_key()).join(never_broadcast(materialize(dropped)), key, "left")
     return marked.withColumns(changes).drop(key, numbers)
