@@ -31,6 +31,12 @@ LAYOUTS = {
         <form><p>{NOISE}</p><label>Mail</label><input></form><div>&copy; 2020 Site <a href="/">Terms</a></div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1><p>{ONE}<p>{TWO}<p>{THREE}</tr>
         <tr><td colspan=2><a href="/">Contact</a> | <a href="/">Imprint</a></table>""",
+    "sections": f"""<nav>{LINKS}</nav><article><header><h1><a href="/">{TITLE}</a></h1></header>
+        <section><p>{ONE}</section><section><p>{TWO}</section><section><p>{THREE}</section>
+        <footer>{NOISE}</footer></article>""",
+    "misleading names": f"""<div class="nav">{LINKS}</div><div class="layout-sidebar comments-open">
+        <div class="post tag-news"><h1>{TITLE}</h1><p>{ONE}<p>{TWO}<p>{THREE}</div>
+        <div class="sidebar-content"><p>{NOISE}</div></div><div class="footer-text">{NOISE}</div>""",
     "bare": f"<h1>{TITLE}</h1><p>{ONE}</p><script>let p = '<p>{NOISE}</p>'</script><p>{TWO}</p><p>{THREE}",
 }
 
@@ -79,6 +85,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><footer>{NOISE}</footer>": "",
         ONE: ONE,
+        f"<article><p>{ONE}<p>All rights reserved.</article>": f"{ONE}\n\nAll rights reserved.",
         "<div>" * 5000 + f"<article><p>{ONE}": ONE,
         f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}": "\n\n".join(paragraphs),
     }

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 N_BINS = 32
+ROWS_FOR_EDGES = 30_000
 RIDGE = 2.0
 
 
@@ -50,14 +51,14 @@ def _grow(binned: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth:
 
 
 def boost(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 6, rate: float = 0.25, seed: int = 42
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.25, seed: int = 42
 ) -> BoostedTrees:
     """Fit trees to the logistic loss by Newton steps.
 
     Each tree sees half of the columns, and a weighted sample of the rows that favours those still predicted badly.
     """
     random = np.random.default_rng(seed)
-    edges = np.quantile(rows, np.linspace(0, 1, N_BINS), axis=0, method="lower").T
+    edges = np.quantile(rows[:: len(rows) // ROWS_FOR_EDGES + 1], np.linspace(0, 1, N_BINS), axis=0, method="lower").T
     edges[:, -1] = np.inf
     binned = np.column_stack([np.searchsorted(edge, column).astype(np.uint8) for edge, column in zip(edges, rows.T)])
     margins, trees = np.zeros(len(rows)), []

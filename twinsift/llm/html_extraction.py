@@ -8,20 +8,25 @@ a comment section, and a misleading class name on a wrapper cannot hide the arti
 import re
 from collections.abc import Iterable
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from twinsift.functions import ragged
 from twinsift.llm.boosting import BoostedTrees, boost
 from twinsift.llm.columns import with_measures
 from twinsift.llm.html_layouts import labelled_layouts
 from twinsift.llm.html_tree import TRAITS, PageTree
+from twinsift.llm.sampling import distinct_sample
 
 BLOCK_SEPARATOR = "\n\n"
-MAX_TRAINING_PAGES = 2000
+MAX_TRAINING_PAGES = 1000
+N_DEFAULT_LAYOUTS = 4000
+NODES_PER_PAGE = 25
+PAGES_AT_ONCE = 100
+NODES_AT_ONCE = 4096
 SIDELINED = sum(TRAITS[name] for name in ("margin", "comment_hint", "footer_hint", "notice_hint", "advert_hint"))
 
 # Wording that gives a short block away as boilerplate.
@@ -32,6 +37,10 @@ STOCK_WORDING = re.compile(
 )
 
 
+def _rows(columns: list[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.array([column[nodes] for column in columns], np.float32).T)
+
+
 class Forest:
     """The nodes of many pages in flat arrays. They are in document order, so a subtree is a range."""
 
@@ -110,17 +119,25 @@ class Forest:
             (before - before[self.parent]) / whole,
         ]
 
-    def features(self) -> np.ndarray:
-        """One row per node: its own figures, those of its parent and grandparent, and its place in the page."""
+    def _in_flow(self) -> np.ndarray:
+        """Which nodes lie in no element that is marked as a margin, unless that element holds a title."""
+        in_flow = ((self.traits & SIDELINED) == 0) | (self._inside(self._has("title")) > 0)
+        for level in self.levels:
+            in_flow[level] &= in_flow[self.parent[level]]
+        return in_flow
+
+    def features(self) -> list[np.ndarray]:
+        """Columns with each node's own figures, those of its parent and grandparent, and its place in the page."""
         local = np.array(self._densities() + self._among_siblings(), np.float32)
         titles, landmarks = self._has("title"), self._has("article", "main")
         before, page_chars = self._before(self.own_chars), self.chars[self.root] + 1
-        in_flow = ((self.traits | self.inherited) & SIDELINED) == 0
+        in_flow = self._in_flow()
         prose = self._inside((self.own_chars - self.link_chars) * in_flow)
         own_prose = self._of_children(prose * self._has("paragraph", "heading", "title", "quotation"))
         under_title = (self._of_children(titles) > 0) * prose
+        around_story = (self._inside(titles) > 0) * (2 * prose > prose[self.root]) * self.depth
         masks = np.array([self.traits, self.traits[self.parent], self.traits | self.inherited])
-        columns = [
+        return [
             *local,
             *local[:, self.parent],
             *local[:, self.parent[self.parent]],
@@ -136,8 +153,8 @@ class Forest:
             self._inside(landmarks & in_flow)[self.root],
             *self._relation(own_prose),
             *self._relation(under_title),
+            *self._relation(around_story),
         ]
-        return np.ascontiguousarray(np.array(columns, np.float32).T)
 
     def labels(self, main_texts: Iterable[str]) -> np.ndarray:
         """Which nodes are or hold a block of their page's main text."""
@@ -156,20 +173,28 @@ class Forest:
 
     def main_texts(self, model: BoostedTrees) -> list[str]:
         """The kept blocks of each page."""
-        leaves = np.flatnonzero(self.decode(model.margins(self.features())) & self._has("text"))
+        columns, parts = self.features(), np.array_split(self.index, len(self.index) // NODES_AT_ONCE + 1)
+        margins = np.concatenate([model.margins(_rows(columns, part)) for part in parts])
+        leaves = np.flatnonzero(self.decode(margins) & self._has("text"))
         by_page = np.split(leaves, np.searchsorted(leaves, self.roots[1:]))
         return [BLOCK_SEPARATOR.join([self.texts[leaf] for leaf in page.tolist()]) for page in by_page]
 
 
 def _fit(examples: list[tuple[str, str]]) -> BoostedTrees:
-    pages, main_texts = zip(*examples)
-    forest = Forest(pages)
-    return boost(forest.features(), forest.labels(main_texts))
+    """Learn from each page's large nodes and some of its others, so that long pages do not drown out short ones."""
+    random, rows, labels = np.random.default_rng(0), [], []
+    for some in batched(examples, PAGES_AT_ONCE):
+        forest = Forest(html for html, _ in some)
+        typical = np.repeat(forest.sizes, forest.sizes) * random.random(len(forest.index)) < NODES_PER_PAGE
+        taken = (typical | (4 * forest.chars > forest.chars[forest.root])) & (forest.chars > 0)
+        rows.append(_rows(forest.features(), taken))
+        labels.append(forest.labels(text for _, text in some)[taken])
+    return boost(np.concatenate(rows), np.concatenate(labels))
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees:
     """Fit a model to at most ``max_pages`` rows, chosen by hash, of ``html`` and its true main ``text``."""
-    sample = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html"), "text").limit(max_pages).collect()
+    sample = sorted(distinct_sample(labelled.select("html", "text").dropna(), "html", max_pages).drop("draw").collect())
     if not sample:
         raise ValueError("there is no labelled page to learn from")
     return _fit(sample)
@@ -178,7 +203,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 @cache
 def default_extractor() -> BoostedTrees:
     """The model for callers without labelled pages, fitted to generated layouts. It is the same in every run."""
-    return _fit(labelled_layouts(range(MAX_TRAINING_PAGES)))
+    return _fit(labelled_layouts(range(N_DEFAULT_LAYOUTS)))
 
 
 def with_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:

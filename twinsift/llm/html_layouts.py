@@ -54,6 +54,11 @@ class _Page:
             name += self.pick(*[""] * 9, "-wrapper", "-inner", "-content", "-text", "-main")
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def misnamed(self, inner: str) -> str:
+        """A wrapper whose classes describe its surroundings, as in ``post comments-open``."""
+        names = (self.pick(*HINT_GROUPS[f"{kind}_hint"].split()) for kind in self.random.sample([*STOCK_PHRASES], 2))
+        return f'<div class="{self.pick("post", "has", "layout")} {next(names)} {self.pick("", *names)}">{inner}</div>'
+
     def link(self, typical: int = 1, kind: str = "") -> str:
         return f'<a href="/">{self.words(typical, kind)}</a> '
 
@@ -72,10 +77,10 @@ class _Page:
     def menu(self) -> str:
         return self.box("menu", self.links(), "nav")
 
-    def masthead(self) -> str:
+    def masthead(self, marked: bool = False) -> str:
         name = self.pick("<h1>{}</h1>", "<div>{}</div>", "{}").format(self.pick(self.link(2), self.words(2)))
-        inner = name + self.prose(6, "") * self.chance(0.4) + self.menu() * self.chance(0.6)
-        return self.box("header", inner, "header")
+        inner = self.pick(name, name, name + self.prose(6, ""), self.prose(6, "")) + self.menu() * self.chance(0.6)
+        return self.box("header", inner, "header", marked)
 
     def footer(self, marked: bool = False) -> str:
         inner = self.some(lambda: self.prose(self.pick(3, 12, 30), "footer"), 1, 2) + self.links() * self.chance(0.4)
@@ -127,13 +132,15 @@ class _Page:
         inner = self.caption("comment") + self.some(comment, 1, 6) + self.form() * self.chance(0.3)
         return self.box("comment", inner, "section", marked or not signature)
 
-    def block(self, tag: str, typical: int) -> str:
+    def block(self, tag: str, typical: int, kind: str = "") -> str:
         """A block of the article, at times with links or with wording that boilerplate also uses."""
-        kind = self.pick(*STOCK_PHRASES) * self.chance(0.05)
+        kind = kind or self.pick(*STOCK_PHRASES) * self.chance(0.05)
         pieces = [self.words(typical, kind), *(self.words(2) for _ in range(self.pick(0, 0, 0, 1, 2)))]
         self.blocks.append(" ".join(pieces))
         dressed = (self.pick('<a href="/">{}</a>', "<em>{}</em>").format(piece) for piece in pieces[1:])
         inner = " ".join([pieces[0], *dressed])
+        if tag == "h1" and self.chance(0.1):
+            inner = f'<a href="/">{inner}</a>'
         name = self.pick("title", "lead", "text", "post-title") * self.chance(0.15 * self.named)
         return f'<{tag} class="{name}">{inner}</{tag}>' if tag else f"{inner}<hr>"
 
@@ -163,10 +170,16 @@ class _Page:
         """The article's own elements, with the boilerplate that sites put among them."""
         title = self.block(self.pick("h1", "h1", "h1", "h2"), 7) if self.chance(0.85) else ""
         title += self.sharing(marked=True) * self.chance(0.2)
-        if title and self.chance(0.2):
+        if title and self.chance(0.3):
             title = self.pick("<header>{}</header>", '<div class="entry-header">{}</div>').format(title)
         tag = self.pick(*["p"] * 8, "div", "")
-        body = self.block(tag, self.scale) + self.some(lambda: self.passage(tag), 0, self.pick(0, 3, 8, 8, 24))
+        body = self.block(tag, self.scale) + self.some(lambda: self.passage(tag), 0, self.pick(0, 0, 3, 8, 8, 24))
+        if self.chance(0.1):
+            body += self.block(tag, 2, "footer")
+        if self.chance(0.25):
+            part = self.pick("<section>{}</section>", "<div>{}</div>", '<div class="text">{}</div>').format
+            most = self.pick(1, 1, 4)
+            body = part(body) + self.some(lambda: part(self.some(lambda: self.block(tag, self.scale), 1, most)), 0, 9)
         if self.chance(0.3):
             body = self.box("content", body)
         ends = (self.sharing, self.sidebar, self.comments, self.footer)
@@ -185,16 +198,19 @@ class _Page:
 
         advert, notice, sidebar, comments = map(loose, (self.advert, self.notice, self.sidebar, self.comments))
         page = "" if shape == "absent" else self.story()
-        if shape == "boxed":
+        if shape == "boxed" and "<h1" in page and self.chance(0.08):
+            page = self.misnamed(page)
+        elif shape == "boxed":
             page = self.box("content", page, self.pick("article", "article", "main"))
         page = extras((self.menu, 0.15), (advert, 0.3)) + page + extras((comments, 0.45), (advert, 0.2))
         if self.chance(0.35):
             page = self.box("content", page, "main")
         left, right = extras((sidebar, 0.2)), extras((sidebar, 0.45), (self.form, 0.15))
-        cells = f"<table><tr><td>{left}</td><td>{page}</td><td>{right}</td></tr></table>"
+        top, bottom = (f"<tr><td>{self.words(5, kind)}" * self.chance(0.5) for kind in ("", "footer"))
+        cells = f"<table>{top}<tr><td>{left}<td>{page}<td>{right}{bottom}</table>"
         page = left + page + right
-        page = self.pick(page, page, page, self.box("layout", page), f'<div class="has-sidebar">{page}</div>', cells)
-        page = extras((self.masthead, 0.55), (self.menu, 0.6), (notice, 0.25), (advert, 0.15)) + page
+        page = self.pick(*[page] * 5, *[self.box("layout", page), cells] * 2, self.misnamed(page))
+        page = extras((loose(self.masthead), 0.55), (self.menu, 0.6), (notice, 0.25), (advert, 0.15)) + page
         page += extras((loose(self.footer), 0.8)) + extras((notice, 0.15))
         return self.pick(*[page] * 8, self.box("layout", page), self.box("layout", page), f"<form><input>{page}</form>")
 

@@ -42,7 +42,7 @@ HINT_GROUPS = {
 
 # Elements whose content is no markup, elements that show no prose, those without content, and form controls.
 RAW_TAGS = "script style title textarea noscript iframe noembed noframes".split()
-UNSEEN_TAGS = frozenset("template svg select button object canvas audio video datalist".split())
+UNSEEN_TAGS = frozenset("template svg select button label object canvas audio video datalist".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 CONTROL_TAGS = frozenset("input select button textarea label".split())
 
