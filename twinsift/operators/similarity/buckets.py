@@ -3,7 +3,7 @@
 Only sets with a key in common can pair; the sets that hold one key are a *bucket*. The join has four steps:
 
 1. Keys are hashed into *cells*. A set is shuffled once to each cell in which it has keys, as a small sketch.
-   Where that would be many times, bare keys are shuffled first, and those that no other set holds are dropped.
+   Where that would be many times, bare band keys go first, and those that no other set holds are dropped.
 2. The sets of a cell with overfull buckets are dealt into blocks, and each pair of blocks is a *tile* of its own.
    So the work of a task is bounded even if most sets hold the same key.
 3. In each tile, sizes and sketches rule out nearly all sets that merely share a key (see :mod:`.screening`).
@@ -12,7 +12,7 @@ Only sets with a key in common can pair; the sets that hold one key are a *bucke
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import broadcast_if_few, never_broadcast, with_distance, with_group_facts
+from twinsift.frames import broadcast_if_few, never_broadcast, with_distance
 from twinsift.functions.ragged import owners, pack, ranges, unpack
 from twinsift.operators.similarity.screening import NO_KEY, UNLIMITED_REACH, screen_tile
-from twinsift.runtime import counted, materialize, measured, shuffle_partitions, task_count
+from twinsift.operators.similarity.shared_keys import with_shared_keys_only
+from twinsift.runtime import counted, measured, shuffle_partitions, task_count
 
 KEYS_PER_CELL = 1_000_000
 # A tile holds about as much work as one bucket of this many sets.
@@ -56,13 +57,14 @@ class KeyedSets:
 
     Besides ``set_id``, ``scope`` and ``elements``, ``rows`` has each set's ``max_distance``, its ``sketch``, its
     ``keys`` (evenly spread 64-bit numbers) and ``reaches``: per key, the size of the largest partner that it need
-    meet there. The reaches of a set do not ascend.
+    meet there. The reaches of a set do not ascend. ``mostly_lone`` says that few keys are held by two sets.
     """
 
     rows: DataFrame
     n_sets: int
     n_keys: int
     wanted_keys: DataFrame | None = None
+    mostly_lone: bool = False
 
     def outline(self, condition: str = "true") -> DataFrame:
         """The sets without their elements, and without any key that is not among ``wanted_keys``."""
@@ -110,25 +112,9 @@ def _split_by_cell(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _outlines(n_cells: int, *sides: KeyedSets) -> list[DataFrame]:
     """What each side sends to the cells. If that would be much, keys that can meet nothing are left out."""
     copies = min(n_cells, sum(side.n_keys for side in sides) / max(sum(side.n_sets for side in sides), 1))
-    if copies <= MAX_SKETCH_COPIES or sides[-1].wanted_keys is not None:
-        return [side.outline() for side in sides]
-    outlines = [materialize(side.outline()) for side in sides]
-    entries = [
-        outline.selectExpr("handle", "posexplode(arrays_zip(keys, reaches))").selectExpr(
-            "handle", "col.keys AS key", "-col.reaches AS nearness", "pos", f"{number} AS side"
-        )
-        for number, outline in enumerate(outlines)
-    ]
-    met = F.expr("count(*) > 1" if len(sides) == 1 else "min(side) < max(side)").alias("met")
-    shared = reduce(DataFrame.union, entries).groupBy("key").agg(met).filter("met")
-
-    def thinned(outline: DataFrame, own: DataFrame) -> DataFrame:
-        kept = with_group_facts(own, shared, "key", "left_semi").groupBy("handle")
-        kept = kept.agg(F.expr("sort_array(collect_list(struct(nearness, pos, key))) AS kept"))
-        kept = kept.selectExpr("handle", "kept.key AS keys", "transform(kept, entry -> -entry.nearness) AS reaches")
-        return outline.drop("keys", "reaches").join(never_broadcast(kept), "handle")
-
-    return list(map(thinned, outlines, entries))
+    worth_it = copies > MAX_SKETCH_COPIES and all(side.mostly_lone and side.wanted_keys is None for side in sides)
+    outlines = [side.outline() for side in sides]
+    return with_shared_keys_only(outlines, n_cells) if worth_it else outlines
 
 
 def _route(outline: DataFrame, n_cells: int) -> DataFrame:

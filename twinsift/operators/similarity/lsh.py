@@ -101,7 +101,7 @@ def searchable(index: DataFrame, n_sets: int, banding: Banding, max_distance: fl
     """One side of a join, from the result of :func:`indexed`."""
     reach = f"int(least(try_divide(size(elements) + {TOLERANCE}, 1 - max_distance), {UNLIMITED_REACH}))"
     rows = index.selectExpr("*", f"{max_distance}D AS max_distance", f"array_repeat({reach}, size(keys)) AS reaches")
-    return KeyedSets(rows, n_sets, n_sets * banding.bands)
+    return KeyedSets(rows, n_sets, n_sets * banding.bands, mostly_lone=True)
 
 
 def _keyed(corpus: Corpus, banding: Banding, settings: SearchSettings) -> KeyedSets:
