@@ -1,12 +1,13 @@
 """Writing page elements out as dump files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.runtime import concurrently, measured
-from twinsift.sources.files import list_names, rename
+from twinsift.sources.files import FILES_AT_ONCE, list_names, rename
 
 HEADER = '<?xml version="1.0" encoding="UTF-8"?>\n<export>'
 FOOTER = "</export>"
@@ -73,7 +74,11 @@ def _write_parts(lines: DataFrame, folder: str, extension: str, n_tasks: int) ->
         .text(staging, compression=CODECS[extension])
     )
     names = [entry.removeprefix("name=") for entry in list_names(spark, staging) if entry.startswith("name=")]
-    for name in names:
+
+    def publish(name: str) -> str:
         (part,) = list_names(spark, f"{staging}/name={name}")
         rename(spark, f"{staging}/name={name}/{part}", f"{folder}/{name}")
-    return names
+        return name
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(publish, names))

@@ -22,12 +22,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.sources.files import first_bytes, require_input
+from twinsift.sources.files import FILES_AT_ONCE, first_bytes, require_input
 from twinsift.sources.page_elements import CUT, page_elements
 
 BATCH_BYTES = 1 << 22
 BZIP2_MAGIC = b"BZh"
-FILES_CHECKED_AT_ONCE = 32
 
 _log = logging.getLogger(__name__)
 
@@ -97,7 +96,7 @@ def naming_bad_files() -> Iterator[None]:
 def _require_bzip2(spark: SparkSession, uris: Sequence[str]) -> None:
     """Spark would read a ``.bz2`` file that is something else as if it were empty."""
     paths = [unquote(uri) for uri in uris if uri.endswith(".bz2")]
-    with ThreadPoolExecutor(FILES_CHECKED_AT_ONCE) as pool:
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
         for path, start in zip(paths, pool.map(partial(first_bytes, spark, count=len(BZIP2_MAGIC)), paths)):
             if start != BZIP2_MAGIC:
                 raise UnreadableDumpError(f"{path} is not a bzip2 file")

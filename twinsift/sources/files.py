@@ -5,6 +5,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# So many small file operations wait for the file system at the same time.
+FILES_AT_ONCE = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -57,6 +60,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has just written."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is still free."""
     system, new = _resolve(spark, target)

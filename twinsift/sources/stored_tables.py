@@ -2,7 +2,7 @@
 
 A batch is written to a folder of its own and counts once a marker file names it. So a job that dies half way
 leaves the table as it was, a repeated version is recognised, and a batch costs what it holds, not what the table
-holds. Nothing is ever deleted. Each table expects one writer at a time.
+holds. No committed row is ever deleted. Each table expects one writer at a time.
 
 A large batch is partitioned by a hash of its first column, and a lookup by that column reads only its own buckets.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from twinsift.frames import broadcast_if_few, latest_per
 from twinsift.runtime import counted, store
-from twinsift.sources.files import list_names, size_in_bytes, write_text
+from twinsift.sources.files import list_names, make_folder, remove_folder, rename, size_in_bytes, write_text
 
 # Beyond so many folders, the recent ones are merged into one, which keeps reads short.
 MAX_FOLDERS = 32
@@ -83,6 +83,9 @@ class AppendTable:
         first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
         merged = self._latest(self._scan(folders[first:]))
         self._publish(merged, range(_versions_of(folders[first]).start, _versions_of(folders[-1]).stop))
+        make_folder(self.spark, f"{self.path}/_merged")
+        for name in folders[first:]:
+            rename(self.spark, f"{self.path}/_committed/{name}", f"{self.path}/_merged/{name}")
 
     def _publish(self, rows: DataFrame, versions: range) -> bool:
         name = f"{versions[-1]:010d}-{len(versions):010d}-{uuid.uuid4().hex}"
@@ -90,17 +93,24 @@ class AppendTable:
         rows = rows.selectExpr(*self.columns, *marks).to(self._stored_schema)
         rows, n_rows = counted(rows, lambda marked: store(marked, name, self.path))
         if (n_buckets := min(math.ceil(n_rows / ROWS_PER_BUCKET), MAX_BUCKETS)) > 1:
-            name, bucketed = f"{name}-{n_buckets}", rows.withColumn(_BUCKET, self._bucket(n_buckets))
-            bucketed.hint("rebalance", _BUCKET).write.parquet(f"{self.path}/{name}", partitionBy=_BUCKET)
+            draft, name = name, f"{name}-{n_buckets}"
+            bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
+            bucketed.write.parquet(f"{self.path}/{name}", partitionBy=_BUCKET)
+            remove_folder(self.spark, f"{self.path}/{draft}")
         if n_rows:
             write_text(self.spark, f"{self.path}/_committed/{name}", "")
             _log.info("committed %d rows to %s/%s", n_rows, self.path, name)
         return n_rows > 0
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The committed folders, oldest first, without those that were merged into a later one."""
-        folders = []
-        for name in list_names(self.spark, f"{self.path}/_committed"):
+        """The committed folders, oldest first, without those that were merged into a later one.
+
+        The markers of merged folders lie apart, and are listed only for a version inside a merged range.
+        """
+        folders, names = [], list_names(self.spark, f"{self.path}/_committed")
+        if before is not None and any(before in _versions_of(name)[1:] for name in names):
+            names = sorted({*names, *list_names(self.spark, f"{self.path}/_merged")})
+        for name in names:
             versions = _versions_of(name)
             if before is None or versions[-1] < before:
                 folders = [folder for folder in folders if _versions_of(folder)[-1] not in versions] + [name]
