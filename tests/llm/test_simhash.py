@@ -61,5 +61,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_survive(kept)
 
 
+def test_texts_are_shuffled_only_once_to_drop_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(session.createDataFrame([(1, "text")], DOCUMENTS))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("Scan ExistingRDD")[0].count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).isEmpty()

@@ -88,5 +88,18 @@ def test_damage_is_noticed(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_the_revisits_of_one_payload_are_rebuilt_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    html = "repeat(if(id % 3 = 0, 0, id) || ' ', 60) AS html"
+    pages = session.range(9000, numPartitions=8).selectExpr("id AS page_id", "'a' AS url", html)
+    records = stored(Archive.of_pages(pages), tmp_path).records()
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9000 and max(per_task) < 1000
+
+
 def test_an_empty_table(spark, tmp_path):
     assert stored(Archive.of_pages(spark.createDataFrame([], PAGES)), tmp_path).records().isEmpty()
