@@ -62,7 +62,7 @@ def write_dump_files(records: DataFrame, folder: str) -> list[str]:
 
 def _write_parts(lines: DataFrame, folder: str, extension: str, n_tasks: int) -> list[str]:
     """Write the parts of one kind to a hidden subfolder, then give each file its name."""
-    spark, staging = lines.sparkSession, f"{folder}/_staging{extension}"
+    spark, staging = lines.sparkSession, f"{folder}/_staging/{CODECS[extension]}"
     (
         lines.filter(F.col("extension") == extension)
         .withColumn("name", F.format_string("%s-p%04d%s", "stem", "part", "extension"))

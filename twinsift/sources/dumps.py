@@ -17,7 +17,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import Accumulator, AccumulatorParam
+from pyspark import Accumulator, AccumulatorParam, TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +109,9 @@ class _SkippedPages(AccumulatorParam):
         return {}
 
     def addInPlace(self, known: dict, news: dict) -> dict:
-        for uri, offset in news.keys() - known.keys():
-            _log.warning("skipped %d malformed pages in %s from byte %d", news[uri, offset], unquote(uri), offset)
+        if TaskContext.get() is None:
+            for uri, offset in news.keys() - known.keys():
+                _log.warning("skipped %d malformed pages in %s from byte %d", news[uri, offset], unquote(uri), offset)
         known.update(news)
         return known
 
