@@ -1,6 +1,8 @@
 """Fingerprints and groups against a plain hash library and all-pairs comparison."""
 
+import math
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +13,15 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm import definitions
 from tests.llm.samples import DOCUMENTS, assert_columns_survive, odd_documents, prose, with_clashing_columns
 from twinsift.llm.hashing import xxh64
-from twinsift.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, with_fingerprint
+from twinsift.llm.simhash import (
+    TILE_SIZE,
+    TILES_PER_SHELF,
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+    shelf_masks,
+    with_fingerprint,
+)
 
 AS_HEX = "lower(lpad(hex(fingerprint), 16, '0'))"
 
@@ -53,6 +63,21 @@ def test_tiles_and_shelves_lose_no_link(spark, radius, tile_size):
     assert found == definitions.components(signed, radius)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("per_mask", [1, 100, 10**6, 10**9])
+def test_every_difference_within_the_radius_spares_a_mask(radius, per_mask):
+    differences = np.array(list(map(sum, combinations([1 << bit for bit in range(64)], radius))), np.uint64)
+    masks = np.array(shelf_masks(radius, per_mask), np.uint64)
+    assert ((differences[:, None] & masks) == 0).any(axis=1).all()
+
+
+@pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(10**6, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_shelves_do_not_grow_with_the_input(n_fingerprints, n_masks):
+    shelf_size = TILES_PER_SHELF * TILE_SIZE
+    masks = shelf_masks(3, math.ceil(n_fingerprints / shelf_size))
+    assert len(masks) == n_masks and all(n_fingerprints >> mask.bit_count() <= shelf_size for mask in masks)
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [(None, one), (4, one), (3, one), (3, one), (4, two), (None, three), (None, three), (9, ""), (8, None)]

@@ -4,14 +4,15 @@ Distinct fingerprints are laid out in tiles of one population count. Two fingerp
 bits as their counts do, so only tiles whose counts lie within the radius meet, and NumPy compares those in full.
 
 That alone would take quadratic time. Large inputs are therefore first dealt onto shelves, whose tiles meet only
-each other. Cut into ``radius + 1`` blocks, two linked fingerprints agree in a whole block, so shelving each
-fingerprint once per block, by that block's bits, loses no link (Manku, Jain and Das Sarma, 2007).
+each other. Cut into blocks, two linked fingerprints agree in all but ``radius`` of them, so shelving each
+fingerprint once per choice of the agreeing blocks loses no link (Manku, Jain and Das Sarma, 2007). Larger inputs
+are cut into more blocks, whose longer keys keep the shelves as small.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 TILE_SIZE = 2048
 TILES_PER_SHELF = 16
+MAX_MASKS = 64
 ROWS_AT_ONCE = 32
 
 # Lower-cases A-Z and turns ASCII white space into spaces.
@@ -83,13 +85,27 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return with_measures(docs, "text", "fingerprint long", lambda: partial(_fingerprints, shingle_words))
 
 
-def _shelves(radius: int, per_block: int) -> Column:
-    """The shelves of a fingerprint. One shelf takes all while more would not save comparisons."""
-    if per_block <= radius + 1:
-        return F.array(F.lit(0))
-    edges = [64 * block // (radius + 1) for block in range(radius + 2)]
-    blocks = (F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in pairwise(edges))
-    return F.array(*(F.pmod(F.xxhash64(bits), F.lit(per_block)) + n * per_block for n, bits in enumerate(blocks)))
+def shelf_masks(radius: int, per_mask: int) -> list[int]:
+    """Bit masks such that fingerprints within ``radius`` agree under at least one of them.
+
+    Each mask deals all fingerprints onto ``per_mask`` shelves, or as many as its bits can tell apart. The masks that
+    leave the fewest pairs to compare are chosen; for a small input that is the empty mask, with one shelf for all.
+    """
+
+    def masks(n_blocks: int) -> list[int]:
+        edges = [64 * block // n_blocks for block in range(n_blocks + 1)]
+        blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+        return [sum(agreeing) for agreeing in combinations(blocks, n_blocks - radius)]
+
+    choices = [masks(n_blocks) for n_blocks in range(radius + 1, 65) if math.comb(n_blocks, radius) <= MAX_MASKS]
+    return min([[0], *choices], key=lambda choice: sum(1 / min(per_mask, 1 << mask.bit_count()) for mask in choice))
+
+
+def _shelves(radius: int, per_mask: int) -> Column:
+    """The shelves of a fingerprint, one per mask."""
+    signed_masks = np.array(shelf_masks(radius, per_mask), np.uint64).view(np.int64).tolist()
+    keys = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in signed_masks)
+    return F.array(*(F.pmod(key, F.lit(per_mask)) + n * per_mask for n, key in enumerate(keys)))
 
 
 def _spanning_links(tile: np.ndarray, other: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +134,9 @@ def fingerprint_links(distinct: DataFrame, n_distinct: int, radius: int, tile_si
 
     ``distinct`` is a stored table with each ``fingerprint`` once. Its size and ``tile_size`` shape only the plan.
     """
-    per_block = math.ceil(n_distinct / (TILES_PER_SHELF * tile_size))
+    per_mask = max(1, math.ceil(n_distinct / (TILES_PER_SHELF * tile_size)))
     shelved = distinct.select(
-        "fingerprint", F.bit_count("fingerprint").alias("n_bits"), F.explode(_shelves(radius, per_block)).alias("shelf")
+        "fingerprint", F.bit_count("fingerprint").alias("n_bits"), F.explode(_shelves(radius, per_mask)).alias("shelf")
     )
     sizes = shelved.groupBy("shelf", "n_bits").count()
     sizes = sizes.groupBy("shelf").agg(F.ceil(F.max("count") / tile_size).alias("n_slots"))
