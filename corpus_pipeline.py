@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twinsift.llm.columns import unused_name
 from twinsift.llm.credentials import redact_secrets
-from twinsift.llm.line_templates import drop_template_lines
+from twinsift.llm.line_templates import TemplateRules, drop_template_lines
 from twinsift.llm.packing import pack, token_pieces
 from twinsift.llm.quality import drop_repetitive
 from twinsift.llm.simhash import drop_near_duplicates
@@ -13,6 +13,9 @@ from twinsift.llm.token_chunks import WORD_TOKENIZER, read_tokenizer
 from twinsift.runtime import store
 from twinsift.sources.tables import read_spread
 
+# Passages need as many holders as other lines here. Taking them out of a few copies would hide those from SimHash.
+LINE_RULES = TemplateRules(min_docs=5, min_passage_docs=5)
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the table has it, in line with the text."""
@@ -25,9 +28,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines of recurring templates, and drop the documents that consisted of nothing else."""
+    """Take out the lines of recurring templates, and drop the documents that consisted of nothing else.
+
+    The document of least id keeps a template's lines. Null and blank texts stay, and repeated rows are treated alike.
+    """
     n_dropped = unused_name(docs, "n_dropped_lines")
-    cleaned = drop_template_lines(docs, output=n_dropped)
+    cleaned = drop_template_lines(docs, LINE_RULES, n_dropped)
     return _recounted(cleaned.filter((F.col(n_dropped) == 0) | F.col("text").rlike(r"\S")).drop(n_dropped))
 
 
@@ -42,7 +48,10 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every document with their ``token_ids``, a checksum, and their place in a sequence."""
+    """The pieces of every document with their ``token_ids``, a checksum, and their place in a sequence.
+
+    A null or empty text is one piece with the end id. Repeated rows are each packed. Other columns are left out.
+    """
     pieces = token_pieces(docs, read_tokenizer(WORD_TOKENIZER)).withColumn("ids_crc32", F.crc32("token_ids"))
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 

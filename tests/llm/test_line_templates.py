@@ -20,18 +20,21 @@ def placed_tokens(line):
     return [(len(tokens), *tokens[:2], position, token) for position, token in enumerate(tokens)]
 
 
-def without_templates(rows, min_docs):
+def without_templates(rows, passage_tokens):
+    def needed(line):
+        return 2 if len(words(line)) > passage_tokens else 5
+
     lines = [(row, line) for row in rows for line in (row[1] or "").split("\n") if words(line)]
     support = Counter(token for _, line in lines for token in placed_tokens(line))
     template_of, holders = {}, defaultdict(set)
     for row, line in lines:
-        tokens = placed_tokens(line)
+        tokens, min_docs = placed_tokens(line), needed(line)
         level = sorted(map(support.get, tokens))[-math.ceil(70 * len(tokens) / 100)]
         if level >= min_docs:
             template_of[line] = tuple(t[-1] if support[t] >= max(min_docs, level / 2) else None for t in tokens)
             holders[template_of[line]].add(row)
     for doc_id, text in rows:
-        kept = [line for line in (text or "").split("\n") if len(holders[template_of.get(line)]) < min_docs]
+        kept = [line for line in (text or "").split("\n") if len(holders[template_of.get(line)]) < needed(line)]
         yield doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept)
 
 
@@ -46,8 +49,8 @@ def test_any_plan_follows_the_rule(spark, load_bounds):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     docs = session.createDataFrame(rows, DOCUMENTS)
-    result = drop_template_lines(docs, TemplateRules(keep_first=False), load_bounds=load_bounds)
-    expected = list(without_templates(rows, 5))
+    result = drop_template_lines(docs, TemplateRules(keep_first=False, passage_tokens=5), load_bounds=load_bounds)
+    expected = list(without_templates(rows, passage_tokens=5))
     assert_same_rows(result, expected)
     assert sum(row[2] for row in expected) > 500
 
@@ -70,6 +73,13 @@ def test_a_template_must_recur_across_documents(spark):
     assert_same_rows(drop_template_lines(spark.createDataFrame(rows + shared, DOCUMENTS)), expected)
 
 
+def test_two_documents_suffice_for_a_long_passage(spark):
+    passage, shorter, refrain = prose(1, 51, 51), prose(2, 50, 50), prose(3, 60, 60)
+    rows = [(1, f"{passage}\n{shorter}"), (2, f"Own words\n{passage}\n{shorter}"), (3, f"{refrain}\n{refrain}")]
+    expected = [(*rows[0], 0), (2, f"Own words\n{shorter}", 1), (*rows[2], 0)]
+    assert_same_rows(drop_template_lines(spark.createDataFrame(rows, DOCUMENTS)), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n \n")]])
 def test_tables_without_a_line(spark, rows):
     assert_same_rows(drop_template_lines(spark.createDataFrame(rows, DOCUMENTS)), [(*row, 0) for row in rows])

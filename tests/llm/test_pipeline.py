@@ -33,6 +33,17 @@ def test_one_of_many_copies_keeps_its_lines(spark):
     assert_same_rows(corpus_pipeline.line_dedup(spark, docs, ""), rows_of(docs.filter("doc_id IN (0, 9)")))
 
 
+def test_a_few_copies_reach_the_near_duplicate_stage_whole(spark):
+    docs = documents(spark, [(n, prose(1, 80, 60)) for n in range(4)])
+    assert_same_rows(corpus_pipeline.line_dedup(spark, docs, ""), rows_of(docs))
+
+
+def test_the_last_stage_packs_odd_rows(spark):
+    docs = with_clashing_columns(documents(spark, odd_documents()), "piece", "length", "offset", "token_ids")
+    packed = corpus_pipeline.packing(spark, docs, "")
+    assert_same_rows(packed.select("doc_id", "piece", "start", "length", "token_ids"), pieces(odd_documents()))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_and_clean_texts_of_odd_rows(spark, name, stage):
     docs = with_clashing_columns(documents(spark, odd_documents()), "kept", "secrets", "n_dropped_lines")

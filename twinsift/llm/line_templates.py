@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,8 +38,9 @@ LEAF_LOAD_BOUNDS = (20_000, 2_000_000)
 class TemplateRules:
     """Which lines are boilerplate.
 
-    A template recurs if ``min_docs`` documents hold it. ``depth`` leading tokens choose the leaf, so among them
-    only numbers can vary. Lines of one template agree in at least ``similarity_percent`` of their positions.
+    A template recurs if ``min_docs`` documents hold it. A line of over ``passage_tokens`` tokens is a passage, which
+    no two writers share by chance, so ``min_passage_docs`` suffice. ``depth`` leading tokens choose the leaf, so among
+    them only numbers can vary. Lines of one template agree in at least ``similarity_percent`` of their positions.
     With ``keep_first`` the document of least id keeps the lines, so that a much-copied text is not lost altogether.
     """
 
@@ -46,10 +48,16 @@ class TemplateRules:
     depth: int = 2
     similarity_percent: int = 70
     keep_first: bool = True
+    passage_tokens: int = 50
+    min_passage_docs: int = 2
 
     def __post_init__(self) -> None:
-        if self.min_docs < 2 or self.depth < 1 or not 0 < self.similarity_percent <= 100:
-            raise ValueError(f"need min_docs >= 2, depth >= 1 and 0 < similarity_percent <= 100, got {self}")
+        if min(self.min_docs, self.min_passage_docs) < 2 or self.depth < 1 or not 0 < self.similarity_percent <= 100:
+            raise ValueError(f"need 2 or more documents, depth >= 1 and 0 < similarity_percent <= 100, got {self}")
+
+    def docs_needed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many documents must hold the templates of lines with so many tokens."""
+        return np.where(sizes > self.passage_tokens, self.min_passage_docs, self.min_docs)
 
 
 def _placed(tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -98,9 +106,10 @@ def _templates(tokens: np.ndarray, sizes: np.ndarray, support: np.ndarray, rules
     """
     ordered = np.sort(ragged.owners(sizes) << 42 | support) & ((1 << 42) - 1)
     level = ordered[np.cumsum(sizes) - (sizes * rules.similarity_percent + 99) // 100]
-    constant = (support >= rules.min_docs) & (2 * support >= np.repeat(level, sizes))
+    needed = rules.docs_needed(sizes)
+    constant = (support >= np.repeat(needed, sizes)) & (2 * support >= np.repeat(level, sizes))
     masked = np.where(constant, tokens, WILDCARD)
-    return pa.array(run_sums(_placed(masked, ragged.ranges(0, sizes)), sizes), mask=level < rules.min_docs)
+    return pa.array(run_sums(_placed(masked, ragged.ranges(0, sizes)), sizes), mask=level < needed)
 
 
 def _frequencies(values: np.ndarray) -> np.ndarray:
@@ -125,13 +134,15 @@ def _parse_leaves(rules: TemplateRules, batches: Iterator[pa.RecordBatch]) -> It
     """The lines that may recur, with their template in place of their tokens. Crowded leaves pass as they are."""
     for lines in _whole_groups(batches):
         crowded = lines["crowded"].to_numpy()
-        lines = lines.drop_columns(["crowded", "group"])
+        needed = rules.docs_needed(pc.list_value_length(lines["tokens"]).to_numpy())
+        lines = lines.drop_columns(["crowded", "group"]).append_column("needed", pa.array(needed))
         yield from lines.filter(crowded).append_column("template", pa.nulls(crowded.sum(), pa.int64())).to_batches()
-        lines = lines.filter(~crowded & (_frequencies(lines["leaf"].to_numpy()) >= rules.min_docs))
+        lines = lines.filter(~crowded & (_frequencies(lines["leaf"].to_numpy()) >= needed))
         tokens, sizes = ragged.unpack(lines["tokens"])
         support = _frequencies(_placed(tokens, ragged.ranges(0, sizes)) ^ np.repeat(lines["leaf"].to_numpy(), sizes))
         templates = _templates(tokens, sizes, support, rules)
-        lines = lines.drop_columns("tokens").append_column("tokens", pa.nulls(len(lines), lines["tokens"].type))
+        no_tokens = pa.nulls(len(lines), lines["tokens"].type)
+        lines = lines.set_column(lines.column_names.index("tokens"), "tokens", no_tokens)
         yield from lines.append_column("template", templates).filter(templates.is_valid()).to_batches()
 
 
@@ -147,20 +158,23 @@ def _parse_crowded(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         return _templates(tokens, sizes, support, rules)
 
     lines, form = lines.withColumn("form", F.xxhash64("tokens")), ["leaf", "form"]
-    forms = store(lines.groupBy(*form, "tokens").count(), "forms")
-    placed = forms.select(*form, "count", F.posexplode("tokens").alias("position", "token"))
+    forms = store(lines.groupBy(*form, "tokens", "needed").count(), "forms")
+    placed = forms.select(*form, "count", "needed", F.posexplode("tokens").alias("position", "token"))
     place = ["leaf", "position", "token"]
-    support = placed.groupBy(*place).agg(F.sum("count").alias("support")).filter(F.col("support") >= rules.min_docs)
-    shared = with_group_facts(placed, support, place).groupBy(*form)
+    support = placed.groupBy(*place, "needed").agg(F.sum("count").alias("support")).filter("support >= needed")
+    shared = with_group_facts(placed, support.drop("needed"), place).groupBy(*form)
     shared = shared.agg(F.collect_list(F.struct("position", "support")).alias("shared"))
     parsed = forms.join(never_broadcast(shared), form).select(*form, template("tokens", "shared").alias("template"))
-    return with_group_facts(lines.select("key", "line_no", *form), parsed, form).drop(*form)
+    return with_group_facts(lines.select("key", "line_no", "needed", *form), parsed, form).drop(*form)
 
 
 def line_templates(
     docs: DataFrame, rules: TemplateRules = TemplateRules(), load_bounds: tuple[int, int] = LEAF_LOAD_BOUNDS
 ) -> DataFrame:
-    """The lines whose template may recur: their document's ``key``, ``line_no`` from 0, and the ``template`` hash."""
+    """The lines whose template may recur.
+
+    Each has its document's ``key``, ``line_no`` from 0, the ``template`` hash, and the documents ``needed`` to recur.
+    """
     keyed = docs.select(document_key().alias("key"), "text")
     fields = [keyed.schema["key"], *StructType.fromDDL("line_no int, leaf long, tokens array<int>")]
     lines = keyed.mapInArrow(partial(_route, rules.depth), StructType(fields))
@@ -175,8 +189,9 @@ def line_templates(
         *lines.columns, "load IS NOT NULL AS crowded", "if(load IS NULL, leaf, xxhash64(key, line_no)) AS group"
     )
     lines = lines.repartition("group").sortWithinPartitions("group")
-    parsed = store(lines.mapInArrow(partial(_parse_leaves, rules), StructType([*fields]).add("template", "long")))
-    found = parsed.select("key", "line_no", "template")
+    parsed_fields = [*fields, *StructType.fromDDL("needed long, template long")]
+    parsed = store(lines.mapInArrow(partial(_parse_leaves, rules), StructType(parsed_fields)))
+    found = parsed.select("key", "line_no", "template", "needed")
     if n_crowded:
         found = found.unionByName(store(_parse_crowded(parsed.filter("template IS NULL"), rules)))
     return found.filter("template IS NOT NULL")
@@ -204,9 +219,9 @@ def drop_template_lines(
     """
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
     lines = line_templates(docs, rules, load_bounds)
-    holders = lines.select("template", "key").distinct().groupBy("template")
+    holders = lines.select("template", "needed", "key").distinct().groupBy("template", "needed")
     holders = holders.agg(F.count("*").alias("n_docs"), F.min("key").alias("first"))
-    dropped = with_group_facts(lines, holders.filter(F.col("n_docs") >= rules.min_docs), "template")
+    dropped = with_group_facts(lines, holders.filter("n_docs >= needed").select("template", "first"), "template")
     if rules.keep_first:
         dropped = dropped.filter("key != first")
     dropped = dropped.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers))
