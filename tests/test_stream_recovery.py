@@ -1,21 +1,23 @@
 """A stream job that dies between two commits, and gets its rows in random order, ends with the same result."""
 
+import bz2
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import numbered, page_xml, write_awkward_tables
+from tests.awkward_tables import dump_xml, numbered, page_xml, write_awkward_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import failing_commit
 from twinsift.plans.search import article_versions, near_duplicates
 from twinsift.queries.inputs import site_articles
 from twinsift.settings import SearchSettings
-from twinsift.sources.dumps import parse_pages
+from twinsift.sources.dumps import parse_pages, stream_dump_files
 from twinsift.sources.tables import read_table
 from twinsift.streaming.change_feed import FeatureStream, IntakeCountStream, RevertStream
 from twinsift.streaming.clusters import ClusterStream
 from twinsift.streaming.job import EDIT_SCHEMA
-from twinsift.streaming.near_duplicates import DumpPairStream, EditMatchStream, NewPagePairStream
+from twinsift.streaming.near_duplicates import DumpFileStream, DumpPairStream, EditMatchStream, NewPagePairStream
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,20 @@ def test_the_stream_finds_and_misses_the_same_pairs_as_the_batch_job(spark, tmp_
     deliveries = pages.filter("id % 3 = 0"), pages.filter("id % 3 > 0")
     assert_same_rows(job.replay(deliveries, f"{tmp_path}/inbox", pages.schema.toDDL()), expected)
     assert 50 < len(expected) < 90
+
+
+@pytest.mark.parametrize("fault", ["not a bzip2 file", "damaged or cut short"])
+def test_a_bad_file_stops_a_running_stream_until_it_is_fetched_again(spark, tmp_path, fault):
+    # The pages and the damage are made up for the test.
+    content = dump_xml(*(page_xml(n, numbered("word", 0, 20)) for n in (1, 2)))
+    packed, file = bz2.compress(content), tmp_path / "inbox" / "late [one].xml.bz2"
+    file.parent.mkdir()
+    job, files = DumpFileStream(spark, f"{tmp_path}/job"), stream_dump_files(spark, str(file.parent))
+    running = job.start(files)
+    (tmp_path / "fetched").write_bytes(content if fault == "not a bzip2 file" else packed[:-30])
+    (tmp_path / "fetched").rename(file)
+    with pytest.raises(StreamingQueryException, match=rf"late \[one\].xml.bz2 is {fault}"):
+        running.awaitTermination(120)
+    file.write_bytes(packed)
+    job.catch_up(files)
+    assert rows_of(job.result()) == [(1, 2, 0)]

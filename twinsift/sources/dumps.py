@@ -27,6 +27,7 @@ from twinsift.sources.page_elements import CUT, page_elements
 
 BATCH_BYTES = 1 << 22
 BZIP2_MAGIC = b"BZh"
+FILES_PER_BATCH = 1000
 
 _log = logging.getLogger(__name__)
 
@@ -134,8 +135,7 @@ def _assemble(skipped: Accumulator, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _elements(pieces: DataFrame) -> DataFrame:
     spark = pieces.sparkSession
-    if not pieces.isStreaming:
-        _require_bzip2(spark, pieces.inputFiles())
+    _require_bzip2(spark, pieces.inputFiles())
     skipped = spark.sparkContext.accumulator({}, _SkippedPages())
     placed = pieces.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
     return placed.mapInArrow(partial(_assemble, skipped), "page_xml string")
@@ -157,18 +157,16 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The well-formed pages of files that :func:`list_dump_files` named. Their names are not patterns."""
+    """The well-formed pages of files that were listed, at once or as a stream. Their names are not patterns."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     return _well_formed_pages(_elements(spark.read.options(**_READER_OPTIONS).text(literal)))
 
 
-def stream_dump(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The well-formed pages of the dump files that arrive in a folder, as a stream."""
-    _require_bzip2(spark, list_dump_files(spark, folder).inputFiles())
-    reader = spark.readStream.options(**_READER_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _well_formed_pages(_elements(reader.text(folder)))
+def stream_dump_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of every file that arrives in a folder, as a stream of bounded batches. No file is opened."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return files.select("path")
 
 
 def list_dump_files(spark: SparkSession, path: str) -> DataFrame:

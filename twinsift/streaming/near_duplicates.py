@@ -12,6 +12,7 @@ from twinsift.plans.pair_tables import PairTable
 from twinsift.plans.search import article_versions, take_sample
 from twinsift.runtime import concurrently, measured
 from twinsift.settings import SearchSettings
+from twinsift.sources.dumps import naming_bad_files, read_listed_files
 from twinsift.sources.stored_tables import AppendTable, UpsertTable
 from twinsift.streaming.index import StoredIndex
 from twinsift.streaming.job import StreamJob
@@ -24,7 +25,7 @@ def _elements(settings: SearchSettings) -> Column:
 
 
 class DumpPairStream(StreamJob):
-    """The main job on the pages of arriving dump files. A newer version of an article withdraws its old pairs."""
+    """The main job on a stream of parsed pages. A newer version of an article withdraws its old pairs."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: SearchSettings = SearchSettings()):
         super().__init__(spark, folder)
@@ -49,6 +50,19 @@ class DumpPairStream(StreamJob):
         return self.pairs.read()
 
 
+class DumpFileStream(DumpPairStream):
+    """The main job on the files that :func:`twinsift.sources.dumps.stream_dump_files` names.
+
+    Each batch checks and reads its files as the batch job does. An unreadable one stops the stream by name, before
+    anything is committed. Once it is fetched again, the stream resumes with that batch.
+    """
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        if paths := [row.path for row in batch.collect()]:
+            with naming_bad_files():
+                super().process(read_listed_files(self.spark, paths), version)
+
+
 class EditMatchStream(StreamJob):
     """Flags edits whose text nearly duplicates another article of the last dump."""
 
