@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.samples import with_clashing_columns
-from twinsift.llm.top_k import MAX_SCORE, quantized, top_k
+from twinsift.llm.top_k import MAX_BROADCAST_BYTES, MAX_SCORE, _meetings, quantized, top_k
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -31,6 +31,20 @@ def test_ties_and_a_third_of_equal_vectors(spark, plan):
     assert_same_rows(search(spark, rows[::7], rows, 5, **plan), by_sorting(rows[::7], rows, 5))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(MAX_BROADCAST_BYTES, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_only_a_small_wave_of_queries_is_broadcast(spark, monkeypatch, limit, join):
+    def recorded(*arguments):
+        meetings = _meetings(*arguments)
+        plans.append(meetings._jdf.queryExecution().executedPlan().toString())
+        return meetings
+
+    plans, rows = [], [(n, [n % 5 - 2, n % 3]) for n in range(30)]
+    monkeypatch.setattr("twinsift.llm.top_k._meetings", recorded)
+    monkeypatch.setattr("twinsift.llm.top_k.MAX_BROADCAST_BYTES", limit)
+    assert_same_rows(search(spark, rows[::3], rows, 4, block_components=20), by_sorting(rows[::3], rows, 4))
+    assert plans and all(join in plan for plan in plans)
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     usable = [(1, []), (2, [0, 0]), (3, [5]), (4, [-2, 1, 9]), (5, [2**40 + 1, 2**20 + 1]), (6, [-(2**63), 2**40 + 3])]
     rows = [*usable, usable[2], (3, [4]), (None, [1]), (7, None), (8, [1, None])]

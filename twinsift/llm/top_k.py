@@ -3,6 +3,8 @@
 Blocks of queries meet blocks of candidates, and each meeting is a matrix product. A pass counts the scores in
 equal bins of the range known to hold a query's k-th best score. The summed counts show which bin holds it, and
 that bin is the range of the next pass. Once the k-th score is known, a last pass keeps what reaches it.
+
+Queries are searched in waves that are small enough to broadcast, so a pass reads the candidates where they lie.
 """
 
 import math
@@ -22,8 +24,10 @@ N_BINS = 1024
 BLOCK_COMPONENTS = 1 << 20
 SCORES_AT_ONCE = 1 << 19
 
-# Candidates are shuffled once per block of queries, so only this many blocks are searched at a time.
+# A wave has so many blocks of queries. Beside its components, a query takes some bytes for its id and range.
 QUERY_BLOCKS_AT_ONCE = 4
+QUERY_STATE_BYTES = 80
+MAX_BROADCAST_BYTES = 64 << 20
 
 MAX_SCORE = 2**63 - 1
 HISTOGRAMS = "query_id long, bin long, n long, least long, most long"
@@ -101,8 +105,20 @@ def _reaching(queries: Queries, ids: np.ndarray, scores: np.ndarray) -> dict[str
 
 def _blocks(rows: DataFrame, name: str, n_blocks: int) -> DataFrame:
     """The rows as sorted lists, dealt by their first column."""
-    block = F.pmod(F.hash(rows.columns[0]), F.lit(n_blocks)).alias(f"{name}_block")
-    return rows.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(name))
+    block = f"{name}_block"
+    dealt = rows.withColumn(block, F.pmod(F.hash(rows.columns[0]), F.lit(n_blocks))).repartition(n_blocks, block)
+    return dealt.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(name))
+
+
+def _meetings(queries: DataFrame, n_query_blocks: int, blocks: DataFrame, n_blocks: int, small: bool) -> DataFrame:
+    """Every block of queries beside every block of candidates. Unless the queries are ``small``, both are shuffled."""
+    candidates = blocks.selectExpr("*", f"explode(sequence(0, {n_query_blocks - 1})) AS queries_block")
+    if small:
+        return candidates.join(F.broadcast(queries), "queries_block")
+    queries = queries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS candidates_block")
+    keys = ["queries_block", "candidates_block"]
+    queries, candidates = (side.repartition(n_blocks * n_query_blocks, *keys) for side in (queries, candidates))
+    return queries.join(never_broadcast(candidates), keys)
 
 
 def _narrowed(state: DataFrame, histograms: DataFrame) -> DataFrame:
@@ -121,14 +137,12 @@ def _search(state: DataFrame, n_query_blocks: int, blocks: DataFrame, n_blocks:
 
     The state says of each query that the ``wanted``-th best of its scores from ``low`` to ``high`` is that score.
     """
+    n_bytes = state.agg(F.sum(8 * F.size("vector") + QUERY_STATE_BYTES)).first()[0] or 0
 
     def scan(state: DataFrame, summarise: Summary, schema: str) -> DataFrame:
         queries = _blocks(state, "queries", n_query_blocks)
-        queries = queries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS candidates_block")
-        candidates = blocks.selectExpr("*", f"explode(sequence(0, {n_query_blocks - 1})) AS queries_block")
-        keys = ["queries_block", "candidates_block"]
-        queries, candidates = (side.repartition(n_blocks * n_query_blocks, *keys) for side in (queries, candidates))
-        return queries.join(never_broadcast(candidates), keys).mapInArrow(partial(_meet, summarise), schema)
+        meetings = _meetings(queries, n_query_blocks, blocks, n_blocks, n_bytes <= MAX_BROADCAST_BYTES)
+        return meetings.mapInArrow(partial(_meet, summarise), schema)
 
     while True:
         histograms = scan(state, partial(_histograms, n_bins), HISTOGRAMS)
