@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.llm.columns import unused_name
+from twinsift.frames import broadcast_if_few
+from twinsift.llm.columns import document_key, unused_name
 from twinsift.llm.credentials import redact_secrets
-from twinsift.llm.line_templates import TemplateRules, drop_template_lines
+from twinsift.llm.line_templates import drop_template_lines
 from twinsift.llm.packing import pack, token_pieces
 from twinsift.llm.quality import drop_repetitive
-from twinsift.llm.simhash import drop_near_duplicates
+from twinsift.llm.simhash import copy_groups, drop_near_duplicates, parted_copies
 from twinsift.llm.token_chunks import WORD_TOKENIZER, read_tokenizer
-from twinsift.runtime import store
+from twinsift.runtime import counted, store
 from twinsift.sources.tables import read_spread
 
-# Passages need as many holders as other lines here. Taking them out of a few copies would hide those from SimHash.
-LINE_RULES = TemplateRules(min_docs=5, min_passage_docs=5)
+SIMHASH = {"shingle_words": 3, "radius": 3}
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -30,16 +30,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines of recurring templates, and drop the documents that consisted of nothing else.
 
-    The document of least id keeps a template's lines. Null and blank texts stay, and repeated rows are treated alike.
+    Cutting lines moves fingerprints, so SimHash groups are found first. Of the documents that lead a group or have
+    none, that of least id keeps a template's lines, and so do its copies if they are few. A copy that does not link
+    to its leader afterwards is dropped here, or it could pass the next stage as an original. Null and blank texts
+    stay, and repeated rows are treated alike.
     """
-    n_dropped = unused_name(docs, "n_dropped_lines")
-    cleaned = drop_template_lines(docs, LINE_RULES, n_dropped)
+    key, n_dropped = unused_name(docs, "given_key"), unused_name(docs, "n_dropped_lines")
+    copies = copy_groups(docs, **SIMHASH)
+    cleaned = store(drop_template_lines(docs.withColumn(key, document_key()), output=n_dropped, copies=copies))
+    parted = parted_copies(cleaned.select(F.col(key).alias("key"), "text"), copies, **SIMHASH).toDF(key)
+    cleaned = cleaned.join(broadcast_if_few(*counted(parted)), key, "left_anti").drop(key)
     return _recounted(cleaned.filter((F.col(n_dropped) == 0) | F.col("text").rlike(r"\S")).drop(n_dropped))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id in each SimHash group. Blank texts are one group, and so are repeated rows."""
-    return drop_near_duplicates(docs, shingle_words=3, radius=3)
+    return drop_near_duplicates(docs, **SIMHASH)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

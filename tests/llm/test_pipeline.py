@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.definitions import n_valid_sequences, pieces
+from tests.llm.definitions import fingerprint, n_valid_sequences, pieces
 from tests.llm.samples import assert_columns_survive, odd_documents, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -38,6 +38,34 @@ def test_a_few_copies_reach_the_near_duplicate_stage_whole(spark):
     assert_same_rows(corpus_pipeline.line_dedup(spark, docs, ""), rows_of(docs))
 
 
+def deduplicated(spark, rows):
+    cleaned = corpus_pipeline.line_dedup(spark, documents(spark, rows), "")
+    return cleaned.select("doc_id", "text"), corpus_pipeline.near_dedup(spark, cleaned, "").select("doc_id", "text")
+
+
+def linked(text, other):
+    return (fingerprint(text) ^ fingerprint(other)).bit_count() <= 3
+
+
+def test_a_passage_of_two_documents_goes_and_twins_are_cut_alike(spark):
+    passage, twin = prose(1, 60, 60), f"{prose(2, 24)}\n{NOTICE.format(1)}"
+    whole = [(0, twin), (1, twin), (2, f"{prose(3, 80)}\n{passage}")]
+    rest = [(n, prose(n + 1, 80)) for n in range(3, 8)]
+    given = [(n, f"{text}\n{passage if n == 3 else NOTICE.format(n)}") for n, text in rest]
+    cleaned, left = deduplicated(spark, whole + given)
+    assert_same_rows(cleaned, whole + rest)
+    assert_same_rows(left, [whole[0], whole[2], *rest])
+
+
+def test_a_near_copy_leaves_no_remnant_and_takes_no_passage_with_it(spark):
+    quoted, own, passage = prose(1, 9000, 9000), prose(2, 12), prose(3, 51, 51)
+    original = f"{quoted}\n{own}"
+    variants = (f"{original}\n{prose(seed, 12)}\n{passage}" for seed in range(10, 99))
+    copy = next(text for text in variants if linked(text, original))
+    others = [(0, f"{prose(4, 9000, 9000)}\n{quoted}"), (3, f"{prose(5, 80)}\n{passage}")]
+    assert_same_rows(deduplicated(spark, [*others, (1, original), (2, copy)])[1], [*others, (1, own)])
+
+
 def test_the_last_stage_packs_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()), "piece", "length", "offset", "token_ids")
     packed = corpus_pipeline.packing(spark, docs, "")

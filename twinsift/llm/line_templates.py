@@ -197,6 +197,19 @@ def line_templates(
     return found.filter("template IS NOT NULL")
 
 
+def _lines_to_drop(lines: DataFrame, rules: TemplateRules, copies: DataFrame | None) -> DataFrame:
+    """The lines whose template recurs, without those that ``keep_first`` spares."""
+    rank, spared = F.struct("key"), F.col("key") == F.col("first.key")
+    if copies is not None:
+        lines = lines.join(copies, "key", "left")
+        rank = F.struct(F.expr("(key != leader) IS TRUE").alias("follows"), "key", "leader")
+        spared |= F.expr(f"(leader = first.leader AND n_members < {rules.min_docs}) IS TRUE")
+    holders = lines.select("template", "needed", rank.alias("rank")).distinct().groupBy("template", "needed")
+    holders = holders.agg(F.count("*").alias("n_docs"), F.min("rank").alias("first"))
+    recurring = with_group_facts(lines, holders.filter("n_docs >= needed").select("template", "first"), "template")
+    return recurring.filter(~spared) if rules.keep_first else recurring
+
+
 def _without_lines(text: str, numbers: str) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -210,20 +223,20 @@ def drop_template_lines(
     rules: TemplateRules = TemplateRules(),
     output: str = "n_dropped_lines",
     load_bounds: tuple[int, int] = LEAF_LOAD_BOUNDS,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Take the lines of recurring templates out of each ``text``, and add their number as the column ``output``.
 
     Lines end at line feeds. Blank lines stay, a null text stays null, and a text that loses all its lines is empty.
     Repeats within one document do not make a template recur. Rows that are equal in ``doc_id`` and text count as
     one document and get the same result; a null id comes after all others. ``load_bounds`` shapes only the plan.
+
+    ``copies`` are groups as from ``simhash.copy_groups``, of which the caller will keep only the leaders. The other
+    members come last in the choice of a first document, so that no line disappears with them. In a group of fewer
+    than ``min_docs``, a line that one member keeps is kept by all.
     """
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
-    lines = line_templates(docs, rules, load_bounds)
-    holders = lines.select("template", "needed", "key").distinct().groupBy("template", "needed")
-    holders = holders.agg(F.count("*").alias("n_docs"), F.min("key").alias("first"))
-    dropped = with_group_facts(lines, holders.filter("n_docs >= needed").select("template", "first"), "template")
-    if rules.keep_first:
-        dropped = dropped.filter("key != first")
+    dropped = _lines_to_drop(line_templates(docs, rules, load_bounds), rules, copies)
     dropped = dropped.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers))
     changes = {
         "text": F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines("text", numbers)),

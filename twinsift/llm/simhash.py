@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import never_broadcast, with_group_facts
+from twinsift.frames import broadcast_if_few, never_broadcast, with_group_facts
 from twinsift.functions import ragged
 from twinsift.llm.columns import document_key, unused_name, with_measures
 from twinsift.llm.hashing import xxh64
@@ -187,3 +187,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     key = unused_name(docs, "key")
     firsts = _groups(docs, shingle_words, radius, TILE_SIZE)[2].select(F.col("first").alias(key))
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+
+
+def copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The ``key`` of each document that shares its group, the group's least key as ``leader``, and ``n_members``."""
+    rows, rooted, firsts = _groups(docs, shingle_words, radius, TILE_SIZE)
+    led = with_group_facts(rooted, firsts, "root").selectExpr("fingerprint", "first AS leader")
+    members = store(rows.join(led, "fingerprint").select("key", "leader").distinct(), "members")
+    sizes = members.groupBy("leader").agg(F.count("*").alias("n_members")).filter("n_members > 1")
+    return store(with_group_facts(members, sizes, "leader"), "copies")
+
+
+def parted_copies(
+    edited: DataFrame, copies: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+) -> DataFrame:
+    """The ``key`` of each member of ``copy_groups`` whose edited text does not link to that of its leader.
+
+    ``edited`` has each document's new ``text`` under the ``key`` that it had when it was grouped.
+    """
+    members = edited.join(broadcast_if_few(*counted(copies.select("key", "leader"))), "key")
+    members = store(with_fingerprint(members, shingle_words).drop("text"), "edited-copies")
+    leaders = members.filter("key = leader").selectExpr("leader", "fingerprint AS leading_print").distinct()
+    n_differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("leading_print")))
+    return with_group_facts(members, leaders, "leader").filter(n_differing > radius).select("key")
