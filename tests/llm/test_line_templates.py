@@ -20,6 +20,26 @@ def placed_tokens(line):
     return [(len(tokens), *tokens[:2], position, token) for position, token in enumerate(tokens)]
 
 
+def shared_runs(rows, passage_tokens):
+    """The rows and line numbers in any run of lines that is long enough and that two documents hold."""
+    lines_of, places, found = {}, defaultdict(set), set()
+    for row in rows:
+        lines = [(n, tuple(placed_tokens(line))) for n, line in enumerate((row[1] or "").split("\n")) if words(line)]
+        for at, (_, tokens) in enumerate(lines):
+            places[(tokens,)].add((row, at))
+        lines_of[row] = lines
+    while places := {run: held for run, held in places.items() if len({row for row, _ in held}) > 1}:
+        longer = defaultdict(set)
+        for run, held in places.items():
+            for row, at in held:
+                if sum(map(len, run)) > passage_tokens:
+                    found |= {(row, n) for n, _ in lines_of[row][at : at + len(run)]}
+                if at + len(run) < len(lines_of[row]):
+                    longer[*run, lines_of[row][at + len(run)][1]].add((row, at))
+        places = longer
+    return found
+
+
 def without_templates(rows, passage_tokens):
     def needed(line):
         return 2 if len(words(line)) > passage_tokens else 5
@@ -33,8 +53,10 @@ def without_templates(rows, passage_tokens):
         if level >= min_docs:
             template_of[line] = tuple(t[-1] if support[t] >= max(min_docs, level / 2) else None for t in tokens)
             holders[template_of[line]].add(row)
+    in_runs = shared_runs(rows, passage_tokens)
     for doc_id, text in rows:
-        kept = [line for line in (text or "").split("\n") if len(holders[template_of.get(line)]) < needed(line)]
+        kept = [line for n, line in enumerate((text or "").split("\n")) if ((doc_id, text), n) not in in_runs]
+        kept = [line for line in kept if len(holders[template_of.get(line)]) < needed(line)]
         yield doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept)
 
 
@@ -76,7 +98,17 @@ def test_a_template_must_recur_across_documents(spark):
 def test_two_documents_suffice_for_a_long_passage(spark):
     passage, shorter, refrain = prose(1, 51, 51), prose(2, 50, 50), prose(3, 60, 60)
     rows = [(1, f"{passage}\n{shorter}"), (2, f"Own words\n{passage}\n{shorter}"), (3, f"{refrain}\n{refrain}")]
-    expected = [(*rows[0], 0), (2, f"Own words\n{shorter}", 1), (*rows[2], 0)]
+    rows.append((4, f"{passage}\nOther words\n{shorter}"))
+    expected = [(*rows[0], 0), (2, "Own words", 2), (*rows[2], 0), (4, f"Other words\n{shorter}", 1)]
+    assert_same_rows(drop_template_lines(spark.createDataFrame(rows, DOCUMENTS)), expected)
+
+
+def test_two_documents_suffice_for_a_passage_of_short_lines(spark):
+    passage, shorter, long = prose(1, 51, 10), prose(2, 50, 10), prose(3, 254, 7)
+    spaced, backwards = long.replace("\n", "\n\n"), "\n".join(reversed(passage.split("\n")))
+    rows = [(1, f"{passage}\nOne\n{shorter}\nTwo\n{long}"), (2, f"Head\n{passage}\nMiddle\n{shorter}")]
+    rows += [(3, f"{spaced}\nTail"), (4, backwards)]
+    expected = [(*rows[0], 0), (2, f"Head\nMiddle\n{shorter}", 6), (3, "\n" * 36 + "Tail", 37), (*rows[3], 0)]
     assert_same_rows(drop_template_lines(spark.createDataFrame(rows, DOCUMENTS)), expected)
 
 

@@ -7,6 +7,9 @@ as they arrive, gives the same templates for any order and split of the input.
 
 Lines travel as 32-bit token hashes. Most leaves are counted inside a task. A leaf that would overload one is
 counted by aggregation instead, with the same result.
+
+A passage of several lines is found by *windows*: the fewest consecutive lines, from a line on or up to it, that are
+long enough for a passage. The windows inside a shared passage cover all of it, wherever it begins and ends.
 """
 
 from collections.abc import Iterator
@@ -39,7 +42,8 @@ class TemplateRules:
     """Which lines are boilerplate.
 
     A template recurs if ``min_docs`` documents hold it. A line of over ``passage_tokens`` tokens is a passage, which
-    no two writers share by chance, so ``min_passage_docs`` suffice. ``depth`` leading tokens choose the leaf, so among
+    no two writers share by chance, so ``min_passage_docs`` suffice. So are consecutive lines with as many tokens in
+    all, if they differ at most in numbers and white space. ``depth`` leading tokens choose the leaf, so among
     them only numbers can vary. Lines of one template agree in at least ``similarity_percent`` of their positions.
     With ``keep_first`` the document of least id keeps the lines, so that a much-copied text is not lost altogether.
     """
@@ -197,6 +201,49 @@ def line_templates(
     return found.filter("template IS NOT NULL")
 
 
+def _window_bounds(rows: np.ndarray, sizes: np.ndarray, passage_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first line and the number of lines of each window that has several, all from one of the ``rows``."""
+    starts, ends, own = ragged.starts(sizes), np.cumsum(sizes), np.arange(len(sizes))
+    firsts = np.append(own, np.searchsorted(starts, ends - passage_tokens) - 1)
+    lasts = np.append(np.searchsorted(ends, starts + passage_tokens, "right"), own)
+    inside = (firsts >= 0) & (firsts < lasts) & (lasts < len(sizes))
+    firsts, lasts = np.divmod(np.unique(firsts[inside] * len(sizes) + lasts[inside]), len(sizes))
+    whole = rows[firsts] == rows[lasts]
+    return firsts[whole], (lasts - firsts + 1)[whole]
+
+
+def _windows(passage_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of several lines, with the hash of their sequence as its template. Blank lines are skipped."""
+    for batch in batches:
+        first_row = 0
+        for values in slices(batch["text"]):
+            tokens, sizes, n_lines = _tokens(Texts.of(values))
+            rows, numbers = ragged.owners(n_lines)[sizes > 0], ragged.ranges(0, n_lines)[sizes > 0]
+            sizes = sizes[sizes > 0]
+            hashes = run_sums(_placed(tokens, ragged.ranges(0, sizes)), sizes)
+            firsts, lengths = _window_bounds(rows, sizes, passage_tokens)
+            lines = ragged.ranges(firsts, lengths)
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(rows[firsts] + first_row),
+                    "line_nos": ragged.pack(numbers[lines].astype(np.int32), lengths),
+                    "template": run_sums(ragged.scramble(hashes[lines] + ragged.ranges(0, lengths)), lengths),
+                }
+            )
+            first_row += len(values)
+
+
+def _passage_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Like ``line_templates``, with a row for each line of each window that may recur."""
+    keyed = docs.select(document_key().alias("key"), "text")
+    fields = [keyed.schema["key"], *StructType.fromDDL("line_nos array<int>, template long")]
+    windows = store(keyed.mapInArrow(partial(_windows, rules.passage_tokens), StructType(fields)), "windows")
+    needed = F.lit(rules.min_passage_docs).cast("long")
+    repeated = windows.groupBy("template").count().filter(F.col("count") >= needed).select("template")
+    windows = store(with_group_facts(windows, repeated, "template"), "repeated-windows")
+    return windows.select("key", F.explode("line_nos").alias("line_no"), "template", needed.alias("needed"))
+
+
 def _lines_to_drop(lines: DataFrame, rules: TemplateRules, copies: DataFrame | None) -> DataFrame:
     """The lines whose template recurs, without those that ``keep_first`` spares."""
     rank, spared = F.struct("key"), F.col("key") == F.col("first.key")
@@ -225,7 +272,7 @@ def drop_template_lines(
     load_bounds: tuple[int, int] = LEAF_LOAD_BOUNDS,
     copies: DataFrame | None = None,
 ) -> DataFrame:
-    """Take the lines of recurring templates out of each ``text``, and add their number as the column ``output``.
+    """Take the lines of recurring templates and passages out of each ``text``, and add their number as ``output``.
 
     Lines end at line feeds. Blank lines stay, a null text stays null, and a text that loses all its lines is empty.
     Repeats within one document do not make a template recur. Rows that are equal in ``doc_id`` and text count as
@@ -236,7 +283,8 @@ def drop_template_lines(
     than ``min_docs``, a line that one member keeps is kept by all.
     """
     key, numbers = unused_name(docs, "key"), unused_name(docs, "numbers")
-    dropped = _lines_to_drop(line_templates(docs, rules, load_bounds), rules, copies)
+    lines = line_templates(docs, rules, load_bounds).unionByName(_passage_lines(docs, rules))
+    dropped = _lines_to_drop(lines, rules, copies)
     dropped = dropped.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers))
     changes = {
         "text": F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines("text", numbers)),
