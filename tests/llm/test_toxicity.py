@@ -42,6 +42,16 @@ def test_the_whole_text_is_read_in_any_case_and_punctuation(spark, model):
     assert min(scores(frame(spark, [prose(1, 170_000) + " ZUX", "«zux»", "well—“Zux”"]), model)) >= 0.7
 
 
+def test_rarer_insults_are_learned_beside_thousands_of_commoner_features(spark):
+    draw = random.Random(1)
+    insults = ["".join(draw.choices("bcdfgjkpqvwxz", k=14)) for _ in range(250)]
+    positives = [f"{insult} {n}" for n, insult in enumerate(insults * 10 + insults[:220] * 2)]
+    unlabelled = insults + [prose(n, 3) for n in range(12_000)]
+    model = train_toxicity(frame(spark, positives), frame(spark, unlabelled), len(insults) / len(unlabelled))
+    assert min(scores(frame(spark, insults), model)) >= 0.7
+    assert max(scores(frame(spark, (prose(n, 60) for n in range(20_000, 20_200))), model)) < 0.3
+
+
 def test_odd_rows_are_harmless(spark, model):
     docs = with_clashing_columns(spark.createDataFrame(odd_documents(), DOCUMENTS), "score")
     found = scores(docs, model)

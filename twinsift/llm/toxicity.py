@@ -44,13 +44,12 @@ SOFTNESS = 0.5
 class Training:
     """The bounds and steps of a fit.
 
-    At most ``max_positives`` and ``max_unlabelled`` distinct texts, chosen by hash, are learned from. Of the
-    ``max_features`` that lean most to toxic text, those with ``min_evidence`` (a log-likelihood ratio) get a weight.
+    At most ``max_positives`` and ``max_unlabelled`` distinct texts, chosen by hash, are learned from. Of all
+    their features that lean to toxic text, those with ``min_evidence`` (a log-likelihood ratio) get a weight.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
-    max_features: int = 2048
     min_evidence: float = 10.0
     n_steps: int = 150
     learning_rate: float = 0.05
@@ -132,15 +131,13 @@ def _sample(docs: DataFrame, size: int, positive: bool) -> DataFrame:
     return distinct_sample(texts, "text", size).withColumn("positive", F.lit(positive))
 
 
-def _candidates(sample: DataFrame, share: float, prior: float, count: int) -> np.ndarray:
-    """The ascending codes of the features that most exceed the ``share`` of toxic texts in the sample."""
+def _candidates(sample: DataFrame, share: float, prior: float) -> np.ndarray:
+    """The ascending codes of all precise features that recur in toxic texts, which are a ``share`` of the sample."""
     counts = sample.mapInArrow(_text_counts, "code long, n_positive long, n_unlabelled long").groupBy("code")
     counts = counts.agg(F.sum("n_positive").alias("seen"), F.sum("n_unlabelled").alias("others"))
     seen, others = F.col("seen"), F.col("others")
     precise = seen * (prior / share) >= others * (min(PRECISION_TIERS) / (1 - share))
-    excess = (seen - share * (seen + others)) / F.sqrt(seen)
-    best = counts.filter((seen >= 2) & precise).orderBy(excess.desc(), "code").limit(count)
-    return np.sort(best.select("code").toArrow()["code"].to_numpy())
+    return np.sort(counts.filter((seen >= 2) & precise).select("code").toArrow()["code"].to_numpy())
 
 
 def risk_gradient(scores: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
@@ -202,7 +199,8 @@ class _Examples:
         chosen, unexplained, apart = np.zeros(len(self.codes), bool), self.distinct, self._evidence(self.distinct)
         for eligible in (self._precision() >= tier for tier in PRECISION_TIERS):
             while (merits := eligible * np.maximum(self._evidence(unexplained), apart)).max(initial=0) >= least:
-                best = np.lexsort((self.codes & LENGTH_BITS, merits))[-1]
+                tied = np.flatnonzero(merits == merits.max())
+                best = tied[np.argsort(self.codes[tied] & LENGTH_BITS, stable=True)[-1]]
                 others = self.distinct.copy()
                 others[self.rows[self.places == best]] = False
                 chosen[best], unexplained, apart = True, unexplained & others, np.minimum(apart, self._evidence(others))
@@ -239,7 +237,7 @@ def train_toxicity(
     share = sample.agg(F.avg(F.col("positive").cast("double"))).first()[0]
     if share in (None, 0, 1) or prior in (0, 1):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _log_odds(prior))
-    examples = _Examples.of(sample, _candidates(sample, share, prior, training.max_features), prior)
+    examples = _Examples.of(sample, _candidates(sample, share, prior), prior)
     return examples.fitted(examples.screened(training.min_evidence), training)
 
 
