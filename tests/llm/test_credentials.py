@@ -5,8 +5,9 @@ import random
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.definitions import strong_secrets
 from tests.llm.samples import DOCUMENTS, assert_columns_survive, odd_documents, prose, with_clashing_columns
-from twinsift.llm.credentials import REACH, redact_secrets, with_secrets
+from twinsift.llm.credentials import redact_secrets, with_secrets
 
+REACH = 256
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 OPAQUE = "madeUp/Secret+0" * 2
 HEX = "0123456789abcdef" * 2
@@ -40,12 +41,33 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
         "login: ann password: madeup1": ["user ann", "assign madeup1"],
     }
     spelled = "transform(secrets, s -> s.kind || ' ' || substr(text, s.start + 1, s.end - s.start))"
-    found = with_secrets(spark.createDataFrame([(text,) for text in cases], "text string"))
+    docs = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert_same_rows(with_secrets(docs, REACH).selectExpr("text", spelled), cases.items())
+    cases[f"user=ann{' ' * (REACH - 3)}pwd=abc!"] = ["user ann", "password abc!"]
+    found = with_secrets(docs)
     assert_same_rows(found.selectExpr("text", spelled), cases.items())
     assert rows_of(found.filter("text LIKE 'login%'").select("secrets.linked_to")) == [((21, None),)]
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_parts_link_at_any_distance_in_their_scope(spark):
+    settings = "retries=3\n" * 3000
+    cases = {
+        f"[db]\nuser=admin\n{settings[:300]}pwd=abc123xyz": f"[db]\nuser=#\n{settings[:300]}pwd=#",
+        f"pwd=abc!\n{settings}host=db.example.org": f"pwd=#\n{settings}host=#",
+        f"user=ann\n{settings}[two]\npwd=abc!": f"user=ann\n{settings}[two]\npwd=abc!",
+        "user=ann pwd=abc! " * 10_000: "user=# pwd=# " * 10_000,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), DOCUMENTS)
+    assert_same_rows(redact_secrets(docs, "#"), list(enumerate(cases.values())))
+
+
+def test_a_part_links_to_its_nearest_complement(spark):
+    text = f"user=ann{' ' * 900}pwd=abc!{' ' * 400}user=bob"
+    found = with_secrets(spark.createDataFrame([(1, text)], DOCUMENTS)).select("secrets.linked_to")
+    assert rows_of(found) == [(tuple(map(text.index, ["abc!", "bob", "abc!"])),)]
+
+
 def test_redaction(spark):
     filler = "😀﻿" + prose(1, 400)
     cases = {

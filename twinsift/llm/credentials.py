@@ -1,7 +1,7 @@
 """Secret scanning that links the parts of a credential, in DataFrame operations alone.
 
 Strong patterns are reported wherever they match. A user name, a short password, a random-looking string or a host
-says little alone. Such a weak candidate is reported only if an interval join finds a complementary part near it in
+says little alone. Such a weak candidate is reported only if a complementary part lies before or after it, anywhere in
 the same scope, which is a paragraph or a ``[section]`` of a configuration file.
 """
 
@@ -16,7 +16,6 @@ from twinsift.frames import never_broadcast
 from twinsift.llm.columns import unused_name
 from twinsift.runtime import store
 
-REACH = 256
 BLOCK_CHARS = 1024
 FINDINGS = "array<struct<start:long,end:long,kind:string,linked_to:long>>"
 
@@ -120,23 +119,29 @@ def _parts(texts: DataFrame) -> DataFrame:
     return scoped.filter(~ends_scope).select("row", "scope", "kind", "role", "needs", "start", "end")
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak candidates that have a complementary part within ``reach``, and where the first such part starts.
+def _linked(parts: DataFrame, reach: int | None) -> DataFrame:
+    """The weak candidates that have a complementary part in their scope, and where the nearest such part starts.
 
-    Intervals meet on the cells of ``reach`` characters that they touch, and only a few parts fit into a cell.
+    The intervals are joined by one sorted sweep in each direction, which carries along the last part that it has
+    passed. No pairs are formed, however many parts a scope has. Parts that overlap do not link.
     """
 
-    def cells(margin: int) -> str:
-        return f"explode(sequence((start - {margin}) div {reach}, (end + {margin}) div {reach})) AS cell"
+    def swept(forwards: str, backwards: str) -> str:
+        return f"posexplode(array({forwards}, -{backwards})) AS (direction, position)"
 
-    seeking = parts.withColumn("role", F.explode("needs")).selectExpr("*", cells(reach))
-    offered = parts.selectExpr("row", "scope", "role", "start AS other_start", "end AS other_end", cells(0))
-    gap = F.greatest(F.col("other_start") - F.col("end"), F.col("start") - F.col("other_end"))
-    near = seeking.join(offered, ["row", "scope", "role", "cell"]).filter(gap.between(0, reach))
-    return near.groupBy("row", "start", "end", "kind").agg(F.min("other_start").alias("linked_to"))
+    seeking = parts.withColumn("role", F.explode("needs")).drop("needs").selectExpr("*", swept("start", "end"))
+    offered = parts.selectExpr("row", "scope", "role", "start AS other_start", swept("end", "start"))
+    sweep = Window.partitionBy("row", "scope", "role", "direction").orderBy("position")
+    passed = F.max(F.when(F.isnotnull("other_start"), F.struct("position", "other_start"))).over(sweep)
+    met = seeking.unionByName(offered, allowMissingColumns=True).withColumn("passed", passed)
+    met = met.filter("kind IS NOT NULL AND passed IS NOT NULL").withColumn("gap", F.expr("position - passed.position"))
+    if reach is not None:
+        met = met.filter(F.col("gap") <= reach)
+    nearest = F.min(F.struct("gap", "passed.other_start"))["other_start"]
+    return met.groupBy("row", "start", "end", "kind").agg(nearest.alias("linked_to"))
 
 
-def _findings(texts: DataFrame, reach: int) -> DataFrame:
+def _findings(texts: DataFrame, reach: int | None) -> DataFrame:
     """Per ``row`` with any, the list of ``findings``. A weak one is left out where a strong one has its span."""
     parts = store(_parts(texts), "credential-parts")
     strong = parts.filter(F.size("needs") == 0).select("row", "start", "end", "kind")
@@ -147,15 +152,15 @@ def _findings(texts: DataFrame, reach: int) -> DataFrame:
     return found.agg(F.transform(listed, lambda finding: finding.dropFields("order")).alias("findings"))
 
 
-def with_secrets(docs: DataFrame, reach: int = REACH, output: str = "secrets") -> DataFrame:
+def with_secrets(docs: DataFrame, reach: int | None = None, output: str = "secrets") -> DataFrame:
     """Add the list of findings in each whole ``text``, ordered by start and then as in ``RULES``.
 
     A finding has ``start`` and exclusive ``end`` in code points, its ``kind``, and for a weak kind ``linked_to``,
-    the start of a part that lies at most ``reach`` characters away. Findings of different kinds may overlap. A null
-    or empty text has none. Every row is scanned for itself, so ids may be null or repeated. Only texts that match
-    a pattern are shuffled.
+    the start of the nearest complementary part in its scope. That part may lie at any distance, unless ``reach``
+    limits the characters between them. Findings of different kinds may overlap. A null or empty text has none. Every
+    row is scanned for itself, so ids may be null or repeated. Only texts that match a pattern are shuffled.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError(f"reach must be at least 1, got {reach}")
     docs, row, suspect = docs.drop(output), unused_name(docs, "row"), _may_hold_secret(F.col("text"))
     nothing = F.array().cast(FINDINGS)
@@ -187,7 +192,7 @@ def _redacted(findings: Column, mark: str) -> Column:
     return F.transform(F.array(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)), rebuild)[0]
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", reach: int | None = None) -> DataFrame:
     """The same rows and columns, with ``mark`` in place of what ``with_secrets`` finds in ``text``.
 
     Findings that overlap or touch share one mark. Texts without findings, null ones too, stay as they are.
