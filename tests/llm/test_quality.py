@@ -40,6 +40,21 @@ def test_verdicts(spark):
     assert_same_rows(verdicts, [(text, *verdict) for text, verdict in cases.items()])
 
 
+def test_spam_of_short_phrases_goes_and_chance_repeats_stay(spark):
+    def stuffed(phrase, n_times, n_between):
+        return " ".join(f"{phrase} {prose(n, n_between)}" for n in range(n_times))
+
+    # The spam is made up for the test.
+    phrases = {"cheap watches": 2, "buy cheap watches": 3, "buy cheap watches now": 5}
+    cases = {stuffed(phrase, n, n_between): False for phrase, n_between in phrases.items() for n in (6, 60)}
+    cases[stuffed("buy cheap watches now", 1000, 5)] = False
+    cases[stuffed("at the same time", 2, 4)] = True
+    cases[stuffed("rather than", 2000, 2)] = True
+    verdicts = with_repetition(spark.createDataFrame(list(enumerate(cases)), DOCUMENTS))
+    expected = [(n, False, kept) for n, kept in enumerate(cases.values())]
+    assert_same_rows(verdicts.select("doc_id", "base_failed", "kept"), expected)
+
+
 def test_other_columns_and_empty_tables(spark):
     docs = with_clashing_columns(spark.createDataFrame([(1, prose(1, 30)), (2, None)], DOCUMENTS), "Kept")
     assert_columns_survive(with_repetition(docs))

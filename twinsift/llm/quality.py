@@ -24,7 +24,11 @@ class RepetitionRules:
     The base rule asks for ``min_words``, and for at most ``max_repeat_percent`` of the words in repeated windows
     of ``window`` words. ``max_coverage`` lists, by n-gram length, the greatest share of the words' characters that
     may lie in n-grams found twice or more. First occurrences count, so from five words on the defaults are twice
-    those of Rae et al. (2021). Long prose repeats short n-grams naturally, so their limits are lax.
+    those of Rae et al. (2021).
+
+    Short phrases have tighter limits once they cover more than ``chance_words``, as one phrase said twice may fill
+    much of a short text. ``max_phrase_coverage`` lists the n-gram length, its limit for up to ``short_words`` words,
+    and what each doubling of the text beyond that adds, since long prose repeats short n-grams naturally.
     """
 
     min_words: int = 10
@@ -32,6 +36,9 @@ class RepetitionRules:
     max_repeat_percent: int = 20
     max_coverage: tuple[tuple[int, float], ...] = ((2, 0.95), (3, 0.7), (4, 0.5), (5, 0.3), (7, 0.26), (10, 0.2))
     max_line_coverage: float = 0.2
+    max_phrase_coverage: tuple[tuple[int, float, float], ...] = ((2, 0.35, 0.08), (3, 0.28, 0.04), (4, 0.26, 0.01))
+    chance_words: int = 8
+    short_words: int = 250
 
     def __post_init__(self) -> None:
         if min(self.lengths) < 2:
@@ -40,7 +47,7 @@ class RepetitionRules:
     @property
     def lengths(self) -> set[int]:
         """The n-gram lengths that some rule looks at."""
-        return {self.window, *dict(self.max_coverage)}
+        return {self.window, *dict(self.max_coverage), *(n for n, _, _ in self.max_phrase_coverage)}
 
 
 def _hashes_and_salts(texts: Texts, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +103,13 @@ def _measure(rules: RepetitionRules, values: pa.Array) -> dict[str, np.ndarray]:
     n_words, word_chars = words.per_text, run_sums(chars, words.per_text)
     n_repeat_words = run_sums(covered[rules.window], n_words)
     line_coverage = run_sums(line_chars * echoes, lines.per_text) / np.maximum(word_chars, 1)
-    coverage = {n: run_sums(chars * covered[n], n_words) / np.maximum(word_chars, 1) for n, _ in rules.max_coverage}
+    coverage = {n: run_sums(chars * covered[n], n_words) / np.maximum(word_chars, 1) for n in rules.lengths}
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     too_much = [line_coverage > rules.max_line_coverage, *(coverage[n] > most for n, most in rules.max_coverage)]
+    doublings = np.log2(np.maximum(n_words / rules.short_words, 1))
+    for n, most, growth in rules.max_phrase_coverage:
+        beyond_chance = run_sums(covered[n], n_words) > rules.chance_words
+        too_much.append(beyond_chance & (coverage[n] > most + growth * doublings))
     return {
         "n_words": n_words,
         "word_chars": word_chars,
@@ -108,7 +119,7 @@ def _measure(rules: RepetitionRules, values: pa.Array) -> dict[str, np.ndarray]:
         "base_failed": base_failed,
         "kept": ~np.any([base_failed, *too_much], axis=0),
         "line_coverage": line_coverage,
-    } | {f"coverage_{n}": share for n, share in coverage.items()}
+    } | {f"coverage_{n}": coverage[n] for n, _ in rules.max_coverage}
 
 
 def with_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
