@@ -67,9 +67,9 @@ def simhash_groups(rows) -> list[tuple]:
     return [(doc_id, f"{value:016x}", min(ids[roots[value]] - {None}, default=None)) for doc_id, value in prints]
 
 
-def strong_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def strong_secrets(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in STRONG_SECRETS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

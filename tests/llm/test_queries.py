@@ -50,13 +50,22 @@ def test_against_sql(spark, folder, query, sql):
 
 def test_secret_spans(spark, folder, texts):
     def row(text):
-        spans = definitions.strong_secrets(text)
+        spans = definitions.strong_secrets(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return *(listed.count(kind) for kind in definitions.STRONG_SECRETS), sha256(listed.encode()), listed
 
     assert_same_rows(queries.secret_spans(spark, folder), [(doc_id, *row(text)) for doc_id, text in texts])
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # The credential is made up for the test.
+    rows = [(1, f"😀 user=ann Token = '{'0a' * 12}'")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:11:44,hex:20:44"
+    expected = [(1, 1, 0, 1, sha256(base.encode()), f"user:7:10,{base}")]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_page_main_texts(spark, folder):
     def row(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
