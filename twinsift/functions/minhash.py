@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.functions.ragged import pack, starts, unpack
+from twinsift.functions.ragged import in_steps, pack, starts, unpack
 
 # A function maps an index to ((index + 1) * coef_a + coef_b) mod PRIME, as in Spark MLlib.
 PRIME = 2038074743
@@ -78,7 +78,7 @@ class MinHashModel:
 
         @F.arrow_udf("array<bigint>")
         def signature(sets: pa.Array) -> pa.Array:
-            return _signatures(sets, coefficients)
+            return in_steps(lambda some: _signatures(some, coefficients), sets)
 
         return signature(elements)
 
