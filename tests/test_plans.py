@@ -10,7 +10,7 @@ from tests.awkward_tables import dump_xml, page_xml
 from tests.compare import rows_of
 from twinsift import frames
 from twinsift.operators.ordering import number_rows, with_previous
-from twinsift.operators.similarity import buckets
+from twinsift.operators.similarity import buckets, exact
 from twinsift.operators.similarity.corpus import Corpus
 from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.plans.search import newest_features, read_sample
@@ -110,6 +110,15 @@ def test_with_many_cells_a_sketch_travels_only_with_shared_keys(mostly_unrelated
     assert route.call_args.args[0].count() == 20
 
 
+def test_combined_keys_add_few_copies_of_a_sketch(cramped, monkeypatch):
+    monkeypatch.setattr(buckets, "KEYS_PER_CELL", 400)
+    monkeypatch.setattr(exact, "KEY_LENGTHS", [3])
+    corpus = Corpus.of(cramped.range(60).selectExpr("id", "sequence(id * 9, id * 9 + 39) AS elements"), "id")
+    with patch.object(buckets, "_screened", wraps=buckets._screened) as screen:
+        assert exact.exact_pairs(corpus, 0.5).count() == 59
+    assert screen.call_args.args[0].count() < 60 * 25
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(cramped, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 100)
     table = stored_tables.AppendTable(cramped, str(tmp_path), "id long")
