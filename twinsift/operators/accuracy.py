@@ -1,21 +1,26 @@
 """What approximation costs: pairs that the MinHash search misses, and pairs that feature hashing changes."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.frames import as_rows, never_broadcast, with_both_sides, with_distance
+from twinsift.frames import as_rows, broadcast_if_few, never_broadcast, with_both_sides, with_distance
 from twinsift.functions.scores import outcome, scores
 from twinsift.functions.text import codes, distinct_tokens
-from twinsift.operators.features import with_hashed_at
+from twinsift.operators.features import folded, with_hashed_at
 from twinsift.operators.similarity.corpus import Corpus, expand, in_id_order, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs
-from twinsift.runtime import materialize
-from twinsift.settings import MAX_DISTANCE, SearchSettings
+from twinsift.operators.similarity.screening import TOLERANCE
+from twinsift.runtime import counted, materialize
+from twinsift.settings import MAX_DISTANCE, SearchSettings, check_distance
 
 _PLAIN_TOKENS = 0
+# A set with more than so many tokens per feature counts as squeezed. This steers the work, never the result.
+MAX_SQUEEZE = 1.1
 
 
 def _judged_set_pairs(corpus: Corpus, settings: SearchSettings) -> DataFrame:
@@ -62,34 +67,65 @@ def recall_on_tokens(token_pairs: DataFrame, corpus: Corpus, found: DataFrame) -
     )
 
 
+def _pairs_in_any_form(corpus: Corpus, forms: dict[int, Column], max_distance: float) -> DataFrame:
+    """``first_id_a`` and ``first_id_b`` of all pairs of token sets that are close in some form, and of a few more.
+
+    Hashing never makes two sets differ in more elements, and it takes no more from their overlap than from either
+    set. So it raises a distance at most by the factor by which it shrinks either set, and one slightly wider search
+    of a coarse form covers all forms that fold onto it. Only two squeezed sets need a search in every form.
+    """
+    sizes, limit = [size for size in forms if size != _PLAIN_TOKENS], min(max_distance * MAX_SQUEEZE + TOLERANCE, 1.0)
+    coarsest = [size for size in sizes if not any(other < size and size % other == 0 for other in sizes)]
+    searches, squeezed = [], []
+    for size in coarsest:
+        coarse = corpus.sets.withColumns({"elements": forms[size], "n_tokens": F.size("elements")})
+        coarse = materialize(coarse.select("set_id", "scope", "elements", "copies", "first_id", "n_tokens"))
+        searches.append(exact_pairs(replace(corpus, sets=coarse), limit).select("first_id_a", "first_id_b"))
+        squeezed.append(coarse.filter(f"n_tokens > {MAX_SQUEEZE} * size(elements)").select("first_id"))
+    squeezed, n_squeezed = counted(reduce(DataFrame.union, squeezed))
+    if n_squeezed > 1:
+        scopes = as_rows({"scope": size, "elements": form.cast("array<bigint>")} for size, form in forms.items())
+        rest = corpus.sets.join(broadcast_if_few(squeezed, n_squeezed), "first_id", "left_semi")
+        rest = Corpus.of(rest.select("first_id", scopes), "first_id")
+        found = exact_pairs(rest, max_distance, inclusive=False).select("set_id_a", "set_id_b")
+        searches.append(expand(found, rest.members()).select("first_id_a", "first_id_b"))
+    return in_id_order(reduce(DataFrame.union, searches), ["first_id"]).distinct()
+
+
 def hashing_drift(articles: DataFrame, sizes: Sequence[int], max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Per size of the feature space, the pairs that hashing adds to and takes from the pairs of plain token sets.
 
-    The token sets and each hashed form are scopes of one exact search.
+    Every pair that can be close as tokens or at any size is found exactly, and then measured in all these forms.
     """
-    rows = with_hashed_at(articles.withColumn("tokens", distinct_tokens("text")), F.col("tokens"), sizes)
-    forms = [{"scope": _PLAIN_TOKENS, "elements": codes("tokens")}]
-    forms += [{"scope": size, "elements": F.col(f"at_{size}").cast("array<bigint>")} for size in sizes]
-    corpus = Corpus.of(rows.select("page_id", as_rows(forms)), "page_id")
-    pairs = with_pair_count(exact_pairs(corpus, max_distance, inclusive=False))
-    pairs = materialize(pairs.selectExpr("scope_a AS scope", "first_id_a", "first_id_b", "n_pairs"))
-
-    hashed = corpus.items.filter(f"scope != {_PLAIN_TOKENS}").selectExpr("page_id AS first_id", "scope", "elements")
-    token_pairs = pairs.filter(f"scope = {_PLAIN_TOKENS}")
-    rehashed = with_both_sides(token_pairs, never_broadcast(hashed), "first_id").filter("scope_a = scope_b")
-    kept = with_distance(rehashed, "elements_a", "elements_b").filter(F.col("jaccard_dist") < max_distance)
-    counts = pairs.selectExpr("scope", "n_pairs", "0 AS n_kept").union(kept.selectExpr("scope_a", "0", "n_pairs"))
-    totals = counts.select(
+    check_distance(max_distance)
+    finest = {size: max(other for other in sizes if other % size == 0) for size in sizes}
+    kept = sorted(set(finest.values()))
+    rows = with_hashed_at(articles.withColumn("tokens", distinct_tokens("text")), F.col("tokens"), kept)
+    hashed = [f"at_{size}" for size in kept]
+    corpus = Corpus.of(rows.select("page_id", codes("tokens").alias("elements"), *hashed), "page_id", per_set=hashed)
+    forms = {_PLAIN_TOKENS: F.col("elements")} | {size: folded(f"at_{finest[size]}", size) for size in sizes}
+
+    pairs, n_pairs = counted(_pairs_in_any_form(corpus, forms, max_distance))
+    ends = broadcast_if_few(pairs.selectExpr("explode(array(first_id_a, first_id_b)) AS first_id"), 2 * n_pairs)
+    named = (form.alias(f"form_{size}") for size, form in forms.items())
+    sets = corpus.sets.join(ends, "first_id", "left_semi").select("first_id", "set_id", "copies", *named)
+    pairs = with_pair_count(with_both_sides(pairs, never_broadcast(sets), "first_id"))
+    for size in forms:
+        pairs = with_distance(pairs, f"form_{size}_a", f"form_{size}_b")
+        pairs = pairs.withColumn(f"close_{size}", F.col("jaccard_dist") < max_distance)
+
+    def total(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(n_pairs) FILTER (WHERE {condition}), 0)")
+
+    return pairs.select(
         as_rows(
             {
                 "num_features": size,
-                "n_token_pairs": F.expr(f"sum(if(scope = {_PLAIN_TOKENS}, n_pairs, 0))"),
-                "n_feature_pairs": F.expr(f"sum(if(scope = {size}, n_pairs, 0))"),
-                "n_kept": F.expr(f"sum(if(scope = {size}, n_kept, 0))"),
+                "n_token_pairs": total(f"close_{_PLAIN_TOKENS}"),
+                "n_feature_pairs": total(f"close_{size}"),
+                "n_gained": total(f"close_{size} AND NOT close_{_PLAIN_TOKENS}"),
+                "n_lost": total(f"close_{_PLAIN_TOKENS} AND NOT close_{size}"),
             }
             for size in sizes
         )
     )
-    return totals.fillna(0).selectExpr(
-        "* EXCEPT (n_kept)", "n_feature_pairs - n_kept AS n_gained", "n_token_pairs - n_kept AS n_lost"
-    )

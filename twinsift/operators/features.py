@@ -26,12 +26,16 @@ def with_hashed(rows: DataFrame, strings: Column, num_features: int, name: str =
     return with_feature_vector(rows, strings, num_features, name).withColumn(name, F.unwrap_udt(name)["indices"])
 
 
+def folded(positions: Column | str, num_features: int) -> Column:
+    """The hashed set at ``num_features``, from that at a multiple of it."""
+    return F.sort_array(F.array_distinct(F.transform(positions, lambda position: position % num_features)))
+
+
 def with_hashed_at(rows: DataFrame, strings: Column, sizes: Sequence[int]) -> DataFrame:
     """Add :func:`with_hashed` for several sizes as ``at_<size>``. A divisor of a larger size is folded from it."""
     for size in sorted(sizes, reverse=True):
         if (multiple := max(other for other in sizes if other % size == 0)) > size:
-            folded = f"sort_array(array_distinct(transform(at_{multiple}, position -> position % {size})))"
-            rows = rows.withColumn(f"at_{size}", F.expr(folded))
+            rows = rows.withColumn(f"at_{size}", folded(f"at_{multiple}", size))
         else:
             rows = with_hashed(rows, strings, size, f"at_{size}")
     return rows
