@@ -1,44 +1,136 @@
 """Excerpts: articles that a longer article nearly contains, which the pair search misses.
 
 A host lacks only a small share of its excerpt's tokens, so it must hold several of the excerpt's rarest ones. Only
-those are looked up, and only on the shelves of sets that are large enough to be hosts. Pages of one size, such as
-those filled in from one form, therefore never meet.
+those are looked up, and only among sets that are large enough to be hosts. Pages of one size, such as those filled in
+from one form, therefore never meet.
+
+Hits on single tokens grow with the square of the collection, so they never leave a task. The hosts are stored as
+blocks with an index each, the rare tokens as blocks of far more sets, and a task reads one block of either kind.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from twinsift.frames import never_broadcast, with_both_sides, with_distance
+from twinsift.frames import broadcast_if_few, never_broadcast, with_both_sides, with_distance
+from twinsift.functions.ragged import in_steps, owners, pack, ranges, starts, steps, unpack
 from twinsift.operators.near_duplicates import token_corpus
-from twinsift.operators.similarity.corpus import expand_across
-from twinsift.runtime import materialize
+from twinsift.operators.similarity.corpus import Corpus, expand_across
+from twinsift.operators.similarity.exact import commonness_of
+from twinsift.runtime import counted, materialize, task_count
 
-# So many of the tokens that are looked up must be in a host before the two sets are compared.
+# So many of the tokens that are looked up must be in a host before it gets a closer look.
 MIN_HITS = 3
-# The sizes of the sets on one shelf differ by less than this factor.
-SHELF_FACTOR = 1.15
+# That look covers enough further tokens for a host to need so many. Only then are the two sets compared.
+CONFIRMING_HITS = 12
+# A block holds about so many tokens.
+BLOCK_TOKENS = 2_000_000
 
+_PROBE_FIELDS = "n_probes", "n_spare", "least_host"
 
-def _candidates(sets: DataFrame, min_tokens: int, containment_pct: int, similarity_pct: int) -> DataFrame:
-    """``first_id_a`` of a possible excerpt and ``first_id_b`` of its host."""
-    entries = sets.selectExpr("first_id", "size(elements) AS size", "explode(elements) AS token")
-    entries = entries.withColumn("shelf", F.floor(F.log(SHELF_FACTOR, "size")))
-    shelves = entries.groupBy("token", "shelf").agg(F.count("*").alias("n_sets"), F.max("size").alias("largest"))
-    shelves = materialize(shelves)
-    commonness = materialize(shelves.groupBy("token").agg(F.sum("n_sets").alias("n_sets")))
-
-    ranked = entries.filter(F.col("size") >= min_tokens).join(commonness, "token").groupBy("first_id", "size")
-    ranked = ranked.agg(F.expr("sort_array(collect_list(struct(n_sets, token))) AS ranked"))
-    probes = ranked.selectExpr("*", f"(size * {containment_pct}L + 99) div 100 AS least_common").selectExpr(
-        "first_id AS first_id_a",
-        f"least({MIN_HITS}, least_common) AS least_hits",
+
+def _index(hosts: pa.Table) -> pa.Table:
+    """One row for a block of hosts, numbered by size. An entry is 32 bits of a token above the number of its host."""
+    hosts = hosts.sort_by("size")
+    tokens, sizes = unpack(hosts["elements"])
+    entries = np.sort(tokens << 32 | owners(sizes))
+    ids = pack(hosts["first_id"].combine_chunks(), np.array([len(hosts)]))
+    return pa.table({"host_ids": ids, "sizes": [sizes.tobytes()], "entries": [entries.tobytes()]})
+
+
+def _rarest(grades: np.ndarray, sets: pa.Array, salts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    tokens, sizes = unpack(sets)
+    owner = owners(sizes)
+    order = np.argsort(owner * 256 + grades[(tokens ^ salts[owner]) & (len(grades) - 1)], kind="stable")
+    return pack(tokens[order[ranges(starts(sizes), counts)]].astype(np.int32), counts)
+
+
+def _bundle(asking: pa.Table) -> pa.Table:
+    """One row for a block of possible excerpts."""
+    figures = np.array([asking[name].to_numpy() for name in _PROBE_FIELDS], np.int64)
+    ids = pack(asking["first_id"].combine_chunks(), np.array([len(asking)]))
+    return pa.table({"ids": ids, "figures": [figures.tobytes()], "probes": [unpack(asking["probes"])[0].tobytes()]})
+
+
+def _look_up(
+    entries: np.ndarray, sizes: np.ndarray, probes: np.ndarray, figures: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of the sets and hosts where the host lacks no more probes than the set can spare."""
+    n_probes, n_spare, least_host = figures
+    firsts, n_asked = starts(n_probes), np.minimum(n_probes, n_spare + MIN_HITS)
+    asker, bounds = owners(n_asked), np.append(starts(n_asked), n_asked.sum())
+    asked = probes[ranges(firsts, n_asked)].astype(np.int64) << 32 | np.searchsorted(sizes, least_host)[asker]
+    order, (begins, ends) = np.argsort(asked), np.empty((2, len(asked)), np.int64)
+    begins[order], ends[order] = np.searchsorted(entries, [asked[order], asked[order] | 0xFFFFFFFF])
+    for step in steps(np.add.reduceat(ends - begins, bounds[:-1])):
+        some = slice(bounds[step.start], bounds[step.stop])
+        n_hits = ends[some] - begins[some]
+        hits = np.repeat(asker[some] << 32, n_hits) | entries[ranges(begins[some], n_hits)] & 0xFFFFFFFF
+        pairs, counts = np.unique(hits, return_counts=True)
+        pairs = pairs[counts >= n_asked[pairs >> 32] - n_spare[pairs >> 32]]
+        for part in steps(n_probes[pairs >> 32]):
+            a, b = np.divmod(pairs[part], 1 << 32)
+            wanted = probes[ranges(firsts[a], n_probes[a])].astype(np.int64) << 32 | np.repeat(b, n_probes[a])
+            lacking = entries[np.searchsorted(entries[:-1], wanted)] != wanted
+            confirmed = np.bincount(owners(n_probes[a])[lacking], minlength=len(a)) <= n_spare[a]
+            if confirmed.any():
+                yield a[confirmed], b[confirmed]
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for host_ids, sizes, entries, ids, figures, probes in zip(*batch.columns):
+            sizes, entries, figures = (np.frombuffer(cell.as_buffer(), np.int64) for cell in (sizes, entries, figures))
+            probes, figures = np.frombuffer(probes.as_buffer(), np.int32), figures.reshape(len(_PROBE_FIELDS), -1)
+            firsts = starts(figures[0])
+            for step in steps(figures[0]):
+                for a, b in _look_up(entries, sizes, probes[firsts[step.start] :], figures[:, step]):
+                    found = [ids.values.take(a + step.start), host_ids.values.take(b)]
+                    yield pa.record_batch(found, names=["first_id_a", "first_id_b"])
+
+
+def _with_probes(sets: DataFrame, commonness: Broadcast, containment_pct: int, similarity_pct: int) -> DataFrame:
+    """Per set, its rarest tokens, how many of all its tokens a host may lack, and the least size of a host."""
+
+    @F.arrow_udf("array<int>")
+    def rarest(elements: pa.Array, salts: pa.Array, counts: pa.Array) -> pa.Array:
+        return in_steps(partial(_rarest, commonness.value), elements, salts.to_numpy(), counts.to_numpy())
+
+    asking = sets.selectExpr("*", f"(size * {containment_pct}L + 99) div 100 AS least_common").selectExpr(
+        "*",
+        f"least(size - least_common + {CONFIRMING_HITS}, size) AS n_probes",
+        "size - least_common AS n_spare",
         f"greatest(least_common * {100 + similarity_pct} div {similarity_pct} - size, least_common) AS least_host",
-        f"explode(slice(ranked.token, 1, int(size - least_common + {MIN_HITS}))) AS token",
     )
-    visits = probes.join(shelves, "token").filter("largest >= least_host")
-    hits = visits.join(entries, ["token", "shelf"]).filter("size >= least_host")
-    hits = hits.groupBy("first_id_a", F.col("first_id").alias("first_id_b"), "least_hits").count()
-    return hits.filter("count >= least_hits").select("first_id_a", "first_id_b")
+    probes = rarest("elements", F.xxhash64("scope"), "n_probes")
+    return asking.select("first_id", *_PROBE_FIELDS, probes.alias("probes"))
+
+
+def _in_blocks(sets: DataFrame, n_blocks: int) -> GroupedData:
+    dealt = sets.withColumn("block", F.expr(f"int(pmod(xxhash64(first_id), {n_blocks}))"))
+    return dealt.repartitionById(n_blocks, "block").groupBy("block")
+
+
+def _candidates(corpus: Corpus, min_tokens: int, containment_pct: int, similarity_pct: int) -> DataFrame:
+    """``first_id_a`` of a possible excerpt and ``first_id_b`` of its host."""
+    sets, id_type = corpus.sets.withColumn("size", F.size("elements")), dict(corpus.sets.dtypes)["first_id"]
+    n_blocks = task_count(sets.sparkSession, corpus.n_elements, BLOCK_TOKENS)
+    hosts = _in_blocks(sets.select("first_id", "size", "elements"), n_blocks)
+    hosts = hosts.applyInArrow(_index, f"host_ids array<{id_type}>, sizes binary, entries binary")
+
+    n_probes = corpus.n_elements * (100 - containment_pct) / 100 + corpus.n_sets * CONFIRMING_HITS
+    asking = _with_probes(sets.filter(f"size >= {min_tokens}"), commonness_of(corpus), containment_pct, similarity_pct)
+    asking = _in_blocks(asking, max(math.ceil(n_probes / BLOCK_TOKENS), 1))
+    asking = asking.applyInArrow(_bundle, f"ids array<{id_type}>, figures binary, probes binary")
+
+    meetings = materialize(hosts).crossJoin(materialize(asking).hint("shuffle_replicate_nl"))
+    return meetings.mapInArrow(_meet, f"first_id_a {id_type}, first_id_b {id_type}")
 
 
 def excerpts(
@@ -48,8 +140,10 @@ def excerpts(
     if not (0 < containment_pct <= 100 and 0 < similarity_pct < 100):
         raise ValueError(f"need 0 < containment <= 100 and 0 < similarity < 100: {containment_pct}, {similarity_pct}")
     corpus = token_corpus(articles, "page_id")
-    candidates = _candidates(corpus.sets, min_tokens, containment_pct, similarity_pct)
-    pairs = with_both_sides(candidates, never_broadcast(corpus.sets), "first_id")
+    candidates, n_candidates = counted(_candidates(corpus, min_tokens, containment_pct, similarity_pct))
+    ends = candidates.selectExpr("explode(array(first_id_a, first_id_b)) AS first_id")
+    sets = corpus.sets.join(broadcast_if_few(ends, 2 * n_candidates), "first_id", "left_semi")
+    pairs = with_both_sides(candidates, never_broadcast(sets), "first_id")
     pairs = with_distance(pairs, "elements_a", "elements_b").filter(
         f"100L * n_common >= {containment_pct}L * size(elements_a) AND 100L * n_common <= {similarity_pct}L * n_union"
     )
