@@ -119,6 +119,15 @@ def test_combined_keys_add_few_copies_of_a_sketch(cramped, monkeypatch):
     assert screen.call_args.args[0].count() < 60 * 25
 
 
+def test_long_sets_are_sent_to_fewer_cells(cramped, monkeypatch):
+    n_cores = cramped.sparkContext.defaultParallelism
+    monkeypatch.setattr(buckets, "KEYS_PER_CELL", 40 * 300 // (6 * n_cores))
+    corpus = Corpus.of(cramped.range(40).selectExpr("id", "sequence(id * 150, id * 150 + 599) AS elements"), "id")
+    with patch.object(buckets, "_route", wraps=buckets._route) as route:
+        assert exact.exact_pairs(corpus, 0.5).count() == 39
+    assert route.call_args.args[1] <= 3 * n_cores
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(cramped, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 100)
     table = stored_tables.AppendTable(cramped, str(tmp_path), "id long")
