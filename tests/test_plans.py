@@ -71,6 +71,14 @@ def test_keys_are_broadcast_only_up_to_their_limit(cramped, skewed, monkeypatch,
     assert join in executed_plan(skewed.join(keys, "key", "left_semi"))
 
 
+def test_rows_are_thinned_out_before_a_join_with_many_keys(cramped, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(frames, "FILTER_WORDS", 100)
+    found = frames.with_key_among(cramped.range(90_000), cramped.range(-450, 450, 9), 100)
+    assert re.search(r"(?s)SortMergeJoin .*?Exchange hashpartitioning.*?BroadcastHashJoin", executed_plan(found))
+    assert sorted(rows_of(found)) == [(key,) for key in range(0, 450, 9)]
+
+
 def test_articles_are_filtered_and_pruned_in_the_scan(cramped, data_dir):
     plan = articles.article_tokens(cramped, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EqualNullSafe(ns,0)" in plan

@@ -6,6 +6,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsift.frames import MAX_BROADCAST_KEYS, with_key_among
 from twinsift.operators.similarity.buckets import join_across
 from twinsift.operators.similarity.corpus import Corpus
 from twinsift.operators.similarity.lsh import Banding, indexed, searchable
@@ -44,10 +45,15 @@ class StoredIndex:
     def search(self, corpus: Corpus) -> tuple[DataFrame, int]:
         """The indexed sets (side ``b``) that are close to sets of the corpus, and the number of these matches.
 
-        Only the sets that hold one of the corpus's keys are fetched.
+        Only the sets that hold one of the corpus's keys are fetched. A large corpus scans the stored keys, and
+        shuffles little more than its hits.
         """
         keyed, limit = self._keyed(corpus.sets), self.settings.max_distance
-        held = self.holders.lookup(keyed.selectExpr("explode(keys) AS key"), corpus.n_sets * self.banding.bands)
+        keys, n_keys = keyed.selectExpr("explode(keys) AS key"), corpus.n_sets * self.banding.bands
+        if n_keys <= MAX_BROADCAST_KEYS:
+            held = self.holders.lookup(keys, n_keys)
+        else:
+            held = with_key_among(self.holders.read(), keys, n_keys)
         nearby = searchable(*counted(self.sets.lookup(*counted(held.select("set_id").distinct()))), self.banding, limit)
         found = join_across(searchable(keyed, corpus.n_sets, self.banding, limit), nearby, inclusive=False)
         return counted(found.select("set_id_a", "set_id_b", "jaccard_dist"))
