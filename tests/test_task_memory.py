@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from twinsift.functions.ragged import pack
-from twinsift.operators.similarity import buckets, screening
+from twinsift.operators.similarity import buckets, screening, shared_keys
 
 MB = 1 << 20
 
@@ -56,3 +56,9 @@ def test_the_buckets_of_a_tile_are_built_a_few_at_a_time():
     pairs = sorted(zip(found["handle_a"].to_pylist(), found["handle_b"].to_pylist()))
     assert pairs == [(first, first + 1) for first in range(0, 20_000, 2)]
     assert peak < 40 * MB
+
+
+def test_band_keys_are_sent_a_few_at_a_time():
+    outlines = twins(10_000, 71, 1)
+    n_sent, peak = peak_of(lambda: sum(len(sent["keys"].flatten()) for sent in shared_keys._send(50, [outlines])))
+    assert n_sent == 710_000 and peak < 24 * MB
