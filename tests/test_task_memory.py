@@ -2,6 +2,7 @@
 
 import tracemalloc
 from collections.abc import Callable
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +63,12 @@ def test_band_keys_are_sent_a_few_at_a_time():
     outlines = twins(10_000, 71, 1)
     n_sent, peak = peak_of(lambda: sum(len(sent["keys"].flatten()) for sent in shared_keys._send(50, [outlines])))
     assert n_sent == 710_000 and peak < 24 * MB
+
+
+def test_a_worker_hands_back_the_memory_of_each_tile():
+    (sets,) = buckets._split_by_cell(1, [twins(2000, 50, 8)])
+    tiles = sets.append_column("tile", pa.array([0] * 1000 + [1] * 1000)).append_column("side", pa.array([0] * 2000))
+    held, before = [], pa.total_allocated_bytes()
+    with patch.object(screening, "release_memory", lambda: held.append(pa.total_allocated_bytes() - before)):
+        assert sum(map(len, screening.screen_tiles(screening.ListedKeys, [tiles]))) == 1000
+    assert len(held) == 2 and max(held) < MB / 4
