@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from twinsift.functions.ragged import pack
-from twinsift.operators.similarity import buckets, screening, shared_keys
+from twinsift.operators.similarity import buckets, closest, screening, shared_keys
 
 MB = 1 << 20
 
@@ -72,3 +72,12 @@ def test_a_worker_hands_back_the_memory_of_each_tile():
     with patch.object(screening, "release_memory", lambda: held.append(pa.total_allocated_bytes() - before)):
         assert sum(map(len, screening.screen_tiles(screening.ListedKeys, [tiles]))) == 1000
     assert len(held) == 2 and max(held) < MB / 4
+
+
+def test_the_sets_of_a_block_are_ranked_a_few_at_a_time():
+    block = [{"id": key, "set_id": b"%d" % key, "elements": [-2, -1, key]} for key in range(2048)]
+    fields = {"id": pa.int64(), "set_id": pa.binary(), "elements": pa.list_(pa.int64())}
+    meetings = pa.record_batch(dict.fromkeys(["asking", "offered"], pa.array([block], pa.list_(pa.struct(fields)))))
+    found, peak = peak_of(lambda: pa.Table.from_batches(closest._best_of_blocks(1, [meetings])))
+    assert found["set_id"] == found["other"] and found["other_id"].to_pylist() == list(range(2048))
+    assert peak < 100 * MB
