@@ -2,13 +2,14 @@
 
 import tracemalloc
 from collections.abc import Callable
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pyarrow as pa
 
 from twinsift.functions.ragged import pack
 from twinsift.operators.similarity import buckets, closest, screening, shared_keys
+from twinsift.sources import dumps
 
 MB = 1 << 20
 
@@ -81,3 +82,10 @@ def test_the_sets_of_a_block_are_ranked_a_few_at_a_time():
     found, peak = peak_of(lambda: pa.Table.from_batches(closest._best_of_blocks(1, [meetings])))
     assert found["set_id"] == found["other"] and found["other_id"].to_pylist() == list(range(2048))
     assert peak < 100 * MB
+
+
+def test_the_pieces_of_a_dump_are_unpacked_a_few_at_a_time():
+    piece = b"><text>" + b"word " * 2000 + b"</text></page>"
+    pieces = pa.record_batch({"path": ["dump.xml"] * 6000, "offset": [1] * 6000, "piece": [piece] * 6000})
+    n_pages, peak = peak_of(lambda: sum(len(pages.drop_null()) for pages in dumps._assemble(Mock(), [pieces])))
+    assert n_pages == 6000 and peak < pieces.nbytes / 2

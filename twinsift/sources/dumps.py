@@ -16,12 +16,14 @@ from itertools import groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark import Accumulator, AccumulatorParam, TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.functions.ragged import steps
 from twinsift.sources.files import FILES_AT_ONCE, first_bytes, require_input
 from twinsift.sources.page_elements import CUT, page_elements
 
@@ -118,7 +120,8 @@ class _SkippedPages(AccumulatorParam):
 
 
 def _assemble(skipped: Accumulator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    parts = (batch[step] for batch in batches for step in steps(pc.binary_length(batch[2]).to_numpy(), BATCH_BYTES))
+    rows = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
     pages, n_bytes, n_malformed = [], 0, Counter()
     for (uri, offset), stretch in groupby(rows, key=lambda row: row[:2]):
         pieces = (CUT + piece if offset or number else piece for number, (*_, piece) in enumerate(stretch))
