@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import dump_xml, page_xml
 from tests.compare import rows_of
 from twinsift import frames
+from twinsift.operators import near_duplicates
 from twinsift.operators.ordering import number_rows, with_previous
 from twinsift.operators.similarity import buckets, exact
 from twinsift.operators.similarity.corpus import Corpus
@@ -136,6 +137,14 @@ def test_long_sets_are_sent_to_fewer_cells(cramped, monkeypatch):
     assert route.call_args.args[1] <= 3 * n_cores
 
 
+def test_only_the_tokens_of_large_groups_are_counted(cramped):
+    texts = list(enumerate(["aa bb"] * 3 + ["cc dd ee"] * 2 + ["ff gg"]))
+    with patch.object(near_duplicates, "with_group_facts", wraps=frames.with_group_facts) as join:
+        found = near_duplicates.shared_wording(cramped.createDataFrame(texts, "page_id long, text string"))
+    assert rows_of(found) == [(0, 3, ("aa", "bb"), 2, 1.0)]
+    assert join.call_args.args[0].count() == 2
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(cramped, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 100)
     table = stored_tables.AppendTable(cramped, str(tmp_path), "id long")
