@@ -14,6 +14,7 @@ from twinsift.operators.ordering import number_rows, with_previous
 from twinsift.operators.similarity import buckets, exact
 from twinsift.operators.similarity.corpus import Corpus
 from twinsift.operators.similarity.lsh import minhash_pairs
+from twinsift.plans import evaluation, tuning
 from twinsift.plans.search import newest_features, read_sample
 from twinsift.queries import articles, runs
 from twinsift.settings import SearchSettings
@@ -119,6 +120,45 @@ def test_with_many_cells_a_sketch_travels_only_with_shared_keys(mostly_unrelated
     assert route.call_args.args[0].count() == 20
 
 
+def test_near_copies_meet_in_one_bucket_however_many_bands_they_share(mostly_unrelated, monkeypatch):
+    monkeypatch.setattr(buckets, "KEYS_PER_CELL", 4000)
+    with patch.object(buckets, "_screened", wraps=buckets._screened) as screen:
+        assert minhash_pairs(mostly_unrelated).count() == 10
+    assert screen.call_args.args[0].count() == 20
+
+
+def test_a_set_travels_once_to_a_bundle_of_its_partners(spark):
+    family = Corpus.of(spark.range(500).selectExpr("id", "array_append(sequence(-30L, -1L), id) AS elements"), "id")
+    with patch.object(buckets, "_with_side", wraps=buckets._with_side) as fetch:
+        assert exact.exact_pairs(family).count() == 500 * 499 // 2
+    assert sum(call.args[0].count() for call in fetch.call_args_list) < 500 * 10
+
+
+def test_only_sets_with_copies_are_shuffled_to_be_grouped(spark):
+    rows = spark.range(12_000).selectExpr("id", "array(greatest(id, 2)) AS elements")
+    with patch.object(type(rows), "groupBy", autospec=True, side_effect=type(rows).groupBy) as group:
+        sets = Corpus.of(rows, "id").sets
+    assert group.call_args.args[0].count() == 3
+    expected = [(0, 3, 2)] + [(key, 1, key) for key in range(3, 12_000)]
+    assert sorted(rows_of(sets.selectExpr("first_id", "copies", "elements[0]"))) == expected
+
+
+def test_only_repeated_pages_are_shuffled_to_draw_a_sample(spark):
+    versions = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (2, "c", 3)], "page_id long, text string, rev_id long")
+    with patch.object(evaluation, "newest_versions", wraps=evaluation.newest_versions) as newest:
+        sample, n_docs = evaluation.draw_sample(versions, SearchSettings())
+    assert sorted(rows_of(sample)) == [(1, "a"), (2, "c")] and n_docs == 2
+    assert rows_of(newest.call_args.args[0].select("page_id")) == [(2,), (2,)]
+
+
+def test_trials_with_one_partition_count_shuffle_the_texts_once(spark, tmp_path):
+    (tmp_path / "dump.xml").write_bytes(dump_xml(page_xml(1, "some words " * 9)))
+    frame, grid = type(spark.range(0)), tuning.settings_grid(num_hash_tables=(1, 2), num_partitions=(3,))
+    with patch.object(frame, "repartition", autospec=True, side_effect=frame.repartition) as shuffle:
+        assert tuning.tune_search(spark, str(tmp_path), grid, (1.0,), 0.9).count() == 2
+    assert [call.args[1:] for call in shuffle.call_args_list if "text" in call.args[0].columns] == [(3,)]
+
+
 def test_combined_keys_add_few_copies_of_a_sketch(cramped, monkeypatch):
     monkeypatch.setattr(buckets, "KEYS_PER_CELL", 400)
     monkeypatch.setattr(exact, "KEY_LENGTHS", [3])

@@ -139,6 +139,25 @@ def test_approximate_search_finds_nearly_all(spark, settings):
     assert_nearly_all(listed(expand(minhash_pairs(searched, settings), searched.members())), expected)
 
 
+def test_sifted_keys_and_bundled_sets_give_the_same_pairs(spark, monkeypatch):
+    """The family fills buckets that are large within one task, large only in all tasks together, and small."""
+    family = {1000 + key: frozenset([*range(6000, 6020), -key - 1, 7000 + key % 9]) for key in range(150)}
+    rows = [(key, sorted(elements)) for key, elements in (random_sets(4, 240) | family).items()]
+    rows, settings = spark.createDataFrame(rows, "id long, elements array<long>"), SearchSettings(num_hash_tables=1)
+
+    def search():
+        whole, part = Corpus.of(rows, "id"), Corpus.of(rows.filter("id % 3 = 0"), "id")
+        within = expand(minhash_pairs(whole, settings), whole.members())
+        across = expand_across(minhash_matches(part, whole, settings), part.members(), whole.members())
+        return [Counter(rows_of(listed(pairs))) for pairs in (within, across)]
+
+    expected = search()
+    for name, value in {"MIN_SIFTED_KEYS": 0, "MIN_BUNDLED_CANDIDATES": 0, "BUNDLE_SETS": 5, "TILE_SETS": 64}.items():
+        monkeypatch.setattr(buckets, name, value)
+    monkeypatch.setattr(corpus, "MIN_ITEMS_LEFT_IN_PLACE", 0)
+    assert all(expected) and search() == expected
+
+
 @pytest.mark.parametrize(("limit", "expected"), [(0.0, []), (1.0, [(1, 2, 0.0)])])
 def test_approximate_search_at_the_extreme_thresholds(spark, limit, expected):
     searched = corpus_of(spark, {1: {5}, 2: {5}, 3: {6}})

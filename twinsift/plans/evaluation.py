@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.frames import split_off_lone
 from twinsift.operators.accuracy import search_accuracy
 from twinsift.operators.features import featurize
 from twinsift.operators.similarity.corpus import Corpus, with_pair_count, with_set_id
@@ -56,7 +57,8 @@ def read_largest_sample(
 
 def draw_sample(versions: DataFrame, settings: SearchSettings) -> tuple[DataFrame, int]:
     """The newest version of each article in the sample of the settings, materialised, and their number."""
-    newest = newest_versions(take_sample(versions, replace(settings, num_partitions=0))).drop("rev_id")
+    lone, repeated = split_off_lone(take_sample(versions, replace(settings, num_partitions=0)), "page_id")
+    newest = lone.unionByName(newest_versions(repeated)).drop("rev_id")
     sample = materialize(take_sample(newest, replace(settings, sample_fraction=1.0)))
     return sample, sample.count()
 

@@ -12,7 +12,6 @@ from twinsift.operators.similarity.corpus import Corpus, with_pair_count
 from twinsift.operators.similarity.exact import exact_pairs
 from twinsift.operators.similarity.lsh import minhash_pairs
 from twinsift.plans.evaluation import draw_sample, feature_corpus, read_largest_sample, timed
-from twinsift.plans.search import take_sample
 from twinsift.runtime import concurrently, materialize
 from twinsift.settings import SearchSettings
 from twinsift.sources.dumps import naming_bad_files
@@ -41,18 +40,29 @@ def settings_grid(base: SearchSettings = SearchSettings(), **choices: Sequence[i
 
 
 def _search(sample: DataFrame, settings: SearchSettings) -> tuple[Corpus, DataFrame]:
-    corpus = feature_corpus(take_sample(sample, replace(settings, sample_fraction=1.0)), settings)
+    corpus = feature_corpus(sample, settings)
     return corpus, materialize(minhash_pairs(corpus, settings).select("set_id_a", "set_id_b"))
 
 
-def _try_all(sample: DataFrame, contenders: Sequence[SearchSettings]) -> list[_Trial]:
-    """The searches run one after another, so that none slows down the next. They are scored afterwards."""
-    truth = exact_pairs(token_corpus(sample, "page_id"), contenders[0].max_distance, inclusive=False)
+def _try_all(versions: DataFrame, fraction: float, contenders: Sequence[SearchSettings]) -> tuple[list[_Trial], int]:
+    """The trials on one sample, and its size.
+
+    The sample is drawn once per partition count, and every trial is charged the seconds of its drawing. The
+    searches run one after another, so that none slows down the next. They are scored afterwards.
+    """
+    samples, drawing = {}, {}
+    for count in sorted({0} | {settings.num_partitions for settings in contenders}):
+        layout = replace(contenders[0], sample_fraction=fraction, num_partitions=count)
+        (samples[count], n_docs), drawing[count] = timed(draw_sample, versions, layout)
+    truth = exact_pairs(token_corpus(samples[0], "page_id"), contenders[0].max_distance, inclusive=False)
     truth = materialize(with_pair_count(truth).select("first_id_a", "first_id_b", "n_pairs"))
-    searches = [timed(_search, sample, settings) for settings in contenders]
+    searches = [timed(_search, samples[settings.num_partitions], settings) for settings in contenders]
     scoring = (recall_on_tokens(truth, corpus, found).first for (corpus, found), _ in searches)
-    scores = concurrently(sample.sparkSession, *scoring)
-    return [_Trial(settings, *score, seconds) for settings, score, (_, seconds) in zip(contenders, scores, searches)]
+    trials = [
+        _Trial(settings, *score, drawing[settings.num_partitions] + seconds)
+        for settings, score, (_, seconds) in zip(contenders, concurrently(versions.sparkSession, *scoring), searches)
+    ]
+    return trials, n_docs
 
 
 @naming_bad_files()
@@ -71,10 +81,11 @@ def tune_search(
     """
     versions, rows = read_largest_sample(spark, input_path, fractions, contenders[0]), []
     for fraction in sorted(set(map(float, fractions))):
-        sample, n_docs = draw_sample(versions, replace(contenders[0], sample_fraction=fraction, num_partitions=0))
         if not rows:
+            sample, _ = draw_sample(versions, replace(contenders[0], sample_fraction=fraction, num_partitions=0))
             _search(sample, contenders[0])
-        trials = sorted(_try_all(sample, contenders), key=lambda trial: (trial.shortfall(target_recall), trial.seconds))
+        trials, n_docs = _try_all(versions, fraction, contenders)
+        trials.sort(key=lambda trial: (trial.shortfall(target_recall), trial.seconds))
         for trial in trials:
             tried = trial.settings.num_features, trial.settings.num_hash_tables, trial.settings.num_partitions
             verdict = not trial.shortfall(target_recall), trial is trials[0] and fraction == max(fractions)

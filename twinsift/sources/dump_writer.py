@@ -48,7 +48,8 @@ def write_dump_files(records: DataFrame, folder: str) -> list[str]:
     part_bytes = min(max(even_share, MIN_PART_BYTES), MAX_PART_BYTES)
     files = sizes.select("stem", "extension", F.ceil(F.col("n_bytes") / part_bytes).alias("n_parts"))
 
-    bodies = pages.join(files, ["stem", "extension"]).withColumns(
+    # One row per dump file, which is no more than the list of names that is returned.
+    bodies = pages.join(F.broadcast(files), ["stem", "extension"]).withColumns(
         {"part": F.pmod(F.xxhash64("record_id"), "n_parts"), "section": F.lit(1)}
     )
     frames = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).select(
