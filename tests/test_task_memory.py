@@ -7,6 +7,8 @@ from unittest.mock import Mock, patch
 import numpy as np
 import pyarrow as pa
 
+from twinsift import runtime
+from twinsift.functions import ragged
 from twinsift.functions.ragged import pack
 from twinsift.operators.similarity import buckets, closest, screening, shared_keys
 from twinsift.sources import dumps
@@ -75,6 +77,19 @@ def test_a_worker_hands_back_the_memory_of_each_tile():
     assert len(held) == 2 and max(held) < MB / 4
 
 
+def test_a_worker_hands_back_the_memory_of_sketching_and_routing():
+    sets, held = twins(6000, 50, 8), []
+    chains = sets.set_column(4, "keys", pack(np.arange(6000 * 50, dtype=np.int32) * 64, np.full(6000, 50)))
+    before = pa.total_allocated_bytes()
+    with patch.object(runtime, "release_memory", lambda: held.append(pa.total_allocated_bytes() - before)):
+        assert sum(map(len, buckets._split_by_cell(1, [sets]))) == 6000
+        assert sum(map(len, buckets._split_chains(2, 1, [chains]))) == 6000
+    assert held == [0, 0]
+    with patch.object(ragged, "release_memory") as release:
+        assert len(ragged.in_steps(lambda some: screening._sketches(some, 0.1), sets["keys"])) == 6000
+    release.assert_called_once()
+
+
 def test_the_sets_of_a_block_are_ranked_a_few_at_a_time():
     block = [{"id": key, "set_id": b"%d" % key, "elements": [-2, -1, key]} for key in range(2048)]
     fields = {"id": pa.int64(), "set_id": pa.binary(), "elements": pa.list_(pa.int64())}
