@@ -68,6 +68,12 @@ def test_band_keys_are_sent_a_few_at_a_time():
     assert n_sent == 710_000 and peak < 24 * MB
 
 
+def test_the_keys_of_a_cell_are_sifted_a_few_at_a_time():
+    parcels = list(shared_keys._send(1, [twins(14_000, 71, 1)]))
+    n_kept, peak = peak_of(lambda: sum(len(kept["keys"].flatten()) for kept in shared_keys._sift(parcels)))
+    assert n_kept == 14_000 * 71 and peak < 24 * MB
+
+
 def test_a_worker_hands_back_the_memory_of_each_tile():
     (sets,) = buckets._split_by_cell(1, [twins(2000, 50, 8)])
     tiles = sets.append_column("tile", pa.array([0] * 1000 + [1] * 1000)).append_column("side", pa.array([0] * 2000))
