@@ -10,6 +10,7 @@ import pyarrow as pa
 from twinsift import runtime
 from twinsift.functions import ragged
 from twinsift.functions.ragged import pack
+from twinsift.operators.graph import components
 from twinsift.operators.similarity import buckets, closest, screening, shared_keys
 from twinsift.sources import dumps
 
@@ -105,6 +106,20 @@ def test_the_sets_of_a_block_are_ranked_a_few_at_a_time():
     assert peak < 100 * MB
 
 
+def test_the_links_of_a_slice_are_merged_a_few_at_a_time():
+    def links():
+        draw = np.random.default_rng(2)
+        for _ in range(100):
+            low = draw.integers(0, 50_000, 10_000)
+            high = low // 500 * 500 + draw.integers(0, 500, 10_000)
+            yield pa.record_batch({"low": low, "high": high, "low_priority": -low, "high_priority": -high})
+
+    (found,), peak = peak_of(lambda: list(components._collapse(links())))
+    roots = sorted(zip(found["node"].to_pylist(), found["root"].to_pylist()))
+    assert roots == [(node, node // 500 * 500 + 499) for node in range(50_000)]
+    assert peak < 24 * MB
+
+
 def test_the_pieces_of_a_dump_are_unpacked_a_few_at_a_time():
     piece = b"><text>" + b"word " * 2000 + b"</text></page>"
     pieces = pa.record_batch({"path": ["dump.xml"] * 6000, "offset": [1] * 6000, "piece": [piece] * 6000})
